@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(*names: str) -> str:
+    """Column names as they are listed in SQL."""
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def named(**columns: ColumnOrName) -> list[Column]:
     """The given columns under their keywords' names, in order."""
     return [as_column(column).alias(name) for name, column in columns.items()]

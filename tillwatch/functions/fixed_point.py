@@ -1,8 +1,8 @@
 """Doubles as 64-bit integers, for running sums that can be subtracted from each other.
 
 The difference of two floating-point running sums loses digits, depends on how the rows were partitioned, and
-stays wrong for ever after one huge value. Integer sums have none of these faults. A value is kept to twelve
-decimal places, in as many integers as it takes for the column's sum to fit; one is usually enough.
+stays wrong for ever after one huge value. Integer sums have none of these faults. A value is counted in units of
+1e-12, and the count is split into as many integers as it takes for their sums to fit: mostly one or two.
 """
 
 from __future__ import annotations
@@ -10,46 +10,53 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-DECIMAL_PLACES = 12
+UNITS_PER_ONE = 1e12
 
-_LONG_DIGITS = 18
+# A long has 63 bits for its size. The last two are headroom for carries and for subtracting two sums.
+_USABLE_BITS = 61
 # Sizes are summed at this scale, at which no sum of finite doubles overflows.
 _SIZE_SCALE = 1e-30
 
 
-def finite_sql(value: str) -> str:
-    """SQL for the value as a double, with NaN and the infinities turned into null."""
-    return f"IF(abs(DOUBLE({value})) < DOUBLE('Infinity'), DOUBLE({value}), NULL)"
+def is_finite_sql(value: str) -> str:
+    """SQL that is true unless the value is null, NaN or infinite."""
+    return f"abs(DOUBLE({value})) < DOUBLE('Infinity')"
 
 
 def size_sql(value: str) -> str:
     """SQL for the aggregate that :meth:`FixedPoint.fitting` needs."""
-    return f"sum(abs({finite_sql(value)}) * {_SIZE_SCALE}D)"
+    return f"sum(IF({is_finite_sql(value)}, abs(DOUBLE({value})) * {_SIZE_SCALE}D, 0D))"
 
 
 @dataclass(frozen=True)
 class FixedPoint:
-    """A split of a double into integer parts. Part ``i`` holds the digits down to ``places[i]`` decimals."""
+    """A split of a count of units into integer parts, largest first. Part ``i`` counts ``2 ** shifts[i]`` units."""
 
-    places: tuple[int, ...]
+    shifts: tuple[int, ...]
 
     @classmethod
     def fitting(cls, rows: int, size: float | None) -> FixedPoint:
         """The split into the fewest parts whose sums over ``rows`` values of this total size cannot overflow."""
-        whole_digits = math.ceil(math.log10(size) - math.log10(_SIZE_SCALE)) if size else 0
-        digits_per_part = _LONG_DIGITS - len(str(rows))
-        return cls((*range(_LONG_DIGITS - whole_digits, DECIMAL_PLACES, digits_per_part), DECIMAL_PLACES))
+        bits = math.ceil(math.log2(size) + math.log2(UNITS_PER_ONE / _SIZE_SCALE)) if size else 0
+        bits_per_part = _USABLE_BITS - rows.bit_length()
+        return cls((*range(bits - _USABLE_BITS, 0, -bits_per_part), 0))
 
     def split_sql(self, value: str) -> list[str]:
-        """SQL for each part of ``value``. Remainders of doubles are exact, so no digit is lost between parts."""
-        value = finite_sql(value)
-        remainders = [value, *(f"({value} % 1e{-places}D)" for places in self.places[:-1]), "0D"]
-        return [
-            f"BIGINT(rint(({before} - {after}) * 1e{places}D))"
-            for places, before, after in zip(self.places, remainders, remainders[1:])
-        ]
+        """SQL for each part of ``value``; they are 0 unless it is finite.
+
+        A lower part is what the value, taken to that precision, has beyond the parts above. Scaling by powers of
+        two is exact, so the parts add up to the same count however the value is split.
+        """
+        finite = f"coalesce(IF({is_finite_sql(value)}, {value}, NULL), 0D)"
+        counts = {shift: f"rint({finite} * {math.ldexp(UNITS_PER_ONE, -shift)!r}D)" for shift in self.shifts}
+        lower = (f"{counts[own]} - {counts[above]} * {2.0 ** (above - own)!r}D" for above, own in pairwise(self.shifts))
+        # On whole numbers floor is a cast to BIGINT, without the overflow check that the split makes needless.
+        return [f"floor({part})" for part in (counts[self.shifts[0]], *lower)]
 
     def join_sql(self, sums: Sequence[str], divisor: str = "1") -> str:
         """SQL for the double that the parts' sums stand for, divided by ``divisor``; null if that is 0."""
-        return " + ".join(f"try_divide({part}, {divisor} * 1e{places}D)" for part, places in zip(sums, self.places))
+        top = self.shifts[0]
+        lower = (f" + {part} * {2.0 ** (shift - top)!r}D" for part, shift in zip(sums[1:], self.shifts[1:]))
+        return f"try_divide({sums[0]}{''.join(lower)}, {divisor} * {math.ldexp(UNITS_PER_ONE, -top)!r}D)"

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 
+MICROSECONDS_PER_DAY = 86_400_000_000
 
-def _minute_number(time: ColumnOrName) -> Column:
+
+def _units_elapsed(time: ColumnOrName, unit: str) -> Column:
     since_year_one = as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return F.call_function("div", since_year_one, F.expr("INTERVAL 1 MINUTE"))
+    return F.call_function("div", since_year_one, F.expr(f"INTERVAL 1 {unit}"))
+
+
+def microseconds(time: ColumnOrName) -> Column:
+    """The time as a count of microseconds from the start of the year 1."""
+    return _units_elapsed(time, "MICROSECOND")
 
 
 def minute_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The signed number of minute boundaries crossed: from 10:00:59 to 10:01:01 it is 1."""
-    return _minute_number(end) - _minute_number(start)
+    return _units_elapsed(end, "MINUTE") - _units_elapsed(start, "MINUTE")
 
 
 def midnight(day: date) -> Column:

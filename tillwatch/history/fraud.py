@@ -10,7 +10,7 @@ from tillwatch.functions.columns import named
 from tillwatch.functions.times import minute_diff, pacific_to_utc
 from tillwatch.history.shopper import CASE_COUNTS, HISTORY_KEY, LOOKBACKS, read_base, with_whole_key
 from tillwatch.operators.lookback import GAP, Count
-from tillwatch.operators.running import running_totals
+from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.visibility import visible_counts
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
@@ -18,7 +18,7 @@ from tillwatch.sources.tables import Source
 
 def history_from(created: str = CREATED) -> Column:
     """The first moment at which a delivery is part of its shopper's history."""
-    return F.col(created) + F.expr(GAP)
+    return F.col(created) + GAP
 
 
 def once_labelled(base: DataFrame) -> DataFrame:
@@ -64,9 +64,10 @@ def time_since_last_fraud(spark: SparkSession, source: Source) -> DataFrame:
     base = with_whole_key(read_base(spark, source))
     # The least such struct is the latest case, and among those of one instant the first class by name.
     case = F.expr(f"struct(TIMESTAMP_NTZ '2000-01-01' - {CREATED} AS age, {CLASS}, {CREATED})")
-    entries = base.select(SHOPPER, *named(at=history_from(), last_worked=CREATED, last_case=F.when(F.expr(IS_FRAUD_CASE), case)))
+    entries = base.select(SHOPPER, *named(at=history_from(), worked=CREATED, fraud=F.when(F.expr(IS_FRAUD_CASE), case)))
     probes = base.select(*HISTORY_KEY).distinct().withColumn("at", F.col(CREATED))
-    latest = running_totals(entries, probes, [SHOPPER], "at", {"last_worked": "max", "last_case": "min"})
+    totals = [Total("last_worked", "max", "worked"), Total("last_case", "min", "fraud")]
+    latest = running_totals(entries, probes, [SHOPPER], "at", totals)
     elapsed = named(
         minutes_since_delivery=minute_diff("last_worked", CREATED),
         minutes_since_fraud=minute_diff(f"last_case.{CREATED}", CREATED),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.domain import CLASS, CREATED, DELIVERY, FRAUD_CLASSES, IS_FRAUD_CASE, MEASURES, SHOPPER
 from tillwatch.operators.lookback import Count, Lookback, Mean, feature_names, lookback_features, one_row_per_lookback
 from tillwatch.operators.joins import HotKeys, lookup_join
+from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source, open_table, read_tables
 
@@ -61,8 +62,11 @@ def build_history_features(base: DataFrame, rows: DataFrame | None = None) -> Da
     ``rows`` limits the result to some deliveries, and must hold all base rows of each.
     """
     rows = base if rows is None else rows
-    hot = HotKeys.among(rows.select(DELIVERY))
-    features = shopper_history(base, rows.select(*HISTORY_KEY), multiply_counts=True).drop(SHOPPER, CREATED)
+    hot, features = side_by_side(
+        base.sparkSession,
+        lambda: HotKeys.among(rows.select(DELIVERY)),
+        lambda: shopper_history(base, rows.select(*HISTORY_KEY), multiply_counts=True).drop(SHOPPER, CREATED),
+    )
     paired = hot.join(hot.distinct(features, DELIVERY), hot.distinct(rows, DELIVERY), DELIVERY)
     return paired.select(*rows.columns, *FEATURE_COLUMNS)
 

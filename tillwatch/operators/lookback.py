@@ -7,17 +7,21 @@ totals, one at either edge of the lookback, so the cost is one sort however long
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillwatch.functions.fixed_point import FixedPoint, finite_sql, size_sql
-from tillwatch.operators.running import Timeline
+from tillwatch.functions.columns import quoted
+from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
+from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
+from tillwatch.operators.running import HotSlices, Total, interleave
+from tillwatch.session import side_by_side
 
 # History ends this long before the row it describes, which keeps out the row itself and its near ties.
-GAP = "INTERVAL 1 MINUTE"
-TICK = "INTERVAL 1 MICROSECOND"
+GAP = timedelta(minutes=1)
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,20 @@ class Lookback:
     def interval(self) -> str:
         return f"INTERVAL {self.months} MONTH" if self.months else f"INTERVAL {self.days} DAY"
 
+    @cached_property
+    def possible_days(self) -> range:
+        """Every number of days that the lookback can span: a year has 365 or 366, and 18 months have 546 to 550."""
+        if self.days:
+            return range(self.days, self.days + 1)
+        calendar_cycle = 400 * 12
+        firsts = [date(2000 + month // 12, month % 12 + 1, 1) for month in range(calendar_cycle + self.months)]
+        lengths = {(later - first).days for first, later in zip(firsts, firsts[self.months :])}
+        return range(min(lengths), max(lengths) + 1)
+
+    def days_from(self, time: str) -> Column:
+        """The number of days that the lookback spans when it ends at ``time``."""
+        return F.expr(f"BIGINT(datediff(DATE(`{time}`), DATE(`{time}`) - {self.interval}))" if self.months else f"{self.days}L")
+
 
 @dataclass(frozen=True)
 class Count:
@@ -77,7 +95,7 @@ def lookback_features(
     time: str,
     lookbacks: Sequence[Lookback],
     features: Sequence[Feature],
-    gap: str = GAP,
+    gap: timedelta = GAP,
     multiply_counts: bool = False,
 ) -> DataFrame:
     """Give each different anchor row the features of its key's events, for every lookback.
@@ -87,38 +105,31 @@ def lookback_features(
     decimals. With ``multiply_counts``, an anchor that occurs k times has its counts multiplied by k. Both inputs
     are read more than once, so materialize those that are costly.
     """
-    on_timeline = f"`{key}` IS NOT NULL AND `{time}` IS NOT NULL"
-    edges = [f"`{time}` - {gap}", *(f"`{time}` - {lookback.interval} - {TICK}" for lookback in lookbacks)]
-    at_edges = F.expr(f"posexplode(array({', '.join(edges)})) AS (_edge, _at)")
-    events = events.where(on_timeline).withColumn("_at", F.col(time))
-    points = anchors.where(on_timeline).select(key, at_edges).select(key, "_at").union(events.select(key, "_at"))
-    timeline = Timeline(points, [key], "_at")
-    amounts = _Amounts(events, features)
-    counted = anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
-
-    def side_by_side(readings: DataFrame) -> DataFrame:
-        totals = ", ".join(f"coalesce({name}, 0L) AS {name}" for name in amounts.columns)
-        # Time goes first because it tells anchors apart soonest in the sort behind this grouping.
-        return (
-            readings.withColumn("_totals", F.expr(f"struct({totals})"))
-            .groupBy(time, *(column for column in counted.columns if column != time))
-            .agg(*(F.expr(f"any_value(_totals) FILTER (WHERE _edge = {edge}) AS _edge{edge}") for edge in range(len(edges))))
-        )
-
-    totals = timeline.totals_at(
-        counted.where(on_timeline).select("*", at_edges),
-        events.selectExpr(f"`{key}`", "_at", *(f"{value} AS {name}" for name, value in amounts.columns.items())),
-        dict.fromkeys(amounts.columns, "sum"),
-        then=side_by_side,
+    edges = _Edges(key, time, lookbacks, gap)
+    on_timeline = F.isnotnull(key) & F.isnotnull(time)
+    at = microseconds(time)
+    events = events.where(on_timeline)
+    both = anchors.where(on_timeline).select(key, time).union(events.select(key, time))
+    hot, amounts = side_by_side(
+        events.sparkSession,
+        lambda: HotSlices.choose(both.withColumn("_at", at), [key], edges.positions()),
+        lambda: _Amounts(events, features),
     )
-    results = [
-        f"{amounts.between(feature, f'_edge{edge}', '_edge0')}"
-        f"{' * _copies' if multiply_counts and isinstance(feature, Count) else ''} AS `{feature.name}_{lookback.name}`"
-        for edge, lookback in enumerate(lookbacks, start=1)
-        for feature in features
-    ]
-    everyone = totals.unionByName(counted.where(f"NOT ({on_timeline})"), allowMissingColumns=True)
-    return everyone.selectExpr(*(f"`{column}`" for column in anchors.columns), *results)
+    entries = events.select(key, at.alias("_at"), *map(F.expr, amounts.inputs))
+    counted = anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
+    placed = counted.where(on_timeline).withColumn("_at", at)
+    if hot is None:
+        readings = edges.read_by_frames(entries, placed, amounts.totals)
+    else:
+        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), amounts.totals)
+        readings = ordinary.unionByName(edges.read_by_probes(entries, hot.keep(placed), amounts.totals, hot))
+    results = []
+    for lookback, start in zip(lookbacks, edges.starts):
+        for feature in features:
+            factor = " * _copies" if multiply_counts and isinstance(feature, Count) else ""
+            results.append(f"{amounts.between(feature, start, edges.end)}{factor} AS `{feature.name}_{lookback.name}`")
+    everyone = readings.unionByName(counted.where(~on_timeline), allowMissingColumns=True)
+    return everyone.selectExpr(*map(quoted, anchors.columns), *results)
 
 
 def features_as_of(
@@ -129,28 +140,35 @@ def features_as_of(
     as_of: str,
     lookbacks: Sequence[Lookback],
     features: Sequence[Feature],
-    gap: str = GAP,
+    gap: timedelta = GAP,
 ) -> DataFrame:
     """The same features for events that each name the date or time ``as_of`` which they are history for.
 
     There is one row per such moment and key with an event in some lookback.
     """
-    moment = f"CAST(`{as_of}` AS TIMESTAMP_NTZ)"
-    inside = {f"_in_{lookback.name}": f"`{time}` BETWEEN {moment} - {lookback.interval} AND {moment} - {gap}" for lookback in lookbacks}
-    measures = dict.fromkeys(feature.of for feature in features if not isinstance(feature, Count))
-
-    def aggregate(feature: Feature, in_lookback: str) -> str:
-        if isinstance(feature, Count):
-            return f"count_if({in_lookback} AND ({feature.where}))"
-        value = f"IF({in_lookback}, `{feature.of}`, NULL)"
-        return f"avg({value})" if isinstance(feature, Mean) else f"coalesce(sum({value}), 0)"
-
-    aggregates = (aggregate(feature, f"`{in_lookback}`") for in_lookback in inside for feature in features)
+    moment = F.col(as_of).cast("timestamp_ntz")
+    inside = {
+        f"_in{index}": F.col(time).between(moment - F.expr(lookback.interval), moment - gap)
+        for index, lookback in enumerate(lookbacks)
+    }
+    subtotals, results = [], {}
+    for index, feature in enumerate(features):
+        counted = feature.where if isinstance(feature, Count) else is_finite_sql(quoted(feature.of))
+        subtotals.append(f"count_if({counted}) AS _count{index}")
+        if not isinstance(feature, Count):
+            subtotals.append(f"sum(IF({counted}, `{feature.of}`, 0)) AS _sum{index}")
+        for flag, lookback in zip(inside, lookbacks):
+            count, total = (f"sum(IF({flag}, {subtotal}{index}, 0))" for subtotal in ("_count", "_sum"))
+            forms = {Count: count, Sum: total, Mean: f"try_divide({total}, {count})"}
+            results[f"{feature.name}_{lookback.name}"] = forms[type(feature)]
+    # Events are first summed by the set of lookbacks they lie in, so each is added once instead of once per lookback.
     return (
-        events.where(" OR ".join(inside.values()))
-        .withColumns({name: F.expr(sql) for name, sql in (inside | {name: finite_sql(f"`{name}`") for name in measures}).items()})
+        events.withColumns(inside)
+        .where(" OR ".join(inside))
+        .groupBy(as_of, key, *inside)
+        .agg(*map(F.expr, subtotals))
         .groupBy(as_of, key)
-        .agg(*(F.expr(f"{sql} AS `{name}`") for sql, name in zip(aggregates, feature_names(lookbacks, features))))
+        .agg(*(F.expr(f"{results[name]} AS `{name}`") for name in feature_names(lookbacks, features)))
     )
 
 
@@ -158,57 +176,118 @@ def one_row_per_lookback(
     table: DataFrame, keep: Sequence[str], lookbacks: Sequence[Lookback], features: Sequence[Feature]
 ) -> DataFrame:
     """Turn the feature columns of each lookback into a row of their own, named in the column ``lookback``."""
-    rows = ", ".join(
-        f"struct('{lookback.name}' AS lookback, "
-        + ", ".join(f"`{feature.name}_{lookback.name}` AS `{feature.name}`" for feature in features)
-        + ")"
-        for lookback in lookbacks
+    names = quoted(*(feature.name for feature in features))
+    groups = ", ".join(f"({quoted(*feature_names([each], features))}) AS `{each.name}`" for each in lookbacks)
+    return table.sparkSession.sql(
+        f"SELECT {quoted(*keep)}, lookback, {names} FROM {{table}} UNPIVOT INCLUDE NULLS (({names}) FOR lookback IN ({groups}))",
+        table=table,
     )
-    return table.select(*keep, F.expr(f"inline(array({rows}))"))
+
+
+class _Edges:
+    """Reads a key's running totals where an anchor's history ends, and just before each of its lookbacks starts.
+
+    Entries and anchors come with their time in microseconds as ``_at``. Each reading becomes a struct column.
+    """
+
+    def __init__(self, key: str, time: str, lookbacks: Sequence[Lookback], gap: timedelta):
+        if not timedelta(0) < gap <= timedelta(days=min(lookback.possible_days[0] for lookback in lookbacks)):
+            raise ValueError("the gap must be positive and no longer than the shortest lookback")
+        self._key, self._time, self._lookbacks = key, time, lookbacks
+        self._gap = gap // timedelta(microseconds=1)
+        self.end = "_at_end"
+        self.starts = [f"_before_start{index}" for index in range(len(lookbacks))]
+
+    def positions(self) -> Column:
+        spans = (lookback.days_from(self._time) * MICROSECONDS_PER_DAY for lookback in self._lookbacks)
+        return F.array(F.col("_at") - self._gap, *(F.col("_at") - span - 1 for span in spans))
+
+    def read_by_frames(self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total]) -> DataFrame:
+        """For keys that fit a task: each edge is a window frame that ends so far back, and only ever grows.
+
+        A frame's distance is fixed, so a lookback in months has one frame for each number of days it can span.
+        """
+        in_order = Window.partitionBy(self._key).orderBy("_at")
+
+        def totals_back(distance: int) -> Column:
+            return F.last("_totals").over(in_order.rangeBetween(Window.unboundedPreceding, -distance))
+
+        def totals_before(lookback: Lookback) -> Column:
+            spanned = lookback.days_from(self._time)
+            frames = {days: totals_back(days * MICROSECONDS_PER_DAY + 1) for days in lookback.possible_days}
+            return F.coalesce(*(F.when(spanned == days, frame) for days, frame in frames.items()))
+
+        so_far = ", ".join(total.running_sql([self._key], "_at") for total in totals)
+        readings = {self.end: totals_back(self._gap)} | dict(zip(self.starts, map(totals_before, self._lookbacks)))
+        return (
+            interleave(entries, anchors, [self._key], "_at")
+            .withColumn("_totals", F.expr(f"struct({so_far})"))
+            .withColumns(readings)
+            .where("_is_probe")
+            .select(*anchors.columns, *readings)
+        )
+
+    def read_by_probes(
+        self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total], hot: HotSlices
+    ) -> DataFrame:
+        """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again."""
+        probes = anchors.select("*", F.posexplode(self.positions()).alias("_edge", "_position"))
+        readings = enumerate([self.end, *self.starts])
+        return (
+            hot.running_totals(entries.withColumnRenamed("_at", "_position"), probes, "_position", totals)
+            .withColumn("_totals", F.expr(f"struct({quoted(*(total.name for total in totals))})"))
+            .groupBy("_at", *anchors.drop("_at").columns)
+            .agg(*(F.expr(f"any_value(_totals) FILTER (WHERE _edge = {edge}) AS {name}") for edge, name in readings))
+        )
 
 
 class _Amounts:
-    """The integers that an event adds to the running totals, and the way back from totals to features.
+    """The integer running totals that the features need, and the way back from those totals to the features.
 
     Expressions are SQL text, as hundreds of them are slow to build one ``Column`` call at a time.
     """
 
     def __init__(self, events: DataFrame, features: Sequence[Feature]):
-        measures = dict.fromkeys(feature.of for feature in features if not isinstance(feature, Count))
-        fractional = [name for name in measures if not isinstance(events.schema[name].dataType, IntegralType)]
-        self._splits: dict[str, FixedPoint] = {}
-        if fractional:
-            rows, *sizes = events.selectExpr("count(*)", *(size_sql(f"`{name}`") for name in fractional)).first()
-            self._splits = {name: FixedPoint.fitting(rows, size) for name, size in zip(fractional, sizes)}
-        self.columns: dict[str, str] = {}
-        self._sums = {name: [self._add(part) for part in self._parts(name)] for name in measures}
-        self._counts = {
-            feature: self._add(f"IF({self._counted(feature)}, 1, 0)") for feature in features if not isinstance(feature, Sum)
-        }
+        self._splits = self._fit_splits(events, [feature for feature in features if not isinstance(feature, Count)])
+        self._counts: dict[Feature, str] = {}
+        self._sums: dict[Feature, list[str]] = {}
+        self.inputs: list[str] = []
+        self.totals: list[Total] = []
+        for index, feature in enumerate(features):
+            value = f"_input{index}"
+            if isinstance(feature, Count):
+                self.inputs.append(f"({feature.where}) AS {value}")
+                self._counts[feature] = self._add_total(f"IF({value}, 1, 0)")
+                continue
+            self.inputs.append(f"`{feature.of}` AS {value}")
+            parts = self._splits[feature].split_sql(value) if feature in self._splits else [value]
+            self._sums[feature] = [self._add_total(part) for part in parts]
+            if isinstance(feature, Mean):
+                self._counts[feature] = self._add_total(f"IF({is_finite_sql(value)}, 1, 0)")
 
     def between(self, feature: Feature, start: str, end: str) -> str:
         """SQL for a feature, from the structs that hold the totals at a lookback's start and end."""
 
         def growth(total: str) -> str:
-            return f"({end}.{total} - {start}.{total})"
+            return f"({end}.{total} - coalesce({start}.{total}, 0L))"
 
         if isinstance(feature, Count):
             return f"coalesce({growth(self._counts[feature])}, 0L)"
-        sums = [growth(total) for total in self._sums[feature.of]]
-        split = self._splits.get(feature.of)
+        sums = [growth(total) for total in self._sums[feature]]
+        split = self._splits.get(feature)
         if isinstance(feature, Sum):
             return f"coalesce({split.join_sql(sums) if split else sums[0]}, 0)"
         count = growth(self._counts[feature])
         return split.join_sql(sums, count) if split else f"try_divide({sums[0]}, {count})"
 
-    def _add(self, value: str) -> str:
-        name = f"_total{len(self.columns)}"
-        self.columns[name] = value
-        return name
-
-    def _parts(self, measure: str) -> list[str]:
-        return self._splits[measure].split_sql(f"`{measure}`") if measure in self._splits else [f"`{measure}`"]
+    def _add_total(self, amount: str) -> str:
+        self.totals.append(Total(f"_total{len(self.totals)}", "sum", amount))
+        return self.totals[-1].name
 
     @staticmethod
-    def _counted(feature: Count | Mean) -> str:
-        return feature.where if isinstance(feature, Count) else f"{finite_sql(f'`{feature.of}`')} IS NOT NULL"
+    def _fit_splits(events: DataFrame, summed: Sequence[Sum | Mean]) -> dict[Feature, FixedPoint]:
+        fractional = [each for each in summed if not isinstance(events.schema[each.of].dataType, IntegralType)]
+        if not fractional:
+            return {}
+        rows, *sizes = events.selectExpr("count(*)", *(size_sql(quoted(each.of)) for each in fractional)).first()
+        return {feature: FixedPoint.fitting(rows, size) for feature, size in zip(fractional, sizes)}

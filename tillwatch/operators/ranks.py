@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.running import running_totals
+from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 
@@ -15,10 +15,10 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
     Percentile p of n values is the one at place ceil(n * p / 100) in ascending order. Null is a key like any other.
     """
-    histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rank")))
-    ranked = running_totals(histogram, histogram.drop("_rank"), keys, value, {"_rank": "sum"})
+    histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    ranked = running_totals(histogram, histogram.drop("_rows"), keys, value, [Total("_rank", "sum", "_rows")])
     group = F.struct(*keys).alias("_group")
-    sizes = histogram.groupBy(group).agg(F.sum("_rank").alias("num_values"))
+    sizes = histogram.groupBy(group).agg(F.sum("_rows").alias("num_values"))
     picks = [F.min(F.when(F.col("_rank") * 100 >= F.col("num_values") * percent, F.col(value))) for percent in percents]
     return (
         lookup_join(ranked.select("*", group), sizes, "_group", "inner")

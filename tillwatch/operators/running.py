@@ -7,161 +7,181 @@ into slices of about equal size, and every slice starts from the totals of the s
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from typing import Literal
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import quoted
 from tillwatch.operators.skew import piece_size
 
-Totals = Mapping[str, Literal["sum", "min", "max"]]
-
 _SAMPLES_PER_SLICE = 16
 
 
-def running_totals(entries: DataFrame, probes: DataFrame, keys: Sequence[str], position: str, totals: Totals) -> DataFrame:
-    """Give each probe the totals of its key's entries at or before its position.
+class Total(NamedTuple):
+    """A running aggregate ``of`` a SQL expression over the entries. Where their columns are null, it adds nothing."""
 
-    ``totals`` says how to aggregate each column of the entries; a total over no entries is null. Null is a key
-    like any other, but positions must not be null, and probes should not repeat. Both inputs are read more
-    than once, so materialize those that are costly.
-    """
-    points = entries.select(*keys, position).union(probes.select(*keys, position))
-    return Timeline(points, keys, position).totals_at(probes, entries, totals)
+    name: str
+    how: Literal["sum", "min", "max"]
+    of: str
 
+    def running_sql(self, partition: Sequence[str], order: str) -> str:
+        return f"{self.how}({self.of}) {_so_far(partition, order)} AS `{self.name}`"
 
-class Timeline:
-    """The layout of running totals over tasks, balanced for entries and probes that are spread like ``points``.
+    def combined_sql(self, struct: str) -> str:
+        """SQL for this total together with its namesake in ``struct``; either may be null."""
+        a, b = f"`{self.name}`", f"{struct}.`{self.name}`"
+        forms = {"sum": f"coalesce({a} + {b}, {a}, {b})", "min": f"least({a}, {b})", "max": f"greatest({a}, {b})"}
+        return f"{forms[self.how]} AS {a}"
 
-    The points only decide where the work runs. Any points give the same totals.
-    """
 
-    def __init__(self, points: DataFrame, keys: Sequence[str], position: str):
-        self._keys = list(keys)
-        self._position = position
-        self._slices = _Slices.choose(points.select(*keys, position), self._keys, position)
-
-    def totals_at(
-        self,
-        probes: DataFrame,
-        entries: DataFrame,
-        totals: Totals,
-        then: Callable[[DataFrame], DataFrame] = lambda readings: readings,
-    ) -> DataFrame:
-        """As :func:`running_totals`, followed by the step ``then``.
+def running_totals(
+    entries: DataFrame, probes: DataFrame, keys: Sequence[str], position: str, totals: Sequence[Total]
+) -> DataFrame:
+    """Give each probe the totals of its key's entries at or before its position.
 
-        That step runs on hot and ordinary keys separately, so grouping by the key shuffles only the hot ones.
-        """
-        entries = entries.select(*self._keys, self._position, F.expr(f"struct({_listed(totals)}) AS _entry"))
-        slices = self._slices
-        if slices is None:
-            return then(self._accumulate(probes, entries, totals, self._keys))
-        ordinary = self._accumulate(slices.without_hot_keys(probes), slices.without_hot_keys(entries), totals, self._keys)
-        hot = self._accumulate(slices.probes(probes), slices.entries(entries, totals), totals, [*self._keys, "_slice"])
-        return then(ordinary).unionByName(then(hot.drop("_slice")))
-
-    def _accumulate(self, probes: DataFrame, entries: DataFrame, totals: Totals, partition: list[str]) -> DataFrame:
-        # Sorting before the amounts leave their struct keeps probes, which have none, narrow in the shuffle.
-        return (
-            probes.unionByName(entries, allowMissingColumns=True)
-            .repartition(*partition)
-            .sortWithinPartitions(*partition, self._position)
-            .selectExpr(*map(_quoted, probes.columns), "_entry IS NULL AS _is_probe", "_entry.*")
-            .selectExpr(*map(_quoted, probes.columns), "_is_probe", *_running(totals, partition, self._position))
-            .where("_is_probe")
-            .drop("_is_probe")
-        )
+    The two inputs share only the keys and the position. Null is a key like any other, but positions must not be
+    null, and probes should not repeat. Both are read more than once, so materialize those that are costly.
+    """
+    both = entries.select(*keys, position).union(probes.select(*keys, position))
+    hot = HotSlices.choose(both, keys, F.array(position))
+    if hot is None:
+        return _read_totals(entries, probes, keys, position, totals)
+    ordinary = _read_totals(hot.leave_out(entries), hot.leave_out(probes), keys, position, totals)
+    return ordinary.unionByName(hot.running_totals(entries, probes, position, totals))
 
 
-class _Slices:
-    """The cuts of all hot keys, one key after another in a single array; slice ``i + 1`` starts at cut ``i``.
+def interleave(entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str) -> DataFrame:
+    """Entries and probes, told apart by ``_is_probe``, partitioned and sorted for windows over ``position``.
 
-    A position with more rows than fit a slice is cut several times. Its entries are then only summed into the
-    starting totals, and its probes are shared among the slices that start there.
+    An entry's own columns cross the shuffle and the sort inside a struct, so that probes stay narrow.
+    """
+    own_columns = entries.drop(*partition, position).columns
+    packed = entries.select(*partition, position, F.expr(f"struct({quoted(*own_columns)}) AS _entry"))
+    return (
+        probes.unionByName(packed, allowMissingColumns=True)
+        .repartition(*partition)
+        .sortWithinPartitions(*partition, position)
+        .selectExpr(*map(quoted, probes.columns), "_entry IS NULL AS _is_probe", "_entry.*")
+    )
+
+
+class HotSlices:
+    """The hot keys, and the positions at which each is cut. They decide where work runs, never its result.
+
+    The cuts of all keys lie in one array, and slice ``i + 1`` starts at cut ``i``. A position with more rows than
+    fit a slice is cut several times. Its entries are then only summed into the slices' opening totals, and its
+    probes are shared among the slices that start there.
     """
 
     @classmethod
-    def choose(cls, points: DataFrame, keys: list[str], position: str) -> _Slices | None:
-        """Cut at evenly spaced points of a sample. There is one cut per piece, so ``MAX_PIECES`` bounds them."""
-        size = piece_size(points, keys)
+    def choose(cls, rows: DataFrame, keys: Sequence[str], positions: Column) -> HotSlices | None:
+        """Slices for rows that each cause work at a short array of ``positions``; ``None`` if no key is hot.
+
+        Cuts are evenly spaced points of a sample. There are a few per piece, so ``MAX_PIECES`` bounds what is
+        collected and broadcast.
+        """
+        size = piece_size(rows, keys)
         if size is None:
             return None
         spacing = min(_SAMPLES_PER_SLICE, size)
+        same_key = Window.partitionBy(*keys)
         cuts = (
-            points.sample(spacing / size, seed=0)
-            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(position)))
+            rows.sample(spacing / size, seed=0)
+            .select(*keys, positions.alias("_positions"), F.count("*").over(same_key).alias("_sampled"))
+            .where(F.col("_sampled") >= spacing)
+            .select(*keys, F.explode("_positions").alias("_cut"))
+            .withColumn("_rank", F.row_number().over(same_key.orderBy("_cut")))
             .where(F.col("_rank") % spacing == 0)
+            .withColumn("_times_cut", F.count("*").over(Window.partitionBy(*keys, "_cut")))
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct("_cut", "_times_cut"))).alias("_cuts"))
             .toArrow()
         )
-        return cls(points.sparkSession, cuts, keys, position) if cuts.num_rows else None
+        return cls(rows.sparkSession, cuts, keys) if cuts.num_rows else None
 
-    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, keys: list[str], position: str):
+    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, keys: Sequence[str]):
         cuts = cuts_by_key["_cuts"].combine_chunks()
-        ranges = {f"_hot_{key}": cuts_by_key[key] for key in keys} | {"_first": cuts.offsets[:-1], "_end": cuts.offsets[1:]}
-        self._keys = keys
-        self._position = position
-        self._hot_keys = spark.createDataFrame(pa.table(ranges))
-        self._cuts = spark.createDataFrame(pa.table({"_cuts": pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)}))
+        ranges = {"_first": cuts.offsets[:-1], "_end": cuts.offsets[1:]}
+        arrays = [pa.ListArray.from_arrays([0, len(field)], field) for field in cuts.values.flatten()]
+        self._keys = list(keys)
+        self._ranges = spark.createDataFrame(pa.table({f"_hot_{key}": cuts_by_key[key] for key in keys} | ranges))
+        self._cuts = spark.createDataFrame(pa.table(arrays, names=["positions", "times_cut"]))
         self._most_cuts = max(cuts.value_lengths().to_pylist())
 
-    def without_hot_keys(self, rows: DataFrame) -> DataFrame:
-        return self._join_hot_keys(rows, "left_anti")
-
-    def probes(self, probes: DataFrame) -> DataFrame:
-        """The hot keys' probes, each with its slice."""
-        slices_here = F.col("_cuts_through") - F.col("_cuts_before")
-        shared = F.when(slices_here > 1, F.pmod(F.hash(*probes.columns), slices_here)).otherwise(0)
-        return self._among_cuts(probes).select(*probes.columns, (F.col("_cuts_through") - shared).alias("_slice"))
-
-    def entries(self, entries: DataFrame, totals: Totals) -> DataFrame:
-        """The hot keys' entries by slice, and for each slice an opening entry, whose null position sorts first."""
-        placed = self._among_cuts(entries)
-        # A filter would be pushed into the search, where it triples in size with every step.
-        inside = placed.select(*entries.columns, F.expr("explode(IF(_cuts_before = _cuts_through, array(_cuts_before), NULL)) AS _slice"))
-        every_slice = self._hot_keys.select(
-            *(F.col(f"_hot_{key}").alias(key) for key in self._keys), F.expr("explode(sequence(_first + 1, _end)) AS _slice")
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are not hot."""
+        return self._join_ranges(rows, "left_anti")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return self._join_ranges(rows, "left_semi")
+
+    def running_totals(
+        self, entries: DataFrame, probes: DataFrame, position: str, totals: Sequence[Total]
+    ) -> DataFrame:
+        """As the function of that name, for the hot keys only."""
+        any_slice_here = f"IF(_cuts_here = 0, 0, 1 + pmod(hash({quoted(*probes.columns)}), _cuts_here))"
+        probe_slice = F.expr(f"_cuts_before + {any_slice_here} AS _slice")
+        # This drops the entries at a cut. A filter would be pushed into the search, and triple with every step.
+        entry_slice = F.expr("explode(IF(_cuts_here = 0, array(_cuts_before), NULL)) AS _slice")
+        placed = self._place(entries, position)
+        inside = placed.select(*entries.columns, entry_slice)
+        readings = _read_totals(
+            inside.unionByName(self._openings(placed, totals), allowMissingColumns=True),
+            self._place(probes, position).select(*probes.columns, probe_slice),
+            [*self._keys, "_slice"],
+            position,
+            totals,
+            f"first(_opening) {_so_far([*self._keys, '_slice'], position)} AS _opening",
         )
-        openings = (
-            placed.select(*self._keys, (F.col("_cuts_before") + 1).alias("_slice"), "_entry.*")
+        return readings.selectExpr(*map(quoted, probes.columns), *(total.combined_sql("_opening") for total in totals))
+
+    def _openings(self, placed: DataFrame, totals: Sequence[Total]) -> DataFrame:
+        """For each slice, an entry with the totals of all before it. It has no position, and so sorts first."""
+        keys = (F.col(f"_hot_{key}").alias(key) for key in self._keys)
+        every_slice = self._ranges.select(*keys, F.expr("explode(sequence(_first + 1, _end)) AS _slice"))
+        so_far = ", ".join(total._replace(of=quoted(total.name)).running_sql(self._keys, "_slice") for total in totals)
+        return (
+            placed.withColumn("_slice", F.col("_cuts_before") + 1)
             .unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*self._keys, "_slice")
-            .agg(*(F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in totals.items()))
-            .select(*self._keys, "_slice", F.expr(f"struct({', '.join(_running(totals, self._keys, '_slice'))}) AS _entry"))
+            .agg(*(F.expr(f"{total.how}({total.of}) AS `{total.name}`") for total in totals))
+            .select(*self._keys, "_slice", F.expr(f"struct({so_far}) AS _opening"))
         )
-        return inside.unionByName(openings, allowMissingColumns=True)
 
-    def _join_hot_keys(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join_ranges(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
-        return rows.join(F.broadcast(self._hot_keys), same_key, how)
+        return rows.join(F.broadcast(self._ranges), same_key, how)
 
-    def _among_cuts(self, rows: DataFrame) -> DataFrame:
-        """The hot keys' rows with the number of cuts before, and up to, their position, by binary search."""
-        cuts, position = self._cuts.scalar(), F.col(self._position)
+    def _place(self, rows: DataFrame, position: str) -> DataFrame:
+        """The hot keys' rows with the number of cuts before, and at, their position, found by binary search."""
+        positions, times_cut = (self._cuts.select(array).scalar() for array in self._cuts.columns)
+        found, own = F.col("_cuts_before"), F.col(position)
 
-        def advanced(index: str, step: int, passes: Callable[[Column, Column], Column]) -> Column:
-            ahead = F.col(index) + step
-            return F.when((ahead <= F.col("_end")) & passes(F.get(cuts, ahead - 1), position), ahead).otherwise(F.col(index))
+        def cut(index: Column) -> Column:
+            return F.when(index < F.col("_end"), F.get(positions, index))
 
-        searches = {"_cuts_before": operator.lt, "_cuts_through": operator.le}
-        rows = self._join_hot_keys(rows, "inner").withColumns(dict.fromkeys(searches, F.col("_first")))
+        rows = self._join_ranges(rows, "inner").withColumnRenamed("_first", "_cuts_before")
         for power in reversed(range(self._most_cuts.bit_length())):
-            rows = rows.withColumns({index: advanced(index, 2**power, passes) for index, passes in searches.items()})
-        return rows
-
-
-def _quoted(name: str) -> str:
-    return f"`{name}`"
+            ahead = found + 2**power
+            rows = rows.withColumn("_cuts_before", F.when(cut(ahead - 1) < own, ahead).otherwise(found))
+        return rows.withColumn("_cuts_here", F.when(cut(found) == own, F.get(times_cut, found)).otherwise(0))
 
 
-def _listed(names: Sequence[str] | Totals) -> str:
-    return ", ".join(map(_quoted, names))
+def _read_totals(
+    entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str, totals: Sequence[Total], *also: str
+) -> DataFrame:
+    running = (total.running_sql(partition, position) for total in totals)
+    return (
+        interleave(entries, probes, partition, position)
+        .selectExpr(*map(quoted, probes.columns), "_is_probe", *running, *also)
+        .where("_is_probe")
+        .drop("_is_probe")
+    )
 
 
-def _running(totals: Totals, partition: Sequence[str], order: str) -> list[str]:
-    window = f"PARTITION BY {_listed(partition)} ORDER BY `{order}` RANGE UNBOUNDED PRECEDING"
-    return [f"{how}(`{name}`) OVER ({window}) AS `{name}`" for name, how in totals.items()]
+def _so_far(partition: Sequence[str], order: str) -> str:
+    return f"OVER (PARTITION BY {quoted(*partition)} ORDER BY `{order}` RANGE UNBOUNDED PRECEDING)"

@@ -10,8 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookback import TICK, Count, Lookback, feature_names
-from tillwatch.operators.running import running_totals
+from tillwatch.functions.columns import named
+from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
+from tillwatch.operators.lookback import Count, Lookback, feature_names
+from tillwatch.operators.running import Total, running_totals
+
+_EVERY_LOOKBACK = -1
 
 
 def visible_counts(
@@ -31,44 +35,46 @@ def visible_counts(
     t minus the lookback. A null ``until`` never comes. Keys, times and ``since`` must not be null, and anchors
     should not repeat.
     """
-    steps = [f"struct(`{since}` AS _at, 1 AS _step, STRING(NULL) AS _lookback)"]
-    for lookback in lookbacks:
-        for moment, step, condition in _steps_at_far_edge(f"`{time}`", lookback):
-            # Steps outside the event's own span move to its ends, where they cancel or take effect.
-            in_span = f"greatest(`{since}`, {f'least({moment}, `{until}`)' if until else moment})"
-            steps.append(f"IF({condition}, struct({in_span} AS _at, {step} AS _step, '{lookback.name}' AS _lookback), NULL)")
-    names = feature_names(lookbacks, counts)
-    changes = [
-        f"IF(coalesce(_lookback = '{lookback.name}', true) AND _counted{index}, _step, 0) AS `{count.name}_{lookback.name}`"
-        for lookback in lookbacks
-        for index, count in enumerate(counts)
-    ]
-    entries = (
-        events.withColumns({f"_counted{index}": F.expr(count.where) for index, count in enumerate(counts)})
-        .selectExpr("*", f"inline(array({', '.join(steps)}))")
-        .where("_step IS NOT NULL")
-        .selectExpr(f"`{key}`", "_at", *changes)
+    spans = named(
+        _day=F.col(time).cast("date"),
+        _time=microseconds(time),
+        _since=microseconds(since),
+        _until=microseconds(until) if until else F.lit(None),
+    )
+    counted = {f"_counted{index}": F.expr(count.where) for index, count in enumerate(counts)}
+    changes = (
+        f"IF({flag} AND _lookback IN ({index}, {_EVERY_LOOKBACK}), _change, 0)"
+        for index in range(len(lookbacks))
+        for flag in counted
     )
-    balances = running_totals(entries, anchors.withColumn("_at", F.col(time)), [key], "_at", dict.fromkeys(names, "sum"))
-    return balances.drop("_at").fillna(0, names)
+    steps = _comings_and_goings(events.select(key, *spans, *named(**counted)), lookbacks)
+    entries = steps.select(key, "_at", "_lookback", "_change", *counted)
+    totals = [Total(name, "sum", change) for name, change in zip(feature_names(lookbacks, counts), changes)]
+    return running_totals(entries, anchors.withColumn("_at", microseconds(time)), [key], "_at", totals).drop("_at")
 
 
-def _steps_at_far_edge(time: str, lookback: Lookback) -> list[tuple[str, int, str]]:
-    """The anchor times at which an event leaves (-1) or re-enters (+1) the lookback, each with its condition.
+def _comings_and_goings(events: DataFrame, lookbacks: Sequence[Lookback]) -> DataFrame:
+    """One row for each time ``_at`` which an event enters (``_change`` 1) or leaves (-1) a lookback.
 
-    With months, an event on the 31st stays to the end of a shorter month. And one on the last day of a short
-    month returns: March 29, 30 and 31 all look back to February 28, each until the event's time of day.
+    It enters all of them at once, and usually leaves each at its own time of day, one lookback later. Months have
+    two exceptions. An event on the 31st stays to the end of a shorter month. And one on the last day of a short
+    month returns at midnight: March 29, 30 and 31 all look back to February 28.
     """
-    last_seen = f"({time} + {lookback.interval})"
-    if not lookback.months:
-        return [(f"{last_seen} + {TICK}", -1, "true")]
-    day, last_day_seen = f"DATE({time})", f"DATE({last_seen})"
-
-    def midnight_after(days: int) -> str:
-        return f"CAST(date_add({last_day_seen}, {days}) AS TIMESTAMP_NTZ)"
-
-    steps = [(f"IF(day({last_day_seen}) < day({day}), {midnight_after(1)}, {last_seen} + {TICK})", -1, "true")]
-    for days in (1, 2, 3):
-        returns = f"{day} = last_day({day}) AND date_add({last_day_seen}, {days}) <= last_day({last_day_seen})"
-        steps += [(midnight_after(days), 1, returns), (f"{last_seen} + INTERVAL {days} DAY + {TICK}", -1, returns)]
-    return steps
+    spans = ", ".join(f"struct({each.days} AS days, {each.months} AS months)" for each in lookbacks)
+    time_of_day = F.col("_time") % MICROSECONDS_PER_DAY
+    returns = F.expr("IF(_span.months > 0 AND _day = last_day(_day), datediff(last_day(_last_day), _last_day), 0)")
+    stays_all_day = F.expr("_span.months > 0 AND day(_last_day) < day(_day)")
+    # Step -1 is the common entry. Then even steps leave and odd steps return, a day later each time.
+    first_step = F.when(F.col("_lookback") == 0, -1).otherwise(0)
+    entry, leaves = F.col("_step") < 0, F.col("_step") % 2 == 0
+    midnight = F.col("_time") - time_of_day + F.expr("datediff(_last_day, _day) + (_step + 1) div 2") * MICROSECONDS_PER_DAY
+    moment = midnight + F.when(~leaves, 0).when(stays_all_day, MICROSECONDS_PER_DAY).otherwise(time_of_day + 1)
+    # A step outside the event's own span moves to the span's nearer end, where it cancels out or takes effect.
+    at = F.when(entry, F.col("_since")).otherwise(F.greatest("_since", F.least(moment, "_until")))
+    lookback = F.when(entry, _EVERY_LOOKBACK).otherwise(F.col("_lookback"))
+    return (
+        events.selectExpr("*", f"posexplode(array({spans})) AS (_lookback, _span)")
+        .withColumn("_last_day", F.expr("date_add(add_months(_day, _span.months), _span.days)"))
+        .withColumn("_step", F.explode(F.sequence(first_step, 2 * returns)))
+        .withColumns({"_at": at, "_change": F.when(leaves, -1).otherwise(1), "_lookback": lookback})
+    )

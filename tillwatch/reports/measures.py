@@ -13,7 +13,7 @@ from tillwatch.functions.times import midnight, month_start
 from tillwatch.history.shopper import FOUR_WEEKS, YEAR, read_base
 from tillwatch.operators.lookback import GAP
 from tillwatch.operators.ranks import exact_percentiles
-from tillwatch.operators.running import running_totals
+from tillwatch.operators.running import Total, running_totals
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
 
@@ -45,7 +45,7 @@ def shopper_behaviour_shift(spark: SparkSession, source: Source, *, run_date: da
     now = midnight(run_date)
     year = (
         read_base(spark, source)
-        .where(F.isnotnull(SHOPPER) & F.col(CREATED).between(now - F.expr(YEAR.interval), now - F.expr(GAP)))
+        .where(F.isnotnull(SHOPPER) & F.col(CREATED).between(now - F.expr(YEAR.interval), now - GAP))
         .withColumn("is_recent", F.col(CREATED) >= now - F.expr(FOUR_WEEKS.interval))
     )
     recent, baseline = F.when(F.col("is_recent"), F.col("value")), F.when(~F.col("is_recent"), F.col("value"))
@@ -114,8 +114,8 @@ def feature_separation(spark: SparkSession, source: Source) -> DataFrame:
     classes = (HONEST, *FRAUD_CLASSES)
     values = measure_values(read_base(spark, source).where(F.col(CLASS).isin(*classes)), CLASS).where(F.isnotnull("value"))
     histogram = materialize(values.groupBy("feature", "value").agg(*(F.count_if(F.col(CLASS) == name).alias(name) for name in classes)))
-    honest = histogram.where(F.col(HONEST) > 0).select("feature", "value", F.col(HONEST).alias("honest_so_far"))
-    ranked = running_totals(honest, histogram.where(F.greatest(*FRAUD_CLASSES) > 0), ["feature"], "value", {"honest_so_far": "sum"})
+    honest = histogram.where(F.col(HONEST) > 0).select("feature", "value", F.col(HONEST).alias("honest"))
+    ranked = running_totals(honest, histogram.where(F.greatest(*FRAUD_CLASSES) > 0), ["feature"], "value", [Total("honest_so_far", "sum", "honest")])
     # Wins are doubled to stay whole numbers, and summed as decimals because pair counts outgrow 64 bits.
     doubled_wins = (2 * F.coalesce("honest_so_far", F.lit(0)) - F.col(HONEST)).cast("decimal(19, 0)")
     by_class = (

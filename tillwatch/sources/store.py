@@ -68,10 +68,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version. The DataFrame stays valid while later versions are written."""
-        current = self.version()
-        if current is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._rows(current)
+        return self._rows(self._current())
 
     def replace(self, rows: DataFrame, description: str, mark: str | int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -102,12 +99,32 @@ class StoredTable:
         changed = replace(current, number=number, description=description, changes=changes, key=list(key), mark=mark)
         self._publish(self._compacted(changed) if len(changes) > MAX_CHANGE_FOLDERS else changed)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that reads no longer have changes to apply."""
+        current = self._current()
+        if current.changes:
+            self.replace(self._rows(current), current.description, current.mark)
+
+    def register(self, name: str) -> None:
+        """Make the current version a view in the catalog, with the description as its comment, for SQL users."""
+        self.compact()
+        current = self._current()
+        comment = current.description.replace("\\", "\\\\").replace("'", "\\'")
+        files = self._folder(current.full_copy)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS SELECT * FROM parquet.`{files}`")
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for the owner to expire while no job is writing."""
         current = self.version()
         used = {current.full_copy, *current.changes} if current else set()
         return [self._folder(name) for name in (self._root / "data").names() if name not in used]
 
+    def _current(self) -> Version:
+        current = self.version()
+        if current is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return current
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 

@@ -1,20 +1,22 @@
 """Source tables by logical name, checked against their declared schemas.
 
 Every job takes a ``source``. That is either a folder holding ``<name>.parquet`` for each table, or a mapping
-from logical names to Parquet paths or DataFrames. A mapping lets catalog tables and other formats feed a job.
+from logical names to paths or DataFrames. A path may also be the target of another job, and DataFrames let
+catalog tables and other formats feed a job.
 """
 
 import hashlib
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from os import PathLike
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from tillwatch.session import side_by_side
 from tillwatch.sources.schemas import DOUBLE, FLAG, LONG, SCHEMAS, TEXT, TIME
+from tillwatch.sources.store import StoredTable
 
 Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
 
@@ -44,10 +46,7 @@ def open_table(spark: SparkSession, source: Source, name: str, needed: Iterable[
     """A table with all its own columns, once the ``needed`` ones (by default all declared) are found to fit."""
     table = locate(source, name)
     if isinstance(table, str):
-        try:
-            table = spark.read.parquet(table)
-        except AnalysisException as error:
-            raise SourceError(f"table {name} is missing or unreadable at {table}") from error
+        table = _load(spark, table, name)
     declared = SCHEMAS[name]
     found = {field.name: field.dataType for field in table.schema}
     problems = []
@@ -72,12 +71,20 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
     """Several tables, listed and checked side by side. The result can itself serve as a source."""
-    read = inheritable_thread_target(spark)(lambda name: read_table(spark, source, name))
-    with ThreadPoolExecutor(len(names)) as pool:
-        return dict(zip(names, pool.map(read, names)))
+    return dict(zip(names, side_by_side(spark, *(partial(read_table, spark, source, name) for name in names))))
 
 
 def fingerprint(tables: Mapping[str, DataFrame]) -> str:
     """A digest of the names of the files behind the tables, which changes when one is added or removed."""
     files = sorted(file for table in tables.values() for file in table.inputFiles())
     return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+
+def _load(spark: SparkSession, path: str, name: str) -> DataFrame:
+    stored = StoredTable(spark, path)
+    if stored.version() is not None:
+        return stored.read()
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise SourceError(f"table {name} is missing or unreadable at {path}") from error
