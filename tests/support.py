@@ -1,17 +1,23 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
@@ -25,6 +31,46 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame from tuples, built through Arrow so that no Python worker is needed to read it."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+
+
+def source_of(spark: SparkSession, **tables: Iterable[Mapping]) -> dict[str, DataFrame]:
+    """A source of DataFrames with the given tables; all others are empty."""
+    return {name: spark.createDataFrame(arrow_table(name, tables.get(name, ())), SCHEMAS[name]) for name in SCHEMAS}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a run that is cut short."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the block to be cut short at the first call of a method whose arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    def maybe_stop(*arguments):
+        if when(*arguments):
+            raise Stopped("stopped on purpose")
+        return original(*arguments)
+
+    with patch.object(owner, method, maybe_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def stopping_before_publishing(target: object) -> AbstractContextManager:
+    """Cut the block short when it has written rows for the table at ``target`` but not yet made them visible."""
+    return stopping(SharedPath, "create_text", lambda path, _: str(path).startswith(f"{target}/versions/"))
+
+
 def write_source(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     """A source folder with the given tables; all others are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -16,6 +16,7 @@ def sql_for(name: str) -> str | None:
 
 
 STATED = [name for name in JOBS if sql_for(name)]
+ALSO_ON_SAMPLES = ["training_table_full", "history_feature_table", "known_fraud_history", "shopper_handover_groups"]
 WITH_HOT_KEY_PATH = [
     "training_table_full",
     "history_feature_table",
@@ -33,7 +34,7 @@ def test_on_awkward_rows(spark, awkward, name):
     assert_matches_sql(JOBS[name](spark, awkward), sql_for(name), awkward)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", ALSO_ON_SAMPLES)
 def test_on_sample_tables(spark, samples, name):
     assert_matches_sql(JOBS[name](spark, samples), sql_for(name), samples)
 

@@ -71,6 +71,8 @@ def approx_heavy_shoppers(spark: SparkSession, source: Source, *, min_share: flo
         .where(F.isnotnull(SHOPPER))
         .groupBy(_merge_group())
         .agg(*named(items=F.count("*"), sketch=F.expr(f"approx_top_k_accumulate({SHOPPER}, {tracked})")))
+        # Without a grouping key Spark would also emit, and fail on, the sketch of an empty partition.
+        .groupBy(F.lit("all"))
         .agg(*named(total_items=F.sum("items"), sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})")))
         .select("total_items", F.expr(f"inline(approx_top_k_estimate(sketch, {most})) AS ({SHOPPER}, estimated_items)"))
         .where(F.col("estimated_items") >= bar * F.col("total_items"))
