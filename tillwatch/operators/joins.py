@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import piece_size
+from tillwatch.operators.skew import KeyLoad
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -51,11 +51,11 @@ class HotKeys:
     def among(cls, *key_columns: DataFrame) -> HotKeys:
         """Count the values of the given one-column DataFrames together. Nulls join nothing and are left out."""
         keys = reduce(DataFrame.union, key_columns).toDF("_key").dropna()
-        size = piece_size(keys, ["_key"])
-        if size is None:
+        load = KeyLoad.of(keys, ["_key"])
+        if not load.has_hot_key:
             return cls(None)
-        hot = keys.groupBy("_key").count().where(F.col("count") > size)
-        pieces = hot.select("_key", F.ceil(F.col("count") / size).alias("_pieces"))
+        hot = keys.groupBy("_key").count().where(F.col("count") > load.piece_size)
+        pieces = hot.select("_key", F.ceil(F.col("count") / load.piece_size).alias("_pieces"))
         return cls(keys.sparkSession.createDataFrame(pieces.toArrow()))
 
     def distinct(self, rows: DataFrame, key: str) -> DataFrame:

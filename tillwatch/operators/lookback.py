@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillwatch.functions.columns import quoted
+from tillwatch.functions.columns import named, quoted
 from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
 from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
 from tillwatch.operators.running import HotSlices, Total, interleave
+from tillwatch.operators.skew import KeyLoad
 from tillwatch.session import side_by_side
 
 # History ends this long before the row it describes, which keeps out the row itself and its near ties.
@@ -110,18 +111,15 @@ def lookback_features(
     at = microseconds(time)
     events = events.where(on_timeline)
     both = anchors.where(on_timeline).select(key, time).union(events.select(key, time))
-    hot, amounts = side_by_side(
-        events.sparkSession,
-        lambda: HotSlices.choose(both.withColumn("_at", at), [key], edges.positions()),
-        lambda: _Amounts(events, features),
-    )
+    load, amounts = side_by_side(both.sparkSession, lambda: KeyLoad.of(both, [key]), lambda: _Amounts(events, features))
+    hot = HotSlices.choose(both.withColumn("_at", at), [key], edges.positions(), load)
     entries = events.select(key, at.alias("_at"), *map(F.expr, amounts.inputs))
     counted = anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
     placed = counted.where(on_timeline).withColumn("_at", at)
     if hot is None:
-        readings = edges.read_by_frames(entries, placed, amounts.totals)
+        readings = edges.read_by_frames(entries, placed, amounts.totals, load.tasks)
     else:
-        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), amounts.totals)
+        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), amounts.totals, load.tasks)
         readings = ordinary.unionByName(edges.read_by_probes(entries, hot.keep(placed), amounts.totals, hot))
     results = []
     for lookback, start in zip(lookbacks, edges.starts):
@@ -202,7 +200,7 @@ class _Edges:
         spans = (lookback.days_from(self._time) * MICROSECONDS_PER_DAY for lookback in self._lookbacks)
         return F.array(F.col("_at") - self._gap, *(F.col("_at") - span - 1 for span in spans))
 
-    def read_by_frames(self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total]) -> DataFrame:
+    def read_by_frames(self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total], tasks: int) -> DataFrame:
         """For keys that fit a task: each edge is a window frame that ends so far back, and only ever grows.
 
         A frame's distance is fixed, so a lookback in months has one frame for each number of days it can span.
@@ -220,7 +218,7 @@ class _Edges:
         so_far = ", ".join(total.running_sql([self._key], "_at") for total in totals)
         readings = {self.end: totals_back(self._gap)} | dict(zip(self.starts, map(totals_before, self._lookbacks)))
         return (
-            interleave(entries, anchors, [self._key], "_at")
+            interleave(entries, anchors, [self._key], "_at", tasks)
             .withColumn("_totals", F.expr(f"struct({so_far})"))
             .withColumns(readings)
             .where("_is_probe")
@@ -232,12 +230,16 @@ class _Edges:
     ) -> DataFrame:
         """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again."""
         probes = anchors.select("*", F.posexplode(self.positions()).alias("_edge", "_position"))
-        readings = enumerate([self.end, *self.starts])
+        reading = F.expr(f"struct(_edge, struct({quoted(*(total.name for total in totals))}) AS totals)")
+        by_edge = {name: F.col("_readings")[edge]["totals"] for edge, name in enumerate([self.end, *self.starts])}
+        # An anchor's readings come from different slices, so there is nothing to combine before the shuffle.
         return (
             hot.running_totals(entries.withColumnRenamed("_at", "_position"), probes, "_position", totals)
-            .withColumn("_totals", F.expr(f"struct({quoted(*(total.name for total in totals))})"))
-            .groupBy("_at", *anchors.drop("_at").columns)
-            .agg(*(F.expr(f"any_value(_totals) FILTER (WHERE _edge = {edge}) AS {name}") for edge, name in readings))
+            .select(*anchors.columns, reading.alias("_reading"))
+            .repartition(*anchors.columns)
+            .groupBy(*anchors.columns)
+            .agg(F.sort_array(F.collect_list("_reading")).alias("_readings"))
+            .select(*anchors.columns, *named(**by_edge))
         )
 
 

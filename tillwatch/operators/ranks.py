@@ -1,27 +1,48 @@
 """Exact order statistics per group, without sorting any group in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.running import Total, running_totals
+from tillwatch.functions.columns import named
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.running import Total, running_totals
 from tillwatch.sources.scratch import materialize
 
+# Bands are even steps of log(1 + |value|). That stays below 710 for any double, which bounds their number.
+_BANDS_PER_UNIT = 256
+
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group, ``num_values`` and the array ``percentiles`` of its non-null values.
+    """Per group, ``num_values`` and the array ``percentiles`` of its non-null values. Null is a key like any other.
 
-    Percentile p of n values is the one at place ceil(n * p / 100) in ascending order. Null is a key like any other.
+    Percentile p of n values is the one at place ceil(n * p / 100) in ascending order. A coarse histogram first finds
+    the narrow bands that hold those places, so that only the values in them are shuffled and ranked.
     """
-    histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    ranked = running_totals(histogram, histogram.drop("_rows"), keys, value, [Total("_rank", "sum", "_rows")])
-    group = F.struct(*keys).alias("_group")
-    sizes = histogram.groupBy(group).agg(F.sum("_rows").alias("num_values"))
-    picks = [F.min(F.when(F.col("_rank") * 100 >= F.col("num_values") * percent, F.col(value))) for percent in percents]
-    return (
-        lookup_join(ranked.select("*", group), sizes, "_group", "inner")
-        .groupBy(*keys, "num_values")
-        .agg(F.array(*picks).alias("percentiles"))
+
+    def reaches(rank: str, percent: int) -> Column:
+        return F.expr(f"({rank}) * 100 >= num_values * {percent:d}")
+
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_UNIT)
+    banded = rows.where(F.isnotnull(value)).select(*keys, value, band.alias("_band"))
+    cell = F.struct(*keys, "_band").alias("_cell")
+    group = Window.partitionBy(*keys)
+    through = F.sum("count").over(group.orderBy("_band"))
+    wanted = materialize(
+        banded.groupBy(*keys, "_band")
+        .count()
+        .select(cell, *named(num_values=F.sum("count").over(group), _below=through - F.col("count"), _through=through))
+        .where(reduce(or_, (reaches("_through", percent) & ~reaches("_below", percent) for percent in percents)))
     )
+    # A hash of the cell is cheaper to look up for every value; the exact join then follows on the few that are left.
+    likely = banded.withColumn("_hash", F.xxhash64(*keys, "_band"))
+    likely = lookup_join(likely, wanted.select(F.xxhash64("_cell").alias("_hash")), "_hash", "left_semi")
+    histogram = likely.groupBy(*keys, "_band", value).count()
+    candidates = materialize(lookup_join(histogram.select("*", cell), wanted, "_cell", "inner").drop("_cell"))
+    entries = candidates.select(*keys, "_band", value, "count")
+    ranked = running_totals(entries, candidates.drop("count"), [*keys, "_band"], value, [Total("_rank", "sum", "count")])
+    picks = (F.min(F.when(reaches("_below + _rank", percent), F.col(value))) for percent in percents)
+    return ranked.groupBy(*keys, "num_values").agg(F.array(*picks).alias("percentiles"))

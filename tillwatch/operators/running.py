@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import quoted
-from tillwatch.operators.skew import piece_size
+from tillwatch.operators.skew import KeyLoad
 
 _SAMPLES_PER_SLICE = 16
 
@@ -46,14 +46,15 @@ def running_totals(
     null, and probes should not repeat. Both are read more than once, so materialize those that are costly.
     """
     both = entries.select(*keys, position).union(probes.select(*keys, position))
-    hot = HotSlices.choose(both, keys, F.array(position))
+    load = KeyLoad.of(both, keys)
+    hot = HotSlices.choose(both, keys, F.array(position), load)
     if hot is None:
-        return _read_totals(entries, probes, keys, position, totals)
-    ordinary = _read_totals(hot.leave_out(entries), hot.leave_out(probes), keys, position, totals)
+        return _read_totals(entries, probes, keys, position, totals, load.tasks)
+    ordinary = _read_totals(hot.leave_out(entries), hot.leave_out(probes), keys, position, totals, load.tasks)
     return ordinary.unionByName(hot.running_totals(entries, probes, position, totals))
 
 
-def interleave(entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str) -> DataFrame:
+def interleave(entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str, tasks: int) -> DataFrame:
     """Entries and probes, told apart by ``_is_probe``, partitioned and sorted for windows over ``position``.
 
     An entry's own columns cross the shuffle and the sort inside a struct, so that probes stay narrow.
@@ -62,7 +63,7 @@ def interleave(entries: DataFrame, probes: DataFrame, partition: Sequence[str],
     packed = entries.select(*partition, position, F.expr(f"struct({quoted(*own_columns)}) AS _entry"))
     return (
         probes.unionByName(packed, allowMissingColumns=True)
-        .repartition(*partition)
+        .repartition(tasks, *partition)
         .sortWithinPartitions(*partition, position)
         .selectExpr(*map(quoted, probes.columns), "_entry IS NULL AS _is_probe", "_entry.*")
     )
@@ -77,19 +78,18 @@ class HotSlices:
     """
 
     @classmethod
-    def choose(cls, rows: DataFrame, keys: Sequence[str], positions: Column) -> HotSlices | None:
+    def choose(cls, rows: DataFrame, keys: Sequence[str], positions: Column, load: KeyLoad) -> HotSlices | None:
         """Slices for rows that each cause work at a short array of ``positions``; ``None`` if no key is hot.
 
         Cuts are evenly spaced points of a sample. There are a few per piece, so ``MAX_PIECES`` bounds what is
         collected and broadcast.
         """
-        size = piece_size(rows, keys)
-        if size is None:
+        if not load.has_hot_key:
             return None
-        spacing = min(_SAMPLES_PER_SLICE, size)
+        spacing = min(_SAMPLES_PER_SLICE, load.piece_size)
         same_key = Window.partitionBy(*keys)
         cuts = (
-            rows.sample(spacing / size, seed=0)
+            rows.sample(spacing / load.piece_size, seed=0)
             .select(*keys, positions.alias("_positions"), F.count("*").over(same_key).alias("_sampled"))
             .where(F.col("_sampled") >= spacing)
             .select(*keys, F.explode("_positions").alias("_cut"))
@@ -100,13 +100,14 @@ class HotSlices:
             .agg(F.sort_array(F.collect_list(F.struct("_cut", "_times_cut"))).alias("_cuts"))
             .toArrow()
         )
-        return cls(rows.sparkSession, cuts, keys) if cuts.num_rows else None
+        return cls(rows.sparkSession, cuts, keys, load.tasks) if cuts.num_rows else None
 
-    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, keys: Sequence[str], tasks: int):
         cuts = cuts_by_key["_cuts"].combine_chunks()
         ranges = {"_first": cuts.offsets[:-1], "_end": cuts.offsets[1:]}
         arrays = [pa.ListArray.from_arrays([0, len(field)], field) for field in cuts.values.flatten()]
         self._keys = list(keys)
+        self._tasks = tasks
         self._ranges = spark.createDataFrame(pa.table({f"_hot_{key}": cuts_by_key[key] for key in keys} | ranges))
         self._cuts = spark.createDataFrame(pa.table(arrays, names=["positions", "times_cut"]))
         self._most_cuts = max(cuts.value_lengths().to_pylist())
@@ -135,6 +136,7 @@ class HotSlices:
             [*self._keys, "_slice"],
             position,
             totals,
+            self._tasks,
             f"first(_opening) {_so_far([*self._keys, '_slice'], position)} AS _opening",
         )
         return readings.selectExpr(*map(quoted, probes.columns), *(total.combined_sql("_opening") for total in totals))
@@ -172,11 +174,17 @@ class HotSlices:
 
 
 def _read_totals(
-    entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str, totals: Sequence[Total], *also: str
+    entries: DataFrame,
+    probes: DataFrame,
+    partition: Sequence[str],
+    position: str,
+    totals: Sequence[Total],
+    tasks: int,
+    *also: str,
 ) -> DataFrame:
     running = (total.running_sql(partition, position) for total in totals)
     return (
-        interleave(entries, probes, partition, position)
+        interleave(entries, probes, partition, position, tasks)
         .selectExpr(*map(quoted, probes.columns), "_is_probe", *running, *also)
         .where("_is_probe")
         .drop("_is_probe")

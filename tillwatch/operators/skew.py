@@ -1,7 +1,10 @@
 """Telling whether a key holds too many rows for one task."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +16,29 @@ DEFAULT_MIN_HOT_ROWS = 200_000
 # most about this many rows at any data size, which is what makes it safe to collect and broadcast.
 MAX_PIECES = 32_768
 
+_MOST_TASKS_PER_PIECE = 20
+
+
+@dataclass(frozen=True)
+class KeyLoad:
+    """How to spread some rows: a key with more than ``piece_size`` is hot, and is split into pieces of that size.
+
+    ``tasks`` is a number of partitions for steps that do much work on narrow rows, where Spark, which goes by
+    shuffled bytes, would merge too many.
+    """
+
+    piece_size: int
+    has_hot_key: bool
+    tasks: int
 
-def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The number of rows per piece into which hot keys should be split; ``None`` if no key is that large."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
-    floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    size = max(floor, math.ceil(total / MAX_PIECES))
-    return size if largest > size else None
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
+        """Count the rows per key, which reads only the keys and shuffles only partial counts."""
+        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        total, largest = total or 1, largest or 0
+        settings = rows.sparkSession.conf
+        smallest_piece = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        piece_size = max(smallest_piece, math.ceil(total / MAX_PIECES))
+        wanted_tasks = max(int(settings.get("spark.sql.shuffle.partitions")), total // piece_size)
+        useful_tasks = math.ceil(_MOST_TASKS_PER_PIECE * total / smallest_piece)
+        return cls(piece_size, largest > piece_size, min(wanted_tasks, useful_tasks))

@@ -1,7 +1,6 @@
 """Statistics of the 15 behaviour measures: their shape, drift, redundancy and power to tell fraud apart."""
 
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tillwatch.functions.columns import named
 from tillwatch.functions.ratios import safe_ratio
 from tillwatch.functions.times import midnight, month_start
 from tillwatch.history.shopper import FOUR_WEEKS, YEAR, read_base
+from tillwatch.operators.correlation import pairwise_correlations
 from tillwatch.operators.lookback import GAP
 from tillwatch.operators.ranks import exact_percentiles
 from tillwatch.operators.running import Total, running_totals
@@ -66,43 +66,36 @@ def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     The bins are the measure's exact deciles over the whole history, and one more for nulls.
     """
     base = read_base(spark, source).where(F.isnotnull(CREATED)).withColumn("created_month", month_start(CREATED))
-    # One row per measure is collected.
-    cuts = {row.feature: row.percentiles for row in exact_percentiles(measure_values(base), ["feature"], "value", DECILES).collect()}
+    # One row per measure is collected. A measure without values needs no cuts, so any will do.
+    deciles = exact_percentiles(measure_values(base), ["feature"], "value", DECILES).collect()
+    cuts = dict.fromkeys(MEASURES, [0.0] * len(DECILES)) | {row.feature: row.percentiles for row in deciles}
+    nth_cuts = (", ".join(f"{cut!r}D" for cut in nth) for nth in zip(*cuts.values()))
+    cuts_below = " + ".join(f"INT(array({nth})[measure] < value)" for nth in nth_cuts)
     null_bin = len(DECILES) + 1
 
-    def bin_of(measure: str) -> Column:
-        steps = " ".join(f"WHEN {measure} <= {cut!r}D THEN {index}" for index, cut in enumerate(cuts.get(measure, ())))
-        return F.expr(f"CASE WHEN {measure} IS NULL THEN {null_bin} {steps} ELSE {len(DECILES)} END")
-
     def share(rows: Column, of: Column) -> Column:
         return F.greatest(rows / of, F.lit(MIN_BIN_SHARE))
 
     def divergence(rows: Column) -> Column:
-        whole_history = Window.partitionBy("feature")
+        whole_history = Window.partitionBy("measure")
         now, usual = share(rows, F.col("num_rows")), share(F.sum(rows).over(whole_history), F.sum("num_rows").over(whole_history))
         return (now - usual) * F.ln(now / usual)
 
-    bins = {f"bin{index}": F.count_if(F.col("value") == index) for index in range(null_bin + 1)}
-    binned = measure_values(base.withColumns({measure: bin_of(measure) for measure in MEASURES}), "created_month")
-    months = binned.groupBy("feature", "created_month").agg(*named(num_rows=F.count("*"), **bins))
-    return months.select("feature", "created_month", "num_rows", sum(divergence(F.col(name)) for name in bins).alias("psi"))
+    bins = {f"bin{index}": F.expr(f"count_if(bin = {index})") for index in range(null_bin + 1)}
+    psi = sum(divergence(F.col(name)) for name in bins)
+    return (
+        base.select("created_month", F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+        .withColumn("bin", F.expr(f"coalesce({cuts_below}, {null_bin})"))
+        .groupBy("measure", "created_month")
+        .agg(*named(num_rows=F.count("*"), **bins))
+        .select(F.lit(list(MEASURES))[F.col("measure")].alias("feature"), "created_month", "num_rows", psi.alias("psi"))
+    )
 
 
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The Pearson correlation of every two measures, over the rows that have both."""
-    pairs = list(combinations(sorted(MEASURES), 2))
-    both = F.isnotnull("x") & F.isnotnull("y")
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    pearson = safe_ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    bounded = F.when(pearson > 1, 1.0).when(pearson < -1, -1.0).otherwise(pearson)
-    names = F.expr(f"array({', '.join(f'array({a!r}, {b!r})' for a, b in pairs)})")[F.col("pair")]
-    return (
-        read_base(spark, source)
-        .selectExpr(f"stack({len(pairs)}, {', '.join(f'{index}, DOUBLE({a}), DOUBLE({b})' for index, (a, b) in enumerate(pairs))}) AS (pair, x, y)")
-        .groupBy("pair")
-        .agg(*named(num_rows=F.count_if(both), correlation=F.when(_varies(x) & _varies(y), bounded)))
-        .select(*named(feature_a=names[0], feature_b=names[1]), "num_rows", "correlation")
-    )
+    correlations = pairwise_correlations(read_base(spark, source), sorted(MEASURES))
+    return correlations.withColumnsRenamed({"a": "feature_a", "b": "feature_b"})
 
 
 def feature_separation(spark: SparkSession, source: Source) -> DataFrame:
