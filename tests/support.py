@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.schemas import SCHEMAS
+from tillwatch.sources.store import StoredTable
 
 at = datetime.fromisoformat
 
@@ -92,25 +93,32 @@ def run_sql(sql: str, source: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Columns, types and rows must agree, in any row order; doubles to within 1e-9, or 12 digits if that is more."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    actual, expected = _in_order(actual), _in_order(expected)
-    for name in expected.column_names:
-        if pa.types.is_floating(expected[name].type):
-            assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-12, atol=1e-9, err_msg=name)
-        elif not actual[name].equals(expected[name]):
-            row = next(index for index, (a, b) in enumerate(zip(actual[name], expected[name])) if a != b)
-            raise AssertionError(f"{name} differs:\n{actual.slice(row, 1).to_pylist()}\n{expected.slice(row, 1).to_pylist()}")
+    for name, found, wanted in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
+        if pa.types.is_floating(wanted.type):
+            assert found.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-9, err_msg=name)
+        else:
+            assert found.equals(wanted), f"{name}: {next((a, b) for a, b in zip(found, wanted) if a != b)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, source: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, source: str) -> None:
     assert_same_rows(actual, run_sql(sql, source))
 
 
+def assert_stored(table: StoredTable, sql: str, source: str) -> None:
+    """The table must hold the rows of the SQL, whose columns may come in another order."""
+    stored, expected = table.read(), run_sql(sql, source)
+    assert sorted(stored.columns) == sorted(expected.column_names)
+    assert_same_rows(stored, expected.select(stored.columns))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
-    """Sort by the exact columns first. Doubles sort on a grid that is offset so that no short decimal lies on its lines."""
-    exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
-    coarse = {name: pc.floor(pc.add(pc.multiply(table[name], 1e6), 0.3183)) for name in table.column_names if name not in exact}
-    keys = pa.table(exact | coarse)
+    """Sort by the exact columns first. Doubles sort on a grid, offset so that no short decimal lies on its lines."""
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = table.drop_columns(doubles)
+    for name in doubles:
+        keys = keys.append_column(name, pc.floor(pc.add(pc.multiply(table[name], 1e6), 0.3183)))
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tests.support import run_sql, source_of
 from tillwatch.domain import CREATED
 from tillwatch.history.sql import KEYED_BASE
-from tillwatch.reports.estimates import PERCENTILES, approx_active_shoppers, approx_feature_quantiles, approx_heavy_shoppers
+from tillwatch.reports.estimates import (
+    PERCENTILES,
+    approx_active_shoppers,
+    approx_feature_quantiles,
+    approx_heavy_shoppers,
+)
 from tillwatch.reports.sql import MEASURE_VALUES
 from tillwatch.sources.tables import read_table
 
@@ -24,20 +29,21 @@ def large(spark, awkward, tmp_path_factory) -> str:
         "IF(id % 9 = 0, 'oos', 'non-fraud') AS fraud_vector",
         "exp(randn(1) * 3) AS driving_distance_miles",
     )
-    items = spark.range(200_000, numPartitions=4).selectExpr(
-        "id", "CASE WHEN id % 200 = 1 THEN -1 WHEN id % 254 = 2 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END * 100 AS shopper_id"
-    )
-    history.unionByName(read_table(spark, awkward, "history_base"), True).write.parquet(f"{folder}/history_base.parquet")
-    nameless = read_table(spark, awkward, "order_items").where(F.isnull("shopper_id"))
-    items.unionByName(nameless, True).write.parquet(f"{folder}/order_items.parquet")
+    # Shopper -1 picks exactly 0.5% of the items, shopper -2 just under 0.4%, and shopper -3 a third.
+    shopper = "CASE WHEN id % 200 = 1 THEN -1 WHEN id % 254 = 2 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    items = spark.range(200_000, numPartitions=4).selectExpr("id", f"{shopper} AS shopper_id")
+    tables = {
+        "history_base": (history, read_table(spark, awkward, "history_base")),
+        "order_items": (items, read_table(spark, awkward, "order_items").where(F.isnull("shopper_id"))),
+    }
+    for name, (many, odd) in tables.items():
+        many.unionByName(odd, allowMissingColumns=True).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, large):
-    exact = run_sql(
-        f"SELECT region_id, feature, list(x ORDER BY x) AS xs FROM ({MEASURE_VALUES}) WHERE region_id + x IS NOT NULL GROUP BY 1, 2",
-        large,
-    )
+    present = f"FROM ({MEASURE_VALUES}) WHERE region_id IS NOT NULL AND x IS NOT NULL"
+    exact = run_sql(f"SELECT region_id, feature, list(x) AS xs {present} GROUP BY 1, 2", large)
     values = {(row["region_id"], row["feature"]): np.array(row["xs"]) for row in exact.to_pylist()}
     estimates = approx_feature_quantiles(spark, large).collect()
     assert sorted(row[:3] for row in estimates) == sorted((*key, percent) for key in values for percent in PERCENTILES)
@@ -67,8 +73,8 @@ def test_active_shoppers_are_within_five_percent(spark, large):
 
 def test_heavy_shoppers_include_one_exactly_at_the_bar(spark, large):
     heavy = {row.shopper_id: row[1:] for row in approx_heavy_shoppers(spark, large).collect()}
-    assert set(heavy) == {-100, -300}
-    assert heavy[-100] == (pytest.approx(1000, abs=200), 200_000)
+    assert set(heavy) == {-1, -3}
+    assert heavy[-1] == (pytest.approx(1000, abs=200), 200_000)
 
 
 def test_no_items_give_no_heavy_shoppers(spark):

@@ -33,7 +33,7 @@ def test_neighbours_count_once_however_many_groups_they_share(spark, crowds):
     sizes = [chance.randint(1, 4) for _ in range(80)] + [MAX_LISTED_GROUP * 2] * crowds
     groups = [set(chance.sample(range(70), size)) for size in sizes]
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
-    neighbours = {member: set().union(*(group for group in groups if member in group)) - {member} for member in range(70)}
+    neighbours = {one: {other for group in groups if one in group for other in group} - {one} for one in range(70)}
     neighbourhood = Neighbourhood(frame(spark, "delivery long, shopper long", memberships))
     values = frame(spark, "shopper long, value long", [(member, member**2) for member in range(70)])
     assert dict(neighbourhood.degrees().collect()) == {member: len(met) for member, met in neighbours.items() if met}

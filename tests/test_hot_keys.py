@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of
-from tillwatch.operators.joins import HotKeys, lookup_join, matching, not_matching
+from tillwatch.operators import joins
+from tillwatch.operators.joins import HotKeys, Shortlist, lookup_join, matching, not_matching
 from tillwatch.operators.ranks import exact_percentiles
 from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
@@ -32,7 +33,8 @@ def test_running_totals_equal_a_loop_with_null_keys_and_heavy_ties(spark, small_
     chance = random.Random(4)
 
     def point():
-        return chance.choice([None, None, "a", "a", "a", f"k{chance.randrange(50)}"]), chance.choice([7, 7, chance.randrange(40)])
+        key = chance.choice([None, None, "a", "a", "a", f"k{chance.randrange(50)}"])
+        return key, chance.choice([7, 7, chance.randrange(40)])
 
     entries = [(*point(), chance.choice([None, *range(-5, 9)])) for _ in range(400)]
     probes = [(*point(), number) for number in range(400)]
@@ -64,7 +66,7 @@ def test_salted_join_equals_the_plain_one_and_spreads_out(spark, cluster_like, h
 def test_lookup_join_leaves_spark_free_to_split_a_hot_key(spark, cluster_like, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    facts = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS k", "md5(STRING(id)) AS a")
+    facts = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS k", "md5(STRING(id))")
     dimension = spark.range(2000).groupBy((F.col("id") % 1000).alias("k")).count()
     assert largest_task_share(facts.join(dimension, "k", "left")) > 0.33
     assert largest_task_share(lookup_join(facts, dimension, "k")) < 0.1
@@ -82,6 +84,13 @@ def test_matching_treats_nulls_as_equal_and_keeps_repeats(spark):
     assert [row.k for row in not_matching(rows, others, ["k"]).collect()] == [2]
 
 
+def test_shortlist_is_broadcast_only_while_it_is_short(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 5)
+    rows = spark.range(100)
+    assert Shortlist(spark.range(5).union(spark.range(5))).narrow(rows, "id").count() == 5
+    assert Shortlist(spark.range(6)).narrow(rows, "id") is rows
+
+
 def test_tally_counts_each_table(spark):
     counts = tally(["k"], a=frame(spark, "k int", [(1,), (1,), (None,)]), b=frame(spark, "k int", [(1,), (2,)]))
     assert {row.k: row[1:] for row in counts.collect()} == {1: (2, 1), 2: (0, 1), None: (1, 0)}

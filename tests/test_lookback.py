@@ -3,13 +3,15 @@
 import calendar
 import random
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pytest
 
 from tests.awkward import awkward_time
 from tests.support import at, frame, plan_of
 from tillwatch.functions.fixed_point import FixedPoint
-from tillwatch.operators.lookback import Count, Lookback, Mean, Sum, features_as_of, lookback_features
+from tillwatch.operators.aggregates import Count, Mean, Sum
+from tillwatch.operators.lookback import Lookback, features_as_of, lookback_features
 from tillwatch.operators.visibility import visible_counts
 
 WEEK, MONTH, YEAR = Lookback("week", days=7), Lookback("month", months=1), Lookback("year", months=12)
@@ -90,16 +92,18 @@ def test_values_split_for_trillions_of_rows_fit_and_add_up(spark):
 def test_features_equal_a_loop_over_all_pairs(spark, either_way):
     chance = random.Random(1)
     times = around_month_ends() + [awkward_time(chance) for _ in range(200)] + [NOW] * 80
-    events = [(chance.choice([1, 1, 1, 2, chance.randrange(99)]), time, chance.choice([None, 0.5, 2.25])) for time in times]
+    keys = (chance.choice([1, 1, 1, 2, chance.randrange(99)]) for _ in times)
+    events = [(who, time, chance.choice([None, 0.5, 2.25])) for who, time in zip(keys, times)]
     lookbacks = (WEEK, MONTH, YEAR, Lookback("longest", months=18))
     result = look_back(spark, events, [event[:2] for event in events], lookbacks)
     assert set(result) == {event[:2] for event in events}
     for (who, time), actual in result.items():
         expected = []
         for lookback in lookbacks:
-            seen = [x for other, when, x in events if other == who and start_of(lookback, time) <= when <= time - MINUTE]
+            start = start_of(lookback, time)
+            seen = [x for other, when, x in events if other == who and start <= when <= time - MINUTE]
             values = [x for x in seen if x is not None]
-            expected += [len(seen), sum(x > 1 for x in values), sum(values), sum(values) / len(values) if values else None]
+            expected += [len(seen), sum(x > 1 for x in values), sum(values), fmean(values) if values else None]
         assert list(actual) == expected
 
 
@@ -122,7 +126,8 @@ def test_visible_counts_equal_a_loop_over_all_pairs(spark, either_way):
     ).collect()
     assert len(result) == len(times) + 1
     for who, now, *actual in result:
-        visible = [time for other, time, since, until in events if other == who and since <= now < (until or datetime.max)]
+        own = (event[1:] for event in events if event[0] == who)
+        visible = [time for time, since, until in own if since <= now < (until or datetime.max)]
         assert actual == [sum(time >= start_of(lookback, now) for time in visible) for lookback in lookbacks]
 
 
@@ -139,7 +144,8 @@ def test_snapshot_aggregation_agrees_with_the_general_operator(spark):
 def test_all_lookbacks_share_one_sort_and_join_nothing(spark):
     events = frame(spark, EVENTS, [(1, NOW, 1.0)])
     anchors = events.select("who", "time")
-    plan = plan_of(lookback_features(events, anchors, key="who", time="time", lookbacks=(WEEK, YEAR), features=FEATURES))
+    features = lookback_features(events, anchors, key="who", time="time", lookbacks=(WEEK, YEAR), features=FEATURES)
+    plan = plan_of(features)
     assert plan.count("Sort [") == 1
     assert "Join" not in plan
 

@@ -48,20 +48,22 @@ def test_class_model_tells_the_classes_apart(trained, later_classes):
     assert (chances >= 0).all(axis=None) and np.allclose(chances.sum(axis=1), 1)
     assert list(predictions["predicted_class"]) == [CLASSES[index] for index in chances.to_numpy().argmax(axis=1)]
     truth = later_classes.dropna()
-    areas = [area_under_roc(truth == name, chances.loc[truth.index].iloc[:, CLASSES.index(name)]) for name in set(truth)]
-    assert np.mean(areas) > 0.8
+    by_class = chances.loc[truth.index].set_axis(CLASSES, axis=1)
+    assert np.mean([area_under_roc(truth == name, by_class[name]) for name in set(truth)]) > 0.8
 
 
 def test_classes_of_the_predicted_deliveries_have_no_influence(spark, samples, trained, later_classes):
     tables = read_tables(spark, samples, *TRAINING_SOURCES)
-    flipped = F.when(F.col(DELIVERY).isin(later_classes.index.tolist()), 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
+    is_later = F.col(DELIVERY).isin(later_classes.index.tolist())
+    flipped = F.when(is_later, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
     again = fraud_class_model(spark, tables | {"fraud_labels": tables["fraud_labels"].withColumn("is_fraud", flipped)})
     pd.testing.assert_frame_equal(again.toPandas().set_index(DELIVERY).sort_index(), trained[1], atol=1e-6)
 
 
 def test_review_queue_finds_fraud_whose_labels_are_withheld(spark, samples, trained, later_classes):
     tables = read_tables(spark, samples, *TRAINING_SOURCES)
-    withheld = tables | {"fraud_labels": tables["fraud_labels"].where(~F.col(DELIVERY).isin(later_classes.index.tolist()))}
+    is_later = F.col(DELIVERY).isin(later_classes.index.tolist())
+    withheld = tables | {"fraud_labels": tables["fraud_labels"].where(~is_later)}
     queue = score_unlabelled_deliveries(spark, withheld, model_folder=trained[0]).toPandas().set_index(DELIVERY)
     assert queue.index.is_unique and (queue["fraud_probability"] >= 0.25).all()
     assert set(queue["suspected_class"]) <= set(CLASSES) - {HONEST}
@@ -104,7 +106,8 @@ def test_importance_ranks_every_history_feature_and_lookback(spark, samples):
 
 
 def test_history_risk_is_informative_calibrated_and_blind_to_future_labels(spark, samples):
-    examples = run_sql(f"SELECT {KEY}, bool_or({CLASS} <> '{HONEST}') AS fraud FROM ({KEYED_BASE} AND {LATER}) GROUP BY ALL", samples)
+    any_fraud = f"bool_or({CLASS} <> '{HONEST}') AS fraud"
+    examples = run_sql(f"SELECT {KEY}, {any_fraud} FROM ({KEYED_BASE} AND {LATER}) GROUP BY ALL", samples)
     risks = fraud_risk_from_history(spark, samples).toPandas()
     judged = risks.merge(examples.to_pandas(), validate="1:1")
     assert len(risks) == len(judged) == examples.num_rows
@@ -113,7 +116,8 @@ def test_history_risk_is_informative_calibrated_and_blind_to_future_labels(spark
     assert judged["fraud_probability"].mean() == pytest.approx(judged["fraud"].mean(), abs=0.03)
 
     relabelled = F.expr(f"IF({LATER} AND {LABELLED_AT} >= '2025-06-01', 'oos', {CLASS})")
-    changed = fraud_risk_from_history(spark, {"history_base": read_table(spark, samples, "history_base").withColumn(CLASS, relabelled)})
+    base = read_table(spark, samples, "history_base").withColumn(CLASS, relabelled)
+    changed = fraud_risk_from_history(spark, {"history_base": base})
     both = risks.merge(changed.where(f"{CREATED} < '2025-06-01'").toPandas(), on=list(HISTORY_KEY))
     np.testing.assert_allclose(both["fraud_probability_x"], both["fraud_probability_y"], atol=1e-6)
 

@@ -89,7 +89,8 @@ def test_upserts_act_like_a_dictionary_through_compaction(spark, table, monkeypa
         rows = [(key, value, value is None) for key, values in load.items() for value in values or [None]]
         table.upsert(frame(spark, f"k int, v int, {REMOVED} boolean", rows), ["k"], "test")
         expected |= load
-        assert contents(table) == sorted(((key, value) for key, values in expected.items() for value in values), key=str)
+        pairs = ((key, value) for key, values in expected.items() for value in values)
+        assert contents(table) == sorted(pairs, key=str)
         assert len(table.version().changes) <= 2
 
 

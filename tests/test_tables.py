@@ -5,23 +5,24 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, plan_of, source_of, stopping_before_publishing
+from tests.support import assert_matches_sql, assert_stored, at, plan_of, source_of, stopping_before_publishing
 from tillwatch.domain import CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, SHOPPER
 from tillwatch.features.batches import batch_features
 from tillwatch.features.labels import labelled_deliveries
 from tillwatch.history.shopper import FEATURE_COLUMNS, HISTORY_INPUTS
 from tillwatch.plans import sql
 from tillwatch.plans.history_table import history_feature_table, sources_to_history_table, training_table_with_history
-from tillwatch.plans.training import TRAINING_SOURCES, build_training_table, scoring_table, training_table, training_table_full
+from tillwatch.plans.training import (
+    TRAINING_SOURCES,
+    build_training_table,
+    scoring_table,
+    training_table,
+    training_table_full,
+)
 from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import SourceError, read_tables
 
 
-def assert_stored(table: StoredTable, statement: str, source: str) -> None:
-    stored = table.read()
-    assert_matches_sql(stored, f"SELECT {', '.join(stored.columns)} FROM ({statement})", source)
-
-
 @pytest.fixture(scope="module")
 def full(spark, awkward, tmp_path_factory) -> StoredTable:
     table = StoredTable(spark, tmp_path_factory.mktemp("full"))
@@ -71,8 +72,9 @@ def test_training_plan_pushes_filters_down_and_prunes_notes(spark, awkward, conf
     configure("spark.sql.maxMetadataStringLength", 2000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(build_training_table(read_tables(spark, awkward, *TRAINING_SOURCES), DEFAULT_RUN_DATE))
-    for pushed in ("EqualTo(whitelabel_id,1)", f"GreaterThanOrEqual({CREATED},2024-02-29", "EqualTo(data_source,sizing_hist)"):
-        assert pushed in plan
+    assert "EqualTo(whitelabel_id,1)" in plan
+    assert f"GreaterThanOrEqual({CREATED},2024-02-29" in plan
+    assert "EqualTo(data_source,sizing_hist)" in plan
     for unwanted in ("review_note", "customer_note", "Broadcast", "Cartesian", "SinglePartition", "Python"):
         assert unwanted not in plan
 
@@ -99,11 +101,12 @@ def test_verdict_and_code_together_decide_the_class(spark):
 
 
 def test_copies_of_batch_and_delivery_rows_count_items_again(spark):
+    an_hour_of_picking = {"picking_started_at": at("2025-01-01 10:00"), "picking_completed_at": at("2025-01-01 11:00")}
     source = source_of(
         spark,
         batches=[{"batch_id": 1}] * 2,
         deliveries=[{DELIVERY: 1, "batch_id": 1, "num_items": 5}] * 3,
-        picking_sets=[{"id": 1, "picking_started_at": at("2025-01-01 10:00"), "picking_completed_at": at("2025-01-01 11:00")}],
+        picking_sets=[{"id": 1, **an_hour_of_picking}],
     )
     assert [row.batch_avg_picking_time_per_item for row in batch_features(spark, source).collect()] == [60 / 30]
 

@@ -4,10 +4,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, stopping, stopping_before_publishing
+from tests.support import assert_matches_sql, assert_same_rows, assert_stored, stopping, stopping_before_publishing
 from tillwatch.history.shopper import read_base
 from tillwatch.plans import sql
-from tillwatch.plans.refresh import loads_by_label_time, merge_history_load, training_table_merge, upsert_verdicts
+from tillwatch.plans.refresh import (
+    history_next_load,
+    loads_by_label_time,
+    merge_history_load,
+    training_table_merge,
+    upsert_verdicts,
+)
 from tillwatch.plans.snapshots import shopper_snapshot_backfill
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import StoredTable
@@ -20,8 +26,7 @@ def test_merged_training_table_equals_a_rebuild(spark, awkward, tmp_path):
     actions = training_table_merge(spark, awkward, tmp_path)
     assert {row.merge_action for row in actions.collect()} == {"insert", "update", "delete"}
     assert training_table_merge(spark, awkward, tmp_path).isEmpty()
-    stored = StoredTable(spark, tmp_path).read()
-    assert_matches_sql(stored, f"SELECT {', '.join(stored.columns)} FROM ({sql.STORED_TRAINING_TABLE})", awkward)
+    assert_stored(StoredTable(spark, tmp_path), sql.STORED_TRAINING_TABLE, awkward)
 
 
 def test_history_loads_survive_stops_and_repeats(spark, awkward, tmp_path):
@@ -34,15 +39,23 @@ def test_history_loads_survive_stops_and_repeats(spark, awkward, tmp_path):
     with pytest.raises(ValueError, match="load 2 was interrupted"):
         merge_history_load(table, second, 3)
     merge_history_load(table, second, 2)
-    merge_history_load(table, second, 2)
+    assert not history_next_load(spark, {"history_base": second}, table.path, number=2).isEmpty()
     assert_matches_sql(table.read().drop("last_load"), sql.STORED_HISTORY_TABLE, awkward)
     untouched = set(table.read().where("last_load = 1").collect())
     assert untouched and untouched <= after_first
 
 
+def test_loads_cannot_go_into_a_table_without_its_base_rows(spark, awkward, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(1), "Built some other way.")
+    with pytest.raises(ValueError, match="not built from loads"):
+        merge_history_load(table, read_base(spark, awkward), 1)
+
+
 def test_verdict_loads_may_come_in_any_order_and_again(spark, awkward, tmp_path):
     table = StoredTable(spark, tmp_path)
-    early, middle, late = loads_by_label_time(read_table(spark, awkward, "fraud_labels"), [date(2024, 6, 1), date(2025, 8, 1)])
+    labels = read_table(spark, awkward, "fraud_labels")
+    early, middle, late = loads_by_label_time(labels, [date(2024, 6, 1), date(2025, 8, 1)])
     upsert_verdicts(table, late)
     with stopping_before_publishing(table.path):
         upsert_verdicts(table, early)

@@ -14,7 +14,7 @@ from tillwatch.features.labels import trusted_verdicts
 from tillwatch.functions.columns import named
 from tillwatch.functions.times import month_start
 from tillwatch.operators.joins import lookup_join, matching
-from tillwatch.operators.tally import tally
+from tillwatch.operators.tally import summary_rows, tally
 from tillwatch.plans.training import TRAINING_SOURCES
 from tillwatch.sources.tables import Source, read_tables
 
@@ -48,7 +48,9 @@ def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Null keys, repeated rows and keys with conflicting rows, per source whose repeats multiply output."""
     tables = read_tables(spark, source, *AUDITED_KEYS)
     different_rows = (
-        table.groupBy(*table.columns).count().select(*named(table_name=F.lit(name), key=AUDITED_KEYS[name], copies="count"))
+        table.groupBy(*table.columns)
+        .count()
+        .select(*named(table_name=F.lit(name), key=AUDITED_KEYS[name], copies="count"))
         for name, table in tables.items()
     )
     # A weightless row per table makes an empty table report zeros.
@@ -74,12 +76,12 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per foreign key, the rows that a build would lose or leave unenriched because their parent row is missing."""
     tables = read_tables(spark, source, *TRAINING_SOURCES)
     counted_as = {column: "_".join(column) for column in (*FOREIGN_KEYS, *FOREIGN_KEYS.values())}
-    uses = tally(["key"], **{name: tables[table].select(F.col(column).alias("key")) for (table, column), name in counted_as.items()})
-    findings = []
+    key_columns = {name: tables[table].select(column).toDF("key") for (table, column), name in counted_as.items()}
+    findings = {}
     for child, parent in FOREIGN_KEYS.items():
         rows = F.col(counted_as[child])
         orphaned = F.isnotnull("key") & (rows > 0) & (F.col(counted_as[parent]) == 0)
-        finding = named(
+        findings[child] = named(
             child_table=F.lit(child[0]),
             child_column=F.lit(child[1]),
             num_rows=F.sum(rows),
@@ -87,8 +89,7 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
             orphan_rows=F.sum(F.when(orphaned, rows)),
             orphan_keys=F.count_if(orphaned),
         )
-        findings.append(F.struct(*finding))
-    return uses.agg(F.array(*findings).alias("findings")).select(F.inline("findings")).fillna(0)
+    return summary_rows(tally(["key"], **key_columns), findings.values())
 
 
 def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,14 +126,16 @@ def enrichment_coverage(spark: SparkSession, source: Source) -> DataFrame:
         actor=matching(tables["payments"], tables["actors"].withColumnRenamed("id", SHOPPER), [SHOPPER]),
     )
     # A timeline reaches a delivery only through its batch row.
-    by_trip = tally([BATCH], batch=tables["batches"], picking_set=tables["picking_sets"].withColumnRenamed("id", BATCH)).where("batch > 0")
-    deliveries = tables["deliveries"].where(on_main_storefront()).select(DELIVERY, BATCH, month_start(CREATED).alias("created_month"))
+    timelines = tables["picking_sets"].withColumnRenamed("id", BATCH)
+    by_trip = tally([BATCH], batch=tables["batches"], picking_set=timelines).where("batch > 0")
+    deliveries = tables["deliveries"].where(on_main_storefront()).withColumn("created_month", month_start(CREATED))
     parts = ("label", "items", "anomaly", "payment", "wages", "batch", "picking_set", "actor")
+    covered = {f"with_{part}": F.count_if(F.col(part) > 0) for part in parts}
     return (
-        lookup_join(deliveries.distinct(), by_trip, BATCH)
+        lookup_join(deliveries.select(DELIVERY, BATCH, "created_month").distinct(), by_trip, BATCH)
         .join(by_delivery, DELIVERY, "left")
         .groupBy("created_month")
-        .agg(F.count("*").alias("num_deliveries"), *(F.count_if(F.col(part) > 0).alias(f"with_{part}") for part in parts))
+        .agg(*named(num_deliveries=F.count("*"), **covered))
     )
 
 
@@ -143,7 +146,8 @@ def shopper_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = read_tables(spark, source, "payments", "anomaly_features")
     roles = tally([DELIVERY, SHOPPER], paid=tables["payments"], tracked=tables["anomaly_features"])
-    payers = roles.where("paid > 0").select(DELIVERY, *named(paying_shopper_id=SHOPPER, payer_is_tracked=F.col("tracked") > 0))
+    payer = named(paying_shopper_id=SHOPPER, payer_is_tracked=F.col("tracked") > 0)
+    payers = roles.where("paid > 0").select(DELIVERY, *payer)
     tracked = tables["anomaly_features"].select(DELIVERY, F.col(SHOPPER).alias("tracked_shopper_id")).distinct()
     return (
         payers.join(tracked, DELIVERY)

@@ -11,26 +11,27 @@ from tillwatch.features.labels import from_trusted_source, has_standard_code, ha
 from tillwatch.functions.columns import named
 from tillwatch.history.fraud import counts_per_key, history_from, once_labelled
 from tillwatch.history.shopper import LOOKBACKS, read_base, with_whole_key
-from tillwatch.operators.lookback import Count
+from tillwatch.operators.aggregates import Count
+from tillwatch.operators.tally import summary_rows
 from tillwatch.sources.tables import Source, read_tables
 
 
 def label_funnel(spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Account for every label: the first filter of the full training build that drops it, or ``used``."""
     tables = read_tables(spark, source, "fraud_labels", "deliveries")
-    label_fault = _first_failed(other_source=from_trusted_source(), bad_verdict=has_verdict(), unknown_code=has_standard_code())
+    label_fault = _first_failed(
+        other_source=from_trusted_source(), bad_verdict=has_verdict(), unknown_code=has_standard_code()
+    )
     delivery_fault = _first_failed(other_storefront=on_main_storefront(), not_recent=is_recent(run_date))
     labels = (
         tables["fraud_labels"]
         .groupBy(DELIVERY, label_fault.alias("label_fault"))
         .agg(*named(labels=F.count("*"), fraud_labels=F.count_if(F.col("is_fraud") == 1)))
     )
-    deliveries = tables["deliveries"].select(DELIVERY, F.coalesce(delivery_fault, F.lit("used")).alias("fate")).distinct()
-    return (
-        labels.join(deliveries, DELIVERY, "left")
-        .groupBy(F.coalesce("label_fault", "fate", F.lit("no_delivery")).alias("outcome"))
-        .agg(*named(num_labels=F.sum("labels"), num_fraud_labels=F.sum("fraud_labels"), num_deliveries=F.count(DELIVERY)))
-    )
+    fates = tables["deliveries"].select(DELIVERY, F.coalesce(delivery_fault, F.lit("used")).alias("fate")).distinct()
+    outcome = F.coalesce("label_fault", "fate", F.lit("no_delivery")).alias("outcome")
+    counts = named(num_labels=F.sum("labels"), num_fraud_labels=F.sum("fraud_labels"), num_deliveries=F.count(DELIVERY))
+    return labels.join(fates, DELIVERY, "left").groupBy(outcome).agg(*counts)
 
 
 def label_conflicts(spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -58,20 +59,20 @@ def label_leakage_report(spark: SparkSession, source: Source) -> DataFrame:
         once_labelled(cases).withColumn("labelled", F.lit(True))
     )
     examples = counts_per_key(base, events, [Count("counted", "NOT labelled"), Count("known", "labelled")])
-    findings = []
-    for lookback in LOOKBACKS:
-        counted = F.col(f"counted_{lookback.name}")
-        leaked = counted - F.col(f"known_{lookback.name}")
-        finding = named(
-            lookback=F.lit(lookback.name),
-            num_examples=F.count("*"),
-            with_cases=F.count_if(counted > 0),
-            with_leak=F.count_if(leaked > 0),
-            num_cases=F.sum(counted),
-            leaked_cases=F.sum(leaked),
-        )
-        findings.append(F.struct(*finding))
-    return examples.agg(F.array(*findings).alias("findings")).select(F.inline("findings")).fillna(0)
+    return summary_rows(examples, (_leakage(lookback.name) for lookback in LOOKBACKS))
+
+
+def _leakage(lookback: str) -> list[Column]:
+    counted = F.col(f"counted_{lookback}")
+    leaked = counted - F.col(f"known_{lookback}")
+    return named(
+        lookback=F.lit(lookback),
+        num_examples=F.count("*"),
+        with_cases=F.count_if(counted > 0),
+        with_leak=F.count_if(leaked > 0),
+        num_cases=F.sum(counted),
+        leaked_cases=F.sum(leaked),
+    )
 
 
 def _first_failed(**tests: Column) -> Column:

@@ -1,7 +1,7 @@
 """The audits stated in plain DuckDB SQL. Tests compare the jobs with it."""
 
 from tillwatch.audits.keys import AUDITED_KEYS, FOREIGN_KEYS
-from tillwatch.features.sql import CODE_CLASSES, LABEL_TIME_UTC, LABELLED_DELIVERIES, TRUSTED_VERDICTS
+from tillwatch.features.sql import CODE_CLASSES, LABELLED_DELIVERIES, LABEL_TIME_UTC, TRUSTED_VERDICTS
 from tillwatch.history.sql import BASE, EXAMPLES, per_lookback_sql
 
 SOURCE_KEY_AUDIT = " UNION ALL ".join(
@@ -19,9 +19,13 @@ SOURCE_KEY_AUDIT = " UNION ALL ".join(
 
 ORPHAN_KEY_AUDIT = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS child_table, '{column}' AS child_column, count(*) AS num_rows, count(*) - count(key) AS null_rows,
+    SELECT '{table}' AS child_table, '{column}' AS child_column,
+        count(*) AS num_rows, count(*) - count(key) AS null_rows,
         count(orphan) AS orphan_rows, count(DISTINCT orphan) AS orphan_keys
-    FROM (SELECT {column} AS key, if({column} IN (SELECT {parent_column} FROM {parent}), NULL, {column}) AS orphan FROM {table})
+    FROM (
+        SELECT {column} AS key, if({column} IN (SELECT {parent_column} FROM {parent}), NULL, {column}) AS orphan
+        FROM {table}
+    )
     """
     for (table, column), (parent, parent_column) in FOREIGN_KEYS.items()
 )
@@ -32,7 +36,8 @@ def _different_rows(table: str, key: str = "order_delivery_id") -> str:
 
 
 JOIN_FANOUT_AUDIT = f"""
-SELECT *, greatest(label_rows, 1) * greatest(batch_rows, 1) * greatest(anomaly_rows, 1) * greatest(payment_rows, 1) AS max_rows
+SELECT *, greatest(label_rows, 1) * greatest(batch_rows, 1) * greatest(anomaly_rows, 1) * greatest(payment_rows, 1)
+    AS max_rows
 FROM (
     SELECT DISTINCT order_delivery_id,
         {_different_rows(f"({TRUSTED_VERDICTS})")} AS label_rows,
@@ -66,7 +71,8 @@ GROUP BY 1
 SHOPPER_MISMATCH_AUDIT = """
 SELECT DISTINCT order_delivery_id, paid.shopper_id AS paying_shopper_id, tracked.shopper_id AS tracked_shopper_id,
     EXISTS (
-        FROM anomaly_features AS own WHERE own.order_delivery_id = paid.order_delivery_id AND own.shopper_id = paid.shopper_id
+        FROM anomaly_features AS own
+        WHERE own.order_delivery_id = paid.order_delivery_id AND own.shopper_id = paid.shopper_id
     ) AS payer_is_tracked
 FROM payments AS paid JOIN anomaly_features AS tracked USING (order_delivery_id)
 WHERE paid.shopper_id <> tracked.shopper_id
@@ -121,11 +127,12 @@ _CASES_PER_EXAMPLE = per_lookback_sql(
     f"SELECT *, {LABEL_TIME_UTC} AS known_at FROM ({BASE}) WHERE fraud_vector <> 'non-fraud'",
     {
         "cases": "count(past.fraud_vector)",
-        "leaked": "count(past.fraud_vector) FILTER (known_at IS NULL OR known_at > anchor.delivery_created_date_time_utc)",
+        "leaked": "count(past.fraud_vector) FILTER ((known_at <= anchor.delivery_created_date_time_utc) IS NOT TRUE)",
     },
 )
 LABEL_LEAKAGE_REPORT = f"""
-SELECT lookback, count(*) AS num_examples, count(*) FILTER (cases > 0) AS with_cases, count(*) FILTER (leaked > 0) AS with_leak,
+SELECT lookback, count(*) AS num_examples,
+    count(*) FILTER (cases > 0) AS with_cases, count(*) FILTER (leaked > 0) AS with_leak,
     sum(cases)::BIGINT AS num_cases, sum(leaked)::BIGINT AS leaked_cases
 FROM ({_CASES_PER_EXAMPLE})
 GROUP BY 1

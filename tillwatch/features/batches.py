@@ -43,10 +43,11 @@ def batch_features(spark: SparkSession, source: Source) -> DataFrame:
         equal_flag("suggested_warehouse_location_id", "warehouse_location_id").alias("same_store"),
     )
     batches = tables["batches"].groupBy(*tables["batches"].columns).agg(F.count("*").alias("copies"))
+    kilometres = F.col("driving_actual_distance") * KM_PER_MILE
     features = named(
-        batch_delivery_distance_ratio=safe_ratio("delivery_actual_distance", "delivery_offered_distance_miles", default=0),
-        batch_driving_distance_ratio=safe_ratio("driving_actual_distance", "driving_offered_distance_miles", default=0),
-        batch_average_delivery_speed=safe_ratio(F.col("driving_actual_distance") * KM_PER_MILE, "delivering", default=0),
+        batch_delivery_distance_ratio=_distance_ratio("delivery"),
+        batch_driving_distance_ratio=_distance_ratio("driving"),
+        batch_average_delivery_speed=safe_ratio(kilometres, "delivering", default=0),
         batch_type="batch_type",
         picking_time_buffer="picking_time_buffer",
         batch_avg_picking_time_per_item=safe_ratio("picking", F.col("items") * F.col("copies")),
@@ -61,3 +62,8 @@ def batch_features(spark: SparkSession, source: Source) -> DataFrame:
         is_warehouse_location_similar=F.coalesce("same_store", F.lit(0)),
     )
     return lookup_join(batches, timelines.join(items, BATCH, "left"), BATCH).select(BATCH, *features).distinct()
+
+
+def _distance_ratio(leg: str) -> Column:
+    """The miles driven on a leg of the trip over the miles that the shopper was offered for it."""
+    return safe_ratio(f"{leg}_actual_distance", f"{leg}_offered_distance_miles", default=0)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.domain import CREATED, DELIVERY, MAIN_STOREFRONT, REGION, TRAINING_MONTHS
+from tillwatch.domain import BATCH, CREATED, DELIVERY, MAIN_STOREFRONT, REGION, TRAINING_MONTHS
 from tillwatch.functions.columns import named
 from tillwatch.functions.ratios import relative_change, safe_ratio, signed_total
 from tillwatch.functions.times import minute_diff, recent_cutoff
@@ -77,6 +77,12 @@ def tip_refund_columns() -> list[Column]:
     )
 
 
+def own_features(deliveries: DataFrame) -> DataFrame:
+    """Each row's ids and creation time, all three groups of features, and its details."""
+    features = (*time_columns(), *charge_columns(), *tip_refund_columns())
+    return deliveries.select(DELIVERY, BATCH, CREATED, *features, *DETAILS)
+
+
 def delivery_time_features(spark: SparkSession, source: Source) -> DataFrame:
     """Planned, actual and waiting minutes of every delivery."""
     return read_table(spark, source, "deliveries").select(DELIVERY, *time_columns()).distinct()

@@ -19,8 +19,8 @@ from tillwatch.domain import (
 )
 from tillwatch.features.deliveries import DETAILS, population
 from tillwatch.functions.columns import collapse_codes
-from tillwatch.operators.sampling import cap_class_sample, lowest_draws
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.sampling import cap_class_sample, lowest_draws
 from tillwatch.sources.tables import Source, read_table, read_tables
 
 LABEL_COLUMNS = (DELIVERY, LABELLED_AT, CLASS)
@@ -53,9 +53,20 @@ def label_classes(labels: DataFrame) -> DataFrame:
     return trusted_verdicts(labels).where(has_standard_code()).select(DELIVERY, LABELLED_AT, label_class.alias(CLASS))
 
 
+def label_join(deliveries: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pair each delivery once with each of its different label times and classes; unlabelled ones drop out."""
+    pairs = lookup_join(label_classes(labels).distinct(), deliveries.distinct(), DELIVERY, "inner")
+    return pairs.select(*deliveries.columns, LABELLED_AT, CLASS)
+
+
+def draw_labels(labels: DataFrame, cap: int, seed: int) -> DataFrame:
+    """The trusted fraud labels and ``cap`` random non-fraud ones; each copy of a row has its own chance."""
+    return cap_class_sample(trusted_verdicts(labels), "is_fraud", 0, cap, seed=seed)
+
+
 def label_sample(spark: SparkSession, source: Source, *, cap: int = NEGATIVE_CAP, seed: int = 0) -> DataFrame:
     """Every fraud label and at most ``cap`` random non-fraud labels, to cut the class imbalance."""
-    return cap_class_sample(trusted_verdicts(read_table(spark, source, "fraud_labels")), "is_fraud", 0, cap, seed=seed)
+    return draw_labels(read_table(spark, source, "fraud_labels"), cap, seed)
 
 
 def label_sample_repeatable(spark: SparkSession, source: Source, *, cap: int = NEGATIVE_CAP) -> DataFrame:
@@ -76,11 +87,5 @@ def label_sample_repeatable(spark: SparkSession, source: Source, *, cap: int = N
 def labelled_deliveries(spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The training population: recent main-storefront deliveries, once per different label time and class."""
     tables = read_tables(spark, source, "deliveries", "fraud_labels")
-    return label_join(population(tables["deliveries"], run_date).select(DELIVERY, BATCH, CREATED, *DETAILS), tables["fraud_labels"])
-
-
-def label_join(deliveries: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair each delivery once with each of its different label times and classes; unlabelled ones drop out."""
-    return lookup_join(label_classes(labels).distinct(), deliveries.distinct(), DELIVERY, "inner").select(
-        *deliveries.columns, LABELLED_AT, CLASS
-    )
+    deliveries = population(tables["deliveries"], run_date).select(DELIVERY, BATCH, CREATED, *DETAILS)
+    return label_join(deliveries, tables["fraud_labels"])

@@ -1,4 +1,4 @@
-"""The per-source features stated in plain DuckDB SQL, over views named after the tables. Tests compare the jobs with it."""
+"""The per-source features in plain DuckDB SQL, over views named after the tables. Tests compare the jobs with it."""
 
 from tillwatch.domain import FRAUD_CLASS_CODES
 
@@ -28,7 +28,8 @@ TRUSTED_VERDICTS = "SELECT * FROM fraud_labels WHERE data_source = 'sizing_hist'
 # DuckDB gives a repeated wall time the later offset; converting it an hour earlier finds the earlier one.
 LABEL_TIME_UTC = """least(
     timezone('UTC', timezone('America/Los_Angeles', label_created_at_datetime_pt)),
-    timezone('UTC', timezone('America/Los_Angeles', label_created_at_datetime_pt - INTERVAL 1 HOUR)) + INTERVAL 1 HOUR)"""
+    timezone('UTC', timezone('America/Los_Angeles', label_created_at_datetime_pt - INTERVAL 1 HOUR))
+        + INTERVAL 1 HOUR)"""
 
 _CODE_ROWS = ", ".join(f"('{code}', '{name}')" for name, codes in FRAUD_CLASS_CODES.items() for code in codes)
 CODE_CLASSES = f"SELECT * FROM (VALUES ('non-fraud', NULL), {_CODE_ROWS}) AS codes (code, class)"
@@ -92,7 +93,8 @@ SELECT DISTINCT order_delivery_id,
     {ratio_sql("admin_refund_amt", "charge")} AS admin_refund_ratio,
     {ratio_sql("charge", "final_retailer_total_amt")} AS charge_to_retailer_ratio
 FROM (
-    SELECT *, final_charge_amt AS charge, charge - initial_charge_amt AS rise, -cpg_delivery_promotion_discount_amt AS brand
+    SELECT *, final_charge_amt AS charge, charge - initial_charge_amt AS rise,
+        -cpg_delivery_promotion_discount_amt AS brand
     FROM deliveries
 )
 """
@@ -109,7 +111,8 @@ FROM deliveries
 
 BATCH_FEATURES = f"""
 SELECT DISTINCT batch_id,
-    ifnull({ratio_sql("delivery_actual_distance", "delivery_offered_distance_miles")}, 0) AS batch_delivery_distance_ratio,
+    ifnull({ratio_sql("delivery_actual_distance", "delivery_offered_distance_miles")}, 0)
+        AS batch_delivery_distance_ratio,
     ifnull({ratio_sql("driving_actual_distance", "driving_offered_distance_miles")}, 0) AS batch_driving_distance_ratio,
     ifnull({ratio_sql("1.60934 * driving_actual_distance", "driving")}, 0) AS batch_average_delivery_speed,
     batch_type, picking_time_buffer,
@@ -119,9 +122,11 @@ SELECT DISTINCT batch_id,
     {_trip_minutes("picking_completed", "delivery_started")} AS batch_idle_time_before_delivery,
     {_trip_minutes("created", "delivery_acknowledged")} AS batch_acknowledgement_time,
     {_trip_minutes("created", "delivery_completed")} AS batch_total_order_duration,
-    driving - {_trip_minutes("planned_delivery_started", "planned_delivery_completed")} AS batch_delivery_time_deviation,
+    driving - {_trip_minutes("planned_delivery_started", "planned_delivery_completed")}
+        AS batch_delivery_time_deviation,
     ifnull({ratio_sql("picking", "driving")}, 0) AS batch_picking_to_delivery_ratio,
-    {ratio_sql("picking", _trip_minutes("planned_picking_started", "planned_delivery_started"))} AS batch_picking_time_ratio,
+    {ratio_sql("picking", _trip_minutes("planned_picking_started", "planned_delivery_started"))}
+        AS batch_picking_time_ratio,
     ((suggested_warehouse_location_id = warehouse_location_id) IS TRUE)::INTEGER AS is_warehouse_location_similar
 FROM (
     SELECT *,
@@ -171,7 +176,8 @@ SELECT DISTINCT * RENAME (
     picking_time_per_item_seconds AS picking_time_per_item_minutes, delivery_time_seconds AS delivery_time_minutes)
 FROM (
     SELECT * REPLACE (
-        picking_time_per_item_seconds / 60 AS picking_time_per_item_seconds, delivery_time_seconds / 60 AS delivery_time_seconds)
+        picking_time_per_item_seconds / 60 AS picking_time_per_item_seconds,
+        delivery_time_seconds / 60 AS delivery_time_seconds)
     FROM anomaly_features
 )
 """

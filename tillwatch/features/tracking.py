@@ -13,7 +13,8 @@ _IN_MINUTES = {
 
 def tracking_measures(tracked: DataFrame) -> DataFrame:
     """The tracking rows with their durations in minutes."""
-    return tracked.withColumns({seconds: F.col(seconds) / 60 for seconds in _IN_MINUTES}).withColumnsRenamed(_IN_MINUTES)
+    converted = tracked.withColumns({seconds: F.col(seconds) / 60 for seconds in _IN_MINUTES})
+    return converted.withColumnsRenamed(_IN_MINUTES)
 
 
 def anomaly_signals(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,9 +29,14 @@ def minute_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
     return _units_elapsed(end, "MINUTE") - _units_elapsed(start, "MINUTE")
 
 
+def latest_first(time: ColumnOrName) -> Column:
+    """A value that falls as the time rises, for structs that rank by descending time and by something ascending."""
+    return F.negative(microseconds(time))
+
+
 def midnight(day: date) -> Column:
     """The start of ``day``."""
-    return F.expr(f"TIMESTAMP_NTZ '{day:%Y-%m-%d} 00:00:00'")
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 def recent_cutoff(run_date: date, months: int) -> Column:

@@ -38,7 +38,9 @@ def shopper_handover_groups(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_join(shoppers, groups, "group_id").select(SHOPPER, "num_neighbours", *groups.columns)
 
 
-def handover_risk_propagation(spark: SparkSession, source: Source, *, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
+def handover_risk_propagation(
+    spark: SparkSession, source: Source, *, steps: int = 10, own_weight: float = 0.5
+) -> DataFrame:
     """Spread known fraud rates along handovers, so that shoppers close to offenders rank higher.
 
     Risk starts as the share of a shopper's deliveries that are fraud. Each step blends that share with the mean
@@ -58,4 +60,5 @@ def handover_risk_propagation(spark: SparkSession, source: Source, *, steps: int
         # With crowds a step reads the previous risks three times, so the plan would triple each time.
         if neighbourhood.has_crowds or step % _STEPS_PER_CHECKPOINT == 0:
             risks = materialize(risks)
-    return shoppers.join(risks, SHOPPER, "left").select(SHOPPER, "own_rate", F.coalesce("risk", "own_rate").alias("risk"))
+    risk = F.coalesce("risk", "own_rate").alias("risk")
+    return shoppers.join(risks, SHOPPER, "left").select(SHOPPER, "own_rate", risk)

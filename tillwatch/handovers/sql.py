@@ -4,8 +4,13 @@ from tillwatch.features.sql import TRUSTED_VERDICTS
 
 _GRAPH = f"""
 WITH RECURSIVE worked AS (
-    SELECT *, (order_delivery_id IN (SELECT order_delivery_id FROM ({TRUSTED_VERDICTS}) WHERE is_fraud = 1)) IS TRUE AS fraud
-    FROM (SELECT order_delivery_id, shopper_id FROM payments UNION SELECT order_delivery_id, shopper_id FROM anomaly_features)
+    SELECT *, (order_delivery_id IN (SELECT order_delivery_id FROM ({TRUSTED_VERDICTS}) WHERE is_fraud = 1)) IS TRUE
+        AS fraud
+    FROM (
+        SELECT order_delivery_id, shopper_id FROM payments
+        UNION
+        SELECT order_delivery_id, shopper_id FROM anomaly_features
+    )
     WHERE order_delivery_id IS NOT NULL AND shopper_id IS NOT NULL
 ),
 neighbours AS (
@@ -42,5 +47,6 @@ risks (step, shopper_id, risk) AS (
     FROM rates JOIN neighbours USING (shopper_id) JOIN risks ON risks.shopper_id = neighbour
     WHERE step < 10 GROUP BY step, rates.shopper_id, own_rate
 )
-SELECT shopper_id, own_rate, ifnull(risk, own_rate) AS risk FROM rates LEFT JOIN (FROM risks WHERE step = 10) USING (shopper_id)
+SELECT shopper_id, own_rate, ifnull(risk, own_rate) AS risk
+FROM rates LEFT JOIN (FROM risks WHERE step = 10) USING (shopper_id)
 """

@@ -10,8 +10,9 @@ from tillwatch.features.batches import minutes_of
 from tillwatch.functions.columns import named
 from tillwatch.functions.ratios import safe_ratio, without_noise
 from tillwatch.history.shopper import FOUR_WEEKS, FRAUD_CASES, ORDERS, paid_deliveries, read_base
-from tillwatch.operators.lookback import Count, Feature, Mean, Sum, lookback_features
+from tillwatch.operators.aggregates import Count, Feature, Mean, Sum
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.lookback import lookback_features
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source, read_tables
 
@@ -39,7 +40,8 @@ def store_picking_lookback(spark: SparkSession, source: Source) -> DataFrame:
     Trips without a store, a creation time, items or a plausible picking time neither get a pace nor set one.
     """
     tables = read_tables(spark, source, "picking_sets", "deliveries")
-    items = tables["deliveries"].select(DELIVERY, BATCH, "num_items").distinct().groupBy(BATCH).agg(F.sum("num_items").alias("items"))
+    deliveries = tables["deliveries"].select(DELIVERY, BATCH, "num_items").distinct()
+    items = deliveries.groupBy(BATCH).agg(F.sum("num_items").alias("items"))
     trips = materialize(
         tables["picking_sets"]
         .select(F.col("id").alias(BATCH), STORE, "created_at", minutes_of("picking").alias("minutes"))
@@ -61,7 +63,11 @@ def shopper_wage_lookback(spark: SparkSession, source: Source) -> DataFrame:
     Wages name no shopper, so a delivery that two shoppers paid for counts in full for each.
     """
     tables = read_tables(spark, source, "payments", "deliveries", "wages")
-    totals = named(wages=F.sum("amt_wages_total"), bumps=F.sum("amt_wages_shopper_bump"), returned=F.expr("bool_or(has_return_bump = 1)"))
+    totals = named(
+        wages=F.sum("amt_wages_total"),
+        bumps=F.sum("amt_wages_shopper_bump"),
+        returned=F.bool_or(F.col("has_return_bump") == 1),
+    )
     pay = tables["wages"].groupBy(DELIVERY).agg(*totals)
     dated = tables["deliveries"].where(F.isnotnull(CREATED))
     paid = materialize(lookup_join(paid_deliveries(tables["payments"], dated), pay, DELIVERY))

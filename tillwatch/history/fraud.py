@@ -7,29 +7,33 @@ from pyspark.sql import functions as F
 
 from tillwatch.domain import CLASS, CREATED, DELIVERY, IS_FRAUD_CASE, LABELLED_AT, SHOPPER
 from tillwatch.functions.columns import named
-from tillwatch.functions.times import minute_diff, pacific_to_utc
+from tillwatch.functions.times import latest_first, minute_diff, pacific_to_utc
 from tillwatch.history.shopper import CASE_COUNTS, HISTORY_KEY, LOOKBACKS, read_base, with_whole_key
-from tillwatch.operators.lookback import GAP, Count
+from tillwatch.operators.aggregates import Count
+from tillwatch.operators.lookback import GAP
 from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.visibility import visible_counts
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
 
 
-def history_from(created: str = CREATED) -> Column:
+def history_from() -> Column:
     """The first moment at which a delivery is part of its shopper's history."""
-    return F.col(created) + GAP
+    return F.col(CREATED) + GAP
 
 
 def once_labelled(base: DataFrame) -> DataFrame:
     """The rows with a label time, and in ``since`` the first moment at which they are history and labelled."""
-    return base.where(F.isnotnull(LABELLED_AT)).withColumn("since", F.greatest(history_from(), pacific_to_utc(LABELLED_AT)))
+    since = F.greatest(history_from(), pacific_to_utc(LABELLED_AT))
+    return base.where(F.isnotnull(LABELLED_AT)).withColumn("since", since)
 
 
 def counts_per_key(base: DataFrame, events: DataFrame, counts: Sequence[Count], until: str | None = None) -> DataFrame:
     """For each history key of ``base`` and each lookback, count the events that are past their ``since``."""
     anchors = base.select(*HISTORY_KEY).distinct()
-    return visible_counts(events, anchors, key=SHOPPER, time=CREATED, since="since", until=until, lookbacks=LOOKBACKS, counts=counts)
+    return visible_counts(
+        events, anchors, key=SHOPPER, time=CREATED, since="since", until=until, lookbacks=LOOKBACKS, counts=counts
+    )
 
 
 def known_fraud_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,8 +67,8 @@ def time_since_last_fraud(spark: SparkSession, source: Source) -> DataFrame:
     """For each delivery, the minutes since its shopper last worked and last had a fraud case, however long ago."""
     base = with_whole_key(read_base(spark, source))
     # The least such struct is the latest case, and among those of one instant the first class by name.
-    case = F.expr(f"struct(TIMESTAMP_NTZ '2000-01-01' - {CREATED} AS age, {CLASS}, {CREATED})")
-    entries = base.select(SHOPPER, *named(at=history_from(), worked=CREATED, fraud=F.when(F.expr(IS_FRAUD_CASE), case)))
+    case = F.when(F.expr(IS_FRAUD_CASE), F.struct(latest_first(CREATED), CLASS, CREATED))
+    entries = base.select(SHOPPER, *named(at=history_from(), worked=CREATED, fraud=case))
     probes = base.select(*HISTORY_KEY).distinct().withColumn("at", F.col(CREATED))
     totals = [Total("last_worked", "max", "worked"), Total("last_case", "min", "fraud")]
     latest = running_totals(entries, probes, [SHOPPER], "at", totals)

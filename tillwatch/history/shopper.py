@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.domain import CLASS, CREATED, DELIVERY, FRAUD_CLASSES, IS_FRAUD_CASE, MEASURES, SHOPPER
-from tillwatch.operators.lookback import Count, Lookback, Mean, feature_names, lookback_features, one_row_per_lookback
+from tillwatch.functions.columns import quoted
+from tillwatch.operators.aggregates import Count, Feature, Mean
 from tillwatch.operators.joins import HotKeys, lookup_join
+from tillwatch.operators.lookback import Lookback, feature_names, lookback_features, one_row_per_lookback
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source, open_table, read_tables
@@ -44,31 +47,41 @@ def with_whole_key(base: DataFrame) -> DataFrame:
 
 
 def shopper_history(
-    base: DataFrame, anchors: DataFrame, lookbacks: Sequence[Lookback] = LOOKBACKS, *, multiply_counts: bool = False
+    base: DataFrame,
+    anchors: DataFrame,
+    lookbacks: Sequence[Lookback] = LOOKBACKS,
+    features: Sequence[Feature] = FEATURES,
+    *,
+    multiply_counts: bool = False,
 ) -> DataFrame:
     """The history features, from ``base``, of each different anchor's shopper as of its creation time."""
-    return lookback_features(
-        base, anchors, key=SHOPPER, time=CREATED, lookbacks=lookbacks, features=FEATURES, multiply_counts=multiply_counts
-    )
+    options = {"lookbacks": lookbacks, "features": features, "multiply_counts": multiply_counts}
+    return lookback_features(base, anchors, key=SHOPPER, time=CREATED, **options)
 
 
-def build_history_features(base: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Put the 115 features beside the columns of each base row, equal results coming once.
+def build_history_features(
+    base: DataFrame,
+    rows: DataFrame | None = None,
+    lookbacks: Sequence[Lookback] = LOOKBACKS,
+    features: Sequence[Feature] = FEATURES,
+) -> DataFrame:
+    """Put the history features beside the columns of each base row with a delivery id, equal results coming once.
 
-    Two rules of the history table are kept, since models have been trained on it. Counts are multiplied by the
-    number of base rows that share the history key. And a row gets the features of every key of its delivery,
-    another shopper's too. :func:`history_features_per_key` has neither.
+    The history table has two rules that :func:`history_features_per_key` does without. Counts are multiplied by
+    the number of base rows that share the history key. And a row gets the features of every key of its delivery,
+    another shopper's too.
 
     ``rows`` limits the result to some deliveries, and must hold all base rows of each.
     """
+    base = base.where(F.isnotnull(DELIVERY))
     rows = base if rows is None else rows
-    hot, features = side_by_side(
+    hot, per_key = side_by_side(
         base.sparkSession,
         lambda: HotKeys.among(rows.select(DELIVERY)),
-        lambda: shopper_history(base, rows.select(*HISTORY_KEY), multiply_counts=True).drop(SHOPPER, CREATED),
+        lambda: shopper_history(base, rows.select(*HISTORY_KEY), lookbacks, features, multiply_counts=True),
     )
-    paired = hot.join(hot.distinct(features, DELIVERY), hot.distinct(rows, DELIVERY), DELIVERY)
-    return paired.select(*rows.columns, *FEATURE_COLUMNS)
+    paired = hot.join(hot.distinct(per_key.drop(SHOPPER, CREATED), DELIVERY), hot.distinct(rows, DELIVERY), DELIVERY)
+    return paired.selectExpr(*map(quoted, [*rows.columns, *feature_names(lookbacks, features)]))
 
 
 def by_lookback(table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

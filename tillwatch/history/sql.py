@@ -1,4 +1,4 @@
-"""The history features stated in plain DuckDB SQL, as joins of each row with its past. Tests compare the jobs with it."""
+"""The history features in plain DuckDB SQL, as joins of each row with its past. Tests compare the jobs with it."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,9 @@ KEY = "order_delivery_id, shopper_id, delivery_created_date_time_utc"
 BASE = "SELECT * FROM history_base WHERE order_delivery_id IS NOT NULL"
 KEYED_BASE = f"{BASE} AND shopper_id IS NOT NULL AND delivery_created_date_time_utc IS NOT NULL"
 EXAMPLES = f"SELECT DISTINCT {KEY} FROM ({KEYED_BASE})"
-PAID_DELIVERIES = f"SELECT DISTINCT {KEY} FROM payments JOIN deliveries USING (order_delivery_id) WHERE shopper_id IS NOT NULL"
+PAID_DELIVERIES = f"""
+SELECT DISTINCT {KEY} FROM payments JOIN deliveries USING (order_delivery_id) WHERE shopper_id IS NOT NULL
+"""
 
 _MEAN_NAMES = {"refunded_item_ratio": "refund_ratio", "picking_time_per_item_minutes": "picking_time_per_item"}
 CASE_AGGREGATES = {
@@ -29,7 +31,9 @@ def within_sql(span: str, time: str = "delivery_created_date_time_utc") -> str:
     return f"past.{time} >= anchor.{time} - {span} AND past.{time} + INTERVAL 1 MINUTE <= anchor.{time}"
 
 
-def per_lookback_sql(anchors: str, base: str, aggregates: dict[str, str] = AGGREGATES, spans: Sequence[str] = SPANS, also: str = "true") -> str:
+def per_lookback_sql(
+    anchors: str, base: str, aggregates: dict[str, str] = AGGREGATES, spans: Sequence[str] = SPANS, also: str = "true"
+) -> str:
     """One row per anchor and lookback, with the aggregates of the shopper's rows ``past`` in that lookback."""
     return f"""
     SELECT anchor.*, {", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())}
@@ -40,9 +44,13 @@ def per_lookback_sql(anchors: str, base: str, aggregates: dict[str, str] = AGGRE
     """
 
 
-def side_by_side_sql(anchors: str, base: str, aggregates: dict[str, str] = AGGREGATES, spans: Sequence[str] = SPANS, also: str = "true") -> str:
+def side_by_side_sql(
+    anchors: str, base: str, aggregates: dict[str, str] = AGGREGATES, spans: Sequence[str] = SPANS, also: str = "true"
+) -> str:
     """The same as one row per anchor, with a column per lookback and aggregate."""
-    columns = ", ".join(f"max(if(lookback = '{span}', {name}, NULL)) AS {name}_{span}" for span in spans for name in aggregates)
+    columns = ", ".join(
+        f"max(if(lookback = '{span}', {name}, NULL)) AS {name}_{span}" for span in spans for name in aggregates
+    )
     rows = per_lookback_sql(anchors, base, aggregates, spans, also)
     return f"SELECT * EXCLUDE (lookback, {', '.join(aggregates)}), {columns} FROM ({rows}) GROUP BY ALL"
 
@@ -102,7 +110,8 @@ WITH usable AS (
     SELECT id AS batch_id, warehouse_location_id, created_at, items,
         {minutes_sql("picking_started_at", "picking_completed_at")} AS picking
     FROM picking_sets
-    JOIN (SELECT batch_id AS id, sum(num_items) AS items FROM (SELECT DISTINCT * FROM deliveries) GROUP BY ALL) USING (id)
+    JOIN (SELECT batch_id AS id, sum(num_items) AS items FROM (SELECT DISTINCT * FROM deliveries) GROUP BY ALL)
+        USING (id)
     WHERE warehouse_location_id IS NOT NULL AND created_at IS NOT NULL AND picking >= 0 AND items > 0
 )
 SELECT anchor.batch_id, anchor.warehouse_location_id, anchor.picking / anchor.items AS minutes_per_item,
@@ -115,7 +124,8 @@ GROUP BY ALL
 
 SHOPPER_WAGE_LOOKBACK = f"""
 WITH paid AS (SELECT * FROM ({PAID_DELIVERIES}) WHERE delivery_created_date_time_utc IS NOT NULL)
-SELECT * EXCLUDE (return_bump_deliveries), {ratio_sql("bump_total", "wages_total")} AS bump_ratio, return_bump_deliveries
+SELECT * EXCLUDE (return_bump_deliveries),
+    {ratio_sql("bump_total", "wages_total")} AS bump_ratio, return_bump_deliveries
 FROM (
     SELECT anchor.order_delivery_id, anchor.shopper_id,
         count(DISTINCT past.order_delivery_id) AS num_deliveries,

@@ -26,6 +26,7 @@ JOBS = {
         history_table.training_table_with_history,
         refresh.training_table_merge,
         refresh.history_incremental_refresh,
+        refresh.history_next_load,
         refresh.current_label_upsert,
         snapshots.shopper_feature_snapshot,
         snapshots.shopper_snapshot_backfill,

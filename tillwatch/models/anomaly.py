@@ -21,7 +21,8 @@ def delivery_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     rows = materialize(read_table(spark, source, "anomaly_features").where(F.isnotnull(DELIVERY)).distinct())
     measures = rows.drop(DELIVERY, SHOPPER).columns
     means = rows.selectExpr(*(f"coalesce(avg(asinh({name})), 0D)" for name in measures)).first()
-    centred = rows.selectExpr(DELIVERY, *(f"coalesce(asinh({name}) - {mean!r}D, 0D) AS {name}" for name, mean in zip(measures, means)))
+    deviations = (f"coalesce(asinh({name}) - {mean!r}D, 0D) AS {name}" for name, mean in zip(measures, means))
+    centred = rows.selectExpr(DELIVERY, *deviations)
     products = centred.selectExpr(*(f"coalesce(avg({a} * {b}), 0D)" for a in measures for b in measures)).first()
     axes = (
         " + ".join(f"{weight!r}D * {name}" for weight, name in zip(axis, measures))

@@ -38,7 +38,8 @@ def created_before(day: date) -> Column:
 
 def with_label(table: DataFrame) -> DataFrame:
     """The rows that have one of the classes, with its place in ``CLASSES`` as ``label``."""
-    return table.where(F.col(CLASS).isin(*CLASSES)).withColumn("label", F.array_position(F.lit(list(CLASSES)), F.col(CLASS)) - 1)
+    place = F.array_position(F.lit(list(CLASSES)), F.col(CLASS)) - 1
+    return table.where(F.col(CLASS).isin(*CLASSES)).withColumn("label", place)
 
 
 def train(table: DataFrame) -> PipelineModel:
@@ -47,8 +48,9 @@ def train(table: DataFrame) -> PipelineModel:
     examples = with_label(table)
     if examples.isEmpty():
         raise ValueError("there are no labelled deliveries to learn from")
+    encoding = ", ".join(f"{sql} AS {name}" for name, sql in terms.items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in terms.items())} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {encoding} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5, maxIter=40),
     ]
@@ -60,7 +62,8 @@ def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
     chances = model.transform(table).select(DELIVERY, vector_to_array("probability").alias("chances"))
     # A model has no entry for trailing classes that it never saw.
     means = [F.expr(f"avg(coalesce(get(chances, {index}), 0D)) AS {name}") for index, name in enumerate(PROBABILITIES)]
-    return chances.groupBy(DELIVERY).agg(*means).select(DELIVERY, likeliest(PROBABILITIES).alias("predicted_class"), *PROBABILITIES)
+    predicted = likeliest(PROBABILITIES).alias("predicted_class")
+    return chances.groupBy(DELIVERY).agg(*means).select(DELIVERY, predicted, *PROBABILITIES)
 
 
 def likeliest(probabilities: Sequence[str]) -> Column:

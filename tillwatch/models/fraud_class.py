@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import DEFAULT_RUN_DATE, DELIVERY
+from tillwatch.functions.columns import named
 from tillwatch.models import classifier
 from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, PROBABILITIES, created_before
 from tillwatch.plans.training import TRAINING_SOURCES, build_scoring_table, build_training_table
@@ -47,10 +48,10 @@ def score_unlabelled_deliveries(
     model_folder = model_folder or _train_on_everything(spark, tables, run_date)
     scores = classifier.predict(classifier.load(spark, model_folder), build_scoring_table(tables, run_date))
     honest, *fraud = PROBABILITIES
-    queue = scores.select(
-        DELIVERY, (1 - F.col(honest)).alias("fraud_probability"), classifier.likeliest(fraud).alias("suspected_class"), *fraud
-    ).where(F.col("fraud_probability") >= min_probability)
-    return write_table(queue, target, f"Unlabelled deliveries as of {run_date} that the model at {model_folder} suspects of fraud.")
+    suspicion = named(fraud_probability=1 - F.col(honest), suspected_class=classifier.likeliest(fraud))
+    queue = scores.select(DELIVERY, *suspicion, *fraud).where(F.col("fraud_probability") >= min_probability)
+    description = f"Unlabelled deliveries as of {run_date} that the model at {model_folder} suspects of fraud."
+    return write_table(queue, target, description)
 
 
 def _train_on_everything(spark: SparkSession, tables: Mapping[str, DataFrame], run_date: date) -> str:

@@ -11,7 +11,7 @@ from tillwatch.domain import CLASS, CREATED, IS_FRAUD_CASE, LABELLED_AT, SHOPPER
 from tillwatch.history.fraud import once_labelled
 from tillwatch.history.shopper import HISTORY_KEY, LOOKBACKS, read_base, with_whole_key
 from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, created_before
-from tillwatch.operators.lookback import Count
+from tillwatch.operators.aggregates import Count
 from tillwatch.operators.visibility import visible_counts
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
@@ -41,7 +41,8 @@ def fraud_risk_from_history(spark: SparkSession, source: Source, *, split_date:
     earlier = examples.where(created_before(split_date) & F.isnotnull("label"))
     if earlier.isEmpty():
         raise ValueError(f"there are no labelled deliveries before {split_date} to learn from")
-    scored = LogisticRegression(regParam=0.005, maxIter=25).fit(earlier).transform(examples.where(~created_before(split_date)))
+    model = LogisticRegression(regParam=0.005, maxIter=25).fit(earlier)
+    scored = model.transform(examples.where(~created_before(split_date)))
     return scored.select(*HISTORY_KEY, (1 - vector_to_array("probability")[0]).alias("fraud_probability"))
 
 

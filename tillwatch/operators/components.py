@@ -12,8 +12,9 @@ from tillwatch.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two columns of node ids, each ``node`` that is linked to another, and the smallest id of its ``component``."""
-    links = materialize(edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    """For two columns of node ids, each ``node`` linked to another, and the smallest id in its ``component``."""
+    downwards = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = materialize(downwards.distinct())
     while True:
         links = materialize(_keep_one_parent(_skip_to_grandparents(links)))
         if links.where("moved").isEmpty():
@@ -37,7 +38,9 @@ def _keep_one_parent(links: DataFrame) -> DataFrame:
     """Small star: a node keeps its smallest parent, which adopts the node's other parents."""
     return (
         lookup_join(links, _smallest_parents(links), "node", "inner")
-        .selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent", "moved OR parent <> smallest AS moved")
+        .selectExpr(
+            "IF(parent = smallest, node, parent) AS node", "smallest AS parent", "moved OR parent <> smallest AS moved"
+        )
         .groupBy("node", "parent")
         .agg(F.bool_or("moved").alias("moved"))
     )

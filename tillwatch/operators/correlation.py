@@ -44,7 +44,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pooled(groups: DataFrame) -> DataFrame:
-    """Combine the groups that have both columns of a pair: moments within the groups, plus those between their means."""
+    """Combine the groups that have both columns of a pair: the moments within them and those between their means."""
     counts = F.expr("mean[i] + mean[j] IS NOT NULL")
     size = F.when(counts, F.col("size"))
     same_pair = Window.partitionBy("i", "j")

@@ -12,11 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tillwatch.functions.columns import named, quoted
-from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
+from tillwatch.functions.fixed_point import is_finite_sql
 from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
+from tillwatch.operators.aggregates import Count, Feature, FeatureTotals, Mean, Sum
 from tillwatch.operators.running import HotSlices, Total, interleave
 from tillwatch.operators.skew import KeyLoad
 from tillwatch.session import side_by_side
@@ -53,34 +53,9 @@ class Lookback:
 
     def days_from(self, time: str) -> Column:
         """The number of days that the lookback spans when it ends at ``time``."""
-        return F.expr(f"BIGINT(datediff(DATE(`{time}`), DATE(`{time}`) - {self.interval}))" if self.months else f"{self.days}L")
-
-
-@dataclass(frozen=True)
-class Count:
-    """The number of events for which the SQL condition ``where`` holds."""
-
-    name: str
-    where: str = "true"
-
-
-@dataclass(frozen=True)
-class Sum:
-    """The sum of the column ``of``; 0 without values."""
-
-    name: str
-    of: str
-
-
-@dataclass(frozen=True)
-class Mean:
-    """The mean of the column ``of``; null without values."""
-
-    name: str
-    of: str
-
-
-Feature = Count | Sum | Mean
+        if self.days:
+            return F.expr(f"{self.days}L")
+        return F.expr(f"BIGINT(datediff(DATE(`{time}`), DATE(`{time}`) - {self.interval}))")
 
 
 def feature_names(lookbacks: Sequence[Lookback], features: Sequence[Feature]) -> list[str]:
@@ -107,25 +82,28 @@ def lookback_features(
     are read more than once, so materialize those that are costly.
     """
     edges = _Edges(key, time, lookbacks, gap)
-    on_timeline = F.isnotnull(key) & F.isnotnull(time)
-    at = microseconds(time)
+    on_timeline, at = F.isnotnull(key) & F.isnotnull(time), microseconds(time).alias("_at")
     events = events.where(on_timeline)
-    both = anchors.where(on_timeline).select(key, time).union(events.select(key, time))
-    load, amounts = side_by_side(both.sparkSession, lambda: KeyLoad.of(both, [key]), lambda: _Amounts(events, features))
-    hot = HotSlices.choose(both.withColumn("_at", at), [key], edges.positions(), load)
-    entries = events.select(key, at.alias("_at"), *map(F.expr, amounts.inputs))
+    both = anchors.where(on_timeline).select(key, time, at).union(events.select(key, time, at))
+    load, needed = side_by_side(
+        events.sparkSession, lambda: KeyLoad.of(both, [key]), lambda: FeatureTotals(events, features)
+    )
+    hot = HotSlices.choose(both, [key], edges.positions(), load)
+
+    entries = events.select(key, at, *map(F.expr, needed.inputs))
     counted = anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
-    placed = counted.where(on_timeline).withColumn("_at", at)
+    placed = counted.where(on_timeline).select("*", at)
     if hot is None:
-        readings = edges.read_by_frames(entries, placed, amounts.totals, load.tasks)
+        readings = edges.read_by_frames(entries, placed, needed.totals, load.tasks)
     else:
-        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), amounts.totals, load.tasks)
-        readings = ordinary.unionByName(edges.read_by_probes(entries, hot.keep(placed), amounts.totals, hot))
+        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), needed.totals, load.tasks)
+        readings = ordinary.unionByName(edges.read_by_probes(entries, hot.keep(placed), needed.totals, hot))
+
     results = []
     for lookback, start in zip(lookbacks, edges.starts):
         for feature in features:
             factor = " * _copies" if multiply_counts and isinstance(feature, Count) else ""
-            results.append(f"{amounts.between(feature, start, edges.end)}{factor} AS `{feature.name}_{lookback.name}`")
+            results.append(f"{needed.between(feature, start, edges.end)}{factor} AS `{feature.name}_{lookback.name}`")
     everyone = readings.unionByName(counted.where(~on_timeline), allowMissingColumns=True)
     return everyone.selectExpr(*map(quoted, anchors.columns), *results)
 
@@ -159,11 +137,13 @@ def features_as_of(
             count, total = (f"sum(IF({flag}, {subtotal}{index}, 0))" for subtotal in ("_count", "_sum"))
             forms = {Count: count, Sum: total, Mean: f"try_divide({total}, {count})"}
             results[f"{feature.name}_{lookback.name}"] = forms[type(feature)]
+    events = events.withColumns(inside).where(" OR ".join(inside))
+    if len(inside) == 1:
+        # A constant drops out of the first grouping, so that both groupings share one shuffle.
+        events = events.withColumns(dict.fromkeys(inside, F.lit(True)))
     # Events are first summed by the set of lookbacks they lie in, so each is added once instead of once per lookback.
     return (
-        events.withColumns(inside)
-        .where(" OR ".join(inside))
-        .groupBy(as_of, key, *inside)
+        events.groupBy(as_of, key, *inside)
         .agg(*map(F.expr, subtotals))
         .groupBy(as_of, key)
         .agg(*(F.expr(f"{results[name]} AS `{name}`") for name in feature_names(lookbacks, features)))
@@ -176,10 +156,8 @@ def one_row_per_lookback(
     """Turn the feature columns of each lookback into a row of their own, named in the column ``lookback``."""
     names = quoted(*(feature.name for feature in features))
     groups = ", ".join(f"({quoted(*feature_names([each], features))}) AS `{each.name}`" for each in lookbacks)
-    return table.sparkSession.sql(
-        f"SELECT {quoted(*keep)}, lookback, {names} FROM {{table}} UNPIVOT INCLUDE NULLS (({names}) FOR lookback IN ({groups}))",
-        table=table,
-    )
+    unpivot = f"UNPIVOT INCLUDE NULLS (({names}) FOR lookback IN ({groups}))"
+    return table.sparkSession.sql(f"SELECT {quoted(*keep)}, lookback, {names} FROM {{table}} {unpivot}", table=table)
 
 
 class _Edges:
@@ -241,55 +219,3 @@ class _Edges:
             .agg(F.sort_array(F.collect_list("_reading")).alias("_readings"))
             .select(*anchors.columns, *named(**by_edge))
         )
-
-
-class _Amounts:
-    """The integer running totals that the features need, and the way back from those totals to the features.
-
-    Expressions are SQL text, as hundreds of them are slow to build one ``Column`` call at a time.
-    """
-
-    def __init__(self, events: DataFrame, features: Sequence[Feature]):
-        self._splits = self._fit_splits(events, [feature for feature in features if not isinstance(feature, Count)])
-        self._counts: dict[Feature, str] = {}
-        self._sums: dict[Feature, list[str]] = {}
-        self.inputs: list[str] = []
-        self.totals: list[Total] = []
-        for index, feature in enumerate(features):
-            value = f"_input{index}"
-            if isinstance(feature, Count):
-                self.inputs.append(f"({feature.where}) AS {value}")
-                self._counts[feature] = self._add_total(f"IF({value}, 1, 0)")
-                continue
-            self.inputs.append(f"`{feature.of}` AS {value}")
-            parts = self._splits[feature].split_sql(value) if feature in self._splits else [value]
-            self._sums[feature] = [self._add_total(part) for part in parts]
-            if isinstance(feature, Mean):
-                self._counts[feature] = self._add_total(f"IF({is_finite_sql(value)}, 1, 0)")
-
-    def between(self, feature: Feature, start: str, end: str) -> str:
-        """SQL for a feature, from the structs that hold the totals at a lookback's start and end."""
-
-        def growth(total: str) -> str:
-            return f"({end}.{total} - coalesce({start}.{total}, 0L))"
-
-        if isinstance(feature, Count):
-            return f"coalesce({growth(self._counts[feature])}, 0L)"
-        sums = [growth(total) for total in self._sums[feature]]
-        split = self._splits.get(feature)
-        if isinstance(feature, Sum):
-            return f"coalesce({split.join_sql(sums) if split else sums[0]}, 0)"
-        count = growth(self._counts[feature])
-        return split.join_sql(sums, count) if split else f"try_divide({sums[0]}, {count})"
-
-    def _add_total(self, amount: str) -> str:
-        self.totals.append(Total(f"_total{len(self.totals)}", "sum", amount))
-        return self.totals[-1].name
-
-    @staticmethod
-    def _fit_splits(events: DataFrame, summed: Sequence[Sum | Mean]) -> dict[Feature, FixedPoint]:
-        fractional = [each for each in summed if not isinstance(events.schema[each.of].dataType, IntegralType)]
-        if not fractional:
-            return {}
-        rows, *sizes = events.selectExpr("count(*)", *(size_sql(quoted(each.of)) for each in fractional)).first()
-        return {feature: FixedPoint.fitting(rows, size) for feature, size in zip(fractional, sizes)}

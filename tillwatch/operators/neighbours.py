@@ -1,8 +1,7 @@
 """Sums over the neighbours of each member, where members of a common group are neighbours.
 
-Neighbours must count once however many groups they share, which for small groups is settled by listing
-them. A crowded group would give quadratically many pairs. So members who are in exactly the same crowds form a
-cohort, and all of them share one sum: that over the cohorts they meet in any crowd.
+Neighbours must count once however many groups they share, which for small groups is settled by listing them.
+A crowded group would give quadratically many pairs, so its members are summed in cohorts instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,16 +22,13 @@ class Neighbourhood:
         groups = memberships.groupBy("group").agg(F.count("*").alias("size"), F.min("member").alias("first_member"))
         self._shared = materialize(lookup_join(memberships, groups.where("size > 1"), "group", "inner"))
         crowded = F.col("size") > MAX_LISTED_GROUP
-        partners = _met_in_groups(self._shared.where(~crowded), "member")
-        self.has_crowds = not self._shared.where(crowded).isEmpty()
-        if self.has_crowds:
-            in_crowds = self._shared.where(crowded)
-            self._cohorts = materialize(in_crowds.groupBy("member").agg(_set_digest("group").alias("cohort")))
-            attendance = lookup_join(in_crowds, self._cohorts, "member").select("group", "cohort").distinct()
-            self._cohorts_met = materialize(_met_in_groups(attendance, "cohort"))
-            with_cohorts = lookup_join(lookup_join(partners, self._cohorts, "member"), self._cohorts.toDF("met_member", "met_cohort"), "met_member")
-            partners = not_matching(with_cohorts, self._cohorts_met, ["cohort", "met_cohort"])
-        self._partners = materialize(partners.where("member <> met_member").select("member", "met_member"))
+        self._crowds = None if self._shared.where(crowded).isEmpty() else _Crowds(self._shared.where(crowded))
+        partners = _meetings(self._shared.where(~crowded), "member").where("member <> met_member")
+        self._partners = materialize(self._crowds.not_covering(partners) if self._crowds else partners)
+
+    @property
+    def has_crowds(self) -> bool:
+        return self._crowds is not None
 
     def spanning_links(self) -> DataFrame:
         """One link per membership, which together connect the same members as the whole relation does."""
@@ -44,17 +40,40 @@ class Neighbourhood:
         return self.sums(ones).withColumnRenamed("total", "degree")
 
     def sums(self, values: DataFrame) -> DataFrame:
-        """From one ``value`` per ``member``, the ``total`` of each member's neighbours."""
-        terms = lookup_join(self._partners, values.toDF("met_member", "value"), "met_member", "inner").select("member", "value")
-        if self.has_crowds:
-            own = self._cohorts.join(values.toDF("member", "value"), "member")
-            per_cohort = own.groupBy(F.col("cohort").alias("met_cohort")).agg(F.sum("value").alias("value"))
-            met = lookup_join(self._cohorts_met, per_cohort, "met_cohort").groupBy("cohort").agg(F.sum("value").alias("met"))
-            terms = terms.union(lookup_join(own, met, "cohort").selectExpr("member", "met - value"))
+        """From two columns, a member and its value, each ``member`` with the ``total`` of its neighbours' values."""
+        listed = lookup_join(self._partners, values.toDF("met_member", "value"), "met_member", "inner")
+        terms = listed.select("member", "value")
+        if self._crowds:
+            terms = terms.union(self._crowds.sums(values.toDF("member", "value")))
         return terms.groupBy("member").agg(F.sum("value").alias("total"))
 
 
-def _met_in_groups(attendance: DataFrame, who: str) -> DataFrame:
+class _Crowds:
+    """Members who are in exactly the same crowds form a cohort, and share one sum: that of the cohorts they meet.
+
+    The work grows with the members and with the pairs of cohorts that meet. One crowd is one cohort, whatever its size.
+    """
+
+    def __init__(self, memberships: DataFrame):
+        self._cohorts = materialize(memberships.groupBy("member").agg(_set_digest("group").alias("cohort")))
+        attendance = lookup_join(memberships, self._cohorts, "member").select("group", "cohort").distinct()
+        self._met = materialize(_meetings(attendance, "cohort"))
+
+    def not_covering(self, partners: DataFrame) -> DataFrame:
+        """The pairs of members who have no crowd in common."""
+        partners = lookup_join(partners, self._cohorts, "member")
+        partners = lookup_join(partners, self._cohorts.toDF("met_member", "met_cohort"), "met_member")
+        return not_matching(partners, self._met, ["cohort", "met_cohort"]).select("member", "met_member")
+
+    def sums(self, values: DataFrame) -> DataFrame:
+        """Each member of a crowd with the sum of the values of all others in its crowds."""
+        own = self._cohorts.join(values, "member")
+        per_cohort = own.groupBy(F.col("cohort").alias("met_cohort")).agg(F.sum("value").alias("value"))
+        met = lookup_join(self._met, per_cohort, "met_cohort").groupBy("cohort").agg(F.sum("value").alias("met"))
+        return lookup_join(own, met, "cohort").selectExpr("member", "met - value")
+
+
+def _meetings(attendance: DataFrame, who: str) -> DataFrame:
     others = attendance.select("group", F.col(who).alias(f"met_{who}"))
     return attendance.join(others, "group").select(who, f"met_{who}").distinct()
 

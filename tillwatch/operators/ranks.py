@@ -43,6 +43,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     histogram = likely.groupBy(*keys, "_band", value).count()
     candidates = materialize(lookup_join(histogram.select("*", cell), wanted, "_cell", "inner").drop("_cell"))
     entries = candidates.select(*keys, "_band", value, "count")
-    ranked = running_totals(entries, candidates.drop("count"), [*keys, "_band"], value, [Total("_rank", "sum", "count")])
+    rank_in_band = Total("_rank", "sum", "count")
+    ranked = running_totals(entries, candidates.drop("count"), [*keys, "_band"], value, [rank_in_band])
     picks = (F.min(F.when(reaches("_below + _rank", percent), F.col(value))) for percent in percents)
     return ranked.groupBy(*keys, "num_values").agg(F.array(*picks).alias("percentiles"))

@@ -1,9 +1,9 @@
-"""Comparing tables by how often each holds a key."""
+"""Counting keys across tables, and reporting counts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,12 @@ def tally(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
 
     This takes one shuffle of partial counts, where outer joins would take one per table and suffer from hot keys.
     """
-    stacked = reduce(
-        DataFrame.union, (table.select(*keys, F.lit(index).alias("_table")) for index, table in enumerate(tables.values()))
-    )
-    return stacked.groupBy(*keys).agg(*(F.expr(f"count_if(_table = {index}) AS `{name}`") for index, name in enumerate(tables)))
+    tagged = (table.select(*keys, F.lit(index).alias("_table")) for index, table in enumerate(tables.values()))
+    counts = (F.expr(f"count_if(_table = {index}) AS `{name}`") for index, name in enumerate(tables))
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
+
+
+def summary_rows(rows: DataFrame, summaries: Iterable[Sequence[Column]]) -> DataFrame:
+    """One row for each list of aggregates, all taken in one pass. A sum over no rows is 0."""
+    all_at_once = F.array(*(F.struct(*aggregates) for aggregates in summaries))
+    return rows.agg(all_at_once.alias("summaries")).select(F.inline("summaries")).fillna(0)

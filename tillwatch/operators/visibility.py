@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
-from tillwatch.operators.lookback import Count, Lookback, feature_names
+from tillwatch.operators.aggregates import Count
+from tillwatch.operators.lookback import Lookback, feature_names
 from tillwatch.operators.running import Total, running_totals
 
 _EVERY_LOOKBACK = -1
@@ -67,7 +68,8 @@ def _comings_and_goings(events: DataFrame, lookbacks: Sequence[Lookback]) -> Dat
     # Step -1 is the common entry. Then even steps leave and odd steps return, a day later each time.
     first_step = F.when(F.col("_lookback") == 0, -1).otherwise(0)
     entry, leaves = F.col("_step") < 0, F.col("_step") % 2 == 0
-    midnight = F.col("_time") - time_of_day + F.expr("datediff(_last_day, _day) + (_step + 1) div 2") * MICROSECONDS_PER_DAY
+    days_later = F.expr("datediff(_last_day, _day) + (_step + 1) div 2")
+    midnight = F.col("_time") - time_of_day + days_later * MICROSECONDS_PER_DAY
     moment = midnight + F.when(~leaves, 0).when(stays_all_day, MICROSECONDS_PER_DAY).otherwise(time_of_day + 1)
     # A step outside the event's own span moves to the span's nearer end, where it cancels out or takes effect.
     at = F.when(entry, F.col("_since")).otherwise(F.greatest("_since", F.least(moment, "_until")))

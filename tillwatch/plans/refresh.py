@@ -1,4 +1,4 @@
-"""Keeping stored tables current as labels arrive, at the cost of the change instead of a rebuild.
+"""Keeping stored tables current as labels arrive, by writing the change instead of the whole table.
 
 Each table has a function that applies one change, and a job that stores the table as it stood at an earlier
 date and then catches up.
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.domain import BATCH, CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.features.deliveries import population
-from tillwatch.features.labels import LABEL_COLUMNS, has_verdict, label_join
-from tillwatch.functions.times import midnight
+from tillwatch.features.labels import LABEL_COLUMNS, has_verdict, label_classes, label_join
+from tillwatch.functions.columns import named
+from tillwatch.functions.times import latest_first, midnight
 from tillwatch.history.shopper import EIGHTEEN_MONTHS, HISTORY_KEY, build_history_features, by_lookback, read_base
-from tillwatch.operators.joins import matching
-from tillwatch.operators.lookback import Count, lookback_features
+from tillwatch.operators.aggregates import Count
+from tillwatch.operators.joins import Shortlist, matching
+from tillwatch.operators.lookback import lookback_features
 from tillwatch.operators.tally import tally
 from tillwatch.plans.history_table import HISTORY_DESCRIPTION
-from tillwatch.plans.training import TRAINING_SOURCES, build_training_table, describe_full_table
+from tillwatch.plans.training import TRAINING_SOURCES, build_feature_table, build_training_table, describe_full_table
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table, read_tables
@@ -42,18 +44,23 @@ def loads_by_label_time(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFr
 def merge_training_table(table: StoredTable, tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Move a stored full training table to ``run_date`` and the current labels; return what happened per delivery.
 
-    Only the three label columns are compared, and features are built only for deliveries whose labels differ.
+    Only the three label columns are compared, and rows are built only for deliveries whose labels differ.
     Corrections in the other sources of a delivery with unchanged labels wait for the next full build.
     """
-    stored = table.read()
-    wanted = label_join(population(tables["deliveries"], run_date).select(DELIVERY), tables["fraud_labels"])
-    labels = tally(LABEL_COLUMNS, stored=stored, wanted=wanted)
-    changed = materialize(labels.where("stored = 0 OR wanted = 0").select(DELIVERY).distinct())
-    rebuilt = materialize(build_training_table(_sources_of(changed, tables), run_date))
-    removals = changed.withColumn(REMOVED, F.lit(True))
+    stored, current = table.read(), population(tables["deliveries"], run_date)
+    labels = tally(LABEL_COLUMNS, stored=stored, wanted=label_join(current.select(DELIVERY), tables["fraud_labels"]))
+    changed = materialize(
+        labels.groupBy(DELIVERY)
+        .agg(*named(rows_before=F.sum("stored"), differs=F.expr("bool_or(stored = 0 OR wanted = 0)")))
+        .where("differs")
+    )
+    deliveries = materialize(matching(current, changed, [DELIVERY]))
+    needed = _sources_of(deliveries, tables)
+    rebuilt = materialize(build_feature_table(needed, deliveries, label_classes(needed["fraud_labels"])))
+    removals = changed.select(DELIVERY, F.lit(True).alias(REMOVED))
     table.upsert(rebuilt.unionByName(removals, allowMissingColumns=True), [DELIVERY], describe_full_table(run_date))
-    action = F.when(F.col("rows_before") == 0, "insert").when(F.col("rows_after") == 0, "delete").otherwise("update")
-    counts = tally([DELIVERY], rows_before=matching(stored, changed, [DELIVERY]), rows_after=rebuilt)
+    action = F.expr("CASE WHEN rows_before = 0 THEN 'insert' WHEN rows_after = 0 THEN 'delete' ELSE 'update' END")
+    counts = changed.join(tally([DELIVERY], rows_after=rebuilt), DELIVERY, "left").fillna(0)
     return counts.select(DELIVERY, action.alias("merge_action"), "rows_before", "rows_after")
 
 
@@ -78,57 +85,68 @@ def training_table_merge(
 
 
 def merge_history_load(table: StoredTable, load: DataFrame, number: int) -> None:
-    """Add a numbered load of base rows to a stored history table, and correct the deliveries whose history it changes.
+    """Add a numbered load of base rows to a stored history table, and correct the deliveries after them.
 
     Loads come in rising order, and repeating one changes nothing. ``last_load`` tells which load last touched a
     row. Base rows are also kept in ``<table>/base``, because history counts repeats that the table shows once.
     """
-    merged = table.mark()
+    kept = StoredTable(table.spark, f"{table.path}/base")
+    received, merged = kept.mark(), table.mark()
+    if received is None and table.version() is not None:
+        raise ValueError(f"the table at {table.path} was not built from loads, so its base rows are unknown")
     if merged is not None and merged >= number:
         return
-    kept = StoredTable(table.spark, f"{table.path}/base")
-    if kept.mark() not in (merged, number):
-        raise ValueError(f"load {kept.mark()} was interrupted and must be merged before load {number}")
-    if kept.mark() != number:
+    if received not in (merged, number):
+        raise ValueError(f"load {received} was interrupted and must be merged before load {number}")
+    load = load.where(F.isnotnull(DELIVERY))
+    if received != number:
         kept.append(load, "Every base row merged into the history table, repeats included.", mark=number)
-    base = kept.read()
+    base = rows = kept.read()
     with scratch_scope(table.spark):
-        rows = base if merged is None else materialize(matching(base, _deliveries_affected(base, load), [DELIVERY]))
-        history = base if merged is None else materialize(matching(base, rows, [SHOPPER]))
-        rebuilt = build_history_features(history, rows).withColumn("last_load", F.lit(number))
+        if merged is not None:
+            rows = materialize(matching(base, _deliveries_affected(base, load), [DELIVERY]))
+            base = Shortlist(rows.select(SHOPPER)).narrow(base, SHOPPER)
+        rebuilt = build_history_features(base, rows).withColumn("last_load", F.lit(number))
         table.upsert(rebuilt, [DELIVERY], HISTORY_DESCRIPTION, mark=number)
 
 
 def history_incremental_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, *, cutoffs: Sequence[date] = (date(2025, 8, 1),)
+    spark: SparkSession, source: Source, target: str | None = None, *, cutoff: date = date(2025, 8, 1)
 ) -> DataFrame:
-    """Build the history table load by load, as its rows were labelled; loads already merged are skipped.
+    """Store the history table of the rows labelled before ``cutoff``, then merge in the later ones as load 2.
 
-    Returns the stored rows once per lookback.
+    A load that is already merged is skipped. Returns the stored rows once per lookback.
     """
     table = StoredTable.at(spark, target, "history")
-    for number, load in enumerate(loads_by_label_time(read_base(spark, source, LABELLED_AT), cutoffs), start=1):
+    for number, load in enumerate(loads_by_label_time(read_base(spark, source, LABELLED_AT), [cutoff]), start=1):
         merge_history_load(table, load, number)
     rows = by_lookback(table.read())
     return rows.select(*rows.drop("last_load").columns, "last_load")
 
 
+def history_next_load(spark: SparkSession, source: Source, target: str, *, number: int) -> DataFrame:
+    """Merge all the source's base rows into the stored history table as load ``number``; return the rows it wrote."""
+    table = StoredTable(spark, target)
+    merge_history_load(table, read_base(spark, source), number)
+    return table.read().where(F.col("last_load") == number)
+
+
 def upsert_verdicts(table: StoredTable, labels: DataFrame) -> None:
     """Fold a load of labels into the stored latest verdict per delivery and label source.
 
     The latest label wins, then fraud over non-fraud, then the first code by name. Since a stored row competes
     like any label, loads may come in any order and any number of times.
     """
-    verdict = ("is_fraud", CLASS, LABELLED_AT)
+    verdict, first_label = ("is_fraud", CLASS, LABELLED_AT), "first_label_at_pt"
     usable = F.isnotnull(DELIVERY) & F.isnotnull("data_source") & has_verdict()
-    contenders = labels.where(usable).select(*VERDICT_KEY, *verdict, F.col(LABELLED_AT).alias("first_label_at_pt"))
+    contenders = labels.where(usable).select(*VERDICT_KEY, *verdict, F.col(LABELLED_AT).alias(first_label))
     if table.version() is not None:
         contenders = contenders.unionByName(matching(table.read(), contenders, VERDICT_KEY))
-    rank = F.expr(f"struct({LABELLED_AT} IS NULL, TIMESTAMP_NTZ '2000-01-01' - {LABELLED_AT}, -is_fraud, {CLASS} IS NULL, {CLASS})")
+    rank = F.struct(F.isnull(LABELLED_AT), latest_first(LABELLED_AT), F.negative("is_fraud"), F.isnull(CLASS), CLASS)
     winners = (
         contenders.groupBy(*VERDICT_KEY)
-        .agg(F.min_by(F.struct(*verdict), rank).alias("winner"), F.min("first_label_at_pt").alias("first_label_at_pt"))
-        .select(*VERDICT_KEY, "winner.*", "first_label_at_pt")
+        .agg(F.min_by(F.struct(*verdict), rank).alias("winner"), F.min(first_label).alias(first_label))
+        .select(*VERDICT_KEY, "winner.*", first_label)
     )
     table.upsert(winners, VERDICT_KEY, "The latest verdict on each delivery from each label source.")
 
@@ -140,7 +158,10 @@ def current_label_upsert(
     *,
     cutoffs: Sequence[date] = (date(2024, 1, 1), date(2025, 1, 1)),
 ) -> DataFrame:
-    """Keep a stored table of each delivery's latest verdict per label source, applying the labels in loads."""
+    """Keep a stored table of each delivery's latest verdict per label source, applying the labels in loads.
+
+    The source may hold all labels or just new ones. Without ``cutoffs`` they make a single load.
+    """
     table = StoredTable.at(spark, target, "verdicts")
     for load in loads_by_label_time(read_table(spark, source, "fraud_labels"), cutoffs):
         upsert_verdicts(table, load)
@@ -148,19 +169,21 @@ def current_label_upsert(
 
 
 def _sources_of(deliveries: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The source rows that these deliveries' features need. Their trips' other deliveries stay, without labels."""
-    trips = materialize(matching(tables["deliveries"], deliveries, [DELIVERY]).select(BATCH).distinct())
+    """The sources, narrowed where that is cheap to what these deliveries and their whole trips need."""
+    own, trips = Shortlist(deliveries.select(DELIVERY)), Shortlist(deliveries.select(BATCH))
     by_delivery = ("fraud_labels", "order_items", "anomaly_features", "payments", "wages")
+    by_trip = {"deliveries": BATCH, "batches": BATCH, "picking_sets": "id"}
     return {
-        **{name: matching(tables[name], deliveries, [DELIVERY]) for name in by_delivery},
-        **{name: matching(tables[name], trips, [BATCH]) for name in ("deliveries", "batches")},
-        "picking_sets": matching(tables["picking_sets"], trips.toDF("id"), ["id"]),
-        "actors": tables["actors"],
+        **tables,
+        **{name: own.narrow(tables[name], DELIVERY) for name in by_delivery},
+        **{name: trips.narrow(tables[name], key) for name, key in by_trip.items()},
     }
 
 
 def _deliveries_affected(base: DataFrame, load: DataFrame) -> DataFrame:
     """The load's own deliveries, and those that have one of its rows in their longest lookback."""
-    candidates = materialize(matching(base.select(*HISTORY_KEY), load, [SHOPPER]))
-    seen = lookback_features(load, candidates, key=SHOPPER, time=CREATED, lookbacks=[EIGHTEEN_MONTHS], features=[Count("new")])
+    candidates = Shortlist(load.select(SHOPPER)).narrow(base, SHOPPER).select(*HISTORY_KEY)
+    seen = lookback_features(
+        load, candidates, key=SHOPPER, time=CREATED, lookbacks=[EIGHTEEN_MONTHS], features=[Count("new")]
+    )
     return seen.where(f"new_{EIGHTEEN_MONTHS.name} > 0").select(DELIVERY).union(load.select(DELIVERY))

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import CREATED, DEFAULT_RUN_DATE, SHOPPER
-from tillwatch.history.shopper import FEATURE_COLUMNS, FEATURES, LOOKBACKS, TWELVE_WEEKS, by_lookback, read_base, with_whole_key
-from tillwatch.operators.lookback import Count, feature_names, features_as_of
+from tillwatch.history.shopper import (
+    FEATURES,
+    FEATURE_COLUMNS,
+    LOOKBACKS,
+    TWELVE_WEEKS,
+    by_lookback,
+    read_base,
+    with_whole_key,
+)
+from tillwatch.operators.aggregates import Count
+from tillwatch.operators.lookback import Lookback, feature_names, features_as_of
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import write_table
@@ -31,7 +40,7 @@ def shopper_feature_snapshot(
     Returns the stored rows once per lookback.
     """
     base = with_whole_key(read_base(spark, source)).withColumn(SNAPSHOT_DATE, F.lit(run_date))
-    features = features_as_of(base, key=SHOPPER, time=CREATED, as_of=SNAPSHOT_DATE, lookbacks=LOOKBACKS, features=FEATURES)
+    features = _snapshots(base, LOOKBACKS)
     shoppers = read_table(spark, source, "actors").select(F.col("id").alias(SHOPPER)).distinct()
     counts = feature_names(LOOKBACKS, [feature for feature in FEATURES if isinstance(feature, Count)])
     snapshot = shoppers.join(features, SHOPPER, "left").select(SHOPPER, *FEATURE_COLUMNS).fillna(0, counts)
@@ -57,12 +66,17 @@ def shopper_snapshot_backfill(
     # There is at most one row per calendar month to collect.
     dates = sorted(row[0] for row in dated.select(SNAPSHOT_DATE).distinct().collect())
     pending = sorted({*rebuild, *(day for day in dates if not (root / f"{_folder(day)}/{_FINISHED}").exists())})
-    snapshots = features_as_of(dated, key=SHOPPER, time=CREATED, as_of=SNAPSHOT_DATE, lookbacks=[TWELVE_WEEKS], features=FEATURES)
+    snapshots = _snapshots(dated, [TWELVE_WEEKS])
     for start in range(0, len(pending), dates_per_pass):
         _store_dates(snapshots, pending[start : start + dates_per_pass], root)
     if not root.exists():
         return snapshots
-    return spark.read.schema(snapshots.schema).parquet(str(root)).select(*snapshots.columns).where(F.col(SNAPSHOT_DATE) <= run_date)
+    stored = spark.read.schema(snapshots.schema).parquet(str(root))
+    return stored.select(*snapshots.columns).where(F.col(SNAPSHOT_DATE) <= run_date)
+
+
+def _snapshots(dated: DataFrame, lookbacks: Sequence[Lookback]) -> DataFrame:
+    return features_as_of(dated, key=SHOPPER, time=CREATED, as_of=SNAPSHOT_DATE, lookbacks=lookbacks, features=FEATURES)
 
 
 def _with_next_month_starts(base: DataFrame) -> DataFrame:
@@ -80,7 +94,8 @@ def _store_dates(snapshots: DataFrame, dates: Sequence[date], root: SharedPath)
     """Write the dates out of readers' sight, then move each into place. A replaced folder is kept in ``_replaced``."""
     attempt = uuid.uuid4().hex
     staging = root / f"_staging-{attempt}"
-    snapshots.where(F.col(SNAPSHOT_DATE).isin(*dates)).hint("rebalance", SNAPSHOT_DATE).write.partitionBy(SNAPSHOT_DATE).parquet(str(staging))
+    rows = snapshots.where(F.col(SNAPSHOT_DATE).isin(*dates))
+    rows.hint("rebalance", SNAPSHOT_DATE).write.partitionBy(SNAPSHOT_DATE).parquet(str(staging))
     for folder in map(_folder, dates):
         built, final = staging / folder, root / folder
         if final.exists():

@@ -1,7 +1,18 @@
 """The whole jobs' results stated in plain DuckDB SQL, each built from scratch. Tests compare the jobs with it."""
 
+from tillwatch.domain import CLASS, LABELLED_AT
 from tillwatch.features import sql as features
-from tillwatch.history.sql import AGGREGATES, BASE, KEY, KEYED_BASE, SPANS, per_lookback_sql, side_by_side_sql, within_sql
+from tillwatch.features.labels import LABEL_COLUMNS
+from tillwatch.history.sql import (
+    AGGREGATES,
+    BASE,
+    KEY,
+    KEYED_BASE,
+    SPANS,
+    per_lookback_sql,
+    side_by_side_sql,
+    within_sql,
+)
 from tillwatch.plans.history_table import HISTORY_HEADLINE_COLUMNS
 from tillwatch.plans.training import HEADLINE_COLUMNS
 
@@ -23,22 +34,26 @@ def enriched_sql(deliveries: str) -> str:
 
 def history_table_sql(base: str) -> str:
     """The rows of ``base`` beside the 115 features of each key of their delivery."""
-    aggregates = {name: f"{sql} * any_value(copies)" if name.startswith("num_") else f"round({sql}, 11)" for name, sql in AGGREGATES.items()}
+    # Means are cut to 11 decimals so that DISTINCT is not misled by the order in which they were summed.
+    aggregates = {
+        name: f"{sql} * any_value(copies)" if name.startswith("num_") else f"round({sql}, 11)"
+        for name, sql in AGGREGATES.items()
+    }
     per_key = side_by_side_sql(f"SELECT {KEY}, count(*) AS copies FROM base GROUP BY ALL", "FROM base", aggregates)
     return f"""
     WITH base AS MATERIALIZED ({base})
     SELECT DISTINCT * FROM base
-    JOIN (SELECT * EXCLUDE (shopper_id, delivery_created_date_time_utc, copies) FROM ({per_key})) USING (order_delivery_id)
+    JOIN (SELECT * EXCLUDE (shopper_id, delivery_created_date_time_utc, copies) FROM ({per_key}))
+        USING (order_delivery_id)
     """
 
 
 def _once_per_lookback(table: str, columns: str, last: str = "") -> str:
-    features_by_span = ", ".join(f"unnest([{', '.join(f'{name}_{span}' for span in SPANS)}]) AS {name}" for name in AGGREGATES)
-    return f"SELECT {columns}, unnest({list(SPANS)}) AS lookback, {features_by_span}, {last} FROM ({table})"
+    by_span = (f"unnest([{', '.join(f'{name}_{span}' for span in SPANS)}]) AS {name}" for name in AGGREGATES)
+    return f"SELECT {columns}, unnest({list(SPANS)}) AS lookback, {', '.join(by_span)}, {last} FROM ({table})"
 
 
-_BASE_COLUMNS = f"* EXCLUDE ({', '.join(f'{name}_{span}' for span in SPANS for name in AGGREGATES)}"
-_LABEL_COLUMNS = ("label_created_at_datetime_pt", "fraud_vector")
+_FEATURE_COLUMNS = ", ".join(f"{name}_{span}" for span in SPANS for name in AGGREGATES)
 
 STORED_TRAINING_TABLE = enriched_sql(features.LABELLED_DELIVERIES)
 TRAINING_TABLE_FULL = f"SELECT {', '.join(HEADLINE_COLUMNS)} FROM ({STORED_TRAINING_TABLE})"
@@ -48,17 +63,19 @@ SELECT order_delivery_id, batch_id, delivery_created_date_time_utc,
     delivery_type, delivery_state, is_unattended, fulfillment_method, region_id
 FROM ({features.population_sql()}) ANTI JOIN ({features.LABELLED_DELIVERIES}) USING (order_delivery_id)
 """)
-SCORING_TABLE = f"SELECT {', '.join(name for name in HEADLINE_COLUMNS if name not in _LABEL_COLUMNS)} FROM ({STORED_SCORING_TABLE})"
+SCORING_TABLE = f"""
+SELECT {", ".join(name for name in HEADLINE_COLUMNS if name not in (LABELLED_AT, CLASS))} FROM ({STORED_SCORING_TABLE})
+"""
 
 STORED_HISTORY_TABLE = history_table_sql(BASE)
-HISTORY_FEATURE_TABLE = _once_per_lookback(STORED_HISTORY_TABLE, f"{_BASE_COLUMNS})")
+HISTORY_FEATURE_TABLE = _once_per_lookback(STORED_HISTORY_TABLE, f"* EXCLUDE ({_FEATURE_COLUMNS})")
 
 STORED_TRAINING_HISTORY = history_table_sql(STORED_TRAINING_TABLE)
 SOURCES_TO_HISTORY_TABLE = _once_per_lookback(STORED_TRAINING_HISTORY, ", ".join(HISTORY_HEADLINE_COLUMNS))
 
 
 def sampled_history_sql(cap: int = 20_000) -> str:
-    same_label = " AND ".join(f"every.{name} IS NOT DISTINCT FROM drawn.{name}" for name in ("order_delivery_id", *_LABEL_COLUMNS))
+    same_label = " AND ".join(f"every.{name} IS NOT DISTINCT FROM drawn.{name}" for name in LABEL_COLUMNS)
     drawn = features.labelled_deliveries_sql(features.repeatable_sample_sql(cap))
     kept = f"FROM ({STORED_TRAINING_HISTORY}) AS every SEMI JOIN ({drawn}) AS drawn ON {same_label}"
     return _once_per_lookback(kept, ", ".join(HISTORY_HEADLINE_COLUMNS))
@@ -100,7 +117,7 @@ HISTORY_INCREMENTAL_REFRESH = _once_per_lookback(
     ), 2, 1) AS last_load
     FROM ({STORED_HISTORY_TABLE})
     """,
-    f"{_BASE_COLUMNS}, last_load)",
+    f"* EXCLUDE ({_FEATURE_COLUMNS}, last_load)",
     last="last_load",
 )
 
@@ -112,8 +129,10 @@ WINDOW same_key AS (PARTITION BY order_delivery_id, data_source)
 QUALIFY row_number() OVER (same_key ORDER BY label_created_at_datetime_pt DESC, is_fraud DESC, fraud_vector) = 1
 """
 
-_SHOPPERS_ON_RUN_DATE = "SELECT DISTINCT id AS shopper_id, TIMESTAMP '2025-08-31' AS delivery_created_date_time_utc FROM actors"
-SHOPPER_FEATURE_SNAPSHOT = f"SELECT * EXCLUDE (delivery_created_date_time_utc) FROM ({per_lookback_sql(_SHOPPERS_ON_RUN_DATE, BASE)})"
+_SHOPPERS_NOW = "SELECT DISTINCT id AS shopper_id, TIMESTAMP '2025-08-31' AS delivery_created_date_time_utc FROM actors"
+SHOPPER_FEATURE_SNAPSHOT = f"""
+SELECT * EXCLUDE (delivery_created_date_time_utc) FROM ({per_lookback_sql(_SHOPPERS_NOW, BASE)})
+"""
 
 _SHOPPER_MONTHS = f"""
 SELECT shopper_id,

@@ -5,15 +5,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.domain import BATCH, CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, NEGATIVE_CAP, SHOPPER, TRAINING_MONTHS
+from tillwatch.domain import (
+    BATCH,
+    CLASS,
+    DEFAULT_RUN_DATE,
+    DELIVERY,
+    LABELLED_AT,
+    NEGATIVE_CAP,
+    SHOPPER,
+    TRAINING_MONTHS,
+)
 from tillwatch.features.batches import batch_features
-from tillwatch.features.deliveries import DETAILS, charge_columns, population, time_columns, tip_refund_columns
+from tillwatch.features.deliveries import own_features, population
 from tillwatch.features.items import item_totals
-from tillwatch.features.labels import label_classes, label_sample
+from tillwatch.features.labels import draw_labels, label_classes
 from tillwatch.features.swipes import swipe_measures, with_shopper_attributes
 from tillwatch.features.tracking import tracking_measures
 from tillwatch.features.wages import wage_ratios
 from tillwatch.operators.joins import HotKeys, not_matching
+from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.store import write_table
 from tillwatch.sources.tables import Source, read_tables
@@ -49,26 +59,29 @@ HEADLINE_COLUMNS = tuple(
 )
 
 
-def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+def build_feature_table(
+    tables: Mapping[str, DataFrame], deliveries: DataFrame, classes: DataFrame | None = None
+) -> DataFrame:
     """The features of ``deliveries`` from all sources; given label ``classes``, only of the labelled ones, with them.
 
     A source without a match leaves nulls, and several matches give every combination. Each source loses its
     repeats while it is still narrow, so the wide result has none and needs no de-duplication of its own.
     """
     spark = deliveries.sparkSession
-    hot = HotKeys.among(
-        *(tables[name].select(DELIVERY) for name in ("fraud_labels", "anomaly_features", "payments")),
-        tables["batches"].select(BATCH),
+    repeating = (deliveries, tables["fraud_labels"], tables["anomaly_features"], tables["payments"])
+    hot, trips, own = side_by_side(
+        spark,
+        lambda: HotKeys.among(*(rows.select(DELIVERY) for rows in repeating), tables["batches"].select(BATCH)),
+        lambda: batch_features(spark, tables),
+        lambda: own_features(deliveries),
     )
-    own = deliveries.select(DELIVERY, BATCH, CREATED, *time_columns(), *charge_columns(), *tip_refund_columns(), *DETAILS)
-    trips = batch_features(spark, tables)
     tracking = tracking_measures(tables["anomaly_features"]).drop(SHOPPER)
     items = item_totals(spark, tables)
     wages = wage_ratios(spark, tables)
     swipes = with_shopper_attributes(swipe_measures(tables["payments"]).drop(BATCH), tables["actors"])
 
     # All joins on the delivery share one partitioning; only the last join, on the trip, shuffles again.
-    table = own.dropDuplicates([DELIVERY]).join(items, DELIVERY, "left").join(wages, DELIVERY, "left")
+    table = hot.distinct(own, DELIVERY).join(items, DELIVERY, "left").join(wages, DELIVERY, "left")
     if classes is not None:
         table = hot.join(table, hot.distinct(classes, DELIVERY), DELIVERY, "inner")
     for matches in (tracking, swipes):
@@ -81,13 +94,14 @@ def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame,
 
 def build_training_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 79-column table of the population's labelled deliveries."""
-    return build_feature_table(tables, population(tables["deliveries"], run_date, months), label_classes(tables["fraud_labels"]))
+    deliveries = population(tables["deliveries"], run_date, months)
+    return build_feature_table(tables, deliveries, label_classes(tables["fraud_labels"]))
 
 
-def build_scoring_table(tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+def build_scoring_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 77 non-label columns of the population's deliveries that have no usable label."""
-    unlabelled = not_matching(population(tables["deliveries"], run_date), label_classes(tables["fraud_labels"]), [DELIVERY])
-    return build_feature_table(tables, unlabelled)
+    deliveries = population(tables["deliveries"], run_date, months)
+    return build_feature_table(tables, not_matching(deliveries, label_classes(tables["fraud_labels"]), [DELIVERY]))
 
 
 def describe_full_table(run_date: date) -> str:
@@ -108,9 +122,9 @@ def training_table(
     Labels are drawn before the code, storefront and date filters, so fewer than ``cap`` may remain.
     """
     tables = read_tables(spark, source, *TRAINING_SOURCES)
-    description = f"Features and fraud class of labelled deliveries, non-fraud labels capped at {cap}, as of {run_date}."
+    description = f"Features and fraud class of labelled deliveries as of {run_date}; non-fraud labels capped at {cap}."
     with scratch_scope(spark):
-        sampled = tables | {"fraud_labels": label_sample(spark, tables, cap=cap, seed=seed)}
+        sampled = tables | {"fraud_labels": draw_labels(tables["fraud_labels"].drop("review_note"), cap, seed)}
         return write_table(build_training_table(sampled, run_date), target, description).select(*HEADLINE_COLUMNS)
 
 

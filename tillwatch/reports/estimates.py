@@ -32,9 +32,10 @@ def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTILES]))
-    return sketches.select(
-        REGION, "feature", F.kll_sketch_get_n_double("sketch").alias("num_values"), F.posexplode(estimates).alias("index", "estimate")
-    ).select(REGION, "feature", F.lit(list(PERCENTILES))[F.col("index")].alias("percentile"), "num_values", "estimate")
+    per_percentile = F.arrays_zip(*named(percentile=F.lit(list(PERCENTILES)), estimate=estimates))
+    num_values = F.kll_sketch_get_n_double("sketch").alias("num_values")
+    rows = sketches.select(REGION, "feature", num_values, F.inline(per_percentile))
+    return rows.select(REGION, "feature", "percentile", "num_values", "estimate")
 
 
 def approx_active_shoppers(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,11 +44,12 @@ def approx_active_shoppers(spark: SparkSession, source: Source) -> DataFrame:
     Shoppers are sketched per day, so the window slides over one row per region and calendar day.
     """
     shoppers = {"active_shoppers": F.col(SHOPPER), "fraud_shoppers": F.when(F.expr(IS_FRAUD_CASE), F.col(SHOPPER))}
+    sketches = {name: F.hll_sketch_agg(shopper, HLL_LOG2_SIZE) for name, shopper in shoppers.items()}
     days = (
         with_whole_key(read_base(spark, source, REGION))
         .where(F.isnotnull(REGION))
         .groupBy(REGION, F.col(CREATED).cast("date").alias("activity_date"))
-        .agg(F.count("*").alias("num_rows"), *(F.hll_sketch_agg(shopper, HLL_LOG2_SIZE).alias(name) for name, shopper in shoppers.items()))
+        .agg(*named(num_rows=F.count("*"), **sketches))
     )
     span = Window.partitionBy(REGION).orderBy(F.unix_date("activity_date")).rangeBetween(1 - FOUR_WEEKS.days, 0)
     return days.select(

@@ -37,11 +37,13 @@ def fraud_rate_by_segment(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*segment)
         .agg(*named(deliveries=F.count("*"), fraud=F.sum("is_fraud")))
     )
-    return (
-        finest.cube(*segment)
-        .agg(*named(rolled_up=F.grouping_id().cast("int"), num_deliveries=F.sum("deliveries"), num_fraud=F.sum("fraud")))
-        .select("rolled_up", *segment, "num_deliveries", "num_fraud", safe_ratio("num_fraud", "num_deliveries").alias("fraud_rate"))
-    )
+    totals = {
+        "num_deliveries": F.sum("deliveries"),
+        "num_fraud": F.sum("fraud"),
+        "fraud_rate": safe_ratio(F.sum("fraud"), F.sum("deliveries")),
+    }
+    segments = finest.cube(*segment).agg(*named(rolled_up=F.grouping_id().cast("int"), **totals))
+    return segments.select("rolled_up", *segment, *totals)
 
 
 def fraud_cost_by_class(spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -78,7 +80,8 @@ def label_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, "fraud_labels", "deliveries")
     labels = tables["fraud_labels"].where(has_verdict() & F.isnotnull(LABELLED_AT)).distinct()
     created = tables["deliveries"].select(DELIVERY, CREATED).where(F.isnotnull(CREATED)).distinct()
-    delays = lookup_join(labels, created, DELIVERY, "inner").withColumn("delay", minute_diff(CREATED, pacific_to_utc(LABELLED_AT)))
+    delay = minute_diff(CREATED, pacific_to_utc(LABELLED_AT))
+    delays = lookup_join(labels, created, DELIVERY, "inner").withColumn("delay", delay)
     percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
     return exact_percentiles(delays, ["data_source", "is_fraud"], "delay", list(percents.values())).select(
         "data_source",
@@ -99,7 +102,8 @@ def repeat_offenders(spark: SparkSession, source: Source, *, top: int = 10) -> D
     )
     offenders = base.groupBy(REGION, SHOPPER).agg(*record).where("num_fraud_deliveries >= 2")
     # Spark applies the limit on this rank in every task before the shuffle, so a region is never sorted whole.
-    place = F.row_number().over(Window.partitionBy(REGION).orderBy(F.desc("num_fraud_deliveries"), "num_deliveries", SHOPPER))
+    worst_first = Window.partitionBy(REGION).orderBy(F.desc("num_fraud_deliveries"), "num_deliveries", SHOPPER)
+    place = F.row_number().over(worst_first)
     return offenders.select(REGION, place.alias("place"), *offenders.drop(REGION).columns).where(F.col("place") <= top)
 
 

@@ -78,7 +78,8 @@ def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
 
     def divergence(rows: Column) -> Column:
         whole_history = Window.partitionBy("measure")
-        now, usual = share(rows, F.col("num_rows")), share(F.sum(rows).over(whole_history), F.sum("num_rows").over(whole_history))
+        now = share(rows, F.col("num_rows"))
+        usual = share(F.sum(rows).over(whole_history), F.sum("num_rows").over(whole_history))
         return (now - usual) * F.ln(now / usual)
 
     bins = {f"bin{index}": F.expr(f"count_if(bin = {index})") for index in range(null_bin + 1)}
@@ -104,25 +105,39 @@ def feature_separation(spark: SparkSession, source: Source) -> DataFrame:
     That is the share of (fraud, honest) pairs in which the fraud value is larger, ties counting half. The pairs
     are never formed: each fraud value looks up how many honest values lie below it.
     """
-    classes = (HONEST, *FRAUD_CLASSES)
-    values = measure_values(read_base(spark, source).where(F.col(CLASS).isin(*classes)), CLASS).where(F.isnotnull("value"))
-    histogram = materialize(values.groupBy("feature", "value").agg(*(F.count_if(F.col(CLASS) == name).alias(name) for name in classes)))
-    honest = histogram.where(F.col(HONEST) > 0).select("feature", "value", F.col(HONEST).alias("honest"))
-    ranked = running_totals(honest, histogram.where(F.greatest(*FRAUD_CLASSES) > 0), ["feature"], "value", [Total("honest_so_far", "sum", "honest")])
-    # Wins are doubled to stay whole numbers, and summed as decimals because pair counts outgrow 64 bits.
-    doubled_wins = (2 * F.coalesce("honest_so_far", F.lit(0)) - F.col(HONEST)).cast("decimal(19, 0)")
-    by_class = (
-        ranked.withColumn("doubled_wins", doubled_wins)
-        .unpivot(["feature", "doubled_wins"], list(FRAUD_CLASSES), CLASS, "cases")
-        .groupBy("feature", CLASS)
-        .agg(*named(num_fraud=F.sum("cases"), doubled_wins=F.sum(F.col("doubled_wins") * F.col("cases")).cast("double")))
+    counts = {name: F.count_if(F.col(CLASS) == name) for name in (HONEST, *FRAUD_CLASSES)}
+    values = measure_values(read_base(spark, source).where(F.col(CLASS).isin(*counts)), CLASS)
+    histogram = materialize(values.where(F.isnotnull("value")).groupBy("feature", "value").agg(*named(**counts)))
+    every_cell = (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(MEASURES))).alias("feature"))
+        .withColumn(CLASS, F.explode(F.lit(list(FRAUD_CLASSES))))
     )
-    every_cell = spark.range(1).select(F.explode(F.lit(list(MEASURES))).alias("feature")).withColumn(CLASS, F.explode(F.lit(list(FRAUD_CLASSES))))
+    auc = safe_ratio("doubled_wins", 2.0 * F.col("num_fraud") * F.col("num_honest"))
     return (
-        every_cell.join(by_class, ["feature", CLASS], "left")
+        every_cell.join(_wins_over_honest(histogram), ["feature", CLASS], "left")
         .join(histogram.groupBy("feature").agg(F.sum(HONEST).alias("num_honest")), "feature", "left")
         .fillna(0)
-        .select("feature", CLASS, "num_fraud", "num_honest", safe_ratio("doubled_wins", 2.0 * F.col("num_fraud") * F.col("num_honest")).alias("auc"))
+        .select("feature", CLASS, "num_fraud", "num_honest", auc.alias("auc"))
+    )
+
+
+def _wins_over_honest(histogram: DataFrame) -> DataFrame:
+    """Per measure and fraud class, its number of values and how many honest values they beat.
+
+    Wins are doubled so that ties stay whole numbers, and summed as decimals because pair counts outgrow 64 bits.
+    """
+    honest = histogram.where(F.col(HONEST) > 0).select("feature", "value", F.col(HONEST).alias("honest"))
+    fraud = histogram.where(F.greatest(*FRAUD_CLASSES) > 0)
+    beaten_or_tied = Total("beaten_or_tied", "sum", "coalesce(honest, 0)")
+    totals = named(num_fraud=F.sum("cases"), doubled_wins=F.sum(F.col("per_case") * F.col("cases")).cast("double"))
+    return (
+        running_totals(honest, fraud, ["feature"], "value", [beaten_or_tied])
+        .withColumn("per_case", (2 * F.col(beaten_or_tied.name) - F.col(HONEST)).cast("decimal(19, 0)"))
+        .unpivot(["feature", "per_case"], list(FRAUD_CLASSES), CLASS, "cases")
+        .where("cases > 0")
+        .groupBy("feature", CLASS)
+        .agg(*totals)
     )
 
 

@@ -1,7 +1,7 @@
 """The exact reports stated in plain DuckDB SQL. Tests compare the jobs with it."""
 
 from tillwatch.domain import FRAUD_CLASSES, MEASURES
-from tillwatch.features.sql import LABEL_TIME_UTC, LABELLED_DELIVERIES, TRUSTED_VERDICTS, minutes_sql, ratio_sql
+from tillwatch.features.sql import LABELLED_DELIVERIES, LABEL_TIME_UTC, TRUSTED_VERDICTS, minutes_sql, ratio_sql
 from tillwatch.history.sql import BASE
 
 _MONTH = "date_trunc('month', delivery_created_date_time_utc)::DATE"
@@ -24,12 +24,14 @@ GROUP BY CUBE (created_month, region_id, delivery_type) HAVING num_deliveries >
 FRAUD_COST_BY_CLASS = f"""
 SELECT created_month, fraud_vector, count(*) AS num_deliveries,
     count(*) / sum(count(*)) OVER (PARTITION BY created_month) AS class_share,
-    ifnull(sum(final_charge_amt - initial_charge_amt) FILTER (final_charge_amt > initial_charge_amt), 0) AS overspend_amt,
+    ifnull(sum(final_charge_amt - initial_charge_amt) FILTER (final_charge_amt > initial_charge_amt), 0)
+        AS overspend_amt,
     ifnull(sum(admin_refund_amt), 0) AS admin_refund_amt,
     ifnull(sum(bumps), 0) AS bump_amt
 FROM (SELECT DISTINCT order_delivery_id, fraud_vector, {_MONTH} AS created_month FROM ({LABELLED_DELIVERIES}))
 JOIN (SELECT DISTINCT * FROM deliveries) USING (order_delivery_id)
-LEFT JOIN (SELECT order_delivery_id, sum(amt_wages_shopper_bump) AS bumps FROM wages GROUP BY 1) USING (order_delivery_id)
+LEFT JOIN (SELECT order_delivery_id, sum(amt_wages_shopper_bump) AS bumps FROM wages GROUP BY 1)
+    USING (order_delivery_id)
 GROUP BY 1, 2
 """
 
@@ -40,16 +42,19 @@ SELECT data_source, is_fraud, len(delays) AS num_labels,
     delays[(num_labels * 99 + 99) // 100] AS p99_minutes,
     delays[-1] AS max_minutes
 FROM (
-    SELECT data_source, is_fraud, list_sort(list({minutes_sql("delivery_created_date_time_utc", LABEL_TIME_UTC)})) AS delays
+    SELECT data_source, is_fraud,
+        list_sort(list({minutes_sql("delivery_created_date_time_utc", LABEL_TIME_UTC)})) AS delays
     FROM (SELECT DISTINCT * FROM fraud_labels) JOIN (SELECT DISTINCT * FROM deliveries) USING (order_delivery_id)
-    WHERE is_fraud BETWEEN 0 AND 1 AND label_created_at_datetime_pt IS NOT NULL AND delivery_created_date_time_utc IS NOT NULL
+    WHERE is_fraud BETWEEN 0 AND 1
+        AND label_created_at_datetime_pt IS NOT NULL AND delivery_created_date_time_utc IS NOT NULL
     GROUP BY 1, 2
 )
 """
 
 REPEAT_OFFENDERS = f"""
 SELECT region_id,
-    row_number() OVER (PARTITION BY region_id ORDER BY num_fraud_deliveries DESC, num_deliveries, shopper_id)::INTEGER AS place,
+    row_number() OVER (PARTITION BY region_id ORDER BY num_fraud_deliveries DESC, num_deliveries, shopper_id)::INTEGER
+        AS place,
     * EXCLUDE (region_id)
 FROM (
     SELECT region_id, shopper_id, count(DISTINCT order_delivery_id) AS num_deliveries,
@@ -104,7 +109,8 @@ deciles AS (
     FROM (SELECT feature, list(x ORDER BY x) AS ordered FROM dated WHERE x IS NOT NULL GROUP BY 1)
 ),
 binned AS (
-    SELECT feature, created_month, if(x IS NULL, 10, len([cut FOR cut IN cuts IF cut < x])) AS own_bin, unnest(range(11)) AS bin
+    SELECT feature, created_month, if(x IS NULL, 10, len([cut FOR cut IN cuts IF cut < x])) AS own_bin,
+        unnest(range(11)) AS bin
     FROM dated LEFT JOIN deciles USING (feature)
 )
 SELECT feature, created_month, num_rows, sum((p - q) * ln(p / q)) AS psi
@@ -112,7 +118,8 @@ FROM (
     SELECT feature, created_month, bin, count(*) AS num_rows, greatest(avg((own_bin = bin)::INTEGER), 0.0001) AS p
     FROM binned GROUP BY 1, 2, 3
 )
-JOIN (SELECT feature, bin, greatest(avg((own_bin = bin)::INTEGER), 0.0001) AS q FROM binned GROUP BY 1, 2) USING (feature, bin)
+JOIN (SELECT feature, bin, greatest(avg((own_bin = bin)::INTEGER), 0.0001) AS q FROM binned GROUP BY 1, 2)
+    USING (feature, bin)
 GROUP BY 1, 2, 3
 """
 
@@ -130,7 +137,8 @@ FEATURE_CORRELATIONS = " UNION ALL ".join(
 FEATURE_SEPARATION = f"""
 WITH seen AS (SELECT feature, fraud_vector, x FROM ({MEASURE_VALUES}) WHERE x IS NOT NULL),
 honest AS (SELECT feature, x FROM seen WHERE fraud_vector = 'non-fraud')
-SELECT feature, fraud_vector, ifnull(cases, 0) AS num_fraud, ifnull(others, 0) AS num_honest, {ratio_sql("wins", "cases * others")} AS auc
+SELECT feature, fraud_vector, ifnull(cases, 0) AS num_fraud, ifnull(others, 0) AS num_honest,
+    {ratio_sql("wins", "cases * others")} AS auc
 FROM (SELECT feature, unnest({list(FRAUD_CLASSES)}) AS fraud_vector FROM (SELECT unnest({list(MEASURES)}) AS feature))
 LEFT JOIN (SELECT feature, fraud_vector, count(*) AS cases FROM seen GROUP BY 1, 2) USING (feature, fraud_vector)
 LEFT JOIN (SELECT feature, count(*) AS others FROM honest GROUP BY 1) USING (feature)

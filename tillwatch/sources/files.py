@@ -28,6 +28,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty_folder(self) -> bool:
+        return self._files.isDirectory(self._path) and len(self._files.listStatus(self._path)) == 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -8,7 +8,16 @@ never null. ``deliveries.order_delivery_id`` and ``actors.id`` are never null, a
 copies. Any other value may be null, any row may repeat, and any id may point to a missing row.
 """
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillwatch.domain import MEASURES
 

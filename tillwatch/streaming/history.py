@@ -1,15 +1,19 @@
 """Short-term history features that stay right when labelled deliveries arrive out of order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import CREATED, SHOPPER
+from tillwatch.functions.columns import named
+from tillwatch.functions.times import midnight
 from tillwatch.history.shopper import FOUR_WEEKS, HISTORY_INPUTS, HISTORY_KEY, WEEK, shopper_history, with_whole_key
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import Source
-from tillwatch.streaming.runner import keep_current, read_stream
+from tillwatch.streaming.runner import apply_batches, read_stream
 
 
 def stream_history_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -32,13 +36,17 @@ def stream_history_features(spark: SparkSession, source: Source, target: str | N
             table.upsert(features, HISTORY_KEY, "Each delivery's 7-day and 28-day shopper history.")
 
     arrivals = with_whole_key(read_stream(spark, source, "history_base")).select(*HISTORY_INPUTS)
-    return keep_current(arrivals, table, store, mode="append")
+    return apply_batches(arrivals, table, store)
 
 
 def _around(batch: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The base rows needed to take in a batch, and those among them whose features it can change."""
-    reach = F.expr(FOUR_WEEKS.interval)
-    spans = materialize(batch.groupBy(SHOPPER).agg(F.min(CREATED).alias("first_new"), F.max(CREATED).alias("last_new")))
+    reach = timedelta(days=FOUR_WEEKS.days)
+    spans = materialize(batch.groupBy(SHOPPER).agg(*named(first_new=F.min(CREATED), last_new=F.max(CREATED))))
+    oldest = spans.agg(F.min("first_new")).first()[0]
+    if oldest is not None:
+        # A constant bound reaches the scan, which then skips the files of earlier months.
+        base = base.where(F.col(CREATED) >= midnight(oldest.date()) - reach)
     nearby = F.col(CREATED).between(F.col("first_new") - reach, F.col("last_new") + reach)
     history = materialize(lookup_join(base, spans, SHOPPER, "inner").where(nearby))
     return history, history.where(F.col(CREATED) >= F.col("first_new"))

@@ -1,5 +1,7 @@
 """Matching arriving deliveries with their later labels."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,31 +12,41 @@ from tillwatch.functions.times import pacific_to_utc
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source
-from tillwatch.streaming.runner import keep_current, read_stream
+from tillwatch.streaming.runner import apply_batches, read_stream
 
 # A label given later than this after its delivery's creation is not matched.
-MAX_LABEL_DELAY = "INTERVAL 84 DAY"
+MAX_LABEL_DELAY = timedelta(days=84)
+
+_KEY = (DELIVERY, LABELLED_AT, "is_fraud", CLASS)
 
 
-def stream_label_join(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_label_join(spark: SparkSession, source: Source, target: str | None = None, *, salts: int = 4) -> DataFrame:
     """Keep a table of main-storefront deliveries with their labels, whichever of the two arrives first.
 
     An outer stream join would hold an unlabelled delivery back until a watermark passes, and drop later labels.
     Here every delivery is stored at once with null label columns, and its first match takes that row away.
+
+    A delivery's labels are spread over ``salts`` state keys, each with a copy of the delivery. The state is laid
+    out by that number, so it must stay the same for a target.
     """
     table = StoredTable.at(spark, target, "delivery-labels")
-    key = (DELIVERY, LABELLED_AT, "is_fraud", CLASS)
-    deliveries = read_stream(spark, source, "deliveries").where(on_main_storefront() & F.isnotnull(CREATED)).select(DELIVERY, CREATED).distinct()
-    labels = trusted_verdicts(read_stream(spark, source, "fraud_labels")).select(*key).distinct()
-    in_time = pacific_to_utc(LABELLED_AT).between(F.col(CREATED), F.col(CREATED) + F.expr(MAX_LABEL_DELAY))
-    arrivals = deliveries.join(labels, DELIVERY).where(in_time).unionByName(deliveries, allowMissingColumns=True)
+    if table.mark() not in (None, salts):
+        raise ValueError(f"the stream into {table.path} was started with {table.mark()} salts, not {salts}")
+    deliveries = read_stream(spark, source, "deliveries").where(on_main_storefront() & F.isnotnull(CREATED))
+    deliveries = deliveries.select(DELIVERY, CREATED).distinct()
+    labels = trusted_verdicts(read_stream(spark, source, "fraud_labels")).select(*_KEY).distinct()
+    matches = (
+        deliveries.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .join(labels.withColumn("salt", F.pmod(F.hash(*_KEY), salts)), [DELIVERY, "salt"])
+        .where(pacific_to_utc(LABELLED_AT).between(F.col(CREATED), F.col(CREATED) + MAX_LABEL_DELAY))
+        .drop("salt")
+    )
 
     def store(batch: DataFrame, _: int) -> None:
         with scratch_scope(spark):
             batch = materialize(batch)
             placeholders = batch.groupBy(DELIVERY, CREATED).agg((F.count(LABELLED_AT) > 0).alias(REMOVED))
-            matches = batch.where(F.isnotnull(LABELLED_AT))
-            changes = matches.unionByName(placeholders, allowMissingColumns=True)
-            table.upsert(changes, key, "Deliveries with their labels; unlabelled ones have null label columns.")
+            changes = batch.where(F.isnotnull(LABELLED_AT)).unionByName(placeholders, allowMissingColumns=True)
+            table.upsert(changes, _KEY, "Deliveries with their labels, or with nulls while they have none.", salts)
 
-    return keep_current(arrivals, table, store, mode="append")
+    return apply_batches(matches.unionByName(deliveries, allowMissingColumns=True), table, store)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tillwatch.domain import DELIVERY, SHOPPER
 from tillwatch.features.swipes import swipe_measures, with_shopper_attributes
 from tillwatch.features.wages import wage_aggregates
-from tillwatch.functions.columns import named
 from tillwatch.functions.ratios import safe_ratio
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table
-from tillwatch.streaming.runner import catch_up, keep_current, read_stream
+from tillwatch.streaming.runner import catch_up, read_stream, upsert_changes
 
 DECLINE_WINDOW_DAYS = 7
 
@@ -21,11 +20,11 @@ def stream_wage_ratios(spark: SparkSession, source: Source, target: str | None =
     table = StoredTable.at(spark, target, "wage-ratios")
     entries = read_stream(spark, source, "wages").where(F.isnotnull(DELIVERY))
     ratios = entries.groupBy(DELIVERY).agg(F.count("*").alias("num_entries"), *wage_aggregates())
-    return keep_current(ratios, table, lambda changed, _: table.upsert(changed, [DELIVERY], "Pay ratios of every delivery."))
+    return upsert_changes(ratios, table, [DELIVERY], "Pay ratios of every delivery.")
 
 
 def stream_swipe_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append the swipe features of arriving card payments to a Parquet table, each result once however often it is sent."""
+    """Append arriving card payments' swipe features to a Parquet folder, each once however often it is sent."""
     target = target or new_folder(spark, "swipe-features")
     swipes = _first_arrivals(swipe_measures(read_stream(spark, source, "payments")))
     features = with_shopper_attributes(swipes, read_table(spark, source, "actors"))
@@ -37,18 +36,19 @@ def stream_declined_swipe_windows(spark: SparkSession, source: Source, target: s
     """Keep each shopper's card swipes over 7-day windows, one starting every day, for the windows with declines."""
     table = StoredTable.at(spark, target, "declined-swipes")
     key = (SHOPPER, "window_start")
-    payments = read_stream(spark, source, "payments").dropna(subset=[SHOPPER, "latest_swipe_datetime_pt", "num_swipes", "num_declined_swipes"])
-    day = F.col("latest_swipe_datetime_pt").cast("date")
+    swiped_at, counts = "latest_swipe_datetime_pt", ("num_swipes", "num_declined_swipes")
+    payments = read_stream(spark, source, "payments").dropna(subset=[SHOPPER, swiped_at, *counts])
+    starts = F.array(*(F.date_sub(F.col(swiped_at).cast("date"), back) for back in range(DECLINE_WINDOW_DAYS)))
     windows = (
         _first_arrivals(payments)
-        .withColumn("window_start", F.explode(F.array(*(F.date_sub(day, back) for back in range(DECLINE_WINDOW_DAYS)))))
+        .withColumn("window_start", F.explode(starts))
         .groupBy(*key)
-        .agg(*named(num_payments=F.count("*"), num_swipes=F.sum("num_swipes"), num_declined_swipes=F.sum("num_declined_swipes")))
+        .agg(F.count("*").alias("num_payments"), *(F.sum(count).alias(count) for count in counts))
         .withColumn("declined_swipe_ratio", safe_ratio("num_declined_swipes", "num_swipes"))
     )
     # A correction with a negative count can take a stored window's declines away again.
     changes = windows.withColumn(REMOVED, F.col("num_declined_swipes") <= 0)
-    return keep_current(changes, table, lambda changed, _: table.upsert(changed, key, "Shoppers' 7-day windows with declined swipes."))
+    return upsert_changes(changes, table, key, "Shoppers' 7-day windows with declined swipes.")
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:

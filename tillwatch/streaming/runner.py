@@ -1,6 +1,6 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ BATCH_BYTES_SETTING = "spark.tillwatch.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 2**40
 
 # State is never evicted, so it lives on disk and each micro-batch uploads only what it changed.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -28,12 +29,13 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return read_table(spark, source, name)
     path = SharedPath(spark, location)
     # A declared schema would read a missing column as nulls, so files that are already there get checked.
-    schema = SCHEMAS[name] if path.exists() and not path.names() else open_table(spark, source, name).schema
+    schema = SCHEMAS[name] if path.is_empty_folder() else open_table(spark, source, name).schema
     if path.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return read_table(spark, {name: spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)}, name)
+    files = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)
+    return read_table(spark, {name: files}, name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
@@ -43,8 +45,10 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None
     query.awaitTermination()
 
 
-def keep_current(stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], mode: str = "update") -> DataFrame:
-    """Catch up by handing each micro-batch to ``apply``, then return the table.
+def apply_batches(
+    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataFrame:
+    """Catch up by handing each micro-batch and its number to ``apply``, then return the table.
 
     A batch that was cut short comes again after a restart, so applying it twice must do no harm.
     """
@@ -54,6 +58,11 @@ def keep_current(stream: DataFrame, table: StoredTable, apply: Callable[[DataFra
     return table.read()
 
 
+def upsert_changes(aggregates: DataFrame, table: StoredTable, key: Sequence[str], description: str) -> DataFrame:
+    """Catch up by upserting the rows of a streaming aggregation that each micro-batch changes."""
+    return apply_batches(aggregates, table, lambda changed, _: table.upsert(changed, key, description), mode="update")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session does not set itself, for the length of the block."""

@@ -1,4 +1,4 @@
-"""What the streaming jobs' tables must hold once all rows have arrived, in plain DuckDB SQL. Tests compare the jobs with it."""
+"""What the streams' tables hold once all rows have arrived, in plain DuckDB SQL. Tests compare the jobs with it."""
 
 from tillwatch.features.sql import LABEL_TIME_UTC, SWIPE_FEATURES, TRUSTED_VERDICTS, WAGE_RATIOS, ratio_sql
 from tillwatch.history.sql import BASE, EXAMPLES, side_by_side_sql
@@ -6,7 +6,8 @@ from tillwatch.history.sql import BASE, EXAMPLES, side_by_side_sql
 STREAM_HISTORY_FEATURES = side_by_side_sql(EXAMPLES, BASE, spans=["7_days", "28_days"])
 
 STREAM_LABEL_JOIN = f"""
-SELECT DISTINCT delivery.order_delivery_id, delivery_created_date_time_utc, label_created_at_datetime_pt, is_fraud, fraud_vector
+SELECT DISTINCT delivery.order_delivery_id, delivery_created_date_time_utc,
+    label_created_at_datetime_pt, is_fraud, fraud_vector
 FROM deliveries AS delivery
 LEFT JOIN (SELECT *, {LABEL_TIME_UTC} AS known_at FROM ({TRUSTED_VERDICTS})) AS label
     ON label.order_delivery_id = delivery.order_delivery_id
