@@ -34,7 +34,8 @@ def start_of(lookback: Lookback, end: datetime) -> datetime:
 
 
 def look_back(spark, events, anchors, lookbacks=(WEEK,), **options):
-    anchors = frame(spark, "who long, time timestamp_ntz", anchors)
+    """The features by key and time, of the given anchors or, for ``None``, of the events themselves."""
+    anchors = ("who", "time") if anchors is None else frame(spark, "who long, time timestamp_ntz", anchors)
     result = lookback_features(
         frame(spark, EVENTS, events), anchors, key="who", time="time", lookbacks=lookbacks, features=FEATURES, **options
     )
@@ -97,6 +98,7 @@ def test_features_equal_a_loop_over_all_pairs(spark, either_way):
     lookbacks = (WEEK, MONTH, YEAR, Lookback("longest", months=18))
     result = look_back(spark, events, [event[:2] for event in events], lookbacks)
     assert set(result) == {event[:2] for event in events}
+    assert look_back(spark, events, None, lookbacks) == result
     for (who, time), actual in result.items():
         expected = []
         for lookback in lookbacks:
@@ -141,12 +143,13 @@ def test_snapshot_aggregation_agrees_with_the_general_operator(spark):
     assert {(row.who, moment): row[2:] for row in snapshot.collect()} == expected
 
 
-def test_all_lookbacks_share_one_sort_and_join_nothing(spark):
+@pytest.mark.parametrize("apart", [False, True])
+def test_all_lookbacks_share_one_shuffle_and_sort_and_join_nothing(spark, apart):
     events = frame(spark, EVENTS, [(1, NOW, 1.0)])
-    anchors = events.select("who", "time")
+    anchors = events.select("who", "time") if apart else ("who", "time")
     features = lookback_features(events, anchors, key="who", time="time", lookbacks=(WEEK, YEAR), features=FEATURES)
     plan = plan_of(features)
-    assert plan.count("Sort [") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
     assert "Join" not in plan
 
 

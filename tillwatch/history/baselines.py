@@ -9,7 +9,7 @@ from tillwatch.domain import BATCH, CREATED, DELIVERY, REGION, SHOPPER
 from tillwatch.features.batches import minutes_of
 from tillwatch.functions.columns import named
 from tillwatch.functions.ratios import safe_ratio, without_noise
-from tillwatch.history.shopper import FOUR_WEEKS, FRAUD_CASES, ORDERS, paid_deliveries, read_base
+from tillwatch.history.shopper import FOUR_WEEKS, FRAUD_CASES, HISTORY_KEY, ORDERS, paid_deliveries, read_base
 from tillwatch.operators.aggregates import Count, Feature, Mean, Sum
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.lookback import lookback_features
@@ -24,9 +24,9 @@ def region_lookback_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery's region over the previous 28 days: its fraud rate and its usual behaviour."""
     base = read_base(spark, source, REGION).where(F.isnotnull(REGION) & F.isnotnull(CREATED))
     means = [Mean(f"avg_{measure}", measure) for measure in REGION_MEASURES]
-    anchors = base.select(DELIVERY, REGION, CREATED)
-    return _last_28_days(base, anchors, REGION, CREATED, [ORDERS, FRAUD_CASES, *means]).select(
-        *anchors.columns,
+    anchor = (DELIVERY, REGION, CREATED)
+    return _last_28_days(base, anchor, REGION, CREATED, [ORDERS, FRAUD_CASES, *means]).select(
+        *anchor,
         ORDERS.name,
         FRAUD_CASES.name,
         safe_ratio(FRAUD_CASES.name, ORDERS.name).alias("fraud_rate"),
@@ -54,7 +54,7 @@ def store_picking_lookback(spark: SparkSession, source: Source) -> DataFrame:
         store_batches="store_batches",
         store_minutes_per_item=safe_ratio("store_minutes", "store_items"),
     )
-    return _last_28_days(trips, trips, STORE, "created_at", features).select(BATCH, STORE, *paces)
+    return _last_28_days(trips, trips.columns, STORE, "created_at", features).select(BATCH, STORE, *paces)
 
 
 def shopper_wage_lookback(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,7 +78,7 @@ def shopper_wage_lookback(spark: SparkSession, source: Source) -> DataFrame:
         Count("return_bump_deliveries", "returned"),
     ]
     wages, bumps = without_noise("wages_total"), without_noise("bump_total")
-    return _last_28_days(paid, paid.select(DELIVERY, SHOPPER, CREATED), SHOPPER, CREATED, features).select(
+    return _last_28_days(paid, HISTORY_KEY, SHOPPER, CREATED, features).select(
         DELIVERY,
         SHOPPER,
         "num_deliveries",
@@ -87,6 +87,8 @@ def shopper_wage_lookback(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _last_28_days(events: DataFrame, anchors: DataFrame, key: str, time: str, features: Sequence[Feature]) -> DataFrame:
-    history = lookback_features(events, anchors, key=key, time=time, lookbacks=[FOUR_WEEKS], features=features)
-    return history.toDF(*anchors.columns, *(feature.name for feature in features))
+def _last_28_days(
+    events: DataFrame, anchor: Sequence[str], key: str, time: str, features: Sequence[Feature]
+) -> DataFrame:
+    history = lookback_features(events, anchor, key=key, time=time, lookbacks=[FOUR_WEEKS], features=features)
+    return history.toDF(*anchor, *(feature.name for feature in features))

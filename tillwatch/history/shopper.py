@@ -48,13 +48,16 @@ def with_whole_key(base: DataFrame) -> DataFrame:
 
 def shopper_history(
     base: DataFrame,
-    anchors: DataFrame,
+    anchors: DataFrame | Sequence[str] = HISTORY_KEY,
     lookbacks: Sequence[Lookback] = LOOKBACKS,
     features: Sequence[Feature] = FEATURES,
     *,
     multiply_counts: bool = False,
 ) -> DataFrame:
-    """The history features, from ``base``, of each different anchor's shopper as of its creation time."""
+    """The history features, from ``base``, of each different anchor's shopper as of its creation time.
+
+    By default the anchors are the base's own history keys.
+    """
     options = {"lookbacks": lookbacks, "features": features, "multiply_counts": multiply_counts}
     return lookback_features(base, anchors, key=SHOPPER, time=CREATED, **options)
 
@@ -74,11 +77,11 @@ def build_history_features(
     ``rows`` limits the result to some deliveries, and must hold all base rows of each.
     """
     base = base.where(F.isnotnull(DELIVERY))
-    rows = base if rows is None else rows
+    rows, anchors = (base, HISTORY_KEY) if rows is None else (rows, rows.select(*HISTORY_KEY))
     hot, per_key = side_by_side(
         base.sparkSession,
         lambda: HotKeys.among(rows.select(DELIVERY)),
-        lambda: shopper_history(base, rows.select(*HISTORY_KEY), lookbacks, features, multiply_counts=True),
+        lambda: shopper_history(base, anchors, lookbacks, features, multiply_counts=True),
     )
     paired = hot.join(hot.distinct(per_key.drop(SHOPPER, CREATED), DELIVERY), hot.distinct(rows, DELIVERY), DELIVERY)
     return paired.selectExpr(*map(quoted, [*rows.columns, *feature_names(lookbacks, features)]))
@@ -99,7 +102,7 @@ def paid_deliveries(payments: DataFrame, deliveries: DataFrame) -> DataFrame:
 def history_features_per_key(spark: SparkSession, source: Source) -> DataFrame:
     """The history features with plain counts: one row per delivery, shopper, creation time and lookback."""
     base = read_base(spark, source)
-    return by_lookback(shopper_history(base, base.select(*HISTORY_KEY)))
+    return by_lookback(shopper_history(base))
 
 
 def new_delivery_history(spark: SparkSession, source: Source) -> DataFrame:

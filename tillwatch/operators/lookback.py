@@ -17,13 +17,15 @@ from tillwatch.functions.columns import named, quoted
 from tillwatch.functions.fixed_point import is_finite_sql
 from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
 from tillwatch.operators.aggregates import Count, Feature, FeatureTotals, Mean, Sum
-from tillwatch.operators.running import HotSlices, Total, interleave
+from tillwatch.operators.running import HotSlices, interleave
 from tillwatch.operators.skew import KeyLoad
 from tillwatch.session import side_by_side
 
 # History ends this long before the row it describes, which keeps out the row itself and its near ties.
 GAP = timedelta(minutes=1)
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -65,7 +67,7 @@ def feature_names(lookbacks: Sequence[Lookback], features: Sequence[Feature]) ->
 
 def lookback_features(
     events: DataFrame,
-    anchors: DataFrame,
+    anchors: DataFrame | Sequence[str],
     *,
     key: str,
     time: str,
@@ -74,38 +76,43 @@ def lookback_features(
     gap: timedelta = GAP,
     multiply_counts: bool = False,
 ) -> DataFrame:
-    """Give each different anchor row the features of its key's events, for every lookback.
+    """Give each different anchor the features of its key's events, for every lookback.
+
+    Anchors have the ``key``, the ``time`` and any other columns. They are the rows of a DataFrame or, given column
+    names, of the events themselves, which then pass through the shuffle only once.
 
     An anchor at time t sees the events from t minus the lookback to t minus ``gap``, both inclusive. One with a
     null key or time sees none. Null, NaN and infinite values are skipped, and sums and means are exact to twelve
-    decimals. With ``multiply_counts``, an anchor that occurs k times has its counts multiplied by k. Both inputs
+    decimals. With ``multiply_counts``, an anchor that occurs k times has its counts multiplied by k. The inputs
     are read more than once, so materialize those that are costly.
     """
-    edges = _Edges(key, time, lookbacks, gap)
     on_timeline, at = F.isnotnull(key) & F.isnotnull(time), microseconds(time).alias("_at")
-    events = events.where(on_timeline)
-    both = anchors.where(on_timeline).select(key, time, at).union(events.select(key, time, at))
+    apart = isinstance(anchors, DataFrame)
+    anchors = anchors if apart else events.select(*anchors)
+    events, placed = events.where(on_timeline).select("*", at), anchors.where(on_timeline).select("*", at)
+    points = events.select(key, time, "_at")
+    if apart:
+        points = points.union(placed.select(key, time, "_at"))
     load, needed = side_by_side(
-        events.sparkSession, lambda: KeyLoad.of(both, [key]), lambda: FeatureTotals(events, features)
+        events.sparkSession, lambda: KeyLoad.of(points, [key]), lambda: FeatureTotals(events, features)
     )
-    hot = HotSlices.choose(both, [key], edges.positions(), load)
+    edges = _Edges(key, time, anchors.columns, lookbacks, gap, needed, load.tasks)
+    hot = HotSlices.choose(points, [key], edges.positions(), load)
 
-    entries = events.select(key, at, *map(F.expr, needed.inputs))
-    counted = anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
-    placed = counted.where(on_timeline).select("*", at)
-    if hot is None:
-        readings = edges.read_by_frames(entries, placed, needed.totals, load.tasks)
-    else:
-        ordinary = edges.read_by_frames(hot.leave_out(entries), hot.leave_out(placed), needed.totals, load.tasks)
-        readings = ordinary.unionByName(edges.read_by_probes(entries, hot.keep(placed), needed.totals, hot))
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return hot.leave_out(rows) if hot else rows
+
+    readings = edges.read_by_frames(ordinary(events), ordinary(placed) if apart else None)
+    if hot:
+        readings = readings.unionByName(edges.read_by_probes(events, _with_copies(hot.keep(placed)), hot))
+    readings = readings.unionByName(_with_copies(anchors.where(~on_timeline)), allowMissingColumns=True)
 
     results = []
     for lookback, start in zip(lookbacks, edges.starts):
         for feature in features:
             factor = " * _copies" if multiply_counts and isinstance(feature, Count) else ""
             results.append(f"{needed.between(feature, start, edges.end)}{factor} AS `{feature.name}_{lookback.name}`")
-    everyone = readings.unionByName(counted.where(~on_timeline), allowMissingColumns=True)
-    return everyone.selectExpr(*map(quoted, anchors.columns), *results)
+    return readings.selectExpr(*map(quoted, anchors.columns), *results)
 
 
 def features_as_of(
@@ -160,62 +167,95 @@ def one_row_per_lookback(
     return table.sparkSession.sql(f"SELECT {quoted(*keep)}, lookback, {names} FROM {{table}} {unpivot}", table=table)
 
 
+def _with_copies(anchors: DataFrame) -> DataFrame:
+    return anchors.groupBy(*anchors.columns).agg(F.count("*").alias("_copies"))
+
+
+@dataclass(frozen=True)
 class _Edges:
     """Reads a key's running totals where an anchor's history ends, and just before each of its lookbacks starts.
 
-    Entries and anchors come with their time in microseconds as ``_at``. Each reading becomes a struct column.
+    Events and anchors come with their time in microseconds as ``_at``. The result has each different anchor, its
+    number of ``_copies``, and a struct of totals for the ``end`` and each of the ``starts``.
     """
 
-    def __init__(self, key: str, time: str, lookbacks: Sequence[Lookback], gap: timedelta):
-        if not timedelta(0) < gap <= timedelta(days=min(lookback.possible_days[0] for lookback in lookbacks)):
+    key: str
+    time: str
+    anchor_columns: Sequence[str]
+    lookbacks: Sequence[Lookback]
+    gap: timedelta
+    needed: FeatureTotals
+    tasks: int
+
+    end = "_at_end"
+
+    def __post_init__(self) -> None:
+        shortest = min(lookback.possible_days[0] for lookback in self.lookbacks)
+        if not timedelta(0) < self.gap <= timedelta(days=shortest):
             raise ValueError("the gap must be positive and no longer than the shortest lookback")
-        self._key, self._time, self._lookbacks = key, time, lookbacks
-        self._gap = gap // timedelta(microseconds=1)
-        self.end = "_at_end"
-        self.starts = [f"_before_start{index}" for index in range(len(lookbacks))]
+
+    @property
+    def starts(self) -> list[str]:
+        return [f"_before_start{index}" for index in range(len(self.lookbacks))]
 
     def positions(self) -> Column:
-        spans = (lookback.days_from(self._time) * MICROSECONDS_PER_DAY for lookback in self._lookbacks)
-        return F.array(F.col("_at") - self._gap, *(F.col("_at") - span - 1 for span in spans))
+        spans = (lookback.days_from(self.time) * MICROSECONDS_PER_DAY for lookback in self.lookbacks)
+        return F.array(F.col("_at") - self.gap // _MICROSECOND, *(F.col("_at") - span - 1 for span in spans))
 
-    def read_by_frames(self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total], tasks: int) -> DataFrame:
+    def read_by_frames(self, events: DataFrame, anchors: DataFrame | None) -> DataFrame:
         """For keys that fit a task: each edge is a window frame that ends so far back, and only ever grows.
 
         A frame's distance is fixed, so a lookback in months has one frame for each number of days it can span.
+        Without ``anchors``, every event is one.
         """
-        in_order = Window.partitionBy(self._key).orderBy("_at")
+        by_time = Window.partitionBy(self.key).orderBy("_at")
 
         def totals_back(distance: int) -> Column:
-            return F.last("_totals").over(in_order.rangeBetween(Window.unboundedPreceding, -distance))
+            return F.last("_totals").over(by_time.rangeBetween(Window.unboundedPreceding, -distance))
 
         def totals_before(lookback: Lookback) -> Column:
-            spanned = lookback.days_from(self._time)
+            spanned = lookback.days_from(self.time)
             frames = {days: totals_back(days * MICROSECONDS_PER_DAY + 1) for days in lookback.possible_days}
             return F.coalesce(*(F.when(spanned == days, frame) for days, frame in frames.items()))
 
-        so_far = ", ".join(total.running_sql([self._key], "_at") for total in totals)
-        readings = {self.end: totals_back(self._gap)} | dict(zip(self.starts, map(totals_before, self._lookbacks)))
-        return (
-            interleave(entries, anchors, [self._key], "_at", tasks)
-            .withColumn("_totals", F.expr(f"struct({so_far})"))
-            .withColumns(readings)
-            .where("_is_probe")
-            .select(*anchors.columns, *readings)
-        )
+        readings = {self.end: totals_back(self.gap // _MICROSECOND)}
+        readings |= dict(zip(self.starts, map(totals_before, self.lookbacks)))
+        rows = self._with_totals_so_far(events, anchors).withColumns(readings)
+        return rows.where("_is_first_copy").select(*self.anchor_columns, "_copies", *readings)
 
-    def read_by_probes(
-        self, entries: DataFrame, anchors: DataFrame, totals: Sequence[Total], hot: HotSlices
-    ) -> DataFrame:
+    def read_by_probes(self, events: DataFrame, counted_anchors: DataFrame, hot: HotSlices) -> DataFrame:
         """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again."""
-        probes = anchors.select("*", F.posexplode(self.positions()).alias("_edge", "_position"))
-        reading = F.expr(f"struct(_edge, struct({quoted(*(total.name for total in totals))}) AS totals)")
+        anchor = [*self.anchor_columns, "_copies"]
+        probes = counted_anchors.select(*anchor, F.posexplode(self.positions()).alias("_edge", "_at"))
+        reading = F.expr(f"struct(_edge, struct({quoted(*(total.name for total in self.needed.totals))}) AS totals)")
         by_edge = {name: F.col("_readings")[edge]["totals"] for edge, name in enumerate([self.end, *self.starts])}
         # An anchor's readings come from different slices, so there is nothing to combine before the shuffle.
         return (
-            hot.running_totals(entries.withColumnRenamed("_at", "_position"), probes, "_position", totals)
-            .select(*anchors.columns, reading.alias("_reading"))
-            .repartition(*anchors.columns)
-            .groupBy(*anchors.columns)
+            hot.running_totals(self._entries(events), probes, "_at", self.needed.totals)
+            .select(*anchor, reading.alias("_reading"))
+            .repartition(*anchor)
+            .groupBy(*anchor)
             .agg(F.sort_array(F.collect_list("_reading")).alias("_readings"))
-            .select(*anchors.columns, *named(**by_edge))
+            .select(*anchor, *named(**by_edge))
+        )
+
+    def _entries(self, events: DataFrame, *also: str) -> DataFrame:
+        return events.selectExpr(*map(quoted, [self.key, "_at", *also]), *self.needed.inputs)
+
+    def _with_totals_so_far(self, events: DataFrame, anchors: DataFrame | None) -> DataFrame:
+        """The timeline with each row's running ``_totals``. Its sort also brings an anchor's copies together."""
+        tie_breakers = [column for column in self.anchor_columns if column != self.key]
+        order = ["_at", *tie_breakers]
+        if anchors is None:
+            rows = self._entries(events, *tie_breakers).withColumn("_is_probe", F.lit(True))
+            rows = rows.repartition(self.tasks, self.key).sortWithinPartitions(self.key, *order)
+        else:
+            rows = interleave(self._entries(events), anchors, [self.key], order, self.tasks)
+        in_order = Window.partitionBy(self.key).orderBy(*order)
+        totals = ", ".join(total.running_sql([self.key], order) for total in self.needed.totals)
+        added = named(
+            _totals=F.expr(f"struct({totals})"),
+            _copies=F.count("*").over(in_order) - F.rank().over(in_order) + 1,
+            _is_first_copy=F.col("_is_probe") & (F.row_number().over(in_order) == F.rank().over(in_order)),
         )
+        return rows.select(*self.anchor_columns, "_at", *added)

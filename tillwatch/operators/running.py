@@ -27,7 +27,7 @@ class Total(NamedTuple):
     how: Literal["sum", "min", "max"]
     of: str
 
-    def running_sql(self, partition: Sequence[str], order: str) -> str:
+    def running_sql(self, partition: Sequence[str], order: Sequence[str]) -> str:
         return f"{self.how}({self.of}) {_so_far(partition, order)} AS `{self.name}`"
 
     def combined_sql(self, struct: str) -> str:
@@ -54,17 +54,19 @@ def running_totals(
     return ordinary.unionByName(hot.running_totals(entries, probes, position, totals))
 
 
-def interleave(entries: DataFrame, probes: DataFrame, partition: Sequence[str], position: str, tasks: int) -> DataFrame:
-    """Entries and probes, told apart by ``_is_probe``, partitioned and sorted for windows over ``position``.
+def interleave(
+    entries: DataFrame, probes: DataFrame, partition: Sequence[str], order: Sequence[str], tasks: int
+) -> DataFrame:
+    """Entries and probes, told apart by ``_is_probe``, partitioned and sorted for windows.
 
     An entry's own columns cross the shuffle and the sort inside a struct, so that probes stay narrow.
     """
-    own_columns = entries.drop(*partition, position).columns
-    packed = entries.select(*partition, position, F.expr(f"struct({quoted(*own_columns)}) AS _entry"))
+    shared = [column for column in entries.columns if column in probes.columns]
+    packed = entries.select(*shared, F.expr(f"struct({quoted(*entries.drop(*shared).columns)}) AS _entry"))
     return (
         probes.unionByName(packed, allowMissingColumns=True)
         .repartition(tasks, *partition)
-        .sortWithinPartitions(*partition, position)
+        .sortWithinPartitions(*partition, *order)
         .selectExpr(*map(quoted, probes.columns), "_entry IS NULL AS _is_probe", "_entry.*")
     )
 
@@ -137,7 +139,7 @@ class HotSlices:
             position,
             totals,
             self._tasks,
-            f"first(_opening) {_so_far([*self._keys, '_slice'], position)} AS _opening",
+            f"first(_opening) {_so_far([*self._keys, '_slice'], [position])} AS _opening",
         )
         return readings.selectExpr(*map(quoted, probes.columns), *(total.combined_sql("_opening") for total in totals))
 
@@ -145,7 +147,8 @@ class HotSlices:
         """For each slice, an entry with the totals of all before it. It has no position, and so sorts first."""
         keys = (F.col(f"_hot_{key}").alias(key) for key in self._keys)
         every_slice = self._ranges.select(*keys, F.expr("explode(sequence(_first + 1, _end)) AS _slice"))
-        so_far = ", ".join(total._replace(of=quoted(total.name)).running_sql(self._keys, "_slice") for total in totals)
+        of_slices = (total._replace(of=quoted(total.name)) for total in totals)
+        so_far = ", ".join(total.running_sql(self._keys, ["_slice"]) for total in of_slices)
         return (
             placed.withColumn("_slice", F.col("_cuts_before") + 1)
             .unionByName(every_slice, allowMissingColumns=True)
@@ -182,14 +185,14 @@ def _read_totals(
     tasks: int,
     *also: str,
 ) -> DataFrame:
-    running = (total.running_sql(partition, position) for total in totals)
+    running = (total.running_sql(partition, [position]) for total in totals)
     return (
-        interleave(entries, probes, partition, position, tasks)
+        interleave(entries, probes, partition, [position], tasks)
         .selectExpr(*map(quoted, probes.columns), "_is_probe", *running, *also)
         .where("_is_probe")
         .drop("_is_probe")
     )
 
 
-def _so_far(partition: Sequence[str], order: str) -> str:
-    return f"OVER (PARTITION BY {quoted(*partition)} ORDER BY `{order}` RANGE UNBOUNDED PRECEDING)"
+def _so_far(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {quoted(*partition)} ORDER BY {quoted(*order)} RANGE UNBOUNDED PRECEDING)"

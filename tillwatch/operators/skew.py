@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 200_000
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 # A piece holds at least 1 / MAX_PIECES of all rows. So whatever is kept per hot key or per piece has at
 # most about this many rows at any data size, which is what makes it safe to collect and broadcast.

@@ -29,10 +29,8 @@ def stream_history_features(spark: SparkSession, source: Source, target: str | N
         if seen.mark() != number:
             seen.append(batch, "Every base row that has arrived, repeats included.", mark=number)
         with scratch_scope(spark):
-            history = anchors = seen.read()
-            if table.version() is not None:
-                history, anchors = _around(batch, history)
-            features = shopper_history(history, anchors.select(*HISTORY_KEY), (WEEK, FOUR_WEEKS))
+            history, anchors = _around(batch, seen.read()) if table.version() else (seen.read(), HISTORY_KEY)
+            features = shopper_history(history, anchors, (WEEK, FOUR_WEEKS))
             table.upsert(features, HISTORY_KEY, "Each delivery's 7-day and 28-day shopper history.")
 
     arrivals = with_whole_key(read_stream(spark, source, "history_base")).select(*HISTORY_INPUTS)
@@ -40,7 +38,7 @@ def stream_history_features(spark: SparkSession, source: Source, target: str | N
 
 
 def _around(batch: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The base rows needed to take in a batch, and those among them whose features it can change."""
+    """The base rows needed to take in a batch, and the history keys whose features it can change."""
     reach = timedelta(days=FOUR_WEEKS.days)
     spans = materialize(batch.groupBy(SHOPPER).agg(*named(first_new=F.min(CREATED), last_new=F.max(CREATED))))
     oldest = spans.agg(F.min("first_new")).first()[0]
@@ -49,4 +47,4 @@ def _around(batch: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
         base = base.where(F.col(CREATED) >= midnight(oldest.date()) - reach)
     nearby = F.col(CREATED).between(F.col("first_new") - reach, F.col("last_new") + reach)
     history = materialize(lookup_join(base, spans, SHOPPER, "inner").where(nearby))
-    return history, history.where(F.col(CREATED) >= F.col("first_new"))
+    return history, history.where(F.col(CREATED) >= F.col("first_new")).select(*HISTORY_KEY)
