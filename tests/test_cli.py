@@ -31,6 +31,12 @@ def test_incomplete_commands_are_refused(command):
         main(command.split())
 
 
+def test_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["item_totals", "--source", str(tmp_path)], spark)
+    assert capsys.readouterr().err.startswith("tillwatch: table order_items is missing")
+
+
 def test_output_outlives_the_scratch_files(spark, awkward, tmp_path):
     main(["label_sample_repeatable", "--source", awkward, "--cap", "5", "--output", str(tmp_path)], spark)
     assert_matches_sql(StoredTable(spark, tmp_path).read(), repeatable_sample_sql(5), awkward)

@@ -2,7 +2,7 @@
 
 from tillwatch.audits.keys import AUDITED_KEYS, FOREIGN_KEYS
 from tillwatch.features.sql import CODE_CLASSES, LABELLED_DELIVERIES, LABEL_TIME_UTC, TRUSTED_VERDICTS
-from tillwatch.history.sql import BASE, EXAMPLES, per_lookback_sql
+from tillwatch.history.sql import BASE, EXAMPLES, SPANS, per_lookback_sql
 
 SOURCE_KEY_AUDIT = " UNION ALL ".join(
     f"""
@@ -131,9 +131,9 @@ _CASES_PER_EXAMPLE = per_lookback_sql(
     },
 )
 LABEL_LEAKAGE_REPORT = f"""
-SELECT lookback, count(*) AS num_examples,
+SELECT lookback, count(cases) AS num_examples,
     count(*) FILTER (cases > 0) AS with_cases, count(*) FILTER (leaked > 0) AS with_leak,
-    sum(cases)::BIGINT AS num_cases, sum(leaked)::BIGINT AS leaked_cases
-FROM ({_CASES_PER_EXAMPLE})
+    ifnull(sum(cases), 0)::BIGINT AS num_cases, ifnull(sum(leaked), 0)::BIGINT AS leaked_cases
+FROM (SELECT unnest({list(SPANS)}) AS lookback) LEFT JOIN ({_CASES_PER_EXAMPLE}) USING (lookback)
 GROUP BY 1
 """

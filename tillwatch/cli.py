@@ -14,7 +14,7 @@ from tillwatch.session import start_session
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.store import write_table
-from tillwatch.sources.tables import locate
+from tillwatch.sources.tables import SourceError, locate
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -26,7 +26,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     source = {table: locate(folder, table) for table in SCHEMAS if folder} | dict(tables)
     spark = spark or start_session(f"tillwatch {name}")
     with scratch_scope(spark):
-        result = JOBS[name](spark, source, **options)
+        try:
+            result = JOBS[name](spark, source, **options)
+        except SourceError as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
         if output:
             result = write_table(result, output, _first_line(JOBS[name]))
         is_wide = len(result.columns) > 10
@@ -37,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=summary)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_first_line(job).replace("%", "%%"), description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name, help=_first_line(job), description=_explained(job), formatter_class=argparse.RawTextHelpFormatter
+        )
         command.add_argument("--source", help="folder that holds <name>.parquet for each table")
         command.add_argument(
             "--table", action="append", default=[], type=_table, metavar="NAME=PATH", help="a table kept elsewhere"
@@ -53,9 +58,9 @@ def _option(parameter: inspect.Parameter, hint: type) -> dict:
     if parameter.name.endswith("target"):
         return {"required": True, "help": "where the job keeps its table"}
     if parameter.name == "run_date":
-        return {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today in UTC"}
+        return {"type": _day, "default": datetime.now(UTC).date(), "help": "default: today in UTC"}
     kind, *_ = get_args(hint) or (hint,)
-    option = {"type": date.fromisoformat if kind is date else kind}
+    option = {"type": _day if kind is date else kind}
     if parameter.default is inspect.Parameter.empty:
         return option | {"required": True}
     if get_origin(hint) is Sequence:
@@ -64,6 +69,13 @@ def _option(parameter: inspect.Parameter, hint: type) -> dict:
     return option | {"default": parameter.default, "help": "default: %(default)s"}
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected a date such as 2025-08-31, not {text!r}") from None
+
+
 def _table(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in SCHEMAS or not path:
@@ -71,5 +83,9 @@ def _table(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _explained(job: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(job).replace("``", "")
+
+
 def _first_line(job: Callable[..., DataFrame]) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+    return _explained(job).splitlines()[0]

@@ -101,7 +101,7 @@ def merge_history_load(table: StoredTable, load: DataFrame, number: int) -> None
     load = load.where(F.isnotnull(DELIVERY))
     if received != number:
         kept.append(load, "Every base row merged into the history table, repeats included.", mark=number)
-    base = rows = kept.read()
+    base, rows = kept.read(), None
     with scratch_scope(table.spark):
         if merged is not None:
             rows = materialize(matching(base, _deliveries_affected(base, load), [DELIVERY]))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.session import is_local
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import StoredTable
@@ -40,7 +41,9 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process what has arrived since the last run that wrote to ``target``."""
-    with _defaults(spark, _STATE_ON_DISK):
+    # Every shuffle partition gets state stores of its own, and Spark's default of 200 is too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{target}/_progress").trigger(availableNow=True).start()
     query.awaitTermination()
 
