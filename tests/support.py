@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -115,6 +116,11 @@ def assert_stored(table: StoredTable, sql: str, source: str) -> None:
     assert_same_rows(stored, expected.select(stored.columns))
 
 
+def area_under_roc(positive: pd.Series, score: pd.Series) -> float:
+    positive = positive.astype(bool)
+    return (score.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first. Doubles sort on a grid, offset so that no short decimal lies on its lines."""
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]

@@ -1,11 +1,11 @@
-"""The models, judged on deliveries they have not learnt from."""
+"""The models, scored on deliveries they have not learnt from."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, source_of
+from tests.support import area_under_roc, run_sql, source_of
 from tillwatch.domain import CLASS, CREATED, DELIVERY, HONEST, LABELLED_AT
 from tillwatch.features.sql import LABELLED_DELIVERIES, TRUSTED_VERDICTS
 from tillwatch.history.shopper import FEATURE_COLUMNS, HISTORY_KEY, LOOKBACKS
@@ -22,11 +22,6 @@ from tillwatch.sources.tables import read_table, read_tables
 LATER = f"{CREATED} >= '2025-03-01'"
 
 
-def area_under_roc(positive: pd.Series, score: pd.Series) -> float:
-    positive = positive.astype(bool)
-    return (score.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
-
-
 @pytest.fixture(scope="module")
 def later_classes(samples) -> pd.Series:
     """The class of each later labelled delivery; missing where it has none or several."""
@@ -109,11 +104,11 @@ def test_history_risk_is_informative_calibrated_and_blind_to_future_labels(spark
     any_fraud = f"bool_or({CLASS} <> '{HONEST}') AS fraud"
     examples = run_sql(f"SELECT {KEY}, {any_fraud} FROM ({KEYED_BASE} AND {LATER}) GROUP BY ALL", samples)
     risks = fraud_risk_from_history(spark, samples).toPandas()
-    judged = risks.merge(examples.to_pandas(), validate="1:1")
-    assert len(risks) == len(judged) == examples.num_rows
-    judged = judged.dropna()
-    assert area_under_roc(judged["fraud"], judged["fraud_probability"]) > 0.7
-    assert judged["fraud_probability"].mean() == pytest.approx(judged["fraud"].mean(), abs=0.03)
+    scored = risks.merge(examples.to_pandas(), validate="1:1")
+    assert len(risks) == len(scored) == examples.num_rows
+    scored = scored.dropna()
+    assert area_under_roc(scored["fraud"], scored["fraud_probability"]) > 0.7
+    assert scored["fraud_probability"].mean() == pytest.approx(scored["fraud"].mean(), abs=0.03)
 
     relabelled = F.expr(f"IF({LATER} AND {LABELLED_AT} >= '2025-06-01', 'oos', {CLASS})")
     base = read_table(spark, samples, "history_base").withColumn(CLASS, relabelled)
@@ -124,8 +119,8 @@ def test_history_risk_is_informative_calibrated_and_blind_to_future_labels(spark
 
 def test_anomaly_scores_point_to_fraud(spark, samples):
     verdicts = run_sql(f"SELECT {DELIVERY}, max(is_fraud) AS fraud FROM ({TRUSTED_VERDICTS}) GROUP BY 1", samples)
-    judged = delivery_anomaly_scores(spark, samples).toPandas().merge(verdicts.drop_null().to_pandas())
-    assert area_under_roc(judged["fraud"], judged["anomaly_score"]) > 0.7
+    scored = delivery_anomaly_scores(spark, samples).toPandas().merge(verdicts.drop_null().to_pandas())
+    assert area_under_roc(scored["fraud"], scored["anomaly_score"]) > 0.7
 
 
 def test_anomaly_scores_are_finite_and_follow_only_the_measures(spark):

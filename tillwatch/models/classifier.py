@@ -52,7 +52,7 @@ def train(table: DataFrame) -> PipelineModel:
     stages = [
         SQLTransformer(statement=f"SELECT *, {encoding} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5, maxIter=40),
+        LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.domain import BATCH, CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.features.deliveries import population
-from tillwatch.features.labels import LABEL_COLUMNS, has_verdict, label_classes, label_join
+from tillwatch.features.labels import LABEL_COLUMNS, has_verdict, label_join
 from tillwatch.functions.columns import named
 from tillwatch.functions.times import latest_first, midnight
 from tillwatch.history.shopper import EIGHTEEN_MONTHS, HISTORY_KEY, build_history_features, by_lookback, read_base
@@ -23,6 +23,7 @@ from tillwatch.operators.lookback import lookback_features
 from tillwatch.operators.tally import tally
 from tillwatch.plans.history_table import HISTORY_DESCRIPTION
 from tillwatch.plans.training import TRAINING_SOURCES, build_feature_table, build_training_table, describe_full_table
+from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table, read_tables
@@ -55,12 +56,11 @@ def merge_training_table(table: StoredTable, tables: Mapping[str, DataFrame], ru
         .where("differs")
     )
     deliveries = materialize(matching(current, changed, [DELIVERY]))
-    needed = _sources_of(deliveries, tables)
-    rebuilt = materialize(build_feature_table(needed, deliveries, label_classes(needed["fraud_labels"])))
+    rebuilt = build_feature_table(_sources_of(deliveries, tables), deliveries, labelled=True)
     removals = changed.select(DELIVERY, F.lit(True).alias(REMOVED))
     table.upsert(rebuilt.unionByName(removals, allowMissingColumns=True), [DELIVERY], describe_full_table(run_date))
     action = F.expr("CASE WHEN rows_before = 0 THEN 'insert' WHEN rows_after = 0 THEN 'delete' ELSE 'update' END")
-    counts = changed.join(tally([DELIVERY], rows_after=rebuilt), DELIVERY, "left").fillna(0)
+    counts = changed.join(tally([DELIVERY], rows_after=table.read()), DELIVERY, "left").fillna(0)
     return counts.select(DELIVERY, action.alias("merge_action"), "rows_before", "rows_after")
 
 
@@ -170,7 +170,11 @@ def current_label_upsert(
 
 def _sources_of(deliveries: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The sources, narrowed where that is cheap to what these deliveries and their whole trips need."""
-    own, trips = Shortlist(deliveries.select(DELIVERY)), Shortlist(deliveries.select(BATCH))
+    own, trips = side_by_side(
+        deliveries.sparkSession,
+        lambda: Shortlist(deliveries.select(DELIVERY)),
+        lambda: Shortlist(deliveries.select(BATCH)),
+    )
     by_delivery = ("fraud_labels", "order_items", "anomaly_features", "payments", "wages")
     by_trip = {"deliveries": BATCH, "batches": BATCH, "picking_sets": "id"}
     return {

@@ -92,15 +92,14 @@ def _folder(day: date) -> str:
 
 def _store_dates(snapshots: DataFrame, dates: Sequence[date], root: SharedPath) -> None:
     """Write the dates out of readers' sight, then move each into place. A replaced folder is kept in ``_replaced``."""
-    attempt = uuid.uuid4().hex
-    staging = root / f"_staging-{attempt}"
     rows = snapshots.where(F.col(SNAPSHOT_DATE).isin(*dates))
-    rows.hint("rebalance", SNAPSHOT_DATE).write.partitionBy(SNAPSHOT_DATE).parquet(str(staging))
-    for folder in map(_folder, dates):
-        built, final = staging / folder, root / folder
-        if final.exists():
-            final.rename(root / f"_replaced/{attempt}/{folder}")
-        if built.exists():
-            built.rename(final)
-        (final / _FINISHED).create_text("")
-    staging.remove_tree()
+    replaced = root / f"_replaced/{uuid.uuid4().hex}"
+    with root.temporary_folder("_staging") as staging:
+        rows.hint("rebalance", SNAPSHOT_DATE).write.partitionBy(SNAPSHOT_DATE).parquet(f"{staging}/rows")
+        for folder in map(_folder, dates):
+            built, final = staging / f"rows/{folder}", root / folder
+            if final.exists():
+                final.rename(replaced / folder)
+            if built.exists():
+                built.rename(final)
+            (final / _FINISHED).create_text("")

@@ -22,7 +22,7 @@ from tillwatch.features.labels import draw_labels, label_classes
 from tillwatch.features.swipes import swipe_measures, with_shopper_attributes
 from tillwatch.features.tracking import tracking_measures
 from tillwatch.features.wages import wage_ratios
-from tillwatch.operators.joins import HotKeys, not_matching
+from tillwatch.operators.joins import HotKeys
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.store import write_table
@@ -59,10 +59,8 @@ HEADLINE_COLUMNS = tuple(
 )
 
 
-def build_feature_table(
-    tables: Mapping[str, DataFrame], deliveries: DataFrame, classes: DataFrame | None = None
-) -> DataFrame:
-    """The features of ``deliveries`` from all sources; given label ``classes``, only of the labelled ones, with them.
+def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame, *, labelled: bool) -> DataFrame:
+    """The features, from all sources, of those ``deliveries`` that have a usable label, or of those that have none.
 
     A source without a match leaves nulls, and several matches give every combination. Each source loses its
     repeats while it is still narrow, so the wide result has none and needs no de-duplication of its own.
@@ -75,6 +73,7 @@ def build_feature_table(
         lambda: batch_features(spark, tables),
         lambda: own_features(deliveries),
     )
+    classes = label_classes(tables["fraud_labels"])
     tracking = tracking_measures(tables["anomaly_features"]).drop(SHOPPER)
     items = item_totals(spark, tables)
     wages = wage_ratios(spark, tables)
@@ -82,26 +81,27 @@ def build_feature_table(
 
     # All joins on the delivery share one partitioning; only the last join, on the trip, shuffles again.
     table = hot.distinct(own, DELIVERY).join(items, DELIVERY, "left").join(wages, DELIVERY, "left")
-    if classes is not None:
+    if labelled:
         table = hot.join(table, hot.distinct(classes, DELIVERY), DELIVERY, "inner")
+    else:
+        classes = classes.select(DELIVERY)
+        table = table.join(classes.distinct(), DELIVERY, "left_anti")
     for matches in (tracking, swipes):
         table = hot.join(table, hot.distinct(matches, DELIVERY), DELIVERY)
     table = hot.join(table, trips, BATCH)
 
-    parts = (part for part in (own, classes, trips, tracking, items, wages, swipes) if part is not None)
+    parts = (own, classes, trips, tracking, items, wages, swipes)
     return table.select(*dict.fromkeys(column for part in parts for column in part.columns))
 
 
 def build_training_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 79-column table of the population's labelled deliveries."""
-    deliveries = population(tables["deliveries"], run_date, months)
-    return build_feature_table(tables, deliveries, label_classes(tables["fraud_labels"]))
+    return build_feature_table(tables, population(tables["deliveries"], run_date, months), labelled=True)
 
 
 def build_scoring_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 77 non-label columns of the population's deliveries that have no usable label."""
-    deliveries = population(tables["deliveries"], run_date, months)
-    return build_feature_table(tables, not_matching(deliveries, label_classes(tables["fraud_labels"]), [DELIVERY]))
+    return build_feature_table(tables, population(tables["deliveries"], run_date, months), labelled=False)
 
 
 def describe_full_table(run_date: date) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,5 +68,12 @@ class SharedPath:
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"could not rename {self} to {destination}")
 
-    def remove_tree(self) -> None:
-        self._files.delete(self._path, True)
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """A new folder inside this one, which is removed with its contents when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

@@ -34,13 +34,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Collect what :func:`materialize` writes inside the block in a new folder, and remove that afterwards."""
-    folder = new_folder(spark, "scratch")
-    token = _open_scope.set(folder)
-    try:
-        yield
-    finally:
-        _open_scope.reset(token)
-        SharedPath(spark, folder).remove_tree()
+    with SharedPath(spark, f"{shared_folder(spark)}/tillwatch").temporary_folder("scratch") as folder:
+        token = _open_scope.set(str(folder))
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

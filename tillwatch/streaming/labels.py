@@ -12,7 +12,7 @@ from tillwatch.functions.times import pacific_to_utc
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source
-from tillwatch.streaming.runner import apply_batches, read_stream
+from tillwatch.streaming.runner import apply_batches, first_arrivals, read_stream
 
 # A label given later than this after its delivery's creation is not matched.
 MAX_LABEL_DELAY = timedelta(days=84)
@@ -33,8 +33,8 @@ def stream_label_join(spark: SparkSession, source: Source, target: str | None =
     if table.mark() not in (None, salts):
         raise ValueError(f"the stream into {table.path} was started with {table.mark()} salts, not {salts}")
     deliveries = read_stream(spark, source, "deliveries").where(on_main_storefront() & F.isnotnull(CREATED))
-    deliveries = deliveries.select(DELIVERY, CREATED).distinct()
-    labels = trusted_verdicts(read_stream(spark, source, "fraud_labels")).select(*_KEY).distinct()
+    deliveries = first_arrivals(deliveries.select(DELIVERY, CREATED))
+    labels = first_arrivals(trusted_verdicts(read_stream(spark, source, "fraud_labels")).select(*_KEY))
     matches = (
         deliveries.withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .join(labels.withColumn("salt", F.pmod(F.hash(*_KEY), salts)), [DELIVERY, "salt"])

@@ -10,7 +10,7 @@ from tillwatch.functions.ratios import safe_ratio
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table
-from tillwatch.streaming.runner import catch_up, read_stream, upsert_changes
+from tillwatch.streaming.runner import catch_up, first_arrivals, read_stream, upsert_changes
 
 DECLINE_WINDOW_DAYS = 7
 
@@ -26,7 +26,7 @@ def stream_wage_ratios(spark: SparkSession, source: Source, target: str | None =
 def stream_swipe_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append arriving card payments' swipe features to a Parquet folder, each once however often it is sent."""
     target = target or new_folder(spark, "swipe-features")
-    swipes = _first_arrivals(swipe_measures(read_stream(spark, source, "payments")))
+    swipes = first_arrivals(swipe_measures(read_stream(spark, source, "payments")))
     features = with_shopper_attributes(swipes, read_table(spark, source, "actors"))
     catch_up(spark, features.writeStream.format("parquet").option("path", str(target)), target)
     return spark.read.schema(features.schema).parquet(str(target))
@@ -40,7 +40,7 @@ def stream_declined_swipe_windows(spark: SparkSession, source: Source, target: s
     payments = read_stream(spark, source, "payments").dropna(subset=[SHOPPER, swiped_at, *counts])
     starts = F.array(*(F.date_sub(F.col(swiped_at).cast("date"), back) for back in range(DECLINE_WINDOW_DAYS)))
     windows = (
-        _first_arrivals(payments)
+        first_arrivals(payments)
         .withColumn("window_start", F.explode(starts))
         .groupBy(*key)
         .agg(F.count("*").alias("num_payments"), *(F.sum(count).alias(count) for count in counts))
@@ -49,8 +49,3 @@ def stream_declined_swipe_windows(spark: SparkSession, source: Source, target: s
     # A correction with a negative count can take a stored window's declines away again.
     changes = windows.withColumn(REMOVED, F.col("num_declined_swipes") <= 0)
     return upsert_changes(changes, table, key, "Shoppers' 7-day windows with declined swipes.")
-
-
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Drop rows seen before. The state compares bits, so adding 0 first makes a negative zero equal zero."""
-    return stream.withColumns({name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}).distinct()

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.session import is_local
@@ -39,11 +41,25 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_table(spark, {name: files}, name)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Drop the rows that were seen before, however long ago.
+
+    Spark's streaming de-duplication combines nothing before its shuffle, so a flood of copies would all go to one
+    task. Each Arrow batch therefore sheds its own copies first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # The state compares bits, so 0 is added to make a negative zero equal zero.
+    doubles = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
+    return stream.withColumns(doubles).mapInArrow(without_copies, stream.schema).distinct()
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process what has arrived since the last run that wrote to ``target``."""
-    # Every shuffle partition gets state stores of its own, and Spark's default of 200 is too many for one machine.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
+    with _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{target}/_progress").trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -66,6 +82,14 @@ def upsert_changes(aggregates: DataFrame, table: StoredTable, key: Sequence[str]
     return apply_batches(aggregates, table, lambda changed, _: table.upsert(changed, key, description), mode="update")
 
 
+def _for_one_machine(spark: SparkSession) -> dict[str, str]:
+    """State stores for each core instead of Spark's default of 200, closed as soon as a batch is done with them."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session does not set itself, for the length of the block."""
