@@ -1,11 +1,13 @@
 """Every job with a fixed result against the plain SQL that states it."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_source
 from tillwatch.jobs import JOBS
+from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 
 
 def sql_for(name: str) -> str | None:
@@ -15,30 +17,43 @@ def sql_for(name: str) -> str | None:
     return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
 
 
-STATED = [name for name in JOBS if sql_for(name)]
-ALSO_ON_SAMPLES = ["training_table_full", "history_feature_table", "known_fraud_history", "shopper_handover_groups"]
-WITH_HOT_KEY_PATH = [
-    "training_table_full",
-    "history_feature_table",
-    "known_fraud_history",
-    "lookback_distinct_deliveries",
-    "time_since_last_fraud",
-    "store_picking_lookback",
-    "label_delay_percentiles",
-    "feature_separation",
-]
+JOBS_BY_INPUT = {
+    "awkward": [name for name in JOBS if sql_for(name)],
+    "samples": ["training_table_full", "history_feature_table", "known_fraud_history", "shopper_handover_groups"],
+    "empty": ["history_feature_table", "source_key_audit", "label_leakage_report", "feature_correlations"],
+    "hot": [
+        "training_table_full",
+        "history_feature_table",
+        "known_fraud_history",
+        "lookback_distinct_deliveries",
+        "time_since_last_fraud",
+        "store_picking_lookback",
+        "label_delay_percentiles",
+        "feature_separation",
+    ],
+}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), sql_for(name), awkward)
+@pytest.fixture(scope="module")
+def sources(awkward, samples, tmp_path_factory) -> dict[str, str]:
+    empty = write_source(tmp_path_factory.mktemp("empty"))
+    return {"awkward": awkward, "hot": awkward, "samples": samples, "empty": empty}
 
 
-@pytest.mark.parametrize("name", ALSO_ON_SAMPLES)
-def test_on_sample_tables(spark, samples, name):
-    assert_matches_sql(JOBS[name](spark, samples), sql_for(name), samples)
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    """Runs the selected cases several at a time, since on so few rows a job mostly waits for its plans."""
+    splitting = spark.newSession()
+    splitting.conf.set(MIN_HOT_ROWS_SETTING, 20)
 
+    def run(rows: str, name: str):
+        return JOBS[name](splitting if rows == "hot" else spark, sources[rows]).toArrow()
 
-@pytest.mark.parametrize("name", WITH_HOT_KEY_PATH)
-def test_with_hot_keys_split(spark, awkward, small_keys_are_hot, name):
-    assert_matches_sql(JOBS[name](spark, awkward), sql_for(name), awkward)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["rows"], case["name"]): pool.submit(run, **case) for case in selected}
+
+
+@pytest.mark.parametrize(("rows", "name"), [(rows, name) for rows, names in JOBS_BY_INPUT.items() for name in names])
+def test_job_matches_its_sql(results, sources, rows, name):
+    assert_matches_sql(results[rows, name].result(), sql_for(name), sources[rows])

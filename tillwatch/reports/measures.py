@@ -18,6 +18,7 @@ from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
 
 DECILES = range(10, 100, 10)
+NULL_BIN = len(DECILES) + 1
 # The population stability index takes logarithms of bin shares, so no share may be smaller than this.
 MIN_BIN_SHARE = 1e-4
 
@@ -66,31 +67,31 @@ def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     The bins are the measure's exact deciles over the whole history, and one more for nulls.
     """
     base = read_base(spark, source).where(F.isnotnull(CREATED)).withColumn("created_month", month_start(CREATED))
+    bins = {f"bin{index}": F.expr(f"count_if(bin = {index})") for index in range(NULL_BIN + 1)}
+    months = _binned(base, "created_month").groupBy("measure", "created_month")
+    months = months.agg(*named(num_rows=F.count("*"), **bins))
+    feature = F.lit(list(MEASURES))[F.col("measure")]
+    psi = sum(_bin_divergence(name) for name in bins)
+    return months.select(feature.alias("feature"), "created_month", "num_rows", psi.alias("psi"))
+
+
+def _binned(base: DataFrame, *keep: str) -> DataFrame:
+    """One row per base row and ``measure``, given by its place in ``MEASURES``, with the ``bin`` of its value."""
     # One row per measure is collected. A measure without values needs no cuts, so any will do.
     deciles = exact_percentiles(measure_values(base), ["feature"], "value", DECILES).collect()
-    cuts = dict.fromkeys(MEASURES, [0.0] * len(DECILES)) | {row.feature: row.percentiles for row in deciles}
+    cuts = dict.fromkeys(MEASURES, (0.0,) * len(DECILES)) | {row.feature: row.percentiles for row in deciles}
     nth_cuts = (", ".join(f"{cut!r}D" for cut in nth) for nth in zip(*cuts.values()))
     cuts_below = " + ".join(f"INT(array({nth})[measure] < value)" for nth in nth_cuts)
-    null_bin = len(DECILES) + 1
-
-    def share(rows: Column, of: Column) -> Column:
-        return F.greatest(rows / of, F.lit(MIN_BIN_SHARE))
+    values = base.select(*keep, F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+    return values.withColumn("bin", F.expr(f"coalesce({cuts_below}, {NULL_BIN})"))
 
-    def divergence(rows: Column) -> Column:
-        whole_history = Window.partitionBy("measure")
-        now = share(rows, F.col("num_rows"))
-        usual = share(F.sum(rows).over(whole_history), F.sum("num_rows").over(whole_history))
-        return (now - usual) * F.ln(now / usual)
 
-    bins = {f"bin{index}": F.expr(f"count_if(bin = {index})") for index in range(null_bin + 1)}
-    psi = sum(divergence(F.col(name)) for name in bins)
-    return (
-        base.select("created_month", F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
-        .withColumn("bin", F.expr(f"coalesce({cuts_below}, {null_bin})"))
-        .groupBy("measure", "created_month")
-        .agg(*named(num_rows=F.count("*"), **bins))
-        .select(F.lit(list(MEASURES))[F.col("measure")].alias("feature"), "created_month", "num_rows", psi.alias("psi"))
-    )
+def _bin_divergence(count: str) -> Column:
+    """A bin's term of the index, from its share of the month's rows and its share of all months' rows."""
+    all_months, smallest = Window.partitionBy("measure"), F.lit(MIN_BIN_SHARE)
+    now = F.greatest(F.col(count) / F.col("num_rows"), smallest)
+    usual = F.greatest(F.sum(count).over(all_months) / F.sum("num_rows").over(all_months), smallest)
+    return (now - usual) * F.ln(now / usual)
 
 
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so two must not change them at once.
+_starting = Lock()
 
 
 def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -59,7 +62,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process what has arrived since the last run that wrote to ``target``."""
-    with _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
+    with _starting, _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{target}/_progress").trigger(availableNow=True).start()
     query.awaitTermination()
 
