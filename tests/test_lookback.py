@@ -153,6 +153,13 @@ def test_all_lookbacks_share_one_shuffle_and_sort_and_join_nothing(spark, apart)
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("months", [1, 3, 12, 18, 48])
+def test_possible_days_cover_every_date(months):
+    lookback = Lookback("months", months=months)
+    ends = (at("2092-01-01") + timedelta(days=offset) for offset in range(16 * 366))
+    assert {(end - start_of(lookback, end)).days for end in ends} == set(lookback.possible_days)
+
+
 def test_senseless_lookbacks_are_refused(spark):
     for lengths in ({}, {"days": 1, "months": 1}, {"days": -1}):
         with pytest.raises(ValueError, match="either days or months"):

@@ -4,13 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, at, stopping_before_publishing
+from tests.support import Stopped, arrow_table, assert_matches_sql, at, plan_of, stopping_before_publishing
 from tillwatch.domain import CREATED, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.jobs import JOBS
+from tillwatch.sources.files import SharedPath
+from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import SourceError
 from tillwatch.streaming import sql
 from tillwatch.streaming.labels import stream_label_join
-from tillwatch.streaming.payments import stream_declined_swipe_windows, stream_swipe_features, stream_wage_ratios
+from tillwatch.streaming.payments import stream_declined_swipe_windows, stream_wage_ratios
+from tillwatch.streaming.runner import apply_batches, first_arrivals, read_stream
 
 STREAMED_TABLES = {
     "stream_history_features": ["history_base"],
@@ -52,14 +55,37 @@ def test_late_rows_and_a_stop_change_nothing(spark, tmp_path, arrive, name):
     assert_matches_sql(run_with_part(2), getattr(sql, name.upper()), tmp_path)
 
 
-def test_payments_sent_again_are_appended_once(spark, tmp_path, arrive):
-    tables = awkward_tables()
+@pytest.mark.parametrize("name", ["stream_swipe_features", "stream_history_features"])
+def test_a_batch_that_was_stored_just_before_a_stop_is_not_counted_again(spark, tmp_path, arrive, monkeypatch, name):
+    tables, target = awkward_tables(), tmp_path / "target"
+    publish = SharedPath.create_text
+
+    def publish_and_stop(path: SharedPath, text: str) -> None:
+        publish(path, text)
+        raise Stopped("stopped on purpose")
+
+    # The second payment gives a negative zero where the first gives zero, so its result is a repeat.
+    zero, negative_zero = ({"num_swipes": swipes, "num_successful_swipes": 0} for swipes in (1, -1))
     arrive("actors", tables["actors"])
-    zero_then_negative_zero = [{"num_swipes": swipes, "num_successful_swipes": 0} for swipes in (1, -1)]
-    for payments, zero in zip((tables["payments"][:150], tables["payments"][100:]), zero_then_negative_zero):
-        arrive("payments", [*payments, zero])
-        result = stream_swipe_features(spark, tmp_path, tmp_path / "target")
-    assert_matches_sql(result, sql.STREAM_SWIPE_FEATURES, tmp_path)
+    arrive("history_base", tables["history_base"])
+    arrive("payments", [*tables["payments"][:150], zero])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped on purpose"):
+        patched.setattr(SharedPath, "create_text", publish_and_stop)
+        JOBS[name](spark, tmp_path, target)
+    arrive("payments", [*tables["payments"][100:], negative_zero])
+    assert_matches_sql(JOBS[name](spark, tmp_path, target), getattr(sql, name.upper()), tmp_path)
+
+
+def test_batches_are_planned_with_adaptive_execution(spark, tmp_path, arrive):
+    arrive("wages", [{DELIVERY: 1}] * 3)
+    table, plans = StoredTable(spark, tmp_path / "target"), []
+
+    def store(batch, _):
+        plans.append(plan_of(batch.groupBy(DELIVERY).count()))
+        table.append(batch, "test")
+
+    assert apply_batches(first_arrivals(read_stream(spark, tmp_path, "wages")), table, store).count() == 1
+    assert "AdaptiveSparkPlan" in plans[0]
 
 
 def test_unlabelled_delivery_is_visible_until_its_label_comes(spark, tmp_path, arrive):

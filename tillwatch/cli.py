@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter, hint: type) -> dict:
     if parameter.name.endswith("target"):
-        return {"required": True, "help": "where the job keeps its table"}
+        return {"required": True, "help": "where the job stores this result"}
     if parameter.name == "run_date":
         return {"type": _day, "default": datetime.now(UTC).date(), "help": "default: today in UTC"}
     kind, *_ = get_args(hint) or (hint,)
@@ -84,7 +84,7 @@ def _table(text: str) -> tuple[str, str]:
 
 
 def _explained(job: Callable[..., DataFrame]) -> str:
-    return inspect.getdoc(job).replace("``", "")
+    return inspect.getdoc(job).replace(":func:", "").replace("`", "")
 
 
 def _first_line(job: Callable[..., DataFrame]) -> str:

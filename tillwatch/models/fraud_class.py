@@ -19,13 +19,16 @@ from tillwatch.sources.tables import Source, read_tables
 def fraud_class_model(
     spark: SparkSession,
     source: Source,
-    model_folder: str | None = None,
+    target: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
     split_date: date = DEFAULT_SPLIT_DATE,
 ) -> DataFrame:
-    """Train the class model on deliveries before ``split_date``, store it, and predict the later ones with it."""
-    model_folder = model_folder or new_folder(spark, "class-model")
+    """Train the class model on deliveries before ``split_date``, store it, and predict the later ones with it.
+
+    The model becomes the newest version in the folder ``target``, which :func:`score_unlabelled_deliveries` can use.
+    """
+    model_folder = target or new_folder(spark, "class-model")
     table = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
     classifier.save(spark, classifier.train(table.where(created_before(split_date))), model_folder)
     return classifier.predict(classifier.load(spark, model_folder), table.where(~created_before(split_date)))

@@ -7,10 +7,9 @@ from tillwatch.domain import DELIVERY, SHOPPER
 from tillwatch.features.swipes import swipe_measures, with_shopper_attributes
 from tillwatch.features.wages import wage_aggregates
 from tillwatch.functions.ratios import safe_ratio
-from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table
-from tillwatch.streaming.runner import catch_up, first_arrivals, read_stream, upsert_changes
+from tillwatch.streaming.runner import apply_batches, first_arrivals, read_stream, upsert_changes
 
 DECLINE_WINDOW_DAYS = 7
 
@@ -24,12 +23,18 @@ def stream_wage_ratios(spark: SparkSession, source: Source, target: str | None =
 
 
 def stream_swipe_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append arriving card payments' swipe features to a Parquet folder, each once however often it is sent."""
-    target = target or new_folder(spark, "swipe-features")
-    swipes = first_arrivals(swipe_measures(read_stream(spark, source, "payments")))
-    features = with_shopper_attributes(swipes, read_table(spark, source, "actors"))
-    catch_up(spark, features.writeStream.format("parquet").option("path", str(target)), target)
-    return spark.read.schema(features.schema).parquet(str(target))
+    """Append the swipe features of arriving card payments to a table, each once however often it is sent."""
+    table = StoredTable.at(spark, target, "swipe-features")
+    actors = read_table(spark, source, "actors")
+
+    def store(swipes: DataFrame, number: int) -> None:
+        if table.mark() == number:
+            # These rows are stored, but the state learns of them only if the batch is run again.
+            swipes.write.format("noop").mode("append").save()
+        else:
+            table.append(with_shopper_attributes(swipes, actors), "Swipe features of card payments.", mark=number)
+
+    return apply_batches(first_arrivals(swipe_measures(read_stream(spark, source, "payments"))), table, store)
 
 
 def stream_declined_swipe_windows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

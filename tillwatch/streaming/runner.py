@@ -7,7 +7,6 @@ from threading import Lock
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.session import is_local
 from tillwatch.sources.files import SharedPath
@@ -60,23 +59,26 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.withColumns(doubles).mapInArrow(without_copies, stream.schema).distinct()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
-    """Process what has arrived since the last run that wrote to ``target``."""
-    with _starting, _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
-        query = writer.option("checkpointLocation", f"{target}/_progress").trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def apply_batches(
     stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataFrame:
-    """Catch up by handing each micro-batch and its number to ``apply``, then return the table.
+    """Hand each micro-batch since the last run, and its number, to ``apply``; then return the table.
 
     A batch that was cut short comes again after a restart, so applying it twice must do no harm.
     """
-    catch_up(table.spark, stream.writeStream.outputMode(mode).foreachBatch(apply), table.path)
+    spark = table.spark
+    no_rows = spark.createDataFrame([], stream.schema).limit(0)
+
+    def in_own_session(batch: DataFrame, number: int) -> None:
+        # A batch belongs to the stream's session, where adaptive execution is off and cannot split a hot key's join.
+        apply(no_rows.union(batch), number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(in_own_session).trigger(availableNow=True)
+    with _starting, _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
+        query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
+    query.awaitTermination()
     if table.version() is None:
-        apply(table.spark.createDataFrame([], stream.schema), -1)
+        apply(no_rows, -1)
     return table.read()
 
 
