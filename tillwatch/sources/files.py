@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -13,16 +14,16 @@ class SharedPath:
     """A path on HDFS, an object store or the local disk, with a few methods in the manner of ``pathlib``."""
 
     def __init__(self, spark: SparkSession, path: object):
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._hadoop_path(self._text)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return self._on_same_system(f"{self._text}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -52,7 +53,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = SharedPath(self._spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        draft = self._on_same_system(self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -77,3 +78,8 @@ class SharedPath:
             yield folder
         finally:
             self._files.delete(folder._path, True)
+
+    def _on_same_system(self, text: str) -> SharedPath:
+        other = copy(self)
+        other._text, other._path = text, self._hadoop_path(text)
+        return other
