@@ -52,6 +52,7 @@ def results(request, spark, sources):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["rows"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("rows", "name"), [(rows, name) for rows, names in JOBS_BY_INPUT.items() for name in names])

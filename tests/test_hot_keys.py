@@ -91,6 +91,11 @@ def test_shortlist_is_broadcast_only_while_it_is_short(spark, monkeypatch):
     assert Shortlist(spark.range(6)).narrow(rows, "id") is rows
 
 
+def test_shortlist_keeps_null_if_it_is_listed(spark):
+    rows = frame(spark, "id long", [(1,), (2,), (None,)])
+    assert {row.id for row in Shortlist(rows.where("id IS DISTINCT FROM 2")).narrow(rows, "id").collect()} == {1, None}
+
+
 def test_tally_counts_each_table(spark):
     counts = tally(["k"], a=frame(spark, "k int", [(1,), (1,), (None,)]), b=frame(spark, "k int", [(1,), (2,)]))
     assert {row.k: row[1:] for row in counts.collect()} == {1: (2, 1), 2: (0, 1), None: (1, 0)}

@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, source_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, run_sql, source_of
 from tillwatch.features.labels import label_sample, label_sample_repeatable
 from tillwatch.features.sql import TRUSTED_VERDICTS, repeatable_sample_sql
+from tillwatch.operators import sampling
 from tillwatch.operators.sampling import cap_class_sample
 from tillwatch.sources.tables import read_table
 
@@ -54,6 +56,12 @@ def test_repeatable_sample_of_nothing_but_copies(spark):
     assert sorted(row.draw_rank for row in sample.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_equal_draws_are_thinned_in_several_tasks_before_the_final_one(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "materialize", lambda rows: rows)
+    plan = plan_of(sampling.lowest_draws(spark.range(11_000), F.lit(0.5), 5, [F.col("id")]))
+    assert plan.index("TakeOrderedAndProject") < plan.index("RoundRobinPartitioning(10)")
+
+
 def test_negative_cap_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="must not be negative"):
         label_sample(spark, awkward, cap=-1)

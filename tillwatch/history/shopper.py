@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.domain import CLASS, CREATED, DELIVERY, FRAUD_CLASSES, IS_FRAUD_CASE, MEASURES, SHOPPER
 from tillwatch.functions.columns import quoted
 from tillwatch.operators.aggregates import Count, Feature, Mean
-from tillwatch.operators.joins import HotKeys, lookup_join
+from tillwatch.operators.joins import HotKeys, lookup_join, matching
 from tillwatch.operators.lookback import Lookback, feature_names, lookback_features, one_row_per_lookback
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize
@@ -74,10 +74,13 @@ def build_history_features(
     the number of base rows that share the history key. And a row gets the features of every key of its delivery,
     another shopper's too.
 
-    ``rows`` limits the result to some deliveries, and must hold all base rows of each.
+    ``rows`` limits the result to some of the base rows. Their features are the same as in the whole table.
     """
     base = base.where(F.isnotnull(DELIVERY))
-    rows, anchors = (base, HISTORY_KEY) if rows is None else (rows, rows.select(*HISTORY_KEY))
+    if rows is None:
+        rows, anchors = base, HISTORY_KEY
+    else:
+        anchors = materialize(matching(base.select(*HISTORY_KEY), rows, [DELIVERY]))
     hot, per_key = side_by_side(
         base.sparkSession,
         lambda: HotKeys.among(rows.select(DELIVERY)),

@@ -52,8 +52,10 @@ class Shortlist:
         self._ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else None
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """At least the rows whose ``key`` is listed."""
-        return rows if self._ids is None else rows.join(self._ids, F.col(key) == F.col("_listed"), "left_semi")
+        """At least the rows whose ``key`` is listed, nulls being equal."""
+        if self._ids is None:
+            return rows
+        return rows.join(self._ids, F.col(key).eqNullSafe(F.col("_listed")), "left_semi")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.domain import DEFAULT_RUN_DATE, DELIVERY, NEGATIVE_CAP
+from tillwatch.domain import DEFAULT_RUN_DATE, NEGATIVE_CAP
 from tillwatch.features.labels import LABEL_COLUMNS, label_classes, label_sample_repeatable
 from tillwatch.history.shopper import build_history_features, by_lookback, read_base
 from tillwatch.operators.joins import matching
@@ -81,7 +81,6 @@ def training_table_with_history(
     description = f"{HISTORY_DESCRIPTION} Non-fraud labels capped at {cap}, as of {run_date}."
     with scratch_scope(spark):
         full = materialize(build_training_table(tables, run_date))
-        drawn = materialize(label_classes(label_sample_repeatable(spark, tables, cap=cap)).distinct())
-        history = build_history_features(full, matching(full, drawn, [DELIVERY]))
-        stored = write_table(matching(history, drawn, LABEL_COLUMNS), target, description)
+        drawn = label_classes(label_sample_repeatable(spark, tables, cap=cap))
+        stored = write_table(build_history_features(full, matching(full, drawn, LABEL_COLUMNS)), target, description)
     return by_lookback(stored, HISTORY_HEADLINE_COLUMNS)

@@ -7,11 +7,13 @@ combines before the shuffle however large a shopper is.
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import CREATED, DEFAULT_RUN_DATE, SHOPPER
+from tillwatch.functions.times import midnight, month_start
 from tillwatch.history.shopper import (
     FEATURES,
     FEATURE_COLUMNS,
@@ -66,9 +68,9 @@ def shopper_snapshot_backfill(
     # There is at most one row per calendar month to collect.
     dates = sorted(row[0] for row in dated.select(SNAPSHOT_DATE).distinct().collect())
     pending = sorted({*rebuild, *(day for day in dates if not (root / f"{_folder(day)}/{_FINISHED}").exists())})
+    for dates_of_pass in batched(pending, dates_per_pass):
+        _store_dates(dated, dates_of_pass, root)
     snapshots = _snapshots(dated, [TWELVE_WEEKS])
-    for start in range(0, len(pending), dates_per_pass):
-        _store_dates(snapshots, pending[start : start + dates_per_pass], root)
     if not root.exists():
         return snapshots
     stored = spark.read.schema(snapshots.schema).parquet(str(root))
@@ -82,7 +84,7 @@ def _snapshots(dated: DataFrame, lookbacks: Sequence[Lookback]) -> DataFrame:
 def _with_next_month_starts(base: DataFrame) -> DataFrame:
     """Each row once for every first of a month whose 84 days could reach back to it."""
     months_reached = TWELVE_WEEKS.days // 28
-    starts = [F.add_months(F.trunc(F.col(CREATED).cast("date"), "month"), ahead + 1) for ahead in range(months_reached)]
+    starts = [F.add_months(month_start(CREATED), ahead + 1) for ahead in range(months_reached)]
     return base.withColumn(SNAPSHOT_DATE, F.explode(F.array(*starts)))
 
 
@@ -90,9 +92,11 @@ def _folder(day: date) -> str:
     return f"{SNAPSHOT_DATE}={day}"
 
 
-def _store_dates(snapshots: DataFrame, dates: Sequence[date], root: SharedPath) -> None:
+def _store_dates(dated: DataFrame, dates: Sequence[date], root: SharedPath) -> None:
     """Write the dates out of readers' sight, then move each into place. A replaced folder is kept in ``_replaced``."""
-    rows = snapshots.where(F.col(SNAPSHOT_DATE).isin(*dates))
+    # The time range reaches the scan, so a pass over a few dates skips the files of other months.
+    in_reach = F.col(CREATED).between(midnight(min(dates)) - F.expr(TWELVE_WEEKS.interval), midnight(max(dates)))
+    rows = _snapshots(dated.where(in_reach & F.col(SNAPSHOT_DATE).isin(*dates)), [TWELVE_WEEKS])
     replaced = root / f"_replaced/{uuid.uuid4().hex}"
     with root.temporary_folder("_staging") as staging:
         rows.hint("rebalance", SNAPSHOT_DATE).write.partitionBy(SNAPSHOT_DATE).parquet(f"{staging}/rows")
