@@ -5,14 +5,14 @@ with being blocked. They are matched through an inverted index that lists each r
 meets only the few rules that could fit it. No Python runs on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import text_of, with_looked_up
+from tillwatch.llm.frames import let, text_of, with_looked_up
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 
@@ -97,9 +97,8 @@ def mine_block_rules(
         .agg(_tokens_by(F.col("seen")).alias("tokens"))
         .select("tokens", "confidence", "support")
     )
-    contained = _fitting_rules(rules.select(F.col("tokens").alias("key"), F.col("tokens").alias("basket")), rules)
-    implied = contained.where(F.size("tokens") < F.size("key")).select(F.col("key").alias("tokens"))
-    return materialize(rules.join(implied, "tokens", "left_anti"))
+    counted = _with_fitting(rules, F.col("tokens"), rules, lambda fitting: {"contained": F.size(fitting)})
+    return materialize(counted.where("contained = 1").drop("contained"))
 
 
 def judge_urls(
@@ -111,13 +110,12 @@ def judge_urls(
     the tokens of a mined rule, of which the most confident is named, and is otherwise allowed. A null URL, or one
     without ``://``, has an empty host and path, fits no rule and is allowed.
     """
-    url = text_of(url_column)
-    baskets = pages.select(url.alias("key"), url_tokens(url).alias("basket"))
-    best = F.max(F.struct("confidence", "support", "tokens"))["tokens"]
-    matches = materialize(_fitting_rules(baskets, mined_rules).groupBy("key").agg(best.alias("tokens")))
-    host, path, _ = url_parts(url)
-    parsed = with_looked_up(
-        pages, url, matches, lambda found: {"host": host, "path": path, "mined_rule": F.array_join(found["tokens"], " ")}
+    host, path, _ = url_parts(url_column)
+    parsed = _with_fitting(
+        pages,
+        url_tokens(url_column),
+        mined_rules,
+        lambda fitting: {"host": host, "path": path, "mined_rule": F.array_join(F.array_max(fitting)["tokens"], " ")},
     )
     name, verdict = F.lit(None).cast("string"), F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
     fitting = [
@@ -131,11 +129,22 @@ def judge_urls(
     return parsed.withColumns({"rule": deciding["name"], "verdict": deciding["verdict"]})
 
 
-def _fitting_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``key`` with the rules all of whose ``tokens`` are in its ``basket``."""
-    index = rules.select(F.get("tokens", 0).alias("token"), "tokens", "confidence", "support")
-    probes = baskets.withColumn("token", F.explode("basket"))
-    return lookup_join(probes, index, "token", "inner").where(F.size(F.array_except("tokens", "basket")) == 0)
+def _with_fitting(
+    rows: DataFrame, basket: Column, rules: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """``rows`` with the columns that ``derive`` makes of the rules all of whose tokens are in their ``basket``."""
+    index = rules.select(F.get("tokens", 0).alias("token"), F.struct("confidence", "support", "tokens").alias("rule"))
+    probes = rows.select(basket.alias("basket")).withColumn("key", F.xxhash64("basket"))
+    listed = lookup_join(probes.select("key", F.explode("basket").alias("token")), index, "token", "inner")
+    candidates = materialize(listed.groupBy("key").agg(F.collect_set("rule").alias("rules")))
+
+    def fitting(found: Column) -> Column:
+        def within(tokens: Column) -> Column:
+            return F.filter(found["rules"], lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0)
+
+        return F.when(found.isNotNull(), let(basket, within))
+
+    return with_looked_up(rows, F.xxhash64(basket), candidates, lambda found: derive(fitting(found)))
 
 
 def _tokens_by(order: Column) -> Column:
