@@ -26,8 +26,8 @@ def is_finite_sql(value: str) -> str:
 
 
 def size_sql(value: str) -> str:
-    """SQL for the aggregate that :meth:`FixedPoint.fitting` needs."""
-    return f"sum(IF({is_finite_sql(value)}, abs(DOUBLE({value})) * {_SIZE_SCALE}D, 0D))"
+    """SQL for a value's size, whose sum :meth:`FixedPoint.fitting` needs."""
+    return f"IF({is_finite_sql(value)}, abs(DOUBLE({value})) * {_SIZE_SCALE}D, 0D)"
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,12 @@
 """The aggregates that a lookback can hold, and how each follows from running totals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from tillwatch.functions.columns import quoted
-from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
+from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql
 from tillwatch.operators.running import Total
 
 
@@ -41,11 +40,12 @@ Feature = Count | Sum | Mean
 class FeatureTotals:
     """The integer running ``totals`` that some features need, over the event columns selected by ``inputs``.
 
+    ``splits`` says how each of the :func:`fractional_columns` is turned into integers.
     Expressions are SQL text, as hundreds of them are slow to build one ``Column`` call at a time.
     """
 
-    def __init__(self, events: DataFrame, features: Sequence[Feature]):
-        self._splits = _fit_splits(events, [feature for feature in features if not isinstance(feature, Count)])
+    def __init__(self, features: Sequence[Feature], splits: Mapping[str, FixedPoint]):
+        self._splits = splits
         self._counts: dict[Feature, str] = {}
         self._sums: dict[Feature, list[str]] = {}
         self.inputs: list[str] = []
@@ -62,7 +62,7 @@ class FeatureTotals:
         if isinstance(feature, Count):
             return f"coalesce({growth(self._counts[feature])}, 0L)"
         sums = [growth(total) for total in self._sums[feature]]
-        split = self._splits.get(feature)
+        split = self._splits.get(feature.of)
         if isinstance(feature, Sum):
             return f"coalesce({split.join_sql(sums) if split else sums[0]}, 0)"
         count = growth(self._counts[feature])
@@ -74,7 +74,7 @@ class FeatureTotals:
             self._counts[feature] = self._add_total(f"IF({value}, 1, 0)")
             return
         self.inputs.append(f"`{feature.of}` AS {value}")
-        parts = self._splits[feature].split_sql(value) if feature in self._splits else [value]
+        parts = self._splits[feature.of].split_sql(value) if feature.of in self._splits else [value]
         self._sums[feature] = [self._add_total(part) for part in parts]
         if isinstance(feature, Mean):
             self._counts[feature] = self._add_total(f"IF({is_finite_sql(value)}, 1, 0)")
@@ -84,10 +84,7 @@ class FeatureTotals:
         return self.totals[-1].name
 
 
-def _fit_splits(events: DataFrame, summed: Sequence[Sum | Mean]) -> dict[Feature, FixedPoint]:
-    """Measure the fractional columns in one pass, to learn how many integers each needs."""
-    fractional = [feature for feature in summed if not isinstance(events.schema[feature.of].dataType, IntegralType)]
-    if not fractional:
-        return {}
-    rows, *sizes = events.selectExpr("count(*)", *(size_sql(quoted(feature.of)) for feature in fractional)).first()
-    return {feature: FixedPoint.fitting(rows, size) for feature, size in zip(fractional, sizes)}
+def fractional_columns(events: DataFrame, features: Sequence[Feature]) -> list[str]:
+    """The columns that the features add up and that are not whole numbers."""
+    summed = dict.fromkeys(feature.of for feature in features if not isinstance(feature, Count))
+    return [column for column in summed if not isinstance(events.schema[column].dataType, IntegralType)]

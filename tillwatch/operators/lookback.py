@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named, quoted
-from tillwatch.functions.fixed_point import is_finite_sql
+from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
 from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
-from tillwatch.operators.aggregates import Count, Feature, FeatureTotals, Mean, Sum
+from tillwatch.operators.aggregates import Count, Feature, FeatureTotals, Mean, Sum, fractional_columns
 from tillwatch.operators.running import HotSlices, interleave
 from tillwatch.operators.skew import KeyLoad
-from tillwatch.session import side_by_side
+from tillwatch.sources.scratch import materialize
 
 # History ends this long before the row it describes, which keeps out the row itself and its near ties.
 GAP = timedelta(minutes=1)
@@ -90,12 +90,14 @@ def lookback_features(
     apart = isinstance(anchors, DataFrame)
     anchors = anchors if apart else events.select(*anchors)
     events, placed = events.where(on_timeline).select("*", at), anchors.where(on_timeline).select("*", at)
-    points = events.select(key, time, "_at")
+    # One pass tells both which keys are hot and how many integers each running sum needs.
+    sizes = {f"_size{index}": column for index, column in enumerate(fractional_columns(events, features))}
+    measured = (f"{size_sql(quoted(column))} AS {size}" for size, column in sizes.items())
+    points = events.selectExpr(quoted(key), quoted(time), "_at", *measured)
     if apart:
-        points = points.union(placed.select(key, time, "_at"))
-    load, needed = side_by_side(
-        events.sparkSession, lambda: KeyLoad.of(points, [key]), lambda: FeatureTotals(events, features)
-    )
+        points = points.unionByName(placed.select(key, time, "_at"), allowMissingColumns=True)
+    load = KeyLoad.of(points, [key], list(sizes))
+    needed = FeatureTotals(features, {sizes[size]: FixedPoint.fitting(load.rows, load.sums[size]) for size in sizes})
     edges = _Edges(key, time, anchors.columns, lookbacks, gap, needed, load.tasks)
     hot = HotSlices.choose(points, [key], edges.positions(), load)
 
@@ -104,7 +106,8 @@ def lookback_features(
 
     readings = edges.read_by_frames(ordinary(events), ordinary(placed) if apart else None)
     if hot:
-        readings = readings.unionByName(edges.read_by_probes(events, _with_copies(hot.keep(placed)), hot))
+        by_probes = edges.read_by_probes(hot.keep(events), hot.keep(placed) if apart else None, hot)
+        readings = readings.unionByName(by_probes)
     readings = readings.unionByName(_with_copies(anchors.where(~on_timeline)), allowMissingColumns=True)
 
     results = []
@@ -223,15 +226,21 @@ class _Edges:
         rows = self._with_totals_so_far(events, anchors).withColumns(readings)
         return rows.where("_is_first_copy").select(*self.anchor_columns, "_copies", *readings)
 
-    def read_by_probes(self, events: DataFrame, counted_anchors: DataFrame, hot: HotSlices) -> DataFrame:
-        """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again."""
+    def read_by_probes(self, events: DataFrame, anchors: DataFrame | None, hot: HotSlices) -> DataFrame:
+        """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again.
+
+        Their events are needed three times, so they are set aside once instead of being sought among all again.
+        """
+        own_columns = [column for column in self.anchor_columns if column != self.key and anchors is None]
+        entries = materialize(self._entries(events, *own_columns))
+        counted = _with_copies(entries.select(*self.anchor_columns, "_at") if anchors is None else anchors)
         anchor = [*self.anchor_columns, "_copies"]
-        probes = counted_anchors.select(*anchor, F.posexplode(self.positions()).alias("_edge", "_at"))
+        probes = counted.select(*anchor, F.posexplode(self.positions()).alias("_edge", "_at"))
         reading = F.expr(f"struct(_edge, struct({quoted(*(total.name for total in self.needed.totals))}) AS totals)")
         by_edge = {name: F.col("_readings")[edge]["totals"] for edge, name in enumerate([self.end, *self.starts])}
         # An anchor's readings come from different slices, so there is nothing to combine before the shuffle.
         return (
-            hot.running_totals(self._entries(events), probes, "_at", self.needed.totals)
+            hot.running_totals(entries.drop(*own_columns), probes, "_at", self.needed.totals)
             .select(*anchor, reading.alias("_reading"))
             .repartition(*anchor)
             .groupBy(*anchor)

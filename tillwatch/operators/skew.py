@@ -19,26 +19,32 @@ MAX_PIECES = 32_768
 _MOST_TASKS_PER_PIECE = 20
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 @dataclass(frozen=True)
 class KeyLoad:
     """How to spread some rows: a key with more than ``piece_size`` is hot, and is split into pieces of that size.
 
     ``tasks`` is a number of partitions for steps that do much work on narrow rows, where Spark, which goes by
-    shuffled bytes, would merge too many.
+    shuffled bytes, would merge too many. ``rows`` and ``sums`` are totals over all keys.
     """
 
     piece_size: int
     has_hot_key: bool
     tasks: int
+    rows: int
+    sums: dict[str, float | None]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
-        """Count the rows per key, which reads only the keys and shuffles only partial counts."""
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    def of(cls, rows: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()) -> KeyLoad:
+        """Count the rows per key, which shuffles only partial counts, and add up the ``summed`` columns on the way."""
+        per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in summed))
+        total, largest, *sums = per_key.agg(F.sum("_rows"), F.max("_rows"), *map(F.sum, summed)).first()
         total, largest = total or 1, largest or 0
-        settings = rows.sparkSession.conf
-        smallest_piece = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        smallest_piece = min_hot_rows(rows.sparkSession)
         piece_size = max(smallest_piece, math.ceil(total / MAX_PIECES))
-        wanted_tasks = max(int(settings.get("spark.sql.shuffle.partitions")), total // piece_size)
+        wanted_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // piece_size)
         useful_tasks = math.ceil(_MOST_TASKS_PER_PIECE * total / smallest_piece)
-        return cls(piece_size, largest > piece_size, min(wanted_tasks, useful_tasks))
+        return cls(piece_size, largest > piece_size, min(wanted_tasks, useful_tasks), total, dict(zip(summed, sums)))
