@@ -5,8 +5,10 @@ import random
 import pytest
 
 from tests.support import frame
+from tillwatch.operators import neighbours
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.neighbours import MAX_LISTED_GROUP, Neighbourhood
+from tillwatch.sources.scratch import materialize
 
 
 def test_long_chains_and_hubs_each_become_one_component(spark):
@@ -33,15 +35,30 @@ def test_neighbours_count_once_however_many_groups_they_share(spark, crowds):
     sizes = [chance.randint(1, 4) for _ in range(80)] + [MAX_LISTED_GROUP * 2] * crowds
     groups = [set(chance.sample(range(70), size)) for size in sizes]
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
-    neighbours = {one: {other for group in groups if one in group for other in group} - {one} for one in range(70)}
+    met_by = {one: {other for group in groups if one in group for other in group} - {one} for one in range(70)}
     neighbourhood = Neighbourhood(frame(spark, "delivery long, shopper long", memberships))
     values = frame(spark, "shopper long, value long", [(member, member**2) for member in range(70)])
-    assert dict(neighbourhood.degrees().collect()) == {member: len(met) for member, met in neighbours.items() if met}
+    assert dict(neighbourhood.degrees().collect()) == {member: len(met) for member, met in met_by.items() if met}
     assert dict(neighbourhood.sums(values).collect()) == {
-        member: sum(other**2 for other in met) for member, met in neighbours.items() if met
+        member: sum(other**2 for other in met) for member, met in met_by.items() if met
     }
 
 
 def test_a_huge_group_is_not_expanded_into_pairs(spark):
     everyone = spark.range(200_000).selectExpr("0 AS delivery", "id AS shopper")
     assert Neighbourhood(everyone).degrees().groupBy("degree").count().collect() == [(199_999, 200_000)]
+
+
+def test_a_crowd_whose_members_also_form_a_grid_of_crowds_is_not_expanded_into_pairs(spark, monkeypatch):
+    stored_sizes = []
+
+    def measured(rows):
+        stored_sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(neighbours, "materialize", measured)
+    groups = "explode(array(-1, id % 40, 100 + id DIV 40))"
+    grid = spark.range(1600).selectExpr(groups, "id").union(spark.range(1600, 1602).selectExpr("0", "id"))
+    degrees = Neighbourhood(grid).degrees().groupBy("degree").count()
+    assert sorted(degrees.collect()) == [(41, 2), (1599, 1560), (1601, 40)]
+    assert max(stored_sizes) <= grid.count()

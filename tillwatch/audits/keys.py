@@ -13,6 +13,7 @@ from tillwatch.features.deliveries import on_main_storefront
 from tillwatch.features.labels import trusted_verdicts
 from tillwatch.functions.columns import named
 from tillwatch.functions.times import month_start
+from tillwatch.operators.hot_joins import HotKeys
 from tillwatch.operators.joins import lookup_join, matching
 from tillwatch.operators.tally import summary_rows, tally
 from tillwatch.plans.training import TRAINING_SOURCES
@@ -145,12 +146,16 @@ def shopper_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
     These are the very pairs that the training table would form, so the result is as large as that mistake.
     """
     tables = read_tables(spark, source, "payments", "anomaly_features")
-    roles = tally([DELIVERY, SHOPPER], paid=tables["payments"], tracked=tables["anomaly_features"])
+    paid, tracked = (rows.select(DELIVERY, SHOPPER).dropna() for rows in tables.values())
+    hot = HotKeys.among(DELIVERY, paid=paid, tracked=tracked)
+    roles = tally([DELIVERY, SHOPPER], paid=paid, tracked=tracked)
     payer = named(paying_shopper_id=SHOPPER, payer_is_tracked=F.col("tracked") > 0)
-    payers = roles.where("paid > 0").select(DELIVERY, *payer)
-    tracked = tables["anomaly_features"].select(DELIVERY, F.col(SHOPPER).alias("tracked_shopper_id")).distinct()
+    sides = {
+        "paid": roles.where("paid > 0").select(DELIVERY, *payer),
+        "tracked": hot.distinct(tracked).withColumnRenamed(SHOPPER, "tracked_shopper_id"),
+    }
     return (
-        payers.join(tracked, DELIVERY)
+        hot.join(sides, inner=["tracked"])
         .where("paying_shopper_id <> tracked_shopper_id")
         .select(DELIVERY, "paying_shopper_id", "tracked_shopper_id", "payer_is_tracked")
     )

@@ -31,3 +31,9 @@ def collapse_codes(code: ColumnOrName, groups: Mapping[str, Iterable[str]]) -> C
     """The name of the group that lists ``code``; null when none does."""
     pairs = [F.lit(text) for group, members in groups.items() for member in members for text in (member, group)]
     return F.try_element_at(F.create_map(*pairs), as_column(code))
+
+
+def bag_digest(*columns: ColumnOrName) -> Column:
+    """Aggregate: 128 bits that name the rows of a group, repeats included, in any order and without collecting them."""
+    marked = [part for column in map(as_column, columns) for part in (column, column.isNull())]
+    return F.concat_ws(":", *(F.sum(F.xxhash64(F.lit(half), *marked).cast("decimal(20, 0)")) for half in (0, 1)))

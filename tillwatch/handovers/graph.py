@@ -57,7 +57,7 @@ def handover_risk_propagation(
     risks = connected.select(SHOPPER, F.col("own_rate").alias("risk"))
     for step in range(1, steps + 1):
         risks = connected.join(neighbourhood.sums(risks).toDF(SHOPPER, "total"), SHOPPER).select(SHOPPER, bounded)
-        # With crowds a step reads the previous risks three times, so the plan would triple each time.
+        # With crowds a step reads the previous risks four times, so the plan would grow fourfold each time.
         if neighbourhood.has_crowds or step % _STEPS_PER_CHECKPOINT == 0:
             risks = materialize(risks)
     risk = F.coalesce("risk", "own_rate").alias("risk")

@@ -1,6 +1,6 @@
 """The 115 history features of a shopper: 23 aggregates of their earlier deliveries over five lookbacks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.domain import CLASS, CREATED, DELIVERY, FRAUD_CLASSES, IS_FRAUD_CASE, MEASURES, SHOPPER
 from tillwatch.functions.columns import quoted
 from tillwatch.operators.aggregates import Count, Feature, Mean
-from tillwatch.operators.joins import HotKeys, lookup_join, matching
+from tillwatch.operators.hot_joins import HotKeys
+from tillwatch.operators.joins import lookup_join, matching
 from tillwatch.operators.lookback import Lookback, feature_names, lookback_features, one_row_per_lookback
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize
@@ -81,13 +82,17 @@ def build_history_features(
         rows, anchors = base, HISTORY_KEY
     else:
         anchors = materialize(matching(base.select(*HISTORY_KEY), rows, [DELIVERY]))
-    hot, per_key = side_by_side(
-        base.sparkSession,
-        lambda: HotKeys.among(rows.select(DELIVERY)),
-        lambda: shopper_history(base, anchors, lookbacks, features, multiply_counts=True),
-    )
-    paired = hot.join(hot.distinct(per_key.drop(SHOPPER, CREATED), DELIVERY), hot.distinct(rows, DELIVERY), DELIVERY)
-    return paired.selectExpr(*map(quoted, [*rows.columns, *feature_names(lookbacks, features)]))
+    return beside_rows(rows, anchors, lambda: shopper_history(base, anchors, lookbacks, features, multiply_counts=True))
+
+
+def beside_rows(rows: DataFrame, anchors: DataFrame | Sequence[str], per_key: Callable[[], DataFrame]) -> DataFrame:
+    """Each different row with the features of every one of its delivery's ``anchors``, equal results coming once.
+
+    ``per_key`` makes the history key and the features of each anchor. It runs while the join is being sized up.
+    """
+    hot, keyed = side_by_side(rows.sparkSession, lambda: HotKeys.among(DELIVERY, rows=rows, keys=anchors), per_key)
+    paired = hot.join({"keys": hot.distinct(keyed.drop(SHOPPER, CREATED)), "rows": hot.distinct(rows)})
+    return paired.selectExpr(*map(quoted, [*rows.columns, *keyed.drop(*HISTORY_KEY).columns]))
 
 
 def by_lookback(table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

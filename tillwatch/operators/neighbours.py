@@ -4,9 +4,11 @@ Neighbours must count once however many groups they share, which for small group
 A crowded group would give quadratically many pairs, so its members are summed in cohorts instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import bag_digest
+from tillwatch.operators.hot_joins import HotKeys
 from tillwatch.operators.joins import lookup_join, not_matching
 from tillwatch.sources.scratch import materialize
 
@@ -23,7 +25,9 @@ class Neighbourhood:
         self._shared = materialize(lookup_join(memberships, groups.where("size > 1"), "group", "inner"))
         crowded = F.col("size") > MAX_LISTED_GROUP
         self._crowds = None if self._shared.where(crowded).isEmpty() else _Crowds(self._shared.where(crowded))
-        partners = _meetings(self._shared.where(~crowded), "member").where("member <> met_member")
+        listed = self._shared.where(~crowded).select("group", "member")
+        partners = listed.join(listed.toDF("group", "met_member"), "group").drop("group").distinct()
+        partners = partners.where("member <> met_member")
         self._partners = materialize(self._crowds.not_covering(partners) if self._crowds else partners)
 
     @property
@@ -49,35 +53,54 @@ class Neighbourhood:
 
 
 class _Crowds:
-    """Members who are in exactly the same crowds form a cohort, and share one sum: that of the cohorts they meet.
+    """Members who are in exactly the same crowds form a cohort, and share one sum.
 
-    The work grows with the members and with the pairs of cohorts that meet. One crowd is one cohort, whatever its size.
+    It is the total of their largest crowd, their ``home``, plus that of the cohorts they meet only outside it. So a
+    crowd is never expanded into the pairs of those who are at home in it, however many cohorts they form.
     """
 
     def __init__(self, memberships: DataFrame):
-        self._cohorts = materialize(memberships.groupBy("member").agg(_set_digest("group").alias("cohort")))
-        attendance = lookup_join(memberships, self._cohorts, "member").select("group", "cohort").distinct()
-        self._met = materialize(_meetings(attendance, "cohort"))
+        home = F.max(F.struct("size", "group"))["group"].alias("home")
+        self._cohorts = materialize(memberships.groupBy("member").agg(bag_digest("group").alias("cohort"), home))
+        attendance = lookup_join(memberships, self._cohorts, "member").select("group", "cohort", "home").distinct()
+        self._attendance = materialize(attendance)
+        self._met_away = materialize(self._meetings_away())
 
     def not_covering(self, partners: DataFrame) -> DataFrame:
         """The pairs of members who have no crowd in common."""
         partners = lookup_join(partners, self._cohorts, "member")
-        partners = lookup_join(partners, self._cohorts.toDF("met_member", "met_cohort"), "met_member")
-        return not_matching(partners, self._met, ["cohort", "met_cohort"]).select("member", "met_member")
+        partners = lookup_join(partners, self._cohorts.drop("home").toDF("met_member", "met_cohort"), "met_member")
+        strangers = not_matching(self._not_at_home(partners), self._met_away, ["cohort", "met_cohort"])
+        return strangers.select("member", "met_member")
 
     def sums(self, values: DataFrame) -> DataFrame:
         """Each member of a crowd with the sum of the values of all others in its crowds."""
         own = self._cohorts.join(values, "member")
-        per_cohort = own.groupBy(F.col("cohort").alias("met_cohort")).agg(F.sum("value").alias("value"))
-        met = lookup_join(self._met, per_cohort, "met_cohort").groupBy("cohort").agg(F.sum("value").alias("met"))
-        return lookup_join(own, met, "cohort").selectExpr("member", "met - value")
-
-
-def _meetings(attendance: DataFrame, who: str) -> DataFrame:
-    others = attendance.select("group", F.col(who).alias(f"met_{who}"))
-    return attendance.join(others, "group").select(who, f"met_{who}").distinct()
-
-
-def _set_digest(column: str) -> Column:
-    """Aggregate: 128 bits that name a set of different values, without collecting the set."""
-    return F.concat_ws(":", *(F.sum(F.xxhash64(F.lit(half), column).cast("decimal(20, 0)")) for half in (0, 1)))
+        per_cohort = own.groupBy("cohort").agg(F.sum("value").alias("value"))
+        per_crowd = lookup_join(self._attendance, per_cohort, "cohort").groupBy("group").agg(F.sum("value"))
+        away = lookup_join(self._met_away, per_cohort.toDF("met_cohort", "value"), "met_cohort")
+        own = lookup_join(own, per_crowd.toDF("home", "at_home"), "home")
+        own = lookup_join(own, away.groupBy("cohort").agg(F.sum("value").alias("away")), "cohort")
+        return own.selectExpr("member", "at_home + coalesce(away, 0) - value")
+
+    def _meetings_away(self) -> DataFrame:
+        """Each ``cohort`` with every ``met_cohort`` that shares a crowd with it, but not its home.
+
+        Which of a crowd's cohorts are strangers to a home is worked out once for all its visitors from there.
+        """
+        visits = self._attendance.where("group <> home")
+        present = self._attendance.selectExpr("group", "cohort AS met_cohort")
+        strangers = self._not_at_home(_spread_join("group", visits.select("group", "home").distinct(), present))
+        visit = F.to_json(F.struct("group", "home")).alias("visit")
+        met = _spread_join("visit", visits.select(visit, "cohort"), materialize(strangers.select(visit, "met_cohort")))
+        return met.drop("visit").distinct()
+
+    def _not_at_home(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``met_cohort`` is not in the crowd ``home``."""
+        present = self._attendance.selectExpr("group AS home", "cohort AS met_cohort")
+        return not_matching(rows, present, ["home", "met_cohort"])
+
+
+def _spread_join(key: str, one: DataFrame, other: DataFrame) -> DataFrame:
+    sides = {"one": one, "other": other}
+    return HotKeys.among(key, **sides).join(sides, inner=["other"])
