@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("tests", settings)
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

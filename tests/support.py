@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
@@ -50,6 +52,22 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recording_parts_read() -> Iterator[dict[str, set[int | None]]]:
+    """Note, by the name of each stored table's folder, the partitions that its scans filter for; ``None`` for all."""
+    found, read = defaultdict(set), StoredTable.read
+
+    def recorded(table: StoredTable, *parts):
+        rows = read(table, *parts)
+        for wanted in re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(rows)):
+            numbers = re.findall(r"\d+", re.sub(r"#\d+", "", wanted))
+            found[Path(table.path).name].update(map(int, numbers) if numbers else [None])
+        return rows
+
+    with patch.object(StoredTable, "read", recorded):
+        yield found
+
+
 class Stopped(Exception):
     """Stands in for a run that is cut short."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import DELIVERY
-from tillwatch.sources.store import write_table
+from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import Source, read_table
 
 # Each rule with the condition that breaks it. A comparison with null breaks nothing.
@@ -17,18 +17,20 @@ RULES = {
     "refunds_exceed_items": "num_refunded_items > num_items",
 }
 
+# The two parts of the stored table.
+CLEAN, QUARANTINE = 0, 1
+
 
 def delivery_validation(
-    spark: SparkSession, source: Source, clean_target: str | None = None, quarantine_target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
 ) -> DataFrame:
-    """Store each delivery once, as clean or in quarantine with its broken rules; return one row per broken rule."""
+    """Store each delivery once, as clean or in quarantine with its broken rules; return one row per broken rule.
+
+    Both are parts of one table, which appear together: ``read([CLEAN])`` and ``read([QUARANTINE])`` give either.
+    """
     broken_rules = F.array_compact(F.array(*(F.when(F.expr(broken), rule) for rule, broken in RULES.items())))
-    is_broken = F.expr(f"({' OR '.join(f'({broken})' for broken in RULES.values())}) IS TRUE")
-    deliveries = read_table(spark, source, "deliveries").distinct()
-    write_table(deliveries.where(~is_broken), clean_target, "Deliveries that break no validation rule.")
-    quarantine = write_table(
-        deliveries.where(is_broken).withColumn("broken_rules", broken_rules),
-        quarantine_target,
-        "Deliveries with impossible times, amounts or counts, and the rules they break.",
-    )
-    return quarantine.select(DELIVERY, F.explode("broken_rules").alias("broken_rule"))
+    deliveries = read_table(spark, source, "deliveries").distinct().withColumn("broken_rules", broken_rules)
+    by_verdict = f"IF(size(broken_rules) = 0, {CLEAN}, {QUARANTINE})"
+    table = StoredTable.at(spark, target, "validated", table_name, lambda _: by_verdict)
+    table.replace(deliveries, "Deliveries, and the rules against impossible times, amounts or counts that each breaks.")
+    return table.read([QUARANTINE]).select(DELIVERY, F.explode("broken_rules").alias("broken_rule"))

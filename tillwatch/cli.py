@@ -21,6 +21,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, folder, tables, output = (options.pop(option) for option in ("job", "source", "table", "output"))
+    output_name = options.pop("output_name")
     if not folder and not tables:
         parser.error("give --source, or --table for each table that the job reads")
     source = {table: locate(folder, table) for table in SCHEMAS if folder} | dict(tables)
@@ -30,8 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = JOBS[name](spark, source, **options)
         except SourceError as error:
             parser.exit(1, f"{parser.prog}: {error}\n")
-        if output:
-            result = write_table(result, output, _first_line(JOBS[name]))
+        if output or output_name:
+            result = write_table(result, output, _first_line(JOBS[name]), output_name)
         is_wide = len(result.columns) > 10
         result.show(1 if is_wide else 20, truncate=False, vertical=is_wide)
 
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--table", action="append", default=[], type=_table, metavar="NAME=PATH", help="a table kept elsewhere"
         )
         command.add_argument("--output", help="also store the returned rows as a table here")
+        command.add_argument("--output-name", help="also publish the returned rows under this catalog name")
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, hints[parameter.name]))
@@ -57,6 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _option(parameter: inspect.Parameter, hint: type) -> dict:
     if parameter.name.endswith("target"):
         return {"required": True, "help": "where the job stores this result"}
+    if parameter.name.endswith("_name") and parameter.default is None:
+        return {"help": "a catalog name under which SQL users read the stored table"}
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default, "help": "default: %(default)s"}
     if parameter.name == "run_date":
         return {"type": _day, "default": datetime.now(UTC).date(), "help": "default: today in UTC"}
     kind, *_ = get_args(hint) or (hint,)

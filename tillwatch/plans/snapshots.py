@@ -35,7 +35,12 @@ _FINISHED = "_SUCCESS"
 
 
 def shopper_feature_snapshot(
-    spark: SparkSession, source: Source, target: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    table_name: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Store every known shopper's 115 history features as of the run date, ready for their next delivery.
 
@@ -46,7 +51,7 @@ def shopper_feature_snapshot(
     shoppers = read_table(spark, source, "actors").select(F.col("id").alias(SHOPPER)).distinct()
     counts = feature_names(LOOKBACKS, [feature for feature in FEATURES if isinstance(feature, Count)])
     snapshot = shoppers.join(features, SHOPPER, "left").select(SHOPPER, *FEATURE_COLUMNS).fillna(0, counts)
-    return by_lookback(write_table(snapshot, target, f"Every shopper's history features as of {run_date}."))
+    return by_lookback(write_table(snapshot, target, f"Every shopper's history features as of {run_date}.", table_name))
 
 
 def shopper_snapshot_backfill(

@@ -25,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return self._on_same_system(f"{self._text}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system, as a process in another working folder would have to name it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -9,29 +9,35 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import matching, not_matching
+from tillwatch.functions.columns import quoted
 from tillwatch.sources.files import SharedPath
+from tillwatch.sources.partitions import Partitioning
 from tillwatch.sources.scratch import new_folder
 
 MAX_CHANGE_FOLDERS = 32
 
 REMOVED = "_removed"
+PART = "_part"
 _WRITTEN_IN = "_written_in_version"
 
+Mark = str | int | dict | None
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table: a full copy, and the changes that came after it.
 
     Changes replace the earlier rows that have their ``key``; without a key they only add rows. ``mark`` is the
-    writer's note of what it stored, from which a restarted job can tell that this work is done.
+    writer's note of what it stored, from which a restarted job can tell that this work is done. ``part`` is the SQL
+    by which every folder is partitioned, and ``names`` are the table's names in the catalog.
     """
 
     number: int
@@ -40,21 +46,43 @@ class Version:
     full_copy: str
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    mark: str | int | None = None
+    mark: Mark = None
+    part: str | None = None
+    names: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A table that can be replaced, appended to or upserted into, each in one atomic step."""
+    """A table that can be replaced, appended to or upserted into, each in one atomic step.
+
+    With a ``name`` it is also a view in the session's catalog, whose comment is its description. The table
+    remembers its names, and every later write points them at the new rows. A ``partitioning`` takes effect when the
+    table is next written in full.
+    """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(
+        self, spark: SparkSession, path: object, name: str | None = None, partitioning: Partitioning | None = None
+    ):
         self.spark = spark
         self.path = str(path)
         self._root = SharedPath(spark, path)
+        self._names = {name} - {None}
+        self._partitioning = partitioning
 
     @classmethod
-    def at(cls, spark: SparkSession, target: str | None, purpose: str) -> StoredTable:
-        """The table at ``target``, or a new one in the shared folder if there is no target."""
-        return cls(spark, target or new_folder(spark, purpose))
+    def at(
+        cls,
+        spark: SparkSession,
+        target: str | None,
+        purpose: str,
+        name: str | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> StoredTable:
+        """The table at ``target``. Without one, a named table lives in the warehouse and any other in a new folder."""
+        home = name and f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwatch.tables/{name.replace('`', '').lower()}"
+        table = cls(spark, target or home or new_folder(spark, purpose), name, partitioning)
+        if name and table.version():
+            table.register(name)
+        return table
 
     def version(self) -> Version | None:
         """The current version; ``None`` before the first write has finished."""
@@ -62,59 +90,71 @@ class StoredTable:
         names = [name for name in versions.names() if name.endswith(".json")]
         return Version(**json.loads((versions / names[-1]).read_text())) if names else None
 
-    def mark(self) -> str | int | None:
+    def mark(self) -> Mark:
         current = self.version()
         return current.mark if current else None
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. The DataFrame stays valid while later versions are written."""
-        return self._rows(self._current())
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the current version. The DataFrame stays valid while later versions are written.
+
+        Of a partitioned table only the given ``parts`` are read; one that is not is read whole.
+        """
+        return self._rows(self._current(), parts)
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those parts in which some of ``rows`` belong."""
+        part = self._current().part
+        return self.read(part and [found for (found,) in rows.selectExpr(part).distinct().collect()])
 
-    def replace(self, rows: DataFrame, description: str, mark: str | int | None = None) -> None:
+    def replace(self, rows: DataFrame, description: str, mark: Mark = None) -> None:
         """Make ``rows`` the whole table."""
-        current = self.version()
-        number = current.number + 1 if current else 1
-        self._publish(Version(number, description, rows.schema.jsonValue(), self._write(rows), mark=mark))
+        current, part = self.version(), self._partitioning and self._partitioning(rows)
+        number, names = (current.number + 1, current.names) if current else (1, [])
+        folder = self._write(rows, part)
+        self._publish(Version(number, description, rows.schema.jsonValue(), folder, mark=mark, part=part, names=names))
 
-    def append(self, rows: DataFrame, description: str, mark: str | int | None = None) -> None:
+    def append(self, rows: DataFrame, description: str, mark: Mark = None) -> None:
         """Add ``rows``. A table takes either appends or upserts."""
         self.upsert(rows, (), description, mark=mark)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], description: str, mark: str | int | None = None) -> None:
-        """Drop the stored rows that have a key of ``rows``, nulls being equal, and add ``rows``.
+    def upsert(self, rows: DataFrame, key: Sequence[str], description: str, mark: Mark = None) -> DataFrame:
+        """Drop the stored rows that have a key of ``rows``, nulls being equal, add ``rows``, and return those added.
 
-        A key may have several rows. A row whose extra column ``REMOVED`` is true only drops its key. Just the
-        change is written, so the cost follows its size and not the table's.
+        A key may have several rows. A row whose extra column ``REMOVED`` is true only drops its key. In a partitioned
+        table, the change must have a row of either sort in each part where its key had one. Just the change is
+        written, so the cost follows its size and not the table's.
         """
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
         current = self.version()
         if current is None:
             self.replace(rows.where(~removed).drop(REMOVED), description, mark)
-            return
+            return self.read()
         columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(current.schema)}
         if dict(rows.drop(REMOVED).dtypes) != columns or (current.changes and current.key != list(key)):
             raise ValueError(f"the change does not have the columns and key of the table at {self.path}")
         number = current.number + 1
-        changes = [*current.changes, self._write(rows.withColumns({REMOVED: removed, _WRITTEN_IN: F.lit(number)}))]
+        folder = self._write(rows.withColumns({REMOVED: removed, _WRITTEN_IN: F.lit(number)}), current.part)
+        changes = [*current.changes, folder]
         changed = replace(current, number=number, description=description, changes=changes, key=list(key), mark=mark)
         self._publish(self._compacted(changed) if len(changes) > MAX_CHANGE_FOLDERS else changed)
+        return self._scan(changed, [folder]).where(~F.col(REMOVED)).drop(REMOVED, _WRITTEN_IN)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads no longer have changes to apply."""
         current = self._current()
         if current.changes:
-            self.replace(self._rows(current), current.description, current.mark)
+            self._publish(self._rewritten(replace(current, number=current.number + 1)))
 
     def register(self, name: str) -> None:
-        """Make the current version a view in the catalog, with the description as its comment, for SQL users."""
-        self.compact()
+        """Give the table a name in the catalog from now on."""
         current = self._current()
-        comment = current.description.replace("\\", "\\\\").replace("'", "\\'")
-        files = self._folder(current.full_copy)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS SELECT * FROM parquet.`{files}`")
+        if name in current.names:
+            self._point_names(current)
+        else:
+            self._publish(replace(current, number=current.number + 1, names=[*current.names, name]))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped runs, for the owner to expire while no job is writing."""
+        """Folders of earlier versions and stopped runs, for the owner to expire once the last run has finished."""
         current = self.version()
         used = {current.full_copy, *current.changes} if current else set()
         return [self._folder(name) for name in (self._root / "data").names() if name not in used]
@@ -128,31 +168,49 @@ class StoredTable:
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, part: str | None) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name))
+        folder = self._folder(name)
+        if part is None:
+            rows.write.parquet(folder)
+            return name
+        rows.withColumn(PART, F.expr(part)).hint("rebalance", PART).write.parquet(folder, partitionBy=PART)
+        if not any(found.startswith(PART) for found in SharedPath(self.spark, folder).names()):
+            # SQL readers take the columns from a file, and a partitioned write of no rows leaves none.
+            rows.limit(0).write.parquet(f"{folder}/{PART}=0")
         return name
 
     def _publish(self, version: Version) -> None:
+        version = replace(version, names=sorted({*version.names, *self._names}))
         (self._root / f"versions/{version.number:010d}.json").create_text(json.dumps(asdict(version), indent=1))
-
-    def _changes(self, version: Version) -> DataFrame:
-        """The changed rows that no later change has overtaken, removals included."""
-        schema = StructType.fromJson(version.schema).add(REMOVED, "boolean").add(_WRITTEN_IN, "integer")
-        changes = self.spark.read.schema(schema).parquet(*map(self._folder, version.changes))
-        if not version.key or len(version.changes) == 1:
-            return changes
-        newest = changes.groupBy(*version.key).agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN))
-        return matching(changes, newest, [*version.key, _WRITTEN_IN])
-
-    def _rows(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(self._folder(version.full_copy))
+        self._point_names(version)
+
+    def _point_names(self, version: Version) -> None:
+        """Altering a view is one step for its readers, whereas replacing it drops it first."""
+        columns = quoted(*StructType.fromJson(version.schema).names, REMOVED, _WRITTEN_IN)
+        comment = version.description.replace("\\", "\\\\").replace("'", "\\'")
+        for name in version.names:
+            data = f"parquet.`{self._root.qualified()}/data"
+            changes = " UNION ALL ".join(f"SELECT {columns} FROM {data}/{folder}`" for folder in version.changes)
+            query = _rows_sql(version).format(full_copy=f"{data}/{version.full_copy}`", changes=f"({changes})")
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER VIEW {name} AS {query}")
+                self.spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = '{comment}')")
+            else:
+                self.spark.sql(f"CREATE VIEW {name} COMMENT '{comment}' AS {query}")
+
+    def _scan(self, version: Version, folders: Sequence[str], parts: Collection[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if version.full_copy not in folders:
+            schema.add(REMOVED, "boolean").add(_WRITTEN_IN, "integer")
+        rows = reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(self._folder(name)) for name in folders))
+        return (rows.where(F.col(PART).isin(*parts)) if version.part and parts is not None else rows).drop(PART)
+
+    def _rows(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
+        rows = self._scan(version, [version.full_copy], parts)
         if not version.changes:
             return rows
-        changes = self._changes(version)
-        if version.key:
-            rows = not_matching(rows, changes, version.key)
-        return rows.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED, _WRITTEN_IN))
+        return self.spark.sql(_rows_sql(version), full_copy=rows, changes=self._scan(version, version.changes, parts))
 
     def _compacted(self, version: Version) -> Version:
         """The same rows in fewer folders. The full copy is rewritten only once the changes outweigh it."""
@@ -160,12 +218,41 @@ class StoredTable:
             SharedPath(self.spark, self._folder(name)).size() for name in (version.full_copy, *version.changes)
         )
         if sum(change_sizes) > full_size:
-            return replace(version, full_copy=self._write(self._rows(version)), changes=[])
-        return replace(version, changes=[self._write(self._changes(version))])
+            return self._rewritten(version)
+        latest = self.spark.sql(_latest_changes_sql(version), changes=self._scan(version, version.changes))
+        return replace(version, changes=[self._write(latest, version.part)])
 
+    def _rewritten(self, version: Version) -> Version:
+        return replace(version, full_copy=self._write(self._rows(version), version.part), changes=[])
 
-def write_table(rows: DataFrame, target: str | None, description: str) -> DataFrame:
-    """Replace the table at ``target`` with ``rows`` and return what was stored."""
-    table = StoredTable.at(rows.sparkSession, target, "table")
+
+def write_table(rows: DataFrame, target: str | None, description: str, name: str | None = None) -> DataFrame:
+    """Replace the table at ``target`` with ``rows``, publish it under ``name`` if given, and return what was stored."""
+    table = StoredTable.at(rows.sparkSession, target, "table", name)
     table.replace(rows, description)
     return table.read()
+
+
+def _rows_sql(version: Version) -> str:
+    """A version's rows, as SQL over the placeholders ``{full_copy}`` and ``{changes}``."""
+    columns = quoted(*StructType.fromJson(version.schema).names).replace("{", "{{").replace("}", "}}")
+    kept = f"SELECT {columns} FROM {{full_copy}} AS stored"
+    if not version.changes:
+        return kept
+    if version.key:
+        changed = f"SELECT DISTINCT {quoted(*version.key)} FROM {{changes}}"
+        kept += f" ANTI JOIN ({changed}) AS changed ON {_same_sql(version.key)}"
+    return f"{kept} UNION ALL SELECT {columns} FROM ({_latest_changes_sql(version)}) WHERE NOT {REMOVED}"
+
+
+def _latest_changes_sql(version: Version) -> str:
+    """The changed rows that no later change has overtaken, removals included."""
+    every = "SELECT * FROM {changes} AS stored"
+    if not version.key or len(version.changes) == 1:
+        return every
+    newest = f"SELECT {quoted(*version.key)}, max({_WRITTEN_IN}) AS {_WRITTEN_IN} FROM {{changes}} GROUP BY ALL"
+    return f"{every} SEMI JOIN ({newest}) AS changed ON {_same_sql([*version.key, _WRITTEN_IN])}"
+
+
+def _same_sql(columns: Sequence[str]) -> str:
+    return " AND ".join(f"stored.`{column}` <=> changed.`{column}`" for column in columns)
