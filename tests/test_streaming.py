@@ -4,13 +4,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, plan_of, stopping_before_publishing
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    plan_of,
+    recording_parts_read,
+    source_of,
+    stopping_before_publishing,
+)
 from tillwatch.domain import CREATED, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.jobs import JOBS
 from tillwatch.sources.files import SharedPath
-from tillwatch.sources.store import StoredTable
+from tillwatch.sources.store import StoredTable, write_table
 from tillwatch.sources.tables import SourceError
 from tillwatch.streaming import sql
+from tillwatch.streaming.history import stream_history_features
 from tillwatch.streaming.labels import stream_label_join
 from tillwatch.streaming.payments import stream_declined_swipe_windows, stream_wage_ratios
 from tillwatch.streaming.runner import apply_batches, first_arrivals, read_stream
@@ -96,7 +106,30 @@ def test_unlabelled_delivery_is_visible_until_its_label_comes(spark, tmp_path, a
     (tmp_path / "fraud_labels.parquet").mkdir()
     assert verdicts() == [None]
     arrive("fraud_labels", [{DELIVERY: 1, "data_source": "sizing_hist", "is_fraud": 1, LABELLED_AT: at("2025-02-01")}])
-    assert verdicts() == [1]
+    arrive("deliveries", [{DELIVERY: 1, "whitelabel_id": 1, CREATED: at("2025-01-01")}])
+    with recording_parts_read() as read:
+        assert verdicts() == [1]
+    assert read["seen"] == {0}
+    assert StoredTable(spark, tmp_path / "target/seen").read().count() == 2
+
+
+def test_a_very_late_row_does_not_make_a_batch_read_the_months_between(spark, tmp_path, arrive):
+    def counts_after(*rows: tuple[int, str]) -> dict[int, int]:
+        arrive("history_base", [{DELIVERY: delivery, SHOPPER: 1, CREATED: at(day)} for delivery, day in rows])
+        table = stream_history_features(spark, tmp_path, tmp_path / "target")
+        return dict(table.select(DELIVERY, "num_orders_28_days").collect())
+
+    counts_after(*((month, f"2025-0{month}-05") for month in range(1, 9)))
+    with recording_parts_read() as read:
+        counts = counts_after((9, "2025-08-20"), (10, "2025-01-20"))
+    assert counts == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0, 7: 0, 8: 0, 9: 1, 10: 1}
+    assert read["base"] == {202412, 202501, 202502, 202507, 202508, 202509}
+
+
+def test_a_stream_refuses_another_jobs_target(spark, tmp_path):
+    write_table(source_of(spark, wages=[{DELIVERY: 1}])["wages"], tmp_path, "Wages.")
+    with pytest.raises(SourceError, match="only gains files"):
+        stream_wage_ratios(spark, {"wages": tmp_path})
 
 
 def test_a_correction_takes_windows_away(spark, tmp_path, arrive):

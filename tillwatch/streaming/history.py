@@ -2,34 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import CREATED, SHOPPER
 from tillwatch.functions.columns import named
-from tillwatch.functions.times import midnight
+from tillwatch.functions.times import month_start
 from tillwatch.history.shopper import FOUR_WEEKS, HISTORY_INPUTS, HISTORY_KEY, WEEK, shopper_history, with_whole_key
 from tillwatch.operators.joins import lookup_join
+from tillwatch.sources.partitions import by_month, month_sql, months_around
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import Source
 from tillwatch.streaming.runner import apply_batches, read_stream
 
 
-def stream_history_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_history_features(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Keep each delivery's 7-day and 28-day shopper history current; a late row corrects the deliveries after it.
 
     The rows seen so far are kept in ``<target>/base`` and not in per-shopper stream state, which would put all of
-    a shared account into one task.
+    a shared account into one task. A batch reads only its own months there, and the one on either side of each.
     """
-    table = StoredTable.at(spark, target, "recent-history")
-    seen = StoredTable(spark, f"{table.path}/base")
+    table = StoredTable.at(spark, target, "recent-history", table_name)
+    seen = StoredTable(spark, f"{table.path}/base", partitioning=by_month(CREATED))
 
     def store(batch: DataFrame, number: int) -> None:
         if seen.mark() != number:
             seen.append(batch, "Every base row that has arrived, repeats included.", mark=number)
         with scratch_scope(spark):
-            history, anchors = _around(batch, seen.read()) if table.version() else (seen.read(), HISTORY_KEY)
+            history, anchors = _around(batch, seen) if table.version() else (seen.read(), HISTORY_KEY)
             features = shopper_history(history, anchors, (WEEK, FOUR_WEEKS))
             table.upsert(features, HISTORY_KEY, "Each delivery's 7-day and 28-day shopper history.")
 
@@ -37,14 +40,20 @@ def stream_history_features(spark: SparkSession, source: Source, target: str | N
     return apply_batches(arrivals, table, store)
 
 
-def _around(batch: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _around(batch: DataFrame, seen: StoredTable) -> tuple[DataFrame, DataFrame]:
     """The base rows needed to take in a batch, and the history keys whose features it can change."""
-    reach = timedelta(days=FOUR_WEEKS.days)
-    spans = materialize(batch.groupBy(SHOPPER).agg(*named(first_new=F.min(CREATED), last_new=F.max(CREATED))))
-    oldest = spans.agg(F.min("first_new")).first()[0]
-    if oldest is not None:
-        # A constant bound reaches the scan, which then skips the files of earlier months.
-        base = base.where(F.col(CREATED) >= midnight(oldest.date()) - reach)
-    nearby = F.col(CREATED).between(F.col("first_new") - reach, F.col("last_new") + reach)
-    history = materialize(lookup_join(base, spans, SHOPPER, "inner").where(nearby))
-    return history, history.where(F.col(CREATED) >= F.col("first_new")).select(*HISTORY_KEY)
+    reach, month = timedelta(days=FOUR_WEEKS.days), month_start(CREATED).alias("month")
+    spans = materialize(batch.groupBy(SHOPPER, month).agg(*named(first=F.min(CREATED), last=F.max(CREATED))))
+    touched = [found for (found,) in spans.selectExpr(month_sql("month")).distinct().collect()]
+    nearby_spans = (
+        spans.withColumn("month", F.explode(F.array(*(F.add_months("month", step) for step in (-1, 0, 1)))))
+        .groupBy(F.struct(SHOPPER, "month").alias("cell"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    )
+
+    def follows_new_row(or_precedes_by: timedelta) -> Column:
+        return F.exists("spans", lambda new: F.col(CREATED).between(new["first"] - or_precedes_by, new["last"] + reach))
+
+    base = seen.read(months_around(touched, before=1, after=1)).withColumn("cell", F.struct(SHOPPER, month))
+    history = materialize(lookup_join(base, nearby_spans, "cell", "inner").where(follows_new_row(reach)))
+    return history, history.where(follows_new_row(timedelta(0))).select(*HISTORY_KEY)

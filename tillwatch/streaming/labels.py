@@ -9,10 +9,12 @@ from tillwatch.domain import CLASS, CREATED, DELIVERY, LABELLED_AT
 from tillwatch.features.deliveries import on_main_storefront
 from tillwatch.features.labels import trusted_verdicts
 from tillwatch.functions.times import pacific_to_utc
+from tillwatch.operators.joins import lookup_join, matching, not_matching
+from tillwatch.sources.partitions import by_id_range
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source
-from tillwatch.streaming.runner import apply_batches, first_arrivals, read_stream
+from tillwatch.streaming.runner import apply_batches, read_stream
 
 # A label given later than this after its delivery's creation is not matched.
 MAX_LABEL_DELAY = timedelta(days=84)
@@ -20,33 +22,46 @@ MAX_LABEL_DELAY = timedelta(days=84)
 _KEY = (DELIVERY, LABELLED_AT, "is_fraud", CLASS)
 
 
-def stream_label_join(spark: SparkSession, source: Source, target: str | None = None, *, salts: int = 4) -> DataFrame:
+def stream_label_join(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Keep a table of main-storefront deliveries with their labels, whichever of the two arrives first.
 
     An outer stream join would hold an unlabelled delivery back until a watermark passes, and drop later labels.
     Here every delivery is stored at once with null label columns, and its first match takes that row away.
 
-    A delivery's labels are spread over ``salts`` state keys, each with a copy of the delivery. The state is laid
-    out by that number, so it must stay the same for a target.
+    Each delivery and label is kept once in ``<target>/seen``, by range of ids. A micro-batch is joined with the
+    ranges that it touches, where Spark can split a hot delivery; stream state could not.
     """
-    table = StoredTable.at(spark, target, "delivery-labels")
-    if table.mark() not in (None, salts):
-        raise ValueError(f"the stream into {table.path} was started with {table.mark()} salts, not {salts}")
-    deliveries = read_stream(spark, source, "deliveries").where(on_main_storefront() & F.isnotnull(CREATED))
-    deliveries = first_arrivals(deliveries.select(DELIVERY, CREATED))
-    labels = first_arrivals(trusted_verdicts(read_stream(spark, source, "fraud_labels")).select(*_KEY))
-    matches = (
-        deliveries.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .join(labels.withColumn("salt", F.pmod(F.hash(*_KEY), salts)), [DELIVERY, "salt"])
-        .where(pacific_to_utc(LABELLED_AT).between(F.col(CREATED), F.col(CREATED) + MAX_LABEL_DELAY))
-        .drop("salt")
-    )
+    table = StoredTable.at(spark, target, "delivery-labels", table_name)
+    seen = StoredTable(spark, f"{table.path}/seen", partitioning=by_id_range(DELIVERY))
 
     def store(batch: DataFrame, _: int) -> None:
         with scratch_scope(spark):
-            batch = materialize(batch)
-            placeholders = batch.groupBy(DELIVERY, CREATED).agg((F.count(LABELLED_AT) > 0).alias(REMOVED))
-            changes = batch.where(F.isnotnull(LABELLED_AT)).unionByName(placeholders, allowMissingColumns=True)
-            table.upsert(changes, _KEY, "Deliveries with their labels, or with nulls while they have none.", salts)
+            batch = materialize(batch.distinct())
+            earlier = batch.limit(0)
+            if seen.version():
+                earlier = materialize(matching(seen.read_parts_of(batch), batch, [DELIVERY]))
+            seen.append(not_matching(batch, earlier, batch.columns), "Every delivery and label that has arrived.")
+            changes = _changes(batch, earlier)
+            table.upsert(changes, _KEY, "Deliveries with their labels, or with nulls while they have none.")
+
+    deliveries = read_stream(spark, source, "deliveries").where(on_main_storefront()).select(DELIVERY, CREATED).dropna()
+    labels = trusted_verdicts(read_stream(spark, source, "fraud_labels")).dropna(subset=[DELIVERY, LABELLED_AT])
+    return apply_batches(deliveries.unionByName(labels.select(*_KEY), allowMissingColumns=True), table, store)
 
-    return apply_batches(matches.unionByName(deliveries, allowMissingColumns=True), table, store)
+
+def _changes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The matches that a batch has part in, and whether each delivery concerned has its row of nulls or loses it."""
+    known = batch.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    deliveries = known.dropna(subset=CREATED).groupBy(DELIVERY, CREATED).agg(F.max("is_new").alias("is_new_delivery"))
+    matches = (
+        lookup_join(known.where(F.isnull(CREATED)).drop(CREATED), deliveries, DELIVERY, "inner")
+        .where("is_new OR is_new_delivery")
+        .where(pacific_to_utc(LABELLED_AT).between(F.col(CREATED), F.col(CREATED) + MAX_LABEL_DELAY))
+        .select(*batch.columns)
+        .distinct()
+    )
+    concerned = matches.unionByName(batch.select(DELIVERY, CREATED).dropna(), allowMissingColumns=True)
+    placeholders = concerned.groupBy(DELIVERY, CREATED).agg((F.count(LABELLED_AT) > 0).alias(REMOVED))
+    return matches.unionByName(placeholders, allowMissingColumns=True)

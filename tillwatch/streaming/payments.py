@@ -14,17 +14,21 @@ from tillwatch.streaming.runner import apply_batches, first_arrivals, read_strea
 DECLINE_WINDOW_DAYS = 7
 
 
-def stream_wage_ratios(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_wage_ratios(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Keep each delivery's pay ratios current as wage entries and late clawbacks arrive."""
-    table = StoredTable.at(spark, target, "wage-ratios")
+    table = StoredTable.at(spark, target, "wage-ratios", table_name)
     entries = read_stream(spark, source, "wages").where(F.isnotnull(DELIVERY))
     ratios = entries.groupBy(DELIVERY).agg(F.count("*").alias("num_entries"), *wage_aggregates())
     return upsert_changes(ratios, table, [DELIVERY], "Pay ratios of every delivery.")
 
 
-def stream_swipe_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_swipe_features(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Append the swipe features of arriving card payments to a table, each once however often it is sent."""
-    table = StoredTable.at(spark, target, "swipe-features")
+    table = StoredTable.at(spark, target, "swipe-features", table_name)
     actors = read_table(spark, source, "actors")
 
     def store(swipes: DataFrame, number: int) -> None:
@@ -37,9 +41,11 @@ def stream_swipe_features(spark: SparkSession, source: Source, target: str | Non
     return apply_batches(first_arrivals(swipe_measures(read_stream(spark, source, "payments"))), table, store)
 
 
-def stream_declined_swipe_windows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_declined_swipe_windows(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Keep each shopper's card swipes over 7-day windows, one starting every day, for the windows with declines."""
-    table = StoredTable.at(spark, target, "declined-swipes")
+    table = StoredTable.at(spark, target, "declined-swipes", table_name)
     key = (SHOPPER, "window_start")
     swiped_at, counts = "latest_swipe_datetime_pt", ("num_swipes", "num_declined_swipes")
     payments = read_stream(spark, source, "payments").dropna(subset=[SHOPPER, swiped_at, *counts])

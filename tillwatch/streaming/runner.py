@@ -8,20 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import is_local
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import StoredTable
-from tillwatch.sources.tables import Source, locate, open_table, read_table
+from tillwatch.sources.tables import Source, SourceError, locate, open_table, read_table
 
 BATCH_BYTES_SETTING = "spark.tillwatch.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 2**40
 
-# State is never evicted, so it lives on disk and each micro-batch uploads only what it changed.
+# State is never evicted, so it lives on disk and each micro-batch uploads only what it changed. A run has few
+# batches and then ends, so stores are closed as soon as a batch is done with them.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 # A query copies the session's settings as it starts, so two must not change them at once.
 _starting = Lock()
@@ -32,6 +33,8 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     location = locate(source, name)
     if isinstance(location, DataFrame):
         return read_table(spark, source, name)
+    if StoredTable(spark, location).version():
+        raise SourceError(f"table {name}: a stream follows a folder that only gains files, not the target {location}")
     path = SharedPath(spark, location)
     # A declared schema would read a missing column as nulls, so files that are already there get checked.
     schema = SCHEMAS[name] if path.is_empty_folder() else open_table(spark, source, name).schema
@@ -74,7 +77,7 @@ def apply_batches(
         apply(no_rows.union(batch), number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(in_own_session).trigger(availableNow=True)
-    with _starting, _defaults(spark, _STATE_ON_DISK | (_for_one_machine(spark) if is_local(spark) else {})):
+    with _starting, _defaults(spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
     query.awaitTermination()
     if table.version() is None:
@@ -87,14 +90,6 @@ def upsert_changes(aggregates: DataFrame, table: StoredTable, key: Sequence[str]
     return apply_batches(aggregates, table, lambda changed, _: table.upsert(changed, key, description), mode="update")
 
 
-def _for_one_machine(spark: SparkSession) -> dict[str, str]:
-    """State stores for each core instead of Spark's default of 200, closed as soon as a batch is done with them."""
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
-    }
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session does not set itself, for the length of the block."""
