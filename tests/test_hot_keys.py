@@ -6,13 +6,19 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of
-from tillwatch.operators import joins
-from tillwatch.operators.joins import HotKeys, Shortlist, lookup_join, matching, not_matching
+from tests.support import assert_same_rows, at, frame, plan_of, source_of
+from tillwatch.audits.keys import shopper_mismatch_audit
+from tillwatch.domain import BATCH, CREATED, DEFAULT_RUN_DATE, DELIVERY, SHOPPER
+from tillwatch.history.shopper import MEANS, WEEK, build_history_features
+from tillwatch.operators.hot_joins import HotKeys
+from tillwatch.operators.joins import lookup_join, matching, not_matching
 from tillwatch.operators.ranks import exact_percentiles
 from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 from tillwatch.operators.tally import tally
+from tillwatch.plans.training import build_training_table
+
+CROWD = range(3000)
 
 
 @pytest.fixture
@@ -58,7 +64,8 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, cluster_lik
 def test_salted_join_equals_the_plain_one_and_spreads_out(spark, cluster_like, how):
     left = spark.range(-2, 1500).selectExpr("nullif(id, -2) AS k", "explode(array(1, 2)) AS a")
     right = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, nullif(id % 1000, 7)) AS k", "id AS b")
-    joined = HotKeys.among(right.select("k")).join(left, right, "k", how)
+    sides = {"left": left, "right": right}
+    joined = HotKeys.among("k", **sides).join(sides, inner=["right"] if how == "inner" else [])
     assert_same_rows(joined, left.join(right, "k", how))
     assert largest_task_share(joined) < 0.1
 
@@ -72,9 +79,58 @@ def test_lookup_join_leaves_spark_free_to_split_a_hot_key(spark, cluster_like, c
     assert largest_task_share(lookup_join(facts, dimension, "k")) < 0.1
 
 
-def test_no_salt_without_a_hot_key(spark):
-    rows = spark.range(100)
-    assert "_salt" not in plan_of(HotKeys.among(rows).join(rows, rows, "id"))
+def test_no_grid_without_a_hot_key_nor_for_mere_copies(spark):
+    for rows in (spark.range(100), spark.range(5000).selectExpr("1 AS id")):
+        hot = HotKeys.among("id", one=rows, other=rows)
+        assert "_at_height" not in plan_of(hot.join({"one": hot.distinct(rows), "other": hot.distinct(rows)}))
+
+
+@pytest.mark.parametrize("hot_key", ["NULL", "-1", "5"], ids=["null", "unmatched", "matched once"])
+def test_a_third_of_the_left_rows_under_one_key_are_spread_and_kept(spark, cluster_like, hot_key):
+    sides = {
+        "own": spark.range(30_000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id % 1000) AS {BATCH}", "id"),
+        "trips": spark.range(900).selectExpr(f"nullif(id, 7) AS {BATCH}", "id * 2 AS miles"),
+    }
+    joined = HotKeys.among(BATCH, **sides).join(sides)
+    assert_same_rows(joined, sides["own"].join(sides["trips"], BATCH, "left"))
+    assert largest_task_share(joined) < 0.1
+
+
+def crowded_training_table(spark):
+    """A delivery with 3,000 versions of its trip and 3,000 payments."""
+    tables = source_of(
+        spark,
+        deliveries=[{DELIVERY: 1, BATCH: 1, "whitelabel_id": 1, CREATED: at("2025-01-01")}],
+        fraud_labels=[{DELIVERY: 1, "data_source": "sizing_hist", "is_fraud": 0, "fraud_vector": "non-fraud"}],
+        batches=[{BATCH: 1, "picking_time_buffer": number} for number in CROWD],
+        payments=[{DELIVERY: 1, SHOPPER: number} for number in CROWD],
+    )
+    return build_training_table(tables, DEFAULT_RUN_DATE).select("picking_time_buffer", SHOPPER), 9_000_000
+
+
+def crowded_history_table(spark):
+    """A delivery with 3,000 shoppers, each with a past of their own."""
+    shared = [{DELIVERY: -1, SHOPPER: number, CREATED: at("2025-01-02")} for number in CROWD]
+    past = [{DELIVERY: number, SHOPPER: number, CREATED: at("2025-01-01"), MEANS[0].of: number} for number in CROWD]
+    base = source_of(spark, history_base=shared + past)["history_base"]
+    table = build_history_features(base, lookbacks=[WEEK], features=MEANS[:1])
+    return table.select(f"{MEANS[0].name}_{WEEK.name}", SHOPPER).dropna(), 9_000_000
+
+
+def crowded_mismatches(spark):
+    workers = [{DELIVERY: 1, SHOPPER: number} for number in CROWD]
+    audit = shopper_mismatch_audit(spark, source_of(spark, payments=workers, anomaly_features=workers))
+    return audit.select("paying_shopper_id", "tracked_shopper_id"), 9_000_000 - 3000
+
+
+@pytest.mark.parametrize("build", [crowded_training_table, crowded_history_table, crowded_mismatches])
+def test_few_rows_that_join_into_millions_are_spread_at_the_default_threshold(spark, configure, build):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs, expected_rows = build(spark)
+    tasks = pairs.toDF("a", "b").groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("a"), F.sum("b")).collect()
+    _, rows, *sums = map(sum, zip(*tasks))
+    assert (rows, sums) == (expected_rows, pytest.approx([expected_rows * 1499.5] * 2))
+    assert max(task[1] for task in tasks) < 0.1 * rows
 
 
 def test_matching_treats_nulls_as_equal_and_keeps_repeats(spark):
@@ -84,18 +140,6 @@ def test_matching_treats_nulls_as_equal_and_keeps_repeats(spark):
     assert [row.k for row in not_matching(rows, others, ["k"]).collect()] == [2]
 
 
-def test_shortlist_is_broadcast_only_while_it_is_short(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 5)
-    rows = spark.range(100)
-    assert Shortlist(spark.range(5).union(spark.range(5))).narrow(rows, "id").count() == 5
-    assert Shortlist(spark.range(6)).narrow(rows, "id") is rows
-
-
-def test_shortlist_keeps_null_if_it_is_listed(spark):
-    rows = frame(spark, "id long", [(1,), (2,), (None,)])
-    assert {row.id for row in Shortlist(rows.where("id IS DISTINCT FROM 2")).narrow(rows, "id").collect()} == {1, None}
-
-
 def test_tally_counts_each_table(spark):
     counts = tally(["k"], a=frame(spark, "k int", [(1,), (1,), (None,)]), b=frame(spark, "k int", [(1,), (2,)]))
     assert {row.k: row[1:] for row in counts.collect()} == {1: (2, 1), 2: (0, 1), None: (1, 0)}

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, stopping_before_publishing
+from tests.support import assert_same_rows, frame, recording_parts_read, stopping_before_publishing
+from tillwatch.history.shopper import read_base
 from tillwatch.sources import store
 from tillwatch.sources.files import SharedPath
+from tillwatch.sources.partitions import NO_MONTH, months_around
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.scratch import materialize, scratch_scope, shared_folder
 from tillwatch.sources.store import REMOVED, StoredTable, write_table
@@ -19,6 +21,11 @@ def table(spark, tmp_path):
     return StoredTable(spark, tmp_path / "table")
 
 
+@pytest.fixture
+def parted(spark, tmp_path):
+    return StoredTable(spark, tmp_path / "parted", "parted", lambda _: "pmod(coalesce(k, 0), 3)")
+
+
 def contents(table: StoredTable) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()), key=str)
 
@@ -75,7 +82,9 @@ def test_reading_before_any_write_fails(table):
 
 
 @pytest.mark.parametrize("first_rows", [3, 5000], ids=["changes outweigh the table", "table outweighs the changes"])
-def test_upserts_act_like_a_dictionary_through_compaction(spark, table, monkeypatch, first_rows):
+@pytest.mark.parametrize("layout", ["table", "parted"])
+def test_upserts_act_like_a_dictionary_through_compaction(spark, request, layout, monkeypatch, first_rows):
+    table = request.getfixturevalue(layout)
     monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 2)
     loads = [
         {key: [key * 7919] for key in range(first_rows)},
@@ -92,6 +101,23 @@ def test_upserts_act_like_a_dictionary_through_compaction(spark, table, monkeypa
         pairs = ((key, value) for key, values in expected.items() for value in values)
         assert contents(table) == sorted(pairs, key=str)
         assert len(table.version().changes) <= 2
+        for name in table.version().names:
+            assert_same_rows(spark.table(name), table.read())
+
+
+def test_only_the_asked_parts_are_read_and_an_empty_write_is_readable(spark, parted):
+    parted.upsert(frame(spark, "k int, v int", []), ["k"], "test")
+    assert spark.table("parted").columns == ["k", "v"]
+    parted.upsert(frame(spark, "k int, v int", [(key, 0) for key in range(6)]), ["k"], "test")
+    assert parted.upsert(frame(spark, "k int, v int", [(4, 1)]), ["k"], "test").collect() == [(4, 1)]
+    with recording_parts_read() as read:
+        assert sorted(parted.read_parts_of(frame(spark, "k int", [(7,)])).collect()) == [(1, 0), (4, 1)]
+    assert read == {"parted": {1}}
+    assert parted.read([]).isEmpty()
+
+
+def test_months_around_cross_year_ends():
+    assert months_around([202501, 202512, NO_MONTH], 1, 1) == [NO_MONTH, 202412, 202501, 202502, 202511, 202512, 202601]
 
 
 def test_a_change_must_fit_the_table(spark, table):
@@ -111,6 +137,30 @@ def test_registered_view_has_the_rows_and_description(spark, table):
     assert spark.catalog.getTable("registered_rows").description == "Each shopper's rows."
 
 
+def test_a_name_follows_every_finished_write_and_no_stopped_one(spark, table):
+    def published() -> tuple[list, str]:
+        return sorted(spark.sql("SELECT * FROM followed").collect()), spark.catalog.getTable("followed").description
+
+    write_table(spark.range(1), table.path, "first", "followed")
+    with stopping_before_publishing(table.path):
+        table.replace(spark.range(5), "stopped")
+    assert published() == ([(0,)], "first")
+    table.replace(spark.range(2).selectExpr("id", "'new' AS added"), "It's second")
+    assert published() == ([(0, "new"), (1, "new")], "It's second")
+    assert not any(folder in file for file in spark.table("followed").inputFiles() for folder in table.unused_folders())
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_a_base_of_other_types_is_read_as_declared_in_any_zone(spark, awkward, configure, zone):
+    configure("spark.sql.session.timeZone", "UTC")
+    base = read_base(spark, awkward).withColumns({"tip_change_ratio": F.lit(2.0), "extra": F.lit(1)})
+    times = {name: F.col(name).cast("timestamp") for name, kind in base.dtypes if kind == "timestamp_ntz"}
+    whole = {name: F.col(name).cast("int") for name in ("shopper_id", "region_id", "tip_change_ratio")}
+    other = materialize(base.withColumns(times | whole))
+    configure("spark.sql.session.timeZone", zone)
+    assert_same_rows(read_base(spark, {"history_base": other}), base)
+
+
 def test_scratch_scope_removes_only_what_was_made_inside(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -2,25 +2,37 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_stored, at, plan_of, source_of, stopping_before_publishing
-from tillwatch.domain import CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, SHOPPER
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_stored,
+    at,
+    plan_of,
+    source_of,
+    stopping_before_publishing,
+    write_source,
+)
+from tillwatch.domain import CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.features.batches import batch_features
 from tillwatch.features.labels import labelled_deliveries
 from tillwatch.history.shopper import FEATURE_COLUMNS, HISTORY_INPUTS
 from tillwatch.plans import sql
 from tillwatch.plans.history_table import history_feature_table, sources_to_history_table, training_table_with_history
+from tillwatch.plans.publishing import publish_named_tables
 from tillwatch.plans.training import (
     TRAINING_SOURCES,
+    build_feature_rows,
     build_training_table,
     scoring_table,
     training_table,
     training_table_full,
 )
 from tillwatch.sources.store import StoredTable
-from tillwatch.sources.tables import SourceError, read_tables
+from tillwatch.sources.tables import SourceError, fingerprint, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +81,6 @@ def test_scoring_table_has_the_training_columns_without_the_label(spark, awkward
 
 
 def test_training_plan_pushes_filters_down_and_prunes_notes(spark, awkward, configure):
-    configure("spark.sql.maxMetadataStringLength", 2000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(build_training_table(read_tables(spark, awkward, *TRAINING_SOURCES), DEFAULT_RUN_DATE))
     assert "EqualTo(whitelabel_id,1)" in plan
@@ -79,6 +90,14 @@ def test_training_plan_pushes_filters_down_and_prunes_notes(spark, awkward, conf
         assert unwanted not in plan
 
 
+def test_sources_are_narrowed_to_a_few_deliveries_before_any_shuffle(spark, awkward):
+    tables = read_tables(spark, awkward, *TRAINING_SOURCES)
+    steps = plan_of(build_feature_rows(tables, tables["deliveries"].limit(5), labelled=True)).splitlines()
+    for name in ("order_items", "wages", "payments", "anomaly_features", "batches"):
+        scan = next(place for place, step in enumerate(steps) if f"{name}.parquet" in step)
+        assert "LeftSemi" in next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
+
+
 def test_verdict_and_code_together_decide_the_class(spark):
     cases = [
         (1, "distance_abuse", "time_and_distance"),
@@ -148,3 +167,44 @@ def test_second_stage_resumes_without_rebuilding_the_first(spark, awkward, tmp_p
 
 def test_cap_removes_rows_but_leaves_history_whole(spark, awkward):
     assert_matches_sql(training_table_with_history(spark, awkward, cap=25), sql.sampled_history_sql(25), awkward)
+
+
+def labelled(*days: str) -> dict[str, list[dict]]:
+    """A fraud delivery of one shopper on each of the days."""
+    numbered = [({DELIVERY: number}, at(day)) for number, day in enumerate(days)]
+    verdict = {"data_source": "sizing_hist", "is_fraud": 1, CLASS: "overspend"}
+    return {
+        "deliveries": [{**own, "whitelabel_id": 1, CREATED: time} for own, time in numbered],
+        "fraud_labels": [{**own, **verdict, LABELLED_AT: time} for own, time in numbered],
+        "payments": [{**own, SHOPPER: 7} for own, _ in numbered],
+        "order_items": [{**own, "id": own[DELIVERY], "price": 2.5} for own, _ in numbered],
+    }
+
+
+def test_a_source_rewritten_after_a_stop_rebuilds_the_first_stage(spark, tmp_path):
+    tables = labelled("2025-01-01", "2025-01-02")
+    source, targets = write_source(tmp_path / "source", **tables), (tmp_path / "training", tmp_path / "history")
+    with stopping_before_publishing(targets[1]):
+        sources_to_history_table(spark, source, *targets)
+    pq.write_table(arrow_table("fraud_labels", tables["fraud_labels"][:1]), f"{source}/fraud_labels.parquet")
+    assert {row[DELIVERY] for row in sources_to_history_table(spark, source, *targets).collect()} == {0}
+    assert fingerprint(spark, source_of(spark), "wages") is None
+
+
+def test_names_show_each_runs_rows_and_keep_them_through_a_stop(spark, tmp_path):
+    source = source_of(spark, **labelled("2025-06-30", "2025-08-01", "2025-08-02"))
+    names = {"training_name": "trained_on", "history_name": "with_history"}
+    summary = publish_named_tables(spark, source, tmp_path / "training", tmp_path / "history", months=1, **names)
+    shown = ("month(run_date)", "stage", "month(created_month)", "num_columns", "num_rows", "num_shoppers")
+    assert sorted(summary.selectExpr(*shown, "sum_total_price", "sum_num_fraud_cases_84_days").collect()) == [
+        (7, "history", 6, 194, 1, 1, 2.5, 0),
+        (7, "history", 8, 194, 2, 1, 5.0, 3),
+        (7, "training", 6, 79, 1, 1, 2.5, None),
+        (7, "training", 8, 79, 2, 1, 5.0, None),
+        (8, "history", 8, 194, 2, 1, 5.0, 1),
+        (8, "training", 8, 79, 2, 1, 5.0, None),
+    ]
+    assert all(str(row.run_date) in row.description for row in summary.collect())
+    with stopping_before_publishing(tmp_path / "training"):
+        training_table(spark, source, tmp_path / "training", table_name="trained_on")
+    assert [spark.table(name).count() for name in names.values()] == [2, 2]

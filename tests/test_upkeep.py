@@ -4,10 +4,21 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, assert_stored, stopping, stopping_before_publishing
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    assert_stored,
+    at,
+    recording_parts_read,
+    source_of,
+    stopping,
+    stopping_before_publishing,
+)
+from tillwatch.domain import CLASS, CREATED, DELIVERY, LABELLED_AT, SHOPPER
 from tillwatch.history.shopper import read_base
 from tillwatch.plans import sql
 from tillwatch.plans.refresh import (
+    current_label_upsert,
     history_next_load,
     loads_by_label_time,
     merge_history_load,
@@ -45,6 +56,52 @@ def test_history_loads_survive_stops_and_repeats(spark, awkward, tmp_path):
     assert untouched and untouched <= after_first
 
 
+def test_loads_in_any_order_equal_a_rebuild_and_read_only_months_within_their_lookbacks(spark, tmp_path):
+    def load(*rows: tuple[int, str]):
+        base = [{DELIVERY: delivery, SHOPPER: 1, CREATED: at(day)} for delivery, day in rows]
+        return source_of(spark, history_base=base)["history_base"]
+
+    table = StoredTable(spark, tmp_path / "table")
+    merge_history_load(table, load(*((year, f"{year}-06-15") for year in range(2010, 2026))), 1)
+    with recording_parts_read() as read:
+        written = merge_history_load(table, load((1, "2025-08-20"), (2, "2014-06-01")), 3)
+    assert sorted(row[DELIVERY] for row in written.collect()) == [1, 2, 2014, 2015]
+    assert set(read) == {"base", "months"} and None not in read["months"]
+    assert all(201212 <= month <= 201512 or 202402 <= month for month in read["base"])
+
+    merge_history_load(table, load((3, "2025-07-20")), 2)
+    counts = dict(table.read().select(DELIVERY, "num_orders_18_months").collect())
+    assert counts == dict.fromkeys(range(2011, 2026), 1) | {2010: 0, 2014: 2, 2015: 2, 1: 3, 2: 1, 3: 2}
+    with pytest.raises(ValueError, match="load 2 has already arrived with other rows"):
+        merge_history_load(table, load((4, "2025-07-20")), 2)
+
+
+def test_a_merge_reads_only_the_months_whose_labels_changed(spark, tmp_path):
+    days = {1: "2024-02-10", 2: "2024-07-01", 3: "2024-12-24", 4: "2025-03-01", 5: "2025-08-05"}
+    verdict = {"data_source": "sizing_hist", "is_fraud": 1, CLASS: "overspend"}
+    source = source_of(
+        spark,
+        deliveries=[{DELIVERY: number, "whitelabel_id": 1, CREATED: at(day)} for number, day in days.items()],
+        fraud_labels=[{DELIVERY: own, LABELLED_AT: at(day), **verdict} for own, day in [*days.items(), (3, days[5])]],
+    )
+    with recording_parts_read() as read:
+        actions = training_table_merge(spark, source, tmp_path / "table", table_name="merged")
+    assert sorted(actions.collect()) == [(1, "delete", 1, 0), (3, "update", 1, 2), (5, "insert", 0, 1)]
+    assert read == {"table": {202402, 202412, 202508}}
+    assert sorted(row[DELIVERY] for row in spark.table("merged").collect()) == [2, 3, 3, 4, 5]
+
+
+def test_a_load_of_verdicts_reads_only_its_own_range_of_ids(spark, tmp_path):
+    labels = [{DELIVERY: step * 10**8, "data_source": "feed", "is_fraud": 1} for step in range(17)]
+    current_label_upsert(spark, source_of(spark, fraud_labels=labels), tmp_path / "table", cutoffs=())
+    table = StoredTable(spark, tmp_path / "table")
+    with recording_parts_read() as read:
+        label = {DELIVERY: 16 * 10**8, "data_source": "feed", "is_fraud": 0}
+        upsert_verdicts(table, source_of(spark, fraud_labels=[label])["fraud_labels"])
+    assert read == {"table": {16}}
+    assert [row.is_fraud for row in table.read().collect()] == [1] * 17
+
+
 def test_loads_cannot_go_into_a_table_without_its_base_rows(spark, awkward, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1), "Built some other way.")

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from tillwatch.domain import CLASS, CREATED, DELIVERY, IS_FRAUD_CASE, LABELLED_AT, SHOPPER
 from tillwatch.functions.columns import named
 from tillwatch.functions.times import latest_first, minute_diff, pacific_to_utc
-from tillwatch.history.shopper import CASE_COUNTS, HISTORY_KEY, LOOKBACKS, read_base, with_whole_key
+from tillwatch.history.shopper import (
+    CASE_COUNTS,
+    FEATURE_COLUMNS,
+    HISTORY_KEY,
+    LOOKBACKS,
+    MEANS,
+    ORDERS,
+    beside_rows,
+    read_base,
+    shopper_history,
+    with_whole_key,
+)
 from tillwatch.operators.aggregates import Count
 from tillwatch.operators.lookback import GAP
 from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.visibility import visible_counts
+from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
 
@@ -36,13 +48,36 @@ def counts_per_key(base: DataFrame, events: DataFrame, counts: Sequence[Count],
     )
 
 
+def known_case_counts(base: DataFrame) -> DataFrame:
+    """For each whole history key, the case counts of the rows that had been labelled by its creation time."""
+    base = with_whole_key(base)
+    return counts_per_key(base, once_labelled(base.where(IS_FRAUD_CASE)), CASE_COUNTS)
+
+
+def build_known_label_features(base: DataFrame) -> DataFrame:
+    """Put the 115 history features beside each base row with a delivery id, without a label from its future.
+
+    Rows are paired with history keys as in the plain history table. But case counts take only rows labelled at or
+    before the key's creation time, and no count is multiplied. Orders and means cover all earlier rows.
+    """
+    base = base.where(F.isnotnull(DELIVERY))
+
+    def per_key() -> DataFrame:
+        behaviour, cases = side_by_side(
+            base.sparkSession, lambda: shopper_history(base, features=(ORDERS, *MEANS)), lambda: known_case_counts(base)
+        )
+        features = (f"coalesce({name}, 0L) AS {name}" if name in cases.columns else name for name in FEATURE_COLUMNS)
+        return behaviour.join(cases, list(HISTORY_KEY), "left").selectExpr(*HISTORY_KEY, *features)
+
+    return beside_rows(base, HISTORY_KEY, per_key)
+
+
 def known_fraud_history(spark: SparkSession, source: Source) -> DataFrame:
     """A shopper's past fraud cases per lookback, using only labels that existed when the delivery was created.
 
     The plain history features also count cases that were labelled later, which a live model cannot know.
     """
-    base = with_whole_key(read_base(spark, source, LABELLED_AT))
-    return counts_per_key(base, once_labelled(base.where(IS_FRAUD_CASE)), CASE_COUNTS)
+    return known_case_counts(read_base(spark, source, LABELLED_AT))
 
 
 def lookback_distinct_deliveries(spark: SparkSession, source: Source) -> DataFrame:

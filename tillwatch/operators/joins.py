@@ -1,19 +1,10 @@
-"""Joins that spread a hot key over many tasks. They force a broadcast only of rows whose number is bounded."""
-
-from __future__ import annotations
+"""Joins against one row per key, shaped so that Spark can spread a hot key over many tasks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import KeyLoad
-from tillwatch.sources.scratch import materialize
-
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join facts, in which a key or null may be hot, to a dimension with one row per key.
@@ -38,58 +29,3 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def _filtered(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys)).distinct()
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)
-
-
-class Shortlist:
-    """The ids that a job needs rows for, used to drop other rows as they are scanned.
-
-    That takes a broadcast, so it happens only if the ids are few. Otherwise all rows pass, since filtering them
-    would cost the very shuffle that it is meant to save.
-    """
-
-    def __init__(self, ids: DataFrame):
-        ids = materialize(ids.toDF("_listed").distinct())
-        self._ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else None
-
-    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """At least the rows whose ``key`` is listed, nulls being equal."""
-        if self._ids is None:
-            return rows
-        return rows.join(self._ids, F.col(key).eqNullSafe(F.col("_listed")), "left_semi")
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys with too many rows for one task, for joins whose right side has several rows per key.
-
-    Adaptive execution cannot split the right side of a left join, so such keys are salted. Without any, the
-    joins are plain ones, and a chain of them on one key shares a single partitioning.
-    """
-
-    pieces: DataFrame | None
-
-    @classmethod
-    def among(cls, *key_columns: DataFrame) -> HotKeys:
-        """Count the values of the given one-column DataFrames together. Nulls join nothing and are left out."""
-        keys = reduce(DataFrame.union, key_columns).toDF("_key").where("_key IS NOT NULL")
-        load = KeyLoad.of(keys, ["_key"])
-        if not load.has_hot_key:
-            return cls(None)
-        pieces = keys.groupBy("_key").agg(F.ceil(F.count("*") / load.piece_size).alias("_pieces"))
-        return cls(keys.sparkSession.createDataFrame(pieces.where("_pieces > 1").toArrow()))
-
-    def distinct(self, rows: DataFrame, key: str) -> DataFrame:
-        """The different rows, found in the shuffle that a join on ``key`` needs anyway when no key is hot."""
-        return (rows.repartition(key) if self.pieces is None else rows).distinct()
-
-    def join(self, left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-        """An inner or left join on ``key``. Both broadcasts have at most a row per piece; see ``MAX_PIECES``."""
-        if self.pieces is None:
-            return left.join(right, key, how)
-        pieces = F.broadcast(self.pieces.withColumnRenamed("_key", key))
-        salt = F.pmod(F.xxhash64(*right.columns), F.col("_pieces"))
-        salted = right.join(pieces, key, "left").withColumn("_salt", salt)
-        # A left row is copied only to salts that occur, so each copy finds a match.
-        salts = salted.where(F.isnotnull("_pieces")).select(key, "_salt").distinct()
-        copied = left.join(F.broadcast(salts), key, "left")
-        return copied.fillna(0, "_salt").join(salted.fillna(0, "_salt"), [key, "_salt"], how).drop("_salt", "_pieces")

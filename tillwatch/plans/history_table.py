@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.domain import DEFAULT_RUN_DATE, NEGATIVE_CAP
+from tillwatch.domain import DEFAULT_RUN_DATE, NEGATIVE_CAP, TRAINING_MONTHS
 from tillwatch.features.labels import LABEL_COLUMNS, label_classes, label_sample_repeatable
+from tillwatch.history.fraud import build_known_label_features
 from tillwatch.history.shopper import build_history_features, by_lookback, read_base
 from tillwatch.operators.joins import matching
 from tillwatch.plans.training import TRAINING_SOURCES, build_training_table, describe_full_table
@@ -29,12 +30,16 @@ HISTORY_HEADLINE_COLUMNS = tuple(
 )
 
 
-def history_feature_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def history_feature_table(
+    spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
+) -> DataFrame:
     """Store each row of the base table, with all its columns, beside its shopper's 115 history features.
 
     Returns the stored rows once per lookback.
     """
-    return by_lookback(write_table(build_history_features(read_base(spark, source)), target, HISTORY_DESCRIPTION))
+    with scratch_scope(spark):
+        table = build_history_features(read_base(spark, source))
+        return by_lookback(write_table(table, target, HISTORY_DESCRIPTION, table_name))
 
 
 def sources_to_history_table(
@@ -43,33 +48,63 @@ def sources_to_history_table(
     training_target: str | None = None,
     history_target: str | None = None,
     *,
+    training_name: str | None = None,
+    history_name: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Store the full training table, then the 194-column history table built from it.
 
-    A run that finds the first table stored from the same source files and run date, but the second not yet built
-    from it, resumes at the second. Returns the stored history rows once per lookback.
+    A run that finds the first table stored from the same, unchanged source files and for the same dates, but the
+    second not yet built from it, resumes at the second. With a DataFrame among the sources it always starts afresh.
+    Returns the stored history rows once per lookback.
     """
-    training = StoredTable.at(spark, training_target, "training")
-    history = StoredTable.at(spark, history_target, "history")
+    training = StoredTable.at(spark, training_target, "training", training_name)
+    history = StoredTable.at(spark, history_target, "history", history_name)
     tables = read_tables(spark, source, *TRAINING_SOURCES)
-    inputs = f"sources {fingerprint(tables)} as of {run_date}"
+    files = (training_target or training_name) and fingerprint(spark, source, *TRAINING_SOURCES)
+    inputs = files and f"sources {files}, {months} months as of {run_date}"
 
     def training_version() -> str:
         return f"version {training.version().number} of {training.path}"
 
-    if training.mark() != inputs or history.mark() == training_version():
-        training.replace(build_training_table(tables, run_date), describe_full_table(run_date), mark=inputs)
-    history.replace(build_history_features(training.read()), HISTORY_DESCRIPTION, mark=training_version())
+    if not inputs or training.mark() != inputs or history.mark() == training_version():
+        training.replace(build_training_table(tables, run_date, months), describe_full_table(run_date, months), inputs)
+    with scratch_scope(spark):
+        table = build_history_features(spark.table(training_name) if training_name else training.read())
+        history.replace(table, f"{HISTORY_DESCRIPTION} The last {months} months as of {run_date}.", training_version())
     return by_lookback(history.read(), HISTORY_HEADLINE_COLUMNS)
 
 
+def history_table_known_labels(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    table_name: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
+) -> DataFrame:
+    """Store the 194-column table with fraud counts from only the labels that existed when a delivery was created.
+
+    A model trained on it sees what a live one would. No count is multiplied by a delivery's number of rows.
+    Returns the stored rows once per lookback.
+    """
+    tables = read_tables(spark, source, *TRAINING_SOURCES)
+    description = f"{HISTORY_DESCRIPTION} Cases count only from when they were labelled. As of {run_date}."
+    with scratch_scope(spark):
+        table = build_known_label_features(materialize(build_training_table(tables, run_date, months)))
+        return by_lookback(write_table(table, target, description, table_name), HISTORY_HEADLINE_COLUMNS)
+
+
 def training_table_with_history(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     *,
+    table_name: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
     cap: int = NEGATIVE_CAP,
 ) -> DataFrame:
     """Store the 194-column table for a repeatable capped label sample, its history taken from all labels.
@@ -80,7 +115,7 @@ def training_table_with_history(
     tables = read_tables(spark, source, *TRAINING_SOURCES)
     description = f"{HISTORY_DESCRIPTION} Non-fraud labels capped at {cap}, as of {run_date}."
     with scratch_scope(spark):
-        full = materialize(build_training_table(tables, run_date))
+        full = materialize(build_training_table(tables, run_date, months))
         drawn = label_classes(label_sample_repeatable(spark, tables, cap=cap))
-        stored = write_table(build_history_features(full, matching(full, drawn, LABEL_COLUMNS)), target, description)
-    return by_lookback(stored, HISTORY_HEADLINE_COLUMNS)
+        table = build_history_features(full, matching(full, drawn, LABEL_COLUMNS))
+        return by_lookback(write_table(table, target, description, table_name), HISTORY_HEADLINE_COLUMNS)

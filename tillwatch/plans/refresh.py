@@ -11,25 +11,28 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.domain import BATCH, CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, SHOPPER
+from tillwatch.domain import CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT, SHOPPER, TRAINING_MONTHS
 from tillwatch.features.deliveries import population
 from tillwatch.features.labels import LABEL_COLUMNS, has_verdict, label_join
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import bag_digest, named, quoted
 from tillwatch.functions.times import latest_first, midnight
 from tillwatch.history.shopper import EIGHTEEN_MONTHS, HISTORY_KEY, build_history_features, by_lookback, read_base
 from tillwatch.operators.aggregates import Count
-from tillwatch.operators.joins import Shortlist, matching
+from tillwatch.operators.joins import matching
 from tillwatch.operators.lookback import lookback_features
 from tillwatch.operators.tally import tally
 from tillwatch.plans.history_table import HISTORY_DESCRIPTION
-from tillwatch.plans.training import TRAINING_SOURCES, build_feature_table, build_training_table, describe_full_table
+from tillwatch.plans.training import TRAINING_SOURCES, build_feature_rows, build_training_table, describe_full_table
 from tillwatch.session import side_by_side
+from tillwatch.sources.partitions import by_id_range, by_month, month_sql, months_around
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import REMOVED, StoredTable
 from tillwatch.sources.tables import Source, read_table, read_tables
 
 VERDICT_KEY = (DELIVERY, "data_source")
 
+_CREATED_MONTH = f"{month_sql(CREATED)} AS month"
+
 
 def labelled_before(day: date) -> Column:
     """Whether a row was labelled before ``day`` began. One without a label time has always been there."""
@@ -42,25 +45,37 @@ def loads_by_label_time(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFr
     return [rows.where(now & ~earlier) for earlier, now in pairwise(arrived)]
 
 
-def merge_training_table(table: StoredTable, tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+def merge_training_table(
+    table: StoredTable, tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS
+) -> DataFrame:
     """Move a stored full training table to ``run_date`` and the current labels; return what happened per delivery.
 
-    Only the three label columns are compared, and rows are built only for deliveries whose labels differ.
+    The table notes a digest of each creation month's labels. Only the months whose digest has changed are read, and
+    rows are built only for deliveries whose labels differ. A table without that note is compared whole, once.
     Corrections in the other sources of a delivery with unchanged labels wait for the next full build.
     """
-    stored, current = table.read(), population(tables["deliveries"], run_date)
-    labels = tally(LABEL_COLUMNS, stored=stored, wanted=label_join(current.select(DELIVERY), tables["fraud_labels"]))
+    wanted = _labels_wanted(tables, run_date, months)
+    before, after = table.mark(), _digest_by_month(wanted)
+    if isinstance(before, dict):
+        touched = [int(month) for month in before | after if before.get(month) != after.get(month)]
+        is_touched = F.expr(month_sql(CREATED)).isin(*touched)
+        stored, wanted = table.read(touched).where(is_touched), wanted.where(is_touched)
+    else:
+        stored = table.read()
+    per_delivery = named(rows_before=F.sum("stored"), differs=F.expr("bool_or(stored = 0 OR wanted = 0)"))
     changed = materialize(
-        labels.groupBy(DELIVERY)
-        .agg(*named(rows_before=F.sum("stored"), differs=F.expr("bool_or(stored = 0 OR wanted = 0)")))
+        tally([*LABEL_COLUMNS, CREATED], stored=stored, wanted=wanted)
+        .groupBy(DELIVERY)
+        .agg(*per_delivery, F.max_by(CREATED, "stored").alias(CREATED))
         .where("differs")
     )
-    deliveries = materialize(matching(current, changed, [DELIVERY]))
-    rebuilt = build_feature_table(_sources_of(deliveries, tables), deliveries, labelled=True)
-    removals = changed.select(DELIVERY, F.lit(True).alias(REMOVED))
-    table.upsert(rebuilt.unionByName(removals, allowMissingColumns=True), [DELIVERY], describe_full_table(run_date))
+    with scratch_scope(table.spark):
+        deliveries = matching(population(tables["deliveries"], run_date, months), changed, [DELIVERY])
+        removals = changed.select(DELIVERY, CREATED, F.lit(True).alias(REMOVED))
+        change = build_feature_rows(tables, deliveries, labelled=True).unionByName(removals, allowMissingColumns=True)
+        rebuilt = table.upsert(change, [DELIVERY], describe_full_table(run_date, months), mark=after)
     action = F.expr("CASE WHEN rows_before = 0 THEN 'insert' WHEN rows_after = 0 THEN 'delete' ELSE 'update' END")
-    counts = changed.join(tally([DELIVERY], rows_after=table.read()), DELIVERY, "left").fillna(0)
+    counts = changed.join(tally([DELIVERY], rows_after=rebuilt), DELIVERY, "left").fillna(0)
     return counts.select(DELIVERY, action.alias("merge_action"), "rows_before", "rows_after")
 
 
@@ -69,66 +84,85 @@ def training_table_merge(
     source: Source,
     target: str | None = None,
     *,
+    table_name: str | None = None,
     earlier_run_date: date = date(2025, 7, 31),
     run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Merge new, relabelled and expired deliveries into the stored full training table, and list them.
 
-    If nothing is stored at ``target`` yet, the table is first built as it stood at ``earlier_run_date``.
+    If nothing is stored at ``target`` yet, the table is first built as it stood at ``earlier_run_date``, partitioned
+    by creation month.
     """
     tables = read_tables(spark, source, *TRAINING_SOURCES)
-    table = StoredTable.at(spark, target, "training")
+    table = StoredTable.at(spark, target, "training", table_name, by_month(CREATED))
     if table.version() is None:
         back_then = tables | {"fraud_labels": tables["fraud_labels"].where(labelled_before(earlier_run_date))}
-        table.replace(build_training_table(back_then, earlier_run_date), describe_full_table(earlier_run_date))
-    return merge_training_table(table, tables, run_date)
+        rows, digests = side_by_side(
+            spark,
+            lambda: build_training_table(back_then, earlier_run_date, months),
+            lambda: _digest_by_month(_labels_wanted(back_then, earlier_run_date, months)),
+        )
+        table.replace(rows, describe_full_table(earlier_run_date, months), digests)
+    return merge_training_table(table, tables, run_date, months)
 
 
-def merge_history_load(table: StoredTable, load: DataFrame, number: int) -> None:
+def merge_history_load(table: StoredTable, load: DataFrame, number: int) -> DataFrame:
     """Add a numbered load of base rows to a stored history table, and correct the deliveries after them.
 
-    Loads come in rising order, and repeating one changes nothing. ``last_load`` tells which load last touched a
-    row. Base rows are also kept in ``<table>/base``, because history counts repeats that the table shows once.
+    Loads may come in any order. Repeating one changes nothing, and a known number with other rows is refused.
+    ``last_load`` tells which load last touched a row; the rows that this one did are returned.
+
+    Base rows are also kept by creation month in ``<table>/base``, because history counts repeats that the table shows
+    once, and ``<table>/months`` lists the months of each delivery. So a load reads only months within its lookbacks.
     """
-    kept = StoredTable(table.spark, f"{table.path}/base")
-    received, merged = kept.mark(), table.mark()
-    if received is None and table.version() is not None:
+    kept = StoredTable(table.spark, f"{table.path}/base", partitioning=by_month(CREATED))
+    index = StoredTable(table.spark, f"{table.path}/months", partitioning=by_id_range(DELIVERY))
+    if table.version() is not None and index.version() is None:
         raise ValueError(f"the table at {table.path} was not built from loads, so its base rows are unknown")
-    if merged is not None and merged >= number:
-        return
-    if received not in (merged, number):
-        raise ValueError(f"load {received} was interrupted and must be merged before load {number}")
-    load = load.where(F.isnotnull(DELIVERY))
-    if received != number:
-        kept.append(load, "Every base row merged into the history table, repeats included.", mark=number)
-    base, rows = kept.read(), None
+    load, merged = load.where(F.isnotnull(DELIVERY)), table.mark() or {}
+    loads = merged | {str(number): load.agg(bag_digest(*map(quoted, load.columns))).first()[0]}
+    if loads == merged:
+        return table.read().where(F.col("last_load") == number)
+    for received, digest in (kept.mark() or {}).items():
+        if received not in loads:
+            raise ValueError(f"load {received} was interrupted and must be merged before load {number}")
+        if digest != loads[received]:
+            raise ValueError(f"load {number} has already arrived with other rows")
+    if kept.mark() != loads:
+        kept.append(load, "Every base row merged into the history table, repeats included.", loads)
+    if index.mark() != loads:
+        index.append(load.selectExpr(DELIVERY, _CREATED_MONTH), "The creation months of each delivery.", loads)
     with scratch_scope(table.spark):
-        if merged is not None:
-            rows = materialize(matching(base, _deliveries_affected(base, load), [DELIVERY]))
-            base = Shortlist(rows.select(SHOPPER)).narrow(base, SHOPPER)
+        base, rows = _rows_to_rebuild(kept, index, load) if merged else (load, None)
         rebuilt = build_history_features(base, rows).withColumn("last_load", F.lit(number))
-        table.upsert(rebuilt, [DELIVERY], HISTORY_DESCRIPTION, mark=number)
+        return table.upsert(rebuilt, [DELIVERY], HISTORY_DESCRIPTION, loads)
 
 
 def history_incremental_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, *, cutoff: date = date(2025, 8, 1)
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    table_name: str | None = None,
+    cutoff: date = date(2025, 8, 1),
 ) -> DataFrame:
     """Store the history table of the rows labelled before ``cutoff``, then merge in the later ones as load 2.
 
     A load that is already merged is skipped. Returns the stored rows once per lookback.
     """
-    table = StoredTable.at(spark, target, "history")
+    table = StoredTable.at(spark, target, "history", table_name)
     for number, load in enumerate(loads_by_label_time(read_base(spark, source, LABELLED_AT), [cutoff]), start=1):
         merge_history_load(table, load, number)
     rows = by_lookback(table.read())
     return rows.select(*rows.drop("last_load").columns, "last_load")
 
 
-def history_next_load(spark: SparkSession, source: Source, target: str, *, number: int) -> DataFrame:
+def history_next_load(
+    spark: SparkSession, source: Source, target: str, *, number: int, table_name: str | None = None
+) -> DataFrame:
     """Merge all the source's base rows into the stored history table as load ``number``; return the rows it wrote."""
-    table = StoredTable(spark, target)
-    merge_history_load(table, read_base(spark, source), number)
-    return table.read().where(F.col("last_load") == number)
+    return merge_history_load(StoredTable.at(spark, target, "history", table_name), read_base(spark, source), number)
 
 
 def upsert_verdicts(table: StoredTable, labels: DataFrame) -> None:
@@ -141,7 +175,7 @@ def upsert_verdicts(table: StoredTable, labels: DataFrame) -> None:
     usable = F.isnotnull(DELIVERY) & F.isnotnull("data_source") & has_verdict()
     contenders = labels.where(usable).select(*VERDICT_KEY, *verdict, F.col(LABELLED_AT).alias(first_label))
     if table.version() is not None:
-        contenders = contenders.unionByName(matching(table.read(), contenders, VERDICT_KEY))
+        contenders = contenders.unionByName(matching(table.read_parts_of(contenders), contenders, VERDICT_KEY))
     rank = F.struct(F.isnull(LABELLED_AT), latest_first(LABELLED_AT), F.negative("is_fraud"), F.isnull(CLASS), CLASS)
     winners = (
         contenders.groupBy(*VERDICT_KEY)
@@ -156,38 +190,46 @@ def current_label_upsert(
     source: Source,
     target: str | None = None,
     *,
+    table_name: str | None = None,
     cutoffs: Sequence[date] = (date(2024, 1, 1), date(2025, 1, 1)),
 ) -> DataFrame:
     """Keep a stored table of each delivery's latest verdict per label source, applying the labels in loads.
 
-    The source may hold all labels or just new ones. Without ``cutoffs`` they make a single load.
+    The source may hold all labels or just new ones. Without ``cutoffs`` they make a single load. The table is
+    partitioned by range of delivery ids, and a load reads only the ranges that it touches.
     """
-    table = StoredTable.at(spark, target, "verdicts")
+    table = StoredTable.at(spark, target, "verdicts", table_name, by_id_range(DELIVERY))
     for load in loads_by_label_time(read_table(spark, source, "fraud_labels"), cutoffs):
         upsert_verdicts(table, load)
     return table.read()
 
 
-def _sources_of(deliveries: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The sources, narrowed where that is cheap to what these deliveries and their whole trips need."""
-    own, trips = side_by_side(
-        deliveries.sparkSession,
-        lambda: Shortlist(deliveries.select(DELIVERY)),
-        lambda: Shortlist(deliveries.select(BATCH)),
-    )
-    by_delivery = ("fraud_labels", "order_items", "anomaly_features", "payments", "wages")
-    by_trip = {"deliveries": BATCH, "batches": BATCH, "picking_sets": "id"}
-    return {
-        **tables,
-        **{name: own.narrow(tables[name], DELIVERY) for name in by_delivery},
-        **{name: trips.narrow(tables[name], key) for name, key in by_trip.items()},
-    }
-
-
-def _deliveries_affected(base: DataFrame, load: DataFrame) -> DataFrame:
-    """The load's own deliveries, and those that have one of its rows in their longest lookback."""
-    candidates = Shortlist(load.select(SHOPPER)).narrow(base, SHOPPER).select(*HISTORY_KEY)
+def _labels_wanted(tables: Mapping[str, DataFrame], run_date: date, months: int) -> DataFrame:
+    deliveries = population(tables["deliveries"], run_date, months)
+    return label_join(deliveries.select(DELIVERY, CREATED), tables["fraud_labels"])
+
+
+def _digest_by_month(labels: DataFrame) -> dict[str, str]:
+    digests = labels.groupBy(F.expr(_CREATED_MONTH)).agg(bag_digest(*labels.columns))
+    return {str(month): digest for month, digest in digests.collect()}
+
+
+def _rows_to_rebuild(kept: StoredTable, index: StoredTable, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history needed for the deliveries that a load affects, and all base rows of those deliveries.
+
+    They are the load's own, and those that have one of its rows in their longest lookback.
+    """
+
+    def months_of(rows: DataFrame, month: str = _CREATED_MONTH) -> list[int]:
+        return [found for (found,) in rows.selectExpr(month).distinct().collect()]
+
+    later = kept.read(months_around(months_of(load), after=EIGHTEEN_MONTHS.months))
+    candidates = materialize(matching(later.select(*HISTORY_KEY), load, [SHOPPER]))
     seen = lookback_features(
         load, candidates, key=SHOPPER, time=CREATED, lookbacks=[EIGHTEEN_MONTHS], features=[Count("new")]
     )
-    return seen.where(f"new_{EIGHTEEN_MONTHS.name} > 0").select(DELIVERY).union(load.select(DELIVERY))
+    affected = materialize(seen.where(f"new_{EIGHTEEN_MONTHS.name} > 0").select(DELIVERY).union(load.select(DELIVERY)))
+    months = months_of(matching(index.read_parts_of(affected), affected, [DELIVERY]), "month")
+    rows = materialize(matching(kept.read(months), affected, [DELIVERY]))
+    earlier = kept.read(months_around(months, before=EIGHTEEN_MONTHS.months))
+    return materialize(matching(earlier, rows, [SHOPPER])), rows

@@ -6,6 +6,7 @@ from tillwatch.features.labels import LABEL_COLUMNS
 from tillwatch.history.sql import (
     AGGREGATES,
     BASE,
+    CASE_AGGREGATES,
     KEY,
     KEYED_BASE,
     SPANS,
@@ -32,13 +33,15 @@ def enriched_sql(deliveries: str) -> str:
     return f"SELECT DISTINCT * FROM ({deliveries}) LEFT JOIN ({features.BATCH_FEATURES}) USING (batch_id) {joins}"
 
 
-def history_table_sql(base: str) -> str:
+def history_table_sql(base: str, known_labels: bool = False) -> str:
     """The rows of ``base`` beside the 115 features of each key of their delivery."""
     # Means are cut to 11 decimals so that DISTINCT is not misled by the order in which they were summed.
-    aggregates = {
-        name: f"{sql} * any_value(copies)" if name.startswith("num_") else f"round({sql}, 11)"
-        for name, sql in AGGREGATES.items()
-    }
+    aggregates = {name: sql if name.startswith("num_") else f"round({sql}, 11)" for name, sql in AGGREGATES.items()}
+    if known_labels:
+        is_known = f"{features.LABEL_TIME_UTC} <= anchor.delivery_created_date_time_utc"
+        aggregates |= {name: f"{sql} FILTER ({is_known})" for name, sql in CASE_AGGREGATES.items()}
+    else:
+        aggregates |= {name: f"{AGGREGATES[name]} * any_value(copies)" for name in ("num_orders", *CASE_AGGREGATES)}
     per_key = side_by_side_sql(f"SELECT {KEY}, count(*) AS copies FROM base GROUP BY ALL", "FROM base", aggregates)
     return f"""
     WITH base AS MATERIALIZED ({base})
@@ -73,6 +76,9 @@ HISTORY_FEATURE_TABLE = _once_per_lookback(STORED_HISTORY_TABLE, f"* EXCLUDE ({_
 STORED_TRAINING_HISTORY = history_table_sql(STORED_TRAINING_TABLE)
 SOURCES_TO_HISTORY_TABLE = _once_per_lookback(STORED_TRAINING_HISTORY, ", ".join(HISTORY_HEADLINE_COLUMNS))
 
+STORED_KNOWN_LABEL_HISTORY = history_table_sql(STORED_TRAINING_TABLE, known_labels=True)
+HISTORY_TABLE_KNOWN_LABELS = _once_per_lookback(STORED_KNOWN_LABEL_HISTORY, ", ".join(HISTORY_HEADLINE_COLUMNS))
+
 
 def sampled_history_sql(cap: int = 20_000) -> str:
     same_label = " AND ".join(f"every.{name} IS NOT DISTINCT FROM drawn.{name}" for name in LABEL_COLUMNS)

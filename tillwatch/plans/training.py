@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.domain import (
     BATCH,
@@ -22,9 +23,10 @@ from tillwatch.features.labels import draw_labels, label_classes
 from tillwatch.features.swipes import swipe_measures, with_shopper_attributes
 from tillwatch.features.tracking import tracking_measures
 from tillwatch.features.wages import wage_ratios
-from tillwatch.operators.joins import HotKeys
+from tillwatch.operators.hot_joins import STANDS_FOR, HotKeys
+from tillwatch.operators.joins import lookup_join
 from tillwatch.session import side_by_side
-from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.store import write_table
 from tillwatch.sources.tables import Source, read_tables
 
@@ -60,40 +62,52 @@ HEADLINE_COLUMNS = tuple(
 
 
 def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame, *, labelled: bool) -> DataFrame:
-    """The features, from all sources, of those ``deliveries`` that have a usable label, or of those that have none.
+    """The features, from all sources, of ``deliveries``; if ``labelled``, of those with a usable label, and with it.
 
     A source without a match leaves nulls, and several matches give every combination. Each source loses its
     repeats while it is still narrow, so the wide result has none and needs no de-duplication of its own.
     """
     spark = deliveries.sparkSession
-    repeating = (deliveries, tables["fraud_labels"], tables["anomaly_features"], tables["payments"])
-    hot, trips, own = side_by_side(
+    classes = label_classes(tables["fraud_labels"])
+    tracking = tracking_measures(tables["anomaly_features"]).drop(SHOPPER)
+    payments = swipe_measures(tables["payments"]).drop(BATCH)
+    repeating = {"classes": classes} if labelled else {}
+    repeating |= {"tracking": tracking, "swipes": payments}
+    ids, batches = deliveries.select(DELIVERY, BATCH), tables["batches"]
+    once_per_trip = lookup_join(ids, batches.groupBy(BATCH).agg(F.count("*").alias(STANDS_FOR)), BATCH)
+    hot_trips, hot, trips, own = side_by_side(
         spark,
-        lambda: HotKeys.among(*(rows.select(DELIVERY) for rows in repeating), tables["batches"].select(BATCH)),
+        lambda: HotKeys.among(BATCH, own=ids, trips=batches),
+        lambda: HotKeys.among(DELIVERY, own=once_per_trip, **repeating),
         lambda: batch_features(spark, tables),
         lambda: own_features(deliveries),
     )
-    classes = label_classes(tables["fraud_labels"])
-    tracking = tracking_measures(tables["anomaly_features"]).drop(SHOPPER)
-    items = item_totals(spark, tables)
-    wages = wage_ratios(spark, tables)
-    swipes = with_shopper_attributes(swipe_measures(tables["payments"]).drop(BATCH), tables["actors"])
-
-    # All joins on the delivery share one partitioning; only the last join, on the trip, shuffles again.
-    table = hot.distinct(own, DELIVERY).join(items, DELIVERY, "left").join(wages, DELIVERY, "left")
-    if labelled:
-        table = hot.join(table, hot.distinct(classes, DELIVERY), DELIVERY, "inner")
-    else:
-        classes = classes.select(DELIVERY)
-        table = table.join(classes.distinct(), DELIVERY, "left_anti")
-    for matches in (tracking, swipes):
-        table = hot.join(table, hot.distinct(matches, DELIVERY), DELIVERY)
-    table = hot.join(table, trips, BATCH)
-
-    parts = (own, classes, trips, tracking, items, wages, swipes)
+    items, wages = item_totals(spark, tables), wage_ratios(spark, tables)
+    swipes = with_shopper_attributes(payments, tables["actors"])
+
+    # The trip comes first, while rows are narrow. All joins after it share one partitioning by delivery.
+    with_trips = hot_trips.join({"own": hot_trips.distinct(own), "trips": trips})
+    matches = {name: hot.distinct(rows) for name, rows in (repeating | {"swipes": swipes}).items()}
+    table = hot.join({"own": with_trips, "items": items, "wages": wages, **matches}, inner=["classes"])
+
+    parts = (own, classes if labelled else own, trips, tracking, items, wages, swipes)
     return table.select(*dict.fromkeys(column for part in parts for column in part.columns))
 
 
+def build_feature_rows(tables: Mapping[str, DataFrame], deliveries: DataFrame, *, labelled: bool) -> DataFrame:
+    """As :func:`build_feature_table`, for a small share of all deliveries.
+
+    Each source is first narrowed to them and their whole trips, so that little else is aggregated or joined. Their
+    ids are stored, from which Spark knows whether they are few enough to broadcast.
+    """
+    deliveries = materialize(deliveries.distinct())
+    own, trips = deliveries.select(DELIVERY), deliveries.select(BATCH).distinct()
+    by_delivery = ("fraud_labels", "order_items", "anomaly_features", "payments", "wages")
+    wanted = dict.fromkeys(by_delivery, own) | {"deliveries": trips, "batches": trips, "picking_sets": trips.toDF("id")}
+    narrowed = {name: lookup_join(tables[name], ids, ids.columns[0], "left_semi") for name, ids in wanted.items()}
+    return build_feature_table({**tables, **narrowed}, deliveries, labelled=labelled)
+
+
 def build_training_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 79-column table of the population's labelled deliveries."""
     return build_feature_table(tables, population(tables["deliveries"], run_date, months), labelled=True)
@@ -101,11 +115,11 @@ def build_training_table(tables: Mapping[str, DataFrame], run_date: date, months
 
 def build_scoring_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
     """The 77 non-label columns of the population's deliveries that have no usable label."""
-    return build_feature_table(tables, population(tables["deliveries"], run_date, months), labelled=False)
+    return build_feature_rows(tables, _by_label(tables, run_date, months, "left_anti"), labelled=False)
 
 
-def describe_full_table(run_date: date) -> str:
-    return f"Features and fraud class of every labelled delivery, as of {run_date}."
+def describe_full_table(run_date: date, months: int) -> str:
+    return f"Features and fraud class of every labelled delivery of the last {months} months, as of {run_date}."
 
 
 def training_table(
@@ -113,7 +127,9 @@ def training_table(
     source: Source,
     target: str | None = None,
     *,
+    table_name: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
     cap: int = NEGATIVE_CAP,
     seed: int = 0,
 ) -> DataFrame:
@@ -125,21 +141,41 @@ def training_table(
     description = f"Features and fraud class of labelled deliveries as of {run_date}; non-fraud labels capped at {cap}."
     with scratch_scope(spark):
         sampled = tables | {"fraud_labels": draw_labels(tables["fraud_labels"].drop("review_note"), cap, seed)}
-        return write_table(build_training_table(sampled, run_date), target, description).select(*HEADLINE_COLUMNS)
+        table = build_feature_rows(sampled, _by_label(sampled, run_date, months, "left_semi"), labelled=True)
+        return write_table(table, target, description, table_name).select(*HEADLINE_COLUMNS)
 
 
 def training_table_full(
-    spark: SparkSession, source: Source, target: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    table_name: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Store the training table with all labels, which is the form that history features must be built from."""
-    table = build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date)
-    return write_table(table, target, describe_full_table(run_date)).select(*HEADLINE_COLUMNS)
+    table = build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date, months)
+    return write_table(table, target, describe_full_table(run_date, months), table_name).select(*HEADLINE_COLUMNS)
 
 
 def scoring_table(
-    spark: SparkSession, source: Source, target: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    table_name: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Store the same features for the deliveries without a usable label, so that a model can score them."""
-    table = build_scoring_table(read_tables(spark, source, *TRAINING_SOURCES), run_date)
-    stored = write_table(table, target, f"Features of every unlabelled delivery, as of {run_date}.")
+    with scratch_scope(spark):
+        table = build_scoring_table(read_tables(spark, source, *TRAINING_SOURCES), run_date, months)
+        stored = write_table(table, target, f"Features of every unlabelled delivery, as of {run_date}.", table_name)
     return stored.select(*(column for column in HEADLINE_COLUMNS if column not in (LABELLED_AT, CLASS)))
+
+
+def _by_label(tables: Mapping[str, DataFrame], run_date: date, months: int, how: str) -> DataFrame:
+    """The population, semi-joined or anti-joined with the deliveries that have a usable label."""
+    labelled = label_classes(tables["fraud_labels"]).select(DELIVERY).distinct()
+    return lookup_join(population(tables["deliveries"], run_date, months), labelled, DELIVERY, how)

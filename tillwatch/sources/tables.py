@@ -2,18 +2,27 @@
 
 Every job takes a ``source``. That is either a folder holding ``<name>.parquet`` for each table, or a mapping
 from logical names to paths or DataFrames. A path may also be the target of another job, and DataFrames let
-catalog tables and other formats feed a job.
+catalog tables and other formats feed a job. Timestamps that carry a zone are read as their wall time in UTC.
 """
 
-import hashlib
 from collections.abc import Iterable, Mapping
 from functools import partial
 from os import PathLike
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tillwatch.functions.columns import bag_digest
 from tillwatch.session import side_by_side
 from tillwatch.sources.schemas import DOUBLE, FLAG, LONG, SCHEMAS, TEXT, TIME
 from tillwatch.sources.store import StoredTable
@@ -43,7 +52,10 @@ def locate(source: Source, name: str) -> str | DataFrame:
 
 
 def open_table(spark: SparkSession, source: Source, name: str, needed: Iterable[str] | None = None) -> DataFrame:
-    """A table with all its own columns, once the ``needed`` ones (by default all declared) are found to fit."""
+    """A table with all its own columns, once the ``needed`` ones (by default all declared) are found to fit.
+
+    Declared columns that fit get their declared types, and any others pass through.
+    """
     table = locate(source, name)
     if isinstance(table, str):
         table = _load(spark, table, name)
@@ -58,15 +70,18 @@ def open_table(spark: SparkSession, source: Source, name: str, needed: Iterable[
             problems.append(f"column {column} is {found[column].simpleString()}, not {expected.simpleString()}")
     if problems:
         raise SourceError(f"table {name}: {'; '.join(problems)}")
-    return table
+    casts = {
+        field.name: _as_declared(field.name, kind, field.dataType)
+        for field in declared
+        if isinstance(kind := found.get(field.name), _READABLE_AS[field.dataType]) and kind != field.dataType
+    }
+    return table.withColumns(casts) if casts else table
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table with exactly its declared columns and types."""
     table = open_table(spark, source, name)
-    if table.schema == SCHEMAS[name]:
-        return table
-    return table.select(*(table[field.name].cast(field.dataType) for field in SCHEMAS[name]))
+    return table if table.columns == SCHEMAS[name].names else table.select(*SCHEMAS[name].names)
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
@@ -74,10 +89,23 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, D
     return dict(zip(names, side_by_side(spark, *(partial(read_table, spark, source, name) for name in names))))
 
 
-def fingerprint(tables: Mapping[str, DataFrame]) -> str:
-    """A digest of the names of the files behind the tables, which changes when one is added or removed."""
-    files = sorted(file for table in tables.values() for file in table.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def fingerprint(spark: SparkSession, source: Source, *names: str) -> str | None:
+    """A digest of the name, length and modification time of every file behind the tables.
+
+    There is none if one of them is a DataFrame, whose rows can change while its files do not.
+    """
+    paths = [locate(source, name) for name in names]
+    if any(isinstance(path, DataFrame) for path in paths):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(bag_digest("path", "length", "modificationTime")).first()[0]
+
+
+def _as_declared(column: str, found: DataType, declared: DataType) -> Column:
+    if isinstance(found, TimestampType):
+        # A cast would give the wall time in the session's zone.
+        return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND")
+    return F.col(column).cast(declared)
 
 
 def _load(spark: SparkSession, path: str, name: str) -> DataFrame:
