@@ -23,6 +23,9 @@ def test_options_take_the_types_of_the_parameters():
     command = "shopper_snapshot_backfill --target t --run-date 2025-01-31 --rebuild 2024-01-01 2024-02-01"
     options = build_parser().parse_args(command.split())
     assert (options.run_date, options.rebuild) == (date(2025, 1, 31), [date(2024, 1, 1), date(2024, 2, 1)])
+    options = build_parser().parse_args("training_table --target t --months 6 --table-name capped".split())
+    assert (options.months, options.table_name) == (6, "capped")
+    assert build_parser().parse_args(["fraud_feature_importance", "--no-known-labels"]).known_labels is False
 
 
 @pytest.mark.parametrize("command", ["item_totals", "training_table --source s", "item_totals --table nothing=x"])
@@ -45,3 +48,8 @@ def test_output_outlives_the_scratch_files(spark, awkward, tmp_path):
 def test_tables_can_be_named_one_by_one(spark, awkward, tmp_path):
     main(["item_totals", "--table", f"order_items={awkward}/order_items.parquet", "--output", str(tmp_path)], spark)
     assert_matches_sql(StoredTable(spark, tmp_path).read(), ITEM_TOTALS, awkward)
+
+
+def test_output_can_be_published_under_a_name(spark, awkward):
+    main(["item_totals", "--source", awkward, "--output-name", "totals"], spark)
+    assert_matches_sql(spark.table("totals"), ITEM_TOTALS, awkward)

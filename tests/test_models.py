@@ -1,5 +1,7 @@
 """The models, scored on deliveries they have not learnt from."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, run_sql, source_of
 from tillwatch.domain import CLASS, CREATED, DELIVERY, HONEST, LABELLED_AT
-from tillwatch.features.sql import LABELLED_DELIVERIES, TRUSTED_VERDICTS
+from tillwatch.features.sql import LABEL_TIME_UTC, LABELLED_DELIVERIES, TRUSTED_VERDICTS
 from tillwatch.history.shopper import FEATURE_COLUMNS, HISTORY_KEY, LOOKBACKS
 from tillwatch.history.sql import KEY, KEYED_BASE
 from tillwatch.models import classifier
 from tillwatch.models.anomaly import delivery_anomaly_scores
+from tillwatch.models.backtest import fraud_model_backtest
 from tillwatch.models.classifier import CLASSES, PROBABILITIES
 from tillwatch.models.fraud_class import fraud_class_model, score_unlabelled_deliveries
 from tillwatch.models.history_risk import fraud_risk_from_history
 from tillwatch.models.importance import fraud_feature_importance, loss_without
+from tillwatch.plans.sql import STORED_KNOWN_LABEL_HISTORY
 from tillwatch.plans.training import TRAINING_SOURCES
+from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import read_table, read_tables
 
 LATER = f"{CREATED} >= '2025-03-01'"
@@ -84,6 +89,39 @@ def test_model_copes_with_unseen_classes_and_credits_only_the_telling_column(spa
     assert worth.pop("telling") > 0.3 and max(map(abs, worth.values())) < 0.01
 
 
+def test_every_value_of_a_text_column_is_learnt_and_a_cut_fit_warns(spark):
+    table = spark.range(2000, numPartitions=1).selectExpr(
+        f"id AS {DELIVERY}", "concat('kind ', id % 40) AS kind", f"IF(id % 2 = 0, 'oos', '{HONEST}') AS {CLASS}"
+    )
+    model = classifier.train(table)
+    assert model.stages[-1].summary.totalIterations < classifier.MAX_ITERATIONS
+    predictions = classifier.predict(model, table).collect()
+    assert all((row.predicted_class == "oos") == (row[DELIVERY] % 2 == 0) for row in predictions)
+    with pytest.warns(RuntimeWarning, match="had not settled after 2"):
+        classifier.train(table, max_iterations=2)
+
+
+def test_backtest_learns_from_known_labels_and_rates_each_class(spark, samples, later_classes, tmp_path):
+    months = [date(2024, 2, 1), date(2025, 6, 1), date(2025, 8, 1)]
+    result = fraud_model_backtest(spark, samples, tmp_path / "p", tmp_path / "report", test_months=months).toPandas()
+    assert result[DELIVERY].is_unique and np.allclose(result[list(PROBABILITIES)].sum(axis=1), 1)
+    assert StoredTable(spark, tmp_path / "report").read().count() == result["test_month"].nunique() * len(CLASSES)
+    known_at = f"greatest({CREATED}, {LABEL_TIME_UTC}) AS known_at"
+    examples = f"FROM ({STORED_KNOWN_LABEL_HISTORY}) WHERE {CLASS} IS NOT NULL AND {LABELLED_AT} IS NOT NULL"
+    known = run_sql(f"SELECT {known_at} {examples}", samples).to_pandas()["known_at"]
+    for month, rows in result.groupby("test_month"):
+        assert set(rows["num_training_rows"]) == {(known < pd.Timestamp(month)).sum()}
+        for name, own in rows.groupby("actual_class"):
+            hits, predicted = (own["predicted_class"] == name).sum(), (rows["predicted_class"] == name).sum()
+            chances = rows[PROBABILITIES[CLASSES.index(name)]]
+            area = area_under_roc(rows["actual_class"] == name, chances) if len(own) < len(rows) else np.nan
+            expected = [hits / predicted if predicted else np.nan, hits / len(own), area]
+            np.testing.assert_allclose(own[["class_precision", "class_recall", "class_auc"]], [expected] * len(own))
+    later = result[result["test_month"] > months[0]].set_index(DELIVERY)
+    assert later["actual_class"].to_dict() == later_classes[later.index].to_dict()
+    assert later.groupby("actual_class")["class_auc"].mean().mean() > 0.75
+
+
 def test_nothing_to_learn_from_or_load_is_reported(spark, tmp_path):
     with pytest.raises(ValueError, match="no labelled deliveries"):
         classifier.train(source_of(spark)["history_base"])

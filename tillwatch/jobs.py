@@ -7,8 +7,8 @@ from tillwatch.features import batches, deliveries, items, labels, swipes, track
 from tillwatch.handovers import graph
 from tillwatch.history import baselines, shopper
 from tillwatch.history import fraud as fraud_history
-from tillwatch.models import anomaly, fraud_class, history_risk, importance
-from tillwatch.plans import history_table, refresh, snapshots, training
+from tillwatch.models import anomaly, backtest, fraud_class, history_risk, importance
+from tillwatch.plans import history_table, publishing, refresh, snapshots, training
 from tillwatch.reports import estimates, measures
 from tillwatch.reports import fraud as fraud_reports
 from tillwatch.streaming import history as history_stream
@@ -24,6 +24,8 @@ JOBS = {
         history_table.history_feature_table,
         history_table.sources_to_history_table,
         history_table.training_table_with_history,
+        history_table.history_table_known_labels,
+        publishing.publish_named_tables,
         refresh.training_table_merge,
         refresh.history_incremental_refresh,
         refresh.history_next_load,
@@ -81,6 +83,7 @@ JOBS = {
         fraud_class.fraud_class_model,
         fraud_class.score_unlabelled_deliveries,
         importance.fraud_feature_importance,
+        backtest.fraud_model_backtest,
         history_risk.fraud_risk_from_history,
         anomaly.delivery_anomaly_scores,
     )

@@ -5,14 +5,15 @@ of the rows, and each training pass is one aggregation of fixed size.
 """
 
 import uuid
+import warnings
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -24,8 +25,12 @@ CLASSES = (HONEST, *FRAUD_CLASSES)
 PROBABILITIES = tuple(f"p_{name.replace('-', '_')}" for name in CLASSES)
 DEFAULT_SPLIT_DATE = date(2025, 3, 1)
 
-# A text column gets an indicator for each of its most frequent values; all rarer ones share the baseline.
-MAX_CATEGORIES = 16
+# A fit runs until its loss changes by less than the tolerance. The limit only ends one that does not settle.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 500
+
+# Every value of a text column, null included, marks two of this many slots, so that hardly two values look alike.
+TEXT_SLOTS = 256
 # A term is named after the column it encodes, followed by this and its role.
 TERM_SEPARATOR = "__"
 
@@ -42,19 +47,31 @@ def with_label(table: DataFrame) -> DataFrame:
     return table.where(F.col(CLASS).isin(*CLASSES)).withColumn("label", place)
 
 
-def train(table: DataFrame) -> PipelineModel:
+def fit_until_settled(
+    regression: LogisticRegression, examples: DataFrame, max_iterations: int
+) -> LogisticRegressionModel:
+    """Fit to within ``TOLERANCE``, and warn if that takes more than ``max_iterations``."""
+    model = regression.setTol(TOLERANCE).setMaxIter(max_iterations).fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the fit had not settled after {max_iterations} iterations", RuntimeWarning, stacklevel=2)
+    return model
+
+
+def train(table: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn the class from every numeric and text column of ``table`` other than the ids and the class itself."""
-    terms = _terms(table.drop(*_NEVER_INPUTS))
     examples = with_label(table)
     if examples.isEmpty():
         raise ValueError("there are no labelled deliveries to learn from")
-    encoding = ", ".join(f"{sql} AS {name}" for name, sql in terms.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {encoding} FROM __THIS__"),
-        VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5, maxIter=25),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    encoding = PipelineModel(_encoders(table.drop(*_NEVER_INPUTS)))
+    regression = LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5)
+    fitted = fit_until_settled(regression, encoding.transform(examples).select("label", "features"), max_iterations)
+    return PipelineModel([*encoding.stages, fitted])
+
+
+def encoded_columns(model: PipelineModel) -> list[str]:
+    """For each place in the model's feature vector, the table column that it encodes."""
+    terms = (term.rpartition(TERM_SEPARATOR) for term in model.stages[-2].getInputCols())
+    return [column for column, _, role in terms for _ in range(TEXT_SLOTS if role == "slots" else 1)]
 
 
 def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
@@ -93,22 +110,17 @@ def _versions(root: SharedPath) -> list[int]:
     return [int(name) for name in root.names() if name.isdigit()]
 
 
-def _terms(inputs: DataFrame) -> dict[str, str]:
-    """SQL for the model's terms. Numbers are damped by asinh, and that one is missing is a signal of its own."""
-    terms = {}
+def _encoders(inputs: DataFrame) -> list[Transformer]:
+    """The stages that make ``features``. Numbers are damped by asinh, and that one is missing is a signal too."""
+    terms, texts, hashers = {}, {}, []
     for field in inputs.schema:
+        prefix = f"{field.name}{TERM_SEPARATOR}"
         if isinstance(field.dataType, NumericType):
-            terms[f"{field.name}{TERM_SEPARATOR}value"] = f"coalesce(asinh({field.name}), 0D)"
-            terms[f"{field.name}{TERM_SEPARATOR}missing"] = f"DOUBLE({field.name} IS NULL)"
-    texts = [field.name for field in inputs.schema if isinstance(field.dataType, StringType)]
-    if texts:
-        frequent = (
-            inputs.unpivot([], texts, "name", "text")
-            .groupBy("name", F.xxhash64("text").alias("digest"))
-            .count()
-            .withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "digest")))
-            .where(F.col("place") <= MAX_CATEGORIES)
-        )
-        for name, place, digest in sorted(frequent.select("name", "place", "digest").collect()):
-            terms[f"{name}{TERM_SEPARATOR}category{place}"] = f"DOUBLE(xxhash64({name}) = {digest}L)"
-    return terms
+            terms[f"{prefix}value"] = f"coalesce(asinh({field.name}), 0D)"
+            terms[f"{prefix}missing"] = f"DOUBLE({field.name} IS NULL)"
+        elif isinstance(field.dataType, StringType):
+            texts[f"{prefix}marks"] = f"array(xxhash64(0, {field.name}), xxhash64(1, {field.name}))"
+            hashers.append(HashingTF(inputCol=f"{prefix}marks", outputCol=f"{prefix}slots", numFeatures=TEXT_SLOTS))
+    encoding = ", ".join(f"{sql} AS {name}" for name, sql in (terms | texts).items())
+    assembler = VectorAssembler(inputCols=[*terms, *(each.getOutputCol() for each in hashers)], outputCol="features")
+    return [SQLTransformer(statement=f"SELECT *, {encoding} FROM __THIS__"), *hashers, assembler]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.domain import DEFAULT_RUN_DATE, DELIVERY
 from tillwatch.functions.columns import named
 from tillwatch.models import classifier
-from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, PROBABILITIES, created_before
+from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, PROBABILITIES, created_before
 from tillwatch.plans.training import TRAINING_SOURCES, build_scoring_table, build_training_table
 from tillwatch.sources.scratch import materialize, new_folder, scratch_scope
 from tillwatch.sources.store import write_table
@@ -23,15 +23,19 @@ def fraud_class_model(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     split_date: date = DEFAULT_SPLIT_DATE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train the class model on deliveries before ``split_date``, store it, and predict the later ones with it.
 
     The model becomes the newest version in the folder ``target``, which :func:`score_unlabelled_deliveries` can use.
+    The fit runs until its loss settles, and warns if ``max_iterations`` are not enough for that.
     """
     model_folder = target or new_folder(spark, "class-model")
-    table = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
-    classifier.save(spark, classifier.train(table.where(created_before(split_date))), model_folder)
-    return classifier.predict(classifier.load(spark, model_folder), table.where(~created_before(split_date)))
+    with scratch_scope(spark):
+        table = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
+        classifier.save(spark, classifier.train(table.where(created_before(split_date)), max_iterations), model_folder)
+        predictions = classifier.predict(classifier.load(spark, model_folder), table.where(~created_before(split_date)))
+        return write_table(predictions, None, f"Classes predicted by the model at {model_folder}.")
 
 
 def score_unlabelled_deliveries(
@@ -39,6 +43,7 @@ def score_unlabelled_deliveries(
     source: Source,
     target: str | None = None,
     *,
+    table_name: str | None = None,
     model_folder: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     min_probability: float = 0.25,
@@ -49,12 +54,13 @@ def score_unlabelled_deliveries(
     """
     tables = read_tables(spark, source, *TRAINING_SOURCES)
     model_folder = model_folder or _train_on_everything(spark, tables, run_date)
-    scores = classifier.predict(classifier.load(spark, model_folder), build_scoring_table(tables, run_date))
     honest, *fraud = PROBABILITIES
     suspicion = named(fraud_probability=1 - F.col(honest), suspected_class=classifier.likeliest(fraud))
-    queue = scores.select(DELIVERY, *suspicion, *fraud).where(F.col("fraud_probability") >= min_probability)
     description = f"Unlabelled deliveries as of {run_date} that the model at {model_folder} suspects of fraud."
-    return write_table(queue, target, description)
+    with scratch_scope(spark):
+        scores = classifier.predict(classifier.load(spark, model_folder), build_scoring_table(tables, run_date))
+        queue = scores.select(DELIVERY, *suspicion, *fraud).where(F.col("fraud_probability") >= min_probability)
+        return write_table(queue, target, description, table_name)
 
 
 def _train_on_everything(spark: SparkSession, tables: Mapping[str, DataFrame], run_date: date) -> str:

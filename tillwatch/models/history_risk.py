@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.domain import CLASS, CREATED, IS_FRAUD_CASE, LABELLED_AT, SHOPPER
 from tillwatch.history.fraud import once_labelled
 from tillwatch.history.shopper import HISTORY_KEY, LOOKBACKS, read_base, with_whole_key
-from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, created_before
+from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, created_before, fit_until_settled
 from tillwatch.operators.aggregates import Count
 from tillwatch.operators.visibility import visible_counts
 from tillwatch.sources.scratch import materialize
@@ -20,7 +20,9 @@ from tillwatch.sources.tables import Source
 PRIOR_FRAUD, PRIOR_HONEST = 0.5, 4.5
 
 
-def fraud_risk_from_history(spark: SparkSession, source: Source, *, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
+def fraud_risk_from_history(
+    spark: SparkSession, source: Source, *, split_date: date = DEFAULT_SPLIT_DATE, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The chance that each delivery from ``split_date`` on is fraud, learnt from the earlier ones.
 
     The inputs are the odds of fraud in the shopper's record and its length, per lookback. A record holds only
@@ -41,7 +43,7 @@ def fraud_risk_from_history(spark: SparkSession, source: Source, *, split_date:
     earlier = examples.where(created_before(split_date) & F.isnotnull("label"))
     if earlier.isEmpty():
         raise ValueError(f"there are no labelled deliveries before {split_date} to learn from")
-    model = LogisticRegression(regParam=0.005, maxIter=25).fit(earlier)
+    model = fit_until_settled(LogisticRegression(regParam=0.005), earlier, max_iterations)
     scored = model.transform(examples.where(~created_before(split_date)))
     return scored.select(*HISTORY_KEY, (1 - vector_to_array("probability")[0]).alias("fraud_probability"))
 

@@ -6,35 +6,51 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.domain import DEFAULT_RUN_DATE
+from tillwatch.history.fraud import build_known_label_features
 from tillwatch.history.shopper import FEATURES, LOOKBACKS, build_history_features
-from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, TERM_SEPARATOR, created_before, train, with_label
+from tillwatch.models import classifier
+from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, created_before, encoded_columns, with_label
 from tillwatch.operators.lookback import feature_names
 from tillwatch.plans.training import TRAINING_SOURCES, build_training_table
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.tables import Source, read_tables
 
 
 def fraud_feature_importance(
-    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, split_date: date = DEFAULT_SPLIT_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    split_date: date = DEFAULT_SPLIT_DATE,
+    known_labels: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Rank the features of the 194-column table, and its five lookbacks as wholes, by their worth to the class model.
 
     The model learns from deliveries before ``split_date``. ``importance`` is how much its log loss on the later
     ones rises when a feature, or all features of a lookback, are held at their means. Near or below 0, the model
     gains nothing from them. ``kind`` is ``feature`` or ``lookback``, and ``place`` ranks within a kind.
+
+    With ``known_labels`` the table is that of :func:`history_table_known_labels`. Without, its fraud counts include
+    labels from a delivery's future, which flatters the short lookbacks.
     """
-    training = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
-    table = materialize(build_history_features(training))
-    model = train(table.where(created_before(split_date)))
+    add_history = build_known_label_features if known_labels else build_history_features
     lookbacks = {lookback.name: feature_names([lookback], FEATURES) for lookback in LOOKBACKS}
-    features = {column: [column] for column in _encoded_columns(model)}
-    rises = loss_without(model, with_label(table.where(~created_before(split_date))), features | lookbacks)
+    with scratch_scope(spark):
+        training = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
+        table = materialize(add_history(training))
+        model = classifier.train(table.where(created_before(split_date)), max_iterations)
+        features = {column: [column] for column in encoded_columns(model)}
+        rises = loss_without(model, with_label(table.where(~created_before(split_date))), features | lookbacks)
+        # There is a row per column, so the result can outlive the tables that it was measured on.
+        rises = spark.createDataFrame(rises.toArrow())
     kind = F.when(F.col("name").isin(*lookbacks), "lookback").otherwise("feature")
     return rises.select(
         kind.alias("kind"),
@@ -54,9 +70,12 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
     encoded = model.transform(examples).where(F.col("label") < regression.numClasses).select("label", "features")
     if encoded.isEmpty():
         raise ValueError("there are no labelled deliveries to measure importance on")
-    means = encoded.agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
     weights, intercepts = regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()
-    columns = _encoded_columns(model)
+    # Most slots of the text columns have no weight, and need not be carried along.
+    used = np.flatnonzero(weights.any(axis=1)).tolist() or [0]
+    encoded = VectorSlicer(inputCol="features", outputCol="used", indices=used).transform(encoded)
+    means = encoded.agg(Summarizer.mean(F.col("used"))).first()[0].toArray()
+    weights, columns = weights[used], np.array(encoded_columns(model))[used]
     terms_of = {name: np.flatnonzero(np.isin(columns, members)) for name, members in groups.items()}
 
     def rises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +93,8 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
             yield pa.record_batch({"name": list(terms_of), "rise": rise, "examples": [len(labels)] * len(rise)})
 
     return (
-        encoded.select("label", vector_to_array("features").alias("terms"))
+        encoded.select("label", vector_to_array("used").alias("terms"))
         .mapInArrow(rises, "name string, rise double, examples long")
         .groupBy("name")
         .agg((F.sum("rise") / F.sum("examples")).alias("importance"))
     )
-
-
-def _encoded_columns(model: PipelineModel) -> list[str]:
-    """For each of the model's terms, the table column it encodes."""
-    return [term.rpartition(TERM_SEPARATOR)[0] for term in model.stages[-2].getInputCols()]
