@@ -2,6 +2,7 @@
 
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -30,14 +31,18 @@ JOBS_BY_INPUT = {
         "store_picking_lookback",
         "label_delay_percentiles",
         "feature_separation",
+        "shopper_mismatch_audit",
+        "new_delivery_history",
     ],
 }
 
 
 @pytest.fixture(scope="module")
-def sources(awkward, samples, tmp_path_factory) -> dict[str, str]:
-    empty = write_source(tmp_path_factory.mktemp("empty"))
-    return {"awkward": awkward, "hot": awkward, "samples": samples, "empty": empty}
+def sources(request, awkward, tmp_path_factory) -> dict[str, str]:
+    folders = {"awkward": awkward, "hot": awkward, "empty": write_source(tmp_path_factory.mktemp("empty"))}
+    with suppress(pytest.skip.Exception):
+        folders["samples"] = request.getfixturevalue("samples")
+    return folders
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +56,12 @@ def results(request, spark, sources):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["rows"], case["name"]): pool.submit(run, **case) for case in selected}
+        yield {(case["rows"], case["name"]): pool.submit(run, **case) for case in selected if case["rows"] in sources}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("rows", "name"), [(rows, name) for rows, names in JOBS_BY_INPUT.items() for name in names])
 def test_job_matches_its_sql(results, sources, rows, name):
+    if rows not in sources:
+        pytest.skip("there are no sample tables")
     assert_matches_sql(results[rows, name].result(), sql_for(name), sources[rows])
