@@ -104,7 +104,7 @@ def run_sql(sql: str, source: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:
         for path in Path(source).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in sql:
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 

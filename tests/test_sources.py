@@ -11,7 +11,7 @@ from tillwatch.sources import store
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.partitions import NO_MONTH, months_around
 from tillwatch.sources.schemas import SCHEMAS
-from tillwatch.sources.scratch import materialize, scratch_scope, shared_folder
+from tillwatch.sources.scratch import materialize, materialize_outcome, scratch_scope, shared_folder
 from tillwatch.sources.store import REMOVED, StoredTable, write_table
 from tillwatch.sources.tables import SourceError, read_table, read_tables
 
@@ -169,6 +169,17 @@ def test_scratch_scope_removes_only_what_was_made_inside(spark):
     assert outside.count() == 3
 
 
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    step_files = []
+
+    def build():
+        step_files.extend((step := materialize(spark.range(3))).inputFiles())
+        return step.where("id > 0")
+
+    assert materialize_outcome(spark, build).count() == 2
+    assert step_files and not any(SharedPath(spark, file).exists() for file in step_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of node ids, each ``node`` linked to another, and the smallest id in its ``component``."""
     downwards = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = materialize(downwards.distinct())
-    while True:
-        links = materialize(_keep_one_parent(_skip_to_grandparents(links)))
-        if links.where("moved").isEmpty():
-            break
+
+    def contracted() -> DataFrame:
+        links = materialize(downwards.distinct())
+        while True:
+            links = materialize(_keep_one_parent(_skip_to_grandparents(links)))
+            if links.where("moved").isEmpty():
+                return links
+
+    links = materialize_outcome(edges.sparkSession, contracted)
     return links.selectExpr("node", "parent AS component").union(links.select("parent", "parent").distinct())
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,7 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than checkpointed, so that later reads prune columns and Spark
     knows their true size when it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = f"{_open_scope.get() or new_folder(spark, 'scratch')}/{uuid.uuid4().hex}"
+    return _written(rows, _new_scratch_path(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove whatever it materialized on the way."""
+    path = _new_scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(build(), path)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    return f"{_open_scope.get() or new_folder(spark, 'scratch')}/{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
