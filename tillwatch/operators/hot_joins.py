@@ -61,38 +61,47 @@ class HotKeys:
     def join(self, sides: Mapping[str, DataFrame], inner: Collection[str] = ()) -> DataFrame:
         """Join each side in turn to the first: by a left join, unless it is named in ``inner``.
 
-        A side that was not counted has at most one row per key. Without a hot key these are plain joins, which all
-        share one partitioning.
+        A side that was not counted is an aggregate, with at most one row per key. Without a hot key these are plain
+        joins, which all share one partitioning.
         """
         (first_name, table), *others = sides.items()
-        left_rows = self._rows_of(first_name)
+        left_rows, steady = self._rows_of(first_name), table.columns
         for name, right in others:
             right_rows = np.where(self.sizes[self.key].is_null(), 1.0, self._rows_of(name))
-            table = self._on_grid(table, right, "inner" if name in inner else "left", left_rows, right_rows)
+            # A floating-point sum can differ when a lost task is rerun, and must not move its row to another cell.
+            if name in self.sizes.column_names:
+                steady = [*steady, *right.columns]
+            grids = self._grids(left_rows, right_rows)
+            how = "inner" if name in inner else "left"
+            table = self._on_grids(table, right, how, grids, steady) if len(grids) else table.join(right, self.key, how)
             left_rows = left_rows * right_rows
         return table
 
     def _rows_of(self, side: str) -> np.ndarray:
         return np.maximum(self.sizes[side], 1.0) if side in self.sizes.column_names else np.ones(len(self.sizes))
 
-    def _on_grid(
-        self, left: DataFrame, right: DataFrame, how: str, left_rows: np.ndarray, right_rows: np.ndarray
+    def _grids(self, left_rows: np.ndarray, right_rows: np.ndarray) -> pa.Table:
+        """The keys that need several cells. Cells with equally many rows from either side need the fewest copies."""
+        cells = np.minimum(np.ceil(left_rows * right_rows / self.piece_size), MAX_PIECES)
+        heights = np.clip(np.rint(np.sqrt(cells * left_rows / right_rows)), 1, cells).astype(np.int32)
+        widths = np.ceil(cells / heights).astype(np.int32)
+        return pa.table({"_hot": self.sizes[self.key], "_height": heights, "_width": widths}).filter(cells > 1)
+
+    def _on_grids(
+        self, left: DataFrame, right: DataFrame, how: str, grids: pa.Table, steady: Collection[str]
     ) -> DataFrame:
-        pieces = np.minimum(np.ceil(left_rows * right_rows / self.piece_size), MAX_PIECES)
-        if not (pieces > 1).any():
-            return left.join(right, self.key, how)
-        # Cells with equally many rows from either side need the fewest copies.
-        heights = np.clip(np.rint(np.sqrt(pieces * left_rows / right_rows)), 1, pieces).astype(np.int32)
-        grids = {"_hot": self.sizes[self.key], "_height": heights, "_width": np.ceil(pieces / heights).astype(np.int32)}
+        """Join cell by cell. A row's place on its key's grid follows from its ``steady`` columns."""
         spark = left.sparkSession
-        grids = F.broadcast(spark.createDataFrame(pa.table(grids).filter(pieces > 1)))
+        shapes = F.broadcast(spark.createDataFrame(grids))
+        cells = int(grids["_height"].to_numpy().astype(np.int64) @ grids["_width"].to_numpy())
         # A number of its own keeps Spark from merging these tasks again for reading so little.
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(int(pieces[pieces > 1].sum()), MAX_PIECES))
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(cells, MAX_PIECES))
 
         def in_cells(rows: DataFrame, own: str, copied: str) -> DataFrame:
-            placed = rows.join(grids, F.col(self.key).eqNullSafe(F.col("_hot")), "left").fillna(1, [own, copied])
+            hashed = quoted(*(column for column in rows.columns if column in steady))
+            placed = rows.join(shapes, F.col(self.key).eqNullSafe(F.col("_hot")), "left").fillna(1, [own, copied])
             return (
-                placed.withColumn(f"_at{own}", F.expr(f"INT(pmod(xxhash64({quoted(*rows.columns)}), {own}))"))
+                placed.withColumn(f"_at{own}", F.expr(f"INT(pmod(xxhash64({hashed}), {own}))"))
                 .withColumn(f"_at{copied}", F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
                 .repartition(tasks, self.key, "_at_height", "_at_width")
                 .drop("_hot", "_height")
