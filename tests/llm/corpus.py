@@ -2,11 +2,17 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import frame
+from tillwatch.llm.queries import SCHEMAS
 
 # Names that the operators use for their own working columns.
 CLASHING = ("key", "number", "line", "count", "digest", "first", "found", "token", "_route", "_spare0", "odd.name")
@@ -49,6 +55,15 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
+    """A folder with the given tables; all others are empty."""
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def collected(rows: DataFrame) -> list[dict]:
     """The rows, once any clashing columns among them are found untouched."""
     found = rows.toArrow().to_pylist()

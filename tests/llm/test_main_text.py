@@ -8,6 +8,7 @@ from tests.llm.corpus import collected, prose, with_clashing_columns
 from tests.support import frame
 from tillwatch.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_weights, label_by_markup
 
+PAGES = "page_id long, html string"
 HEAD = '<!DOCTYPE html><head><title>Site</title><style>p{margin:0}</style><script>var a = "</p>x";</script></head>'
 LINKS = "".join(f'<li><a href="/?a>{number}">Section {number}</a>' for number in range(6))
 
@@ -30,7 +31,7 @@ def opaque_page(seed: int) -> str:
 
 
 def extracted(spark, weights: TokenWeights, pages: list[str | None]) -> list[str]:
-    rows = frame(spark, "page_id long, html string, text string", [(*row, "old") for row in enumerate(pages)])
+    rows = frame(spark, f"{PAGES}, text string", [(*row, "old") for row in enumerate(pages)])
     found = collected(extract_main_text(with_clashing_columns(rows), weights))
     return [row["text"] for row in sorted(found, key=lambda row: row["page_id"])]
 
@@ -38,7 +39,7 @@ def extracted(spark, weights: TokenWeights, pages: list[str | None]) -> list[str
 @pytest.fixture(scope="module")
 def weights(spark) -> TokenWeights:
     pages = [None, "<p>bare", *map(marked_page, range(30))]
-    return fit_weights(label_by_markup(frame(spark, "html string", zip(pages))))
+    return fit_weights(label_by_markup(frame(spark, PAGES, enumerate(pages))))
 
 
 @settings(database=None)
@@ -82,7 +83,7 @@ def test_odd_pages(spark, weights):
         f"<article><p>{'<p>'.join(long)}": "\n".join(long),
     }
     assert extracted(spark, weights, [*cases, ""]) == [*cases.values(), ""]
-    assert extracted(spark, fit_weights(label_by_markup(frame(spark, "html string", []))), []) == []
+    assert extracted(spark, fit_weights(label_by_markup(frame(spark, PAGES, []))), []) == []
 
 
 def test_labels_teach_a_layout_whose_markup_says_nothing(spark, weights):

@@ -2,15 +2,11 @@
 
 import hashlib
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, collected, in_any_order, prose, with_clashing_columns
-from tillwatch.llm.queries import SCHEMAS, read_corpus_table
+from tests.llm.corpus import ODD_ROWS, collected, in_any_order, prose, with_clashing_columns, write_corpus
+from tillwatch.llm.queries import read_corpus_table
 from tillwatch.sources.scratch import materialize
 
 CLEAN = {number: prose(80, number) for number in range(200)}
@@ -26,14 +22,6 @@ PLANTED = {
 FOOTER = "\nAll rights are reserved"
 
 
-def write_corpus(folder, **tables) -> str:
-    for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_removes_its_own_faults_and_nothing_clean(spark, tmp_path):
     texts = {number: text + FOOTER * (number >= 150) for number, text in CLEAN.items()} | JUNK | TOXIC | PLANTED
     folder = write_corpus(

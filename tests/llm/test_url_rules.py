@@ -27,7 +27,7 @@ def labelled_urls() -> list[tuple[str, set[str], bool]]:
 @pytest.fixture(scope="module")
 def rules(spark):
     rows = [(url, blocked) for url, _, blocked in labelled_urls()]
-    return mine_block_rules(frame(spark, LABELLED, rows + rows[:50] + [("https://news.test/", None)]))
+    return mine_block_rules(frame(spark, LABELLED, rows + rows[:50] + [("https://news.test/", None)]), min_count=10)
 
 
 def test_rules_equal_those_of_counting_all_combinations(rules):

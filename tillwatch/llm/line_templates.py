@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import document_key, let, text_of, with_looked_up
 from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_outcome
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s\d\p{L}]*+\p{L}[^\s\d]*+(?!\S)"
@@ -57,18 +57,7 @@ def drop_recurring_lines(
     lines = docs.select(key.alias("key"), text.alias("text")).select(
         "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, min_documents))
-    recurring = (
-        templated.select("template", "key")
-        .distinct()
-        .groupBy("template")
-        .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
-        .where(F.col("documents") >= min_documents)
-    )
-    dropped = lookup_join(templated, recurring, "template", "inner")
-    if keep_first:
-        dropped = dropped.where(F.col("key") != F.col("first"))
-    numbers = materialize(dropped.groupBy("key").agg(F.collect_list("number").alias("numbers")))
+    numbers = materialize_outcome(docs.sparkSession, lambda: _lines_to_drop(lines, tree, min_documents, keep_first))
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
     def cleaned(found: Column) -> dict[str, Column]:
@@ -82,6 +71,22 @@ def drop_recurring_lines(
     return with_looked_up(docs, key, numbers, cleaned)
 
 
+def _lines_to_drop(lines: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool) -> DataFrame:
+    """The ``key`` of each document that loses lines, and their ``numbers``."""
+    templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, min_documents))
+    recurring = (
+        templated.select("template", "key")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
+        .where(F.col("documents") >= min_documents)
+    )
+    dropped = lookup_join(templated, recurring, "template", "inner")
+    if keep_first:
+        dropped = dropped.where(F.col("key") != F.col("first"))
+    return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"))
+
+
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each non-blank line as the hashes of its ``leaf`` and its ``fields``."""
     line = F.col("line")

@@ -58,9 +58,12 @@ class TokenWeights:
         return -math.log(1 - share) if kind == "word" else math.log(share)
 
 
-def label_by_markup(pages: DataFrame, *, max_pages: int = 2_000, html_column: str = "html") -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, *, max_pages: int = 2_000, id_column: str = "page_id", html_column: str = "html"
+) -> DataFrame:
     """Labels that cost nothing: the ``html`` and ``text`` of those of ``max_pages`` pages that mark their article."""
-    sample = repeatable_sample(pages.select(text_of(html_column).alias("html")), F.col("html"), max_pages)
+    numbered = pages.select(F.col(id_column).alias("id"), text_of(html_column).alias("html"))
+    sample = repeatable_sample(numbered, F.col("id"), max_pages).drop("id")
     marked_text = batch_function(pages.sparkSession, _marked_texts, "string").asNondeterministic()
     return sample.withColumn("text", marked_text("html")).where(F.isnotnull("text"))
 
@@ -70,8 +73,8 @@ def fit_weights(labelled: DataFrame, *, max_features: int = 100_000) -> TokenWei
 
     The ``max_features`` commonest features are kept. Rows with a null are ignored, and none at all give the priors.
     """
-    row_type = ", ".join(f"{name}: string" for name in _FEATURE_COLUMNS)
-    count = batch_function(labelled.sparkSession, _count_features, f"array<struct<{row_type}, inside: long, seen: long>>")
+    fields = ", ".join(f"{name}: string" for name in _FEATURE_COLUMNS)
+    count = batch_function(labelled.sparkSession, _count_features, f"array<struct<{fields}, inside: long, seen: long>>")
     *general, style = map(F.col, _FEATURE_COLUMNS)
     counts = (
         labelled.dropna(subset=["html", "text"])

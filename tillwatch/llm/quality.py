@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import batch_function, repeatable_sample, text_of, with_derived
 from tillwatch.llm.views import ViewClassifier, content_view, metadata_view, probability
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_scope
 
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _SCORES = ("content_score", "metadata_score", "score")
@@ -78,30 +78,15 @@ def co_train(
     documents, are ignored. Without any label the model scores every document 0.5.
     """
     spark, text = docs.sparkSession, text_of(text_column)
-    hashed_columns = _hashed(training.metadata_columns)
-    views = materialize(
-        docs.select(
-            F.col(id_column).alias("id"),
-            F.xxhash64(text).alias("example"),
-            batch_function(spark, content_view, "array<int>")(text).alias("content"),
-            batch_function(spark, metadata_view, "array<int>")(text, hashed_columns).alias("metadata"),
-        )
+    views = docs.select(
+        F.col(id_column).alias("id"),
+        F.xxhash64(text).alias("example"),
+        batch_function(spark, content_view, "array<int>")(text).alias("content"),
+        batch_function(spark, metadata_view, "array<int>")(text, _hashed(training.metadata_columns)).alias("metadata"),
     )
     known = labels.where(F.isnotnull("good")).groupBy(F.col(id_column).alias("id")).agg(F.min("good").alias("good"))
-    labelled = materialize(views.join(known, "id").groupBy("example").agg(F.min("good").alias("good")))
-    is_held_out = F.pmod("example", F.lit(1000)) < 1000 * training.held_out
-    pupils = F.when(is_held_out, F.array()).otherwise(F.lit(list(_OTHER_VIEW)))
-    sample = repeatable_sample(labelled, F.col("example"), training.max_labelled)
-    lessons = _with_views(sample.withColumn("pupils", pupils), views)
-    n_labels, taken = len(lessons), labelled.select("example")
-    model = _fit(lessons, n_labels, training)
-    for _ in range(training.rounds):
-        sure = materialize(_confident_labels(views, model, training.confidence).join(taken, "example", "left_anti"))
-        drawn = repeatable_sample(sure, F.struct("example", "good"), training.pseudo_labels_per_round)
-        lessons = pa.concat_tables([lessons, _with_views(drawn, views)], promote_options="permissive")
-        taken = taken.union(drawn.select("example"))
-        model = _fit(lessons, n_labels, training)
-    return model
+    with scratch_scope(spark):
+        return _train_in_rounds(materialize(views), known, training)
 
 
 def score_quality(
@@ -132,6 +117,23 @@ def _hashed(columns: Sequence[str]) -> Column:
     return F.array(*(F.hash(F.lit(column), column) for column in columns)).cast("array<int>")
 
 
+def _train_in_rounds(views: DataFrame, known: DataFrame, training: CoTraining) -> QualityModel:
+    labelled = materialize(views.join(known, "id").groupBy("example").agg(F.min("good").alias("good")))
+    is_held_out = F.pmod("example", F.lit(1000)) < 1000 * training.held_out
+    pupils = F.when(is_held_out, F.array()).otherwise(F.lit(list(_OTHER_VIEW)))
+    sample = repeatable_sample(labelled, F.col("example"), training.max_labelled)
+    lessons = _with_views(sample.withColumn("pupils", pupils), views)
+    n_labels, taken = len(lessons), labelled.select("example")
+    model = _fit(lessons, n_labels, training)
+    for _ in range(training.rounds):
+        sure = materialize(_confident_labels(views, model, training.confidence).join(taken, "example", "left_anti"))
+        drawn = repeatable_sample(sure, F.struct("example", "good"), training.pseudo_labels_per_round)
+        lessons = pa.concat_tables([lessons, _with_views(drawn, views)], promote_options="permissive")
+        taken = taken.union(drawn.select("example"))
+        model = _fit(lessons, n_labels, training)
+    return model
+
+
 def _confident_labels(views: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
     """Each ``example`` whose class some view is sure of and none is sure against, with the ``pupils`` to teach it."""
     score = batch_function(views.sparkSession, model.score_views, _SCORES_TYPE).asNondeterministic()

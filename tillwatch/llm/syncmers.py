@@ -19,7 +19,7 @@ CHARACTERS = r"(?s)."
 
 @dataclass(frozen=True)
 class Syncmers:
-    """A choice of anchors. Symbols are the matches of the Java pattern ``symbols``."""
+    """A choice of anchors. Symbols are the matches of the Java pattern ``symbols``; what lies between is ignored."""
 
     k: int = 8
     s: int = 2
@@ -64,7 +64,7 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers(), *, t
 
 
 def matching_positions(anchors: Column, other: Column) -> Column:
-    """For each anchor that two fingerprints share, its first ``position`` in one and ``other_position`` in the other."""
+    """For each anchor in both fingerprints, its first ``position`` in one and ``other_position`` in the other."""
     # Mirrored positions sort just before the other side's, which brings the two first occurrences together.
     mirrored = F.transform(anchors, lambda anchor: _anchor(anchor["hash"], -1 - anchor["position"]))
 

@@ -54,7 +54,7 @@ def mine_block_rules(
     labelled: DataFrame,
     *,
     min_support: float = 0.001,
-    min_count: int = 10,
+    min_count: int = 5,
     min_confidence: float = 0.9,
     max_basket: int = 12,
 ) -> DataFrame:
