@@ -62,7 +62,8 @@ def test_viterbi_and_the_path_sum_equal_enumeration():
         scores = [sum(local[at, b] + model.transitions[a, b] for at, (a, b) in path) for path in steps]
         best += paths[np.argmax(scores)]
         log_total += np.logaddexp.reduce(np.array(scores, float))
-    assert model.viterbi(sequences).tolist() == best
+    for piece_length in (1, 2, 100):
+        assert model.viterbi(sequences, piece_length).tolist() == best
     assert model.forward_backward(sequences)[0] == pytest.approx(log_total)
 
 
@@ -97,6 +98,11 @@ def test_base_spans_stay_and_the_field_adds_only_what_they_miss(spark, tagger):
     ]
 
 
+def test_every_span_of_a_very_long_line_is_found(tagger):
+    line = "he (212) 555-0199 on " * 50_000
+    assert [start for _, _, start, _ in tagger.spans(pa.array([line]))] == list(range(3, len(line), 21))
+
+
 def test_a_text_does_not_depend_on_its_neighbours_in_the_batch(tagger):
     assert list(tagger.spans(pa.array(["he Dear", "Anble Enre on", "(212)", "555-0199"]))) == [
         (number, *span)

@@ -16,19 +16,23 @@ EDGE = 0
 class Sequences:
     """Sequences of symbols, laid end to end and cut at ``offsets``. The symbol ``EDGE`` stands for their outside.
 
-    ``windows`` has a row for each place up to ``REACH`` before and after a token. ``steps`` lists the first tokens of
-    all sequences, then the second ones and so on, longest sequence first, so that one array operation moves them all.
+    ``windows`` has a row for each place up to ``REACH`` before and after a token.
     """
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
-        spread = np.arange(len(symbols)) + REACH * (owners(offsets) + 1)
+        sequence = owners(offsets)
+        spread = np.arange(len(symbols)) + REACH * (sequence + 1)
         padded = np.full(len(symbols) + REACH * len(offsets), EDGE, np.int32)
         padded[spread] = symbols
         self.windows = np.stack([padded[spread + shift] for shift in range(-REACH, REACH + 1)])
-        lengths = np.diff(offsets)
-        starts = offsets[np.argsort(-lengths)]
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        self.steps = [starts[:count] + step for step, count in enumerate(running)]
+        self.places = np.arange(len(symbols)) - offsets[sequence]
+
+    def steps(self, piece_length: int | None = None) -> list[np.ndarray]:
+        """The first tokens of all sequences, or of their pieces, then the second ones and so on; longest first."""
+        starts = np.flatnonzero(self.places % (piece_length or len(self)) == 0)
+        lengths = np.diff(starts, append=len(self))
+        starts, running = starts[np.argsort(-lengths)], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        return [starts[:count] + step for step, count in enumerate(running)]
 
     def __len__(self) -> int:
         return self.windows.shape[1]
@@ -46,7 +50,7 @@ class ChainModel:
         """The model under which the ``labels`` are likeliest, less an L2 ``penalty`` on its weights."""
         shape = (2 * REACH + 1, n_symbols, n_labels)
         truth = np.eye(n_labels)[labels]
-        previous = np.where(sequences.windows[REACH - 1] == EDGE, 0, np.roll(labels, 1))
+        previous = np.where(sequences.places == 0, 0, np.roll(labels, 1))
         true_pairs = np.eye(n_labels)[previous].T @ truth
 
         def unpacked(weights: np.ndarray) -> ChainModel:
@@ -66,38 +70,49 @@ class ChainModel:
 
         return unpacked(minimize(objective, len(observed), tolerance=1e-4).astype(np.float32))
 
-    def viterbi(self, sequences: Sequences) -> np.ndarray:
-        """The label of each token on the best path through its sequence. Ties go to the lower label."""
-        best: list[np.ndarray] = []
-        for tokens in sequences.steps:
-            arriving = self.transitions[0, :, None]
-            if best:
-                arriving = (best[-1][:, None, : len(tokens)] + self.transitions[:, :, None]).max(axis=0)
-            scores = np.add(arriving, self._scores(sequences.windows[:, tokens]).T, order="C")
-            best.append(scores - scores[0])
-        labels, continuing = np.zeros(len(sequences), np.int64), 0
-        for tokens, scores in zip(reversed(sequences.steps), reversed(best)):
-            scores[:, :continuing] += self.transitions[:, labels[tokens[:continuing] + 1]]
-            labels[tokens], continuing = scores.argmax(axis=0), len(tokens)
-        return labels
+    def viterbi(self, sequences: Sequences, piece_length: int = 4096) -> np.ndarray:
+        """The label of each token on the best path through its sequence. Ties go to the lower label.
+
+        One array operation moves all sequences a step. So that a very long one is not left to go on alone, it is cut
+        into pieces, and each sweep is repeated until nothing changes at the cuts. Twice is nearly always enough.
+        """
+        steps, n_labels = sequences.steps(piece_length), len(self.transitions)
+        cuts = np.flatnonzero((sequences.places % piece_length == 0) & (sequences.places > 0))
+        best, at_cuts = np.zeros((len(sequences), n_labels), self.transitions.dtype), None
+        while not np.array_equal(at_cuts, at_cuts := best[cuts - 1]):
+            for step, tokens in enumerate(steps):
+                if step == 0:
+                    scores = best[tokens - 1].T.copy()
+                    scores[1:, sequences.places[tokens] == 0] = -np.inf
+                scores = (scores[:, None, : len(tokens)] + self.transitions[:, :, None]).max(axis=0)
+                scores += self._scores(sequences.windows[:, tokens]).T
+                scores = scores - scores[0]
+                best[tokens] = scores.T
+        labels, at_cuts = np.zeros(len(sequences) + 1, np.int64), None
+        goes_on = sequences.windows[REACH + 1, :, None] != EDGE
+        while not np.array_equal(at_cuts, at_cuts := labels[cuts]):
+            for tokens in reversed(steps):
+                onward = self.transitions.T[labels[tokens + 1]] * goes_on[tokens]
+                labels[tokens] = (best[tokens] + onward).argmax(axis=1)
+        return labels[:-1]
 
     def forward_backward(self, sequences: Sequences) -> tuple[float, np.ndarray, np.ndarray]:
         """The log of the summed weight of all paths, each token's label probabilities, and expected label pairs."""
-        scores = self._scores(sequences.windows)
+        scores, steps = self._scores(sequences.windows), sequences.steps()
         highest = scores.max(axis=1, keepdims=True)
         local, moving = np.exp(scores - highest), np.exp(self.transitions)
         forward, backward, scale = np.empty_like(local), np.ones_like(local), np.empty_like(highest)
-        for step, tokens in enumerate(sequences.steps):
+        for step, tokens in enumerate(steps):
             reached = (forward[tokens - 1] @ moving if step else moving[0]) * local[tokens]
             scale[tokens] = reached.sum(axis=1, keepdims=True)
             forward[tokens] = reached / scale[tokens]
         pairs = np.zeros_like(moving)
-        for tokens in reversed(sequences.steps[1:]):
+        for tokens in reversed(steps[1:]):
             onward = local[tokens] * backward[tokens] / scale[tokens]
             backward[tokens - 1] = onward @ moving.T
             pairs += forward[tokens - 1].T @ onward * moving
         marginals = forward * backward
-        pairs[0] += marginals[sequences.windows[REACH - 1] == EDGE].sum(axis=0)
+        pairs[0] += marginals[sequences.places == 0].sum(axis=0)
         return np.log(scale).sum() + highest.sum(), marginals, pairs
 
     def _scores(self, windows: np.ndarray) -> np.ndarray:
