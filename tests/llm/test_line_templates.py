@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, prose, words
 from tests.support import plan_of
-from tillwatch.llm.line_templates import drop_recurring_lines
+from tillwatch.llm.line_templates import drop_recurring_lines, recurring_templates
 
 PASSAGE = words(60, "passage")
 
@@ -40,6 +40,16 @@ def test_templates_go_but_for_their_first_document_and_odd_rows_stay(spark):
     assert "Python" not in plan_of(cleaned)
 
 
+def test_templates_show_which_fields_vary(spark):
+    pages = documents(spark, [(number, "\n".join(page(number)[0])) for number in range(6)])
+    assert dict(recurring_templates(pages).collect()) == {
+        "All rights reserved.": 6,
+        "Request <*> served at <*> by <*>": 6,
+        "Posted by <*> in the forum for <*> with no replies": 6,
+        " ".join([*PASSAGE[:40], "<*>", *PASSAGE[41:]]): 6,
+    }
+
+
 def test_a_line_in_a_third_of_all_documents_can_be_dropped_everywhere(spark):
     own = "translate(md5(STRING(id)), '0123456789', 'ghijklmno ')"
     docs = spark.range(3000).selectExpr("id AS doc_id", f"concat(IF(id % 3 = 0, 'Sign in\n', ''), {own}) AS text")

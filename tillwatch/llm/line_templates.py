@@ -15,6 +15,8 @@ from tillwatch.llm.frames import document_key, let, text_of, with_looked_up
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize, materialize_outcome
 
+VARIABLE = "<*>"
+
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s\d\p{L}]*+\p{L}[^\s\d]*+(?!\S)"
 
@@ -54,13 +56,14 @@ def drop_recurring_lines(
     document, and repeats of a row, count once.
     """
     key, text = document_key(id_column, text_column), text_of(text_column)
-    lines = docs.select(key.alias("key"), text.alias("text")).select(
-        "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    numbers = materialize_outcome(docs.sparkSession, lambda: _lines_to_drop(lines, tree, min_documents, keep_first))
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+    def lines_to_drop() -> DataFrame:
+        recurring = _recurring(_lines(docs, key, text), tree, min_documents)
+        dropped = recurring.where(F.col("key") != F.col("first")) if keep_first else recurring
+        return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"))
 
     def cleaned(found: Column) -> dict[str, Column]:
+        breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
         counts = {
             "n_lines": F.when(text == "", 0).otherwise(breaks + 1).cast("long"),
             "n_dropped": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
@@ -68,11 +71,46 @@ def drop_recurring_lines(
         rest = F.when(found.isNull(), text).otherwise(_without_lines(text, found["numbers"]))
         return {text_column: rest} | (counts if with_counts else {})
 
-    return with_looked_up(docs, key, numbers, cleaned)
+    return with_looked_up(docs, key, materialize_outcome(docs.sparkSession, lines_to_drop), cleaned)
 
 
-def _lines_to_drop(lines: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool) -> DataFrame:
-    """The ``key`` of each document that loses lines, and their ``numbers``."""
+def recurring_templates(
+    docs: DataFrame,
+    *,
+    min_documents: int = 5,
+    tree: TemplateTree = TemplateTree(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """What :func:`drop_recurring_lines` would drop: each ``template``, its variables as ``<*>``, and ``documents``."""
+    lines = _lines(docs, document_key(id_column, text_column), text_of(text_column))
+    recurring = materialize_outcome(docs.sparkSession, lambda: _recurring(lines, tree, min_documents))
+    shown = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(VARIABLE)
+    return (
+        lines.join(recurring, ["key", "number"])
+        .select("template", "documents", F.posexplode("tokens").alias("place", "token"))
+        .groupBy("template", "documents", "place")
+        .agg(shown.alias("token"))
+        .groupBy("template", "documents")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ").alias("shown"))
+        .select(F.col("shown").alias("template"), "documents")
+    )
+
+
+def _lines(docs: DataFrame, key: Column, text: Column) -> DataFrame:
+    """The ``number`` and ``tokens`` of each non-blank line, with its document's ``key``."""
+    line = F.col("line")
+    masked = F.when(line.rlike(r"\d") & line.rlike(_PLAIN_WORD), F.regexp_replace(line, _TOKEN_WITH_DIGIT, VARIABLE))
+    return (
+        docs.select(key.alias("key"), text.alias("text"))
+        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(line.rlike(r"\S"))
+        .select("key", "number", F.regexp_extract_all(masked.otherwise(line), F.lit(r"\S+"), 0).alias("tokens"))
+    )
+
+
+def _recurring(lines: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
+    """The lines whose ``template`` recurs, with its number of ``documents`` and the key of the ``first`` of them."""
     templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, min_documents))
     recurring = (
         templated.select("template", "key")
@@ -81,19 +119,11 @@ def _lines_to_drop(lines: DataFrame, tree: TemplateTree, min_documents: int, kee
         .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
         .where(F.col("documents") >= min_documents)
     )
-    dropped = lookup_join(templated, recurring, "template", "inner")
-    if keep_first:
-        dropped = dropped.where(F.col("key") != F.col("first"))
-    return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"))
+    return lookup_join(templated, recurring, "template", "inner")
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each non-blank line as the hashes of its ``leaf`` and its ``fields``."""
-    line = F.col("line")
-    masked = F.when(line.rlike(r"\d") & line.rlike(_PLAIN_WORD), F.regexp_replace(line, _TOKEN_WITH_DIGIT, "<*>"))
-    tokenised = lines.where(line.rlike(r"\S")).withColumn(
-        "tokens", F.regexp_extract_all(masked.otherwise(line), F.lit(r"\S+"), 0)
-    )
+    """Each line as the hashes of its ``leaf`` and its ``fields``."""
     length = F.size("tokens").cast("long")
     width = F.least(length, F.lit(tree.max_fields))
 
@@ -101,7 +131,7 @@ def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         start, end = ((edge * length / width).cast("int") for edge in (place, place + 1))
         return F.hash(F.slice("tokens", start + 1, end - start))
 
-    return tokenised.select(
+    return lines.select(
         "key",
         "number",
         F.xxhash64(length, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
