@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,20 @@ def test_a_third_of_the_left_rows_under_one_key_are_spread_and_kept(spark, clust
     assert largest_task_share(joined) < 0.1
 
 
+def test_training_table_keeps_a_third_of_deliveries_without_a_trip(spark, small_keys_are_hot):
+    trips = {number: number % 50 if number % 3 else None for number in range(300)}
+    recent, verdict = {"whitelabel_id": 1, CREATED: at("2025-01-01")}, {"is_fraud": 0, "fraud_vector": "non-fraud"}
+    tables = source_of(
+        spark,
+        deliveries=[{DELIVERY: number, BATCH: trip, **recent} for number, trip in trips.items()],
+        fraud_labels=[{DELIVERY: number, "data_source": "sizing_hist", **verdict} for number in trips],
+        batches=[{BATCH: trip, "picking_time_buffer": trip} for trip in range(50)],
+    )
+    table = build_training_table(tables, DEFAULT_RUN_DATE)
+    assert re.search(rf"hashpartitioning\({BATCH}#\w+, _at_height", plan_of(table))
+    assert sorted(table.select(DELIVERY, "picking_time_buffer").collect()) == list(trips.items())
+
+
 def crowded_training_table(spark):
     """A delivery with 3,000 versions of its trip and 3,000 payments."""
     tables = source_of(
