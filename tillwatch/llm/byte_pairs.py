@@ -58,7 +58,7 @@ class Vocabulary:
         """Where pieces start in the ``head`` that each chunk shares with the one before, and in its ``tail``."""
         found = []
         for chunk in chunks.to_pylist():
-            starts = offsets_of(np.fromiter(map(len, self._splitter.findall(chunk)[:-_UNSURE_PIECES]), np.int64))
+            starts = offsets_of(np.fromiter(map(len, self._pieces(chunk)[:-_UNSURE_PIECES]), np.int64))
             found.append((starts[starts < overlap], starts[starts >= chunk_chars] - chunk_chars))
         return pa.array(found, pa.struct({"head": pa.list_(pa.int64()), "tail": pa.list_(pa.int64())}))
 
@@ -66,7 +66,7 @@ class Vocabulary:
         """The ids of each text's pieces from the boundary ``start`` to the boundary ``stop``, or if null to its end."""
         encoded = []
         for text, start, stop in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
-            pieces = self._splitter.findall(text, start)
+            pieces = self._pieces(text, start)
             if stop is not None:
                 pieces = pieces[: bisect_right(list(accumulate(map(len, pieces))), stop - start)]
             encoded.append(b"".join(map(self._merged.__getitem__, pieces)))
@@ -81,6 +81,9 @@ class Vocabulary:
         data, offsets = flat_bytes(tokens)
         return cut_bytes(data, offsets[first_ids], pa.binary())
 
+    def _pieces(self, text: str, start: int = 0) -> list[str]:
+        return self._splitter.findall(text, start, concurrent=False)
+
     def _ranks(self) -> dict[bytes, int]:
         fields = self._content.value.split()
         return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
@@ -105,7 +108,8 @@ def encode_documents(
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError(f"the overlap must be from 1 to {chunk_chars}, but is {overlap}")
-    encode = batch_function(docs.sparkSession, vocabulary.encode, "array<int>")
+    # Spark would otherwise encode a text again for each Python function that goes on to read its ids.
+    encode = batch_function(docs.sparkSession, vocabulary.encode, "array<int>").asNondeterministic()
     boundaries = batch_function(
         docs.sparkSession, partial(vocabulary.boundaries, overlap, chunk_chars), "head array<long>, tail array<long>"
     )
