@@ -1,5 +1,7 @@
 """Features of a trip (a batch of deliveries), from its distances, its timeline and its deliveries' items."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,11 @@ def batch_features(spark: SparkSession, source: Source) -> DataFrame:
     Speed is in km per minute. Repeats are not cleaned out of the item count: each copy of a delivery row, and
     each copy of the batch row, counts the items again.
     """
-    tables = read_tables(spark, source, "batches", "picking_sets", "deliveries")
+    return trip_measures(read_tables(spark, source, "batches", "picking_sets", "deliveries")).distinct()
+
+
+def trip_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The features of each different batch row. Rows that differ only in other columns give repeats."""
     items = tables["deliveries"].groupBy(BATCH).agg(F.sum("num_items").alias("items"))
     timelines = tables["picking_sets"].select(
         F.col("id").alias(BATCH),
@@ -61,7 +67,7 @@ def batch_features(spark: SparkSession, source: Source) -> DataFrame:
         batch_picking_time_ratio=safe_ratio("picking", "planned_picking"),
         is_warehouse_location_similar=F.coalesce("same_store", F.lit(0)),
     )
-    return lookup_join(batches, timelines.join(items, BATCH, "left"), BATCH).select(BATCH, *features).distinct()
+    return lookup_join(batches, timelines.join(items, BATCH, "left"), BATCH).select(BATCH, *features)
 
 
 def _distance_ratio(leg: str) -> Column:

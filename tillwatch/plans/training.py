@@ -16,7 +16,7 @@ from tillwatch.domain import (
     SHOPPER,
     TRAINING_MONTHS,
 )
-from tillwatch.features.batches import batch_features
+from tillwatch.features.batches import trip_measures
 from tillwatch.features.deliveries import own_features, population
 from tillwatch.features.items import item_totals
 from tillwatch.features.labels import draw_labels, label_classes
@@ -61,11 +61,15 @@ HEADLINE_COLUMNS = tuple(
 )
 
 
-def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame, *, labelled: bool) -> DataFrame:
+def build_feature_table(
+    tables: Mapping[str, DataFrame], deliveries: DataFrame, ids: DataFrame | None = None, *, labelled: bool
+) -> DataFrame:
     """The features, from all sources, of ``deliveries``; if ``labelled``, of those with a usable label, and with it.
 
     A source without a match leaves nulls, and several matches give every combination. Each source loses its
     repeats while it is still narrow, so the wide result has none and needs no de-duplication of its own.
+
+    Hot keys are sought among the deliveries' own and trip ids, which ``ids`` may hold where they are cheaper to read.
     """
     spark = deliveries.sparkSession
     classes = label_classes(tables["fraud_labels"])
@@ -73,20 +77,20 @@ def build_feature_table(tables: Mapping[str, DataFrame], deliveries: DataFrame,
     payments = swipe_measures(tables["payments"]).drop(BATCH)
     repeating = {"classes": classes} if labelled else {}
     repeating |= {"tracking": tracking, "swipes": payments}
-    ids, batches = deliveries.select(DELIVERY, BATCH), tables["batches"]
+    ids, batches = (deliveries if ids is None else ids).select(DELIVERY, BATCH), tables["batches"]
     once_per_trip = lookup_join(ids, batches.groupBy(BATCH).agg(F.count("*").alias(STANDS_FOR)), BATCH)
     hot_trips, hot, trips, own = side_by_side(
         spark,
         lambda: HotKeys.among(BATCH, own=ids, trips=batches),
         lambda: HotKeys.among(DELIVERY, own=once_per_trip, **repeating),
-        lambda: batch_features(spark, tables),
+        lambda: trip_measures(tables),
         lambda: own_features(deliveries),
     )
     items, wages = item_totals(spark, tables), wage_ratios(spark, tables)
     swipes = with_shopper_attributes(payments, tables["actors"])
 
     # The trip comes first, while rows are narrow. All joins after it share one partitioning by delivery.
-    with_trips = hot_trips.join({"own": hot_trips.distinct(own), "trips": trips})
+    with_trips = hot_trips.join({"own": hot_trips.distinct(own), "trips": hot_trips.distinct(trips)})
     matches = {name: hot.distinct(rows) for name, rows in (repeating | {"swipes": swipes}).items()}
     table = hot.join({"own": with_trips, "items": items, "wages": wages, **matches}, inner=["classes"])
 
@@ -100,12 +104,12 @@ def build_feature_rows(tables: Mapping[str, DataFrame], deliveries: DataFrame, *
     Each source is first narrowed to them and their whole trips, so that little else is aggregated or joined. Their
     ids are stored, from which Spark knows whether they are few enough to broadcast.
     """
-    deliveries = materialize(deliveries.distinct())
-    own, trips = deliveries.select(DELIVERY), deliveries.select(BATCH).distinct()
+    ids = materialize(deliveries.select(DELIVERY, BATCH).distinct())
+    own, trips = ids.select(DELIVERY), ids.select(BATCH).distinct()
     by_delivery = ("fraud_labels", "order_items", "anomaly_features", "payments", "wages")
     wanted = dict.fromkeys(by_delivery, own) | {"deliveries": trips, "batches": trips, "picking_sets": trips.toDF("id")}
-    narrowed = {name: lookup_join(tables[name], ids, ids.columns[0], "left_semi") for name, ids in wanted.items()}
-    return build_feature_table({**tables, **narrowed}, deliveries, labelled=labelled)
+    narrowed = {name: lookup_join(tables[name], keys, keys.columns[0], "left_semi") for name, keys in wanted.items()}
+    return build_feature_table({**tables, **narrowed}, deliveries, ids, labelled=labelled)
 
 
 def build_training_table(tables: Mapping[str, DataFrame], run_date: date, months: int = TRAINING_MONTHS) -> DataFrame:
