@@ -11,8 +11,9 @@ from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -62,16 +63,24 @@ def train(table: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineMod
     examples = with_label(table)
     if examples.isEmpty():
         raise ValueError("there are no labelled deliveries to learn from")
-    encoding = PipelineModel(_encoders(table.drop(*_NEVER_INPUTS)))
+    encoders = _encoders(table.drop(*_NEVER_INPUTS))
+    encoded = PipelineModel(encoders).transform(examples).select("label", "terms")
+    # Most slots of the text columns stay empty, and would only slow down every iteration.
+    filled = encoded.agg(Summarizer.numNonZeros(F.col("terms"))).first()[0].toArray().nonzero()[0]
+    slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=filled.tolist() or [0])
     regression = LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5)
-    fitted = fit_until_settled(regression, encoding.transform(examples).select("label", "features"), max_iterations)
-    return PipelineModel([*encoding.stages, fitted])
+    return PipelineModel([*encoders, slicer, fit_until_settled(regression, slicer.transform(encoded), max_iterations)])
+
+
+def input_columns(model: PipelineModel) -> list[str]:
+    """The table columns that the model reads."""
+    return list(dict.fromkeys(_columns_of_terms(model)))
 
 
 def encoded_columns(model: PipelineModel) -> list[str]:
     """For each place in the model's feature vector, the table column that it encodes."""
-    terms = (term.rpartition(TERM_SEPARATOR) for term in model.stages[-2].getInputCols())
-    return [column for column, _, role in terms for _ in range(TEXT_SLOTS if role == "slots" else 1)]
+    columns = _columns_of_terms(model)
+    return [columns[place] for place in model.stages[-2].getIndices()]
 
 
 def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
@@ -110,8 +119,13 @@ def _versions(root: SharedPath) -> list[int]:
     return [int(name) for name in root.names() if name.isdigit()]
 
 
+def _columns_of_terms(model: PipelineModel) -> list[str]:
+    terms = (term.rpartition(TERM_SEPARATOR) for term in model.stages[-3].getInputCols())
+    return [column for column, _, role in terms for _ in range(TEXT_SLOTS if role == "slots" else 1)]
+
+
 def _encoders(inputs: DataFrame) -> list[Transformer]:
-    """The stages that make ``features``. Numbers are damped by asinh, and that one is missing is a signal too."""
+    """The stages that make ``terms``. Numbers are damped by asinh, and that one is missing is a signal too."""
     terms, texts, hashers = {}, {}, []
     for field in inputs.schema:
         prefix = f"{field.name}{TERM_SEPARATOR}"
@@ -122,5 +136,5 @@ def _encoders(inputs: DataFrame) -> list[Transformer]:
             texts[f"{prefix}marks"] = f"array(xxhash64(0, {field.name}), xxhash64(1, {field.name}))"
             hashers.append(HashingTF(inputCol=f"{prefix}marks", outputCol=f"{prefix}slots", numFeatures=TEXT_SLOTS))
     encoding = ", ".join(f"{sql} AS {name}" for name, sql in (terms | texts).items())
-    assembler = VectorAssembler(inputCols=[*terms, *(each.getOutputCol() for each in hashers)], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*terms, *(each.getOutputCol() for each in hashers)], outputCol="terms")
     return [SQLTransformer(statement=f"SELECT *, {encoding} FROM __THIS__"), *hashers, assembler]

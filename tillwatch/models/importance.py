@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +15,7 @@ from tillwatch.domain import DEFAULT_RUN_DATE
 from tillwatch.history.fraud import build_known_label_features
 from tillwatch.history.shopper import FEATURES, LOOKBACKS, build_history_features
 from tillwatch.models import classifier
-from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, created_before, encoded_columns, with_label
+from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, created_before, with_label
 from tillwatch.operators.lookback import feature_names
 from tillwatch.plans.training import TRAINING_SOURCES, build_training_table
 from tillwatch.sources.scratch import materialize, scratch_scope
@@ -47,7 +46,7 @@ def fraud_feature_importance(
         training = materialize(build_training_table(read_tables(spark, source, *TRAINING_SOURCES), run_date))
         table = materialize(add_history(training))
         model = classifier.train(table.where(created_before(split_date)), max_iterations)
-        features = {column: [column] for column in encoded_columns(model)}
+        features = {column: [column] for column in classifier.input_columns(model)}
         rises = loss_without(model, with_label(table.where(~created_before(split_date))), features | lookbacks)
         # There is a row per column, so the result can outlive the tables that it was measured on.
         rises = spark.createDataFrame(rises.toArrow())
@@ -71,11 +70,8 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
     if encoded.isEmpty():
         raise ValueError("there are no labelled deliveries to measure importance on")
     weights, intercepts = regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()
-    # Most slots of the text columns have no weight, and need not be carried along.
-    used = np.flatnonzero(weights.any(axis=1)).tolist() or [0]
-    encoded = VectorSlicer(inputCol="features", outputCol="used", indices=used).transform(encoded)
-    means = encoded.agg(Summarizer.mean(F.col("used"))).first()[0].toArray()
-    weights, columns = weights[used], np.array(encoded_columns(model))[used]
+    means = encoded.agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    columns = classifier.encoded_columns(model)
     terms_of = {name: np.flatnonzero(np.isin(columns, members)) for name, members in groups.items()}
 
     def rises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +89,7 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
             yield pa.record_batch({"name": list(terms_of), "rise": rise, "examples": [len(labels)] * len(rise)})
 
     return (
-        encoded.select("label", vector_to_array("used").alias("terms"))
+        encoded.select("label", vector_to_array("features").alias("terms"))
         .mapInArrow(rises, "name string, rise double, examples long")
         .groupBy("name")
         .agg((F.sum("rise") / F.sum("examples")).alias("importance"))
