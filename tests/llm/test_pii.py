@@ -49,8 +49,10 @@ def tagger(spark):
     return fit_tagger(frame(spark, LABELLED, [*map(example, range(400)), *odd]))
 
 
-def test_viterbi_and_the_path_sum_equal_enumeration():
-    chance = np.random.default_rng(0)
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10**6))
+def test_viterbi_and_the_path_sum_equal_enumeration(seed):
+    chance = np.random.default_rng(seed)
     offsets = np.array([0, 3, 3, 4, 9, 11])
     sequences = Sequences(chance.integers(1, 5, 11), offsets)
     model = ChainModel(chance.normal(size=(7, 5, 3)), 3 * chance.normal(size=(3, 3)))

@@ -27,12 +27,12 @@ class Sequences:
         self.windows = np.stack([padded[spread + shift] for shift in range(-REACH, REACH + 1)])
         self.places = np.arange(len(symbols)) - offsets[sequence]
 
-    def steps(self, piece_length: int | None = None) -> list[np.ndarray]:
-        """The first tokens of all sequences, or of their pieces, then the second ones and so on; longest first."""
-        starts = np.flatnonzero(self.places % (piece_length or len(self)) == 0)
-        lengths = np.diff(starts, append=len(self))
-        starts, running = starts[np.argsort(-lengths)], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        return [starts[:count] + step for step, count in enumerate(running)]
+    def pieces(self, length: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and exclusive ends of the sequences, or of their pieces of up to ``length``; longest first."""
+        starts = np.flatnonzero(self.places % (length or len(self)) == 0)
+        ends = np.append(starts, len(self))[1:]
+        order = np.argsort(starts - ends)
+        return starts[order], ends[order]
 
     def __len__(self) -> int:
         return self.windows.shape[1]
@@ -70,35 +70,40 @@ class ChainModel:
 
         return unpacked(minimize(objective, len(observed), tolerance=1e-4).astype(np.float32))
 
-    def viterbi(self, sequences: Sequences, piece_length: int = 4096) -> np.ndarray:
+    def viterbi(self, sequences: Sequences, piece_length: int = 192) -> np.ndarray:
         """The label of each token on the best path through its sequence. Ties go to the lower label.
 
-        One array operation moves all sequences a step. So that a very long one is not left to go on alone, it is cut
-        into pieces, and each sweep is repeated until nothing changes at the cuts. Twice is nearly always enough.
+        One array operation moves all sequences a step. So that a long one is not left to go on alone, it is cut into
+        pieces, and a piece is swept again whenever what it starts from has changed. Twice is nearly always enough.
         """
-        steps, n_labels = sequences.steps(piece_length), len(self.transitions)
-        cuts = np.flatnonzero((sequences.places % piece_length == 0) & (sequences.places > 0))
-        best, at_cuts = np.zeros((len(sequences), n_labels), self.transitions.dtype), None
-        while not np.array_equal(at_cuts, at_cuts := best[cuts - 1]):
-            for step, tokens in enumerate(steps):
-                if step == 0:
-                    scores = best[tokens - 1].T.copy()
-                    scores[1:, sequences.places[tokens] == 0] = -np.inf
+        starts, ends = sequences.pieces(piece_length)
+        follows_cut = sequences.places[starts] > 0
+        best = np.zeros((len(sequences), len(self.transitions)), self.transitions.dtype)
+        pending = np.ones(len(starts), bool)
+        while pending.any():
+            entering = best[starts - 1]
+            scores = entering[pending].T.copy()
+            scores[1:, ~follows_cut[pending]] = -np.inf
+            for tokens in _steps(starts[pending], ends[pending]):
                 scores = (scores[:, None, : len(tokens)] + self.transitions[:, :, None]).max(axis=0)
                 scores += self._scores(sequences.windows[:, tokens]).T
                 scores = scores - scores[0]
                 best[tokens] = scores.T
-        labels, at_cuts = np.zeros(len(sequences) + 1, np.int64), None
-        goes_on = sequences.windows[REACH + 1, :, None] != EDGE
-        while not np.array_equal(at_cuts, at_cuts := labels[cuts]):
-            for tokens in reversed(steps):
-                onward = self.transitions.T[labels[tokens + 1]] * goes_on[tokens]
-                labels[tokens] = (best[tokens] + onward).argmax(axis=1)
+            pending = follows_cut & (best[starts - 1] != entering).any(axis=1)
+
+        labels, goes_on = np.zeros(len(sequences) + 1, np.int64), sequences.windows[REACH + 1, :, None] != EDGE
+        pending = np.ones(len(starts), bool)
+        while pending.any():
+            leaving = labels[ends]
+            for tokens in reversed(_steps(starts[pending], ends[pending])):
+                onward = self.transitions.T.take(labels[tokens + 1], axis=0) * goes_on[tokens]
+                labels[tokens] = (best.take(tokens, axis=0) + onward).argmax(axis=1)
+            pending = goes_on[ends - 1, 0] & (labels[ends] != leaving)
         return labels[:-1]
 
     def forward_backward(self, sequences: Sequences) -> tuple[float, np.ndarray, np.ndarray]:
         """The log of the summed weight of all paths, each token's label probabilities, and expected label pairs."""
-        scores, steps = self._scores(sequences.windows), sequences.steps()
+        scores, steps = self._scores(sequences.windows), _steps(*sequences.pieces())
         highest = scores.max(axis=1, keepdims=True)
         local, moving = np.exp(scores - highest), np.exp(self.transitions)
         forward, backward, scale = np.empty_like(local), np.ones_like(local), np.empty_like(highest)
@@ -117,3 +122,9 @@ class ChainModel:
 
     def _scores(self, windows: np.ndarray) -> np.ndarray:
         return sum(weights.take(symbols, axis=0) for weights, symbols in zip(self.emissions, windows))
+
+
+def _steps(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The first tokens of all pieces, then their second ones and so on. The pieces must come longest first."""
+    running = len(starts) - np.cumsum(np.bincount(ends - starts))[:-1]
+    return [starts[:count] + step for step, count in enumerate(running)]
