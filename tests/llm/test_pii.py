@@ -80,6 +80,15 @@ def test_the_optimiser_finds_a_minimum_or_warns():
         minimize(bowl, 20, max_steps=2)
 
 
+def test_the_optimiser_backs_away_from_weights_at_which_the_loss_underflows():
+    def cliff(weights):
+        if weights[0] > 12:
+            return -np.inf, np.full(1, np.nan)
+        return np.hypot(1, weights[0] - 10), (weights - 10) / np.hypot(1, weights - 10)
+
+    assert minimize(cliff, 1) == pytest.approx([10], abs=0.01)
+
+
 def test_held_out_spans_are_found_exactly_and_odd_rows_have_none(spark, tagger):
     held_out = {seed: example(seed) for seed in range(1000, 1300)}
     rows = [(seed, text) for seed, (text, _) in held_out.items()]

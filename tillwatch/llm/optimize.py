@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 _REMEMBERED_STEPS = 10
+# Weights are log odds. Where the loss is nearly straight, a free step would take them beyond what exp can hold.
+_LONGEST_MOVE = 5.0
 
 
 def minimize(
@@ -24,8 +26,11 @@ def minimize(
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
         step = -_scaled_by_curvature(gradient, history)
+        if not np.isfinite(step).all():
+            raise FloatingPointError("the gradient of the fit is not finite")
+        step /= max(1.0, np.abs(step).max() / _LONGEST_MOVE)
         new_value, new_gradient = objective(weights + step)
-        while not new_value <= value + 1e-4 * (gradient @ step):
+        while not -np.inf < new_value <= value + 1e-4 * (gradient @ step):
             step /= 2
             new_value, new_gradient = objective(weights + step)
         weights = weights + step
