@@ -78,6 +78,7 @@ def test_odd_pages(spark, weights):
         f"{HEAD}<nav>{LINKS}</nav>": "",
         "just  text, 1 < 2": "just text, 1 < 2",
         "<p>one<br>two</p></div></span><script>never closed": "one\ntwo",
+        f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
         '<p>cut off<a href="x': "cut off",
         "<div>" * 20_000 + "deep" + "</i>" * 20_000: "deep",
         f"<article><p>{'<p>'.join(long)}": "\n".join(long),

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits, and eight are already beyond any character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -72,7 +74,8 @@ def read_page(html: str) -> list[Token]:
                 return
 
     def add_text(end: int) -> None:
-        if text := unescape(html[position:end]):
+        if position < end:
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", html[position:end]))
             tokens.append(Token(stack[-1], text, len(text.split())))
 
     for match in _MARKUP.finditer(html):
