@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import cut_bytes, flat_bytes, flat_lists, offsets_of
-from tillwatch.llm.frames import batch_function, let, text_of, with_looked_up
+from tillwatch.llm.frames import batch_function, document_key, let, text_of, with_looked_up
 
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,12 +99,18 @@ class Vocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 32_768, overlap: int = 512, text_column: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    chunk_chars: int = 32_768,
+    overlap: int = 512,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """``docs`` with the ``token_ids`` of each text; none for a null or empty one.
 
     The chunk sizes, in code points, have no effect on the ids. If two chunks find no seam, which takes a piece about
-    as long as the ``overlap``, the rest of that text is encoded in one go. Copies of a long text are encoded once.
+    as long as the ``overlap``, the rest of that text is encoded in one go.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError(f"the overlap must be from 1 to {chunk_chars}, but is {overlap}")
@@ -114,15 +120,16 @@ def encode_documents(
         docs.sparkSession, partial(vocabulary.boundaries, overlap, chunk_chars), "head array<long>, tail array<long>"
     )
     text = text_of(text_column)
-    digest, is_long = F.unhex(F.sha2(text, 256)), F.length(text) > chunk_chars
+    # Keyed by their text alone, all copies of a long one would get their ids in a single task.
+    key, is_long = document_key(id_column, text_column), F.length(text) > chunk_chars
     chunks = (
         docs.where(is_long)
-        .select(digest.alias("key"), text.alias("text"))
+        .select(key.alias("key"), text.alias("text"))
         .select("key", F.posexplode(_chunks(F.col("text"), chunk_chars, overlap)).alias("number", "chunk"))
         .dropDuplicates(["key", "number"])
     )
     stitched = _stitched(chunks.join(_seams(chunks, boundaries, chunk_chars), ["key", "number"]), encode)
-    long = with_looked_up(docs.where(is_long), digest, stitched, lambda found: {"token_ids": found["ids"]})
+    long = with_looked_up(docs.where(is_long), key, stitched, lambda found: {"token_ids": found["ids"]})
     return docs.where(~is_long).withColumn("token_ids", _whole(encode, text)).union(long)
 
 
