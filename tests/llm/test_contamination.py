@@ -48,6 +48,12 @@ def test_hits_equal_those_of_all_windows(spark, gram_words):
     assert [hit for number, _, hit, *_ in expected if number in (109, 110, 130, 200, 202)] == [0, 10, 30, 0, 40]
 
 
+def test_a_long_text_that_is_hit_at_every_word_is_one_span(spark):
+    benchmark = frame(spark, "item_id long, text string", [(1, "a " * 200)])
+    found = find_contamination(documents(spark, [(1, "a " * 100_000)]), benchmark)
+    assert found.collect() == [(1, 100_000, 100_000, [(0, 100_000)], [1])]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), frame(spark, "item_id long, text string", []))
     assert found.collect() == [(1, 2, 0, [], [])]

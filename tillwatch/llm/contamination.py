@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import IS_WORD, LOWER_CASE, flat_lines, hash_spans, owners, runs, scramble
@@ -73,19 +73,10 @@ def find_contamination(
     matches nothing. Repeated items count once; one with a null id hits words but is not listed.
     """
     scanned, hits = _scan(docs, items, winnowing, id_column, text_column)
-    words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))))
-    following = F.transform("words", lambda word: word + 1)
-    spans = F.arrays_zip(F.array_except("words", following), F.array_except(following, "words"))
-    per_document = (
-        hits.groupBy("key")
-        .agg(words.alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumns({"n_hit": F.size("words"), "spans": spans.cast("array<struct<start: long, end: long>>")})
-        .drop("words")
-    )
     return with_looked_up(
         scanned.select("key", "n_words"),
         F.col("key"),
-        per_document,
+        _merged(hits),
         lambda found: {
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)).cast("long"),
             "spans": F.coalesce(found["spans"], F.array()),
@@ -133,6 +124,23 @@ def _scan(
     return scanned, hits.selectExpr("key", "item_id", "at - `left` AS start", "at + `right` AS end")
 
 
+def _merged(hits: DataFrame) -> DataFrame:
+    """For each ``key``, its hits merged where they overlap or touch, in a sweep that can spill if they are many."""
+    earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    opens_span = F.col("start") > F.coalesce("reached", F.lit(-1))
+    starts, earlier_ends = (F.sort_array(F.collect_list(F.when(opens_span, F.col(at)))) for at in ("start", "reached"))
+    spans = F.arrays_zip(starts, F.array_append(earlier_ends, F.max("end")))
+    return (
+        hits.withColumn("reached", F.max("end").over(earlier))
+        .groupBy("key")
+        .agg(
+            F.sum(F.greatest("end", "reached") - F.greatest("start", "reached")).alias("n_hit"),
+            spans.cast("array<struct<start: long, end: long>>").alias("spans"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+    )
+
+
 def _words_in_common(words: Column, others: Column) -> Column:
     """For how many words two space-separated lists agree."""
     agree = F.zip_with(F.split(words, " "), F.split(others, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
