@@ -71,7 +71,9 @@ def drop_recurring_lines(
         rest = F.when(found.isNull(), text).otherwise(_without_lines(text, found["numbers"]))
         return {text_column: rest} | (counts if with_counts else {})
 
-    return with_looked_up(docs, key, materialize_outcome(docs.sparkSession, lines_to_drop), cleaned)
+    # The line numbers grow with the corpus, so they are never broadcast. Hashing them saves sorting the texts.
+    numbers = materialize_outcome(docs.sparkSession, lines_to_drop).hint("shuffle_hash")
+    return with_looked_up(docs, key, numbers, cleaned)
 
 
 def recurring_templates(
