@@ -56,10 +56,8 @@ class Tokens:
         self.is_glued = starts == np.roll(ends, 1)
         self.line_offsets = np.searchsorted(starts, np.append(0, np.flatnonzero(data == ord("\n"))))
         # Positions are in code points, counted through all the texts.
-        trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-        self.starts, self.ends, self.text_offsets = (
-            positions - np.searchsorted(trailing_bytes, positions) for positions in (starts, ends, offsets)
-        )
+        code_points_before = offsets_of(data & 0xC0 != 0x80)
+        self.starts, self.ends, self.text_offsets = map(code_points_before.take, (starts, ends, offsets))
 
     def shapes(self, cues: Set[str]) -> list[str]:
         """What the field sees of each of the different ``words``."""
