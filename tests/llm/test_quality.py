@@ -1,11 +1,13 @@
 """The co-trained classifier, scored on documents whose labels it never saw. The junk is made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, collected, with_clashing_columns, words
+from tests.llm.corpus import ODD_ROWS, collected, prose, with_clashing_columns, words
 from tests.support import frame
 from tillwatch.llm.quality import CoTraining, co_train, score_quality
+from tillwatch.llm.views import ViewClassifier
 
 DOCUMENTS = "doc_id long, text string, source string, lang string"
 LABELS = "doc_id long, good boolean"
@@ -55,6 +57,22 @@ def test_the_fit_keeps_to_its_bounds_and_ignores_partitioning(docs, labels):
     np.testing.assert_array_equal(one.content.weights, other.content.weights)
 
 
+def test_every_telling_feature_is_learnt_however_many_there_are():
+    features = np.arange(5000, dtype=np.int32).repeat(12)
+    views, good = pa.ListArray.from_arrays(np.arange(len(features) + 1), features), features % 2 == 0
+    np.testing.assert_array_equal(ViewClassifier.fit(views, good).log_odds(views) > 0, good)
+
+
+def test_texts_of_millions_of_characters_are_learnt_from_and_read_to_their_end(spark):
+    short = [(number, prose(30, number) + " numbskull" * (number % 2), None, None) for number in range(200)]
+    long = prose(300_000, "long")
+    texts = [long, f"{long} numbskull", "x" * 2_000_000, "a\n" * 1_000_000]
+    rows = frame(spark, DOCUMENTS, short + [(200 + at, text, None, None) for at, text in enumerate(texts)]).coalesce(2)
+    model = co_train(rows, rows.selectExpr("doc_id", "NOT endswith(text, 'numbskull') AS good"), CoTraining(rounds=0))
+    scores = dict(score_quality(rows, model).select("doc_id", "content_score").collect())
+    assert len(scores) == 204 and all(0 <= score <= 1 for score in scores.values()) and scores[201] < scores[200]
+
+
 @pytest.mark.parametrize(("given", "keep"), [([], True), ([1, 2], True), ([1, 2], False)])
 def test_too_few_labels_give_one_verdict_for_all(spark, docs, given, keep):
     few = docs.where("doc_id < 20")

@@ -30,18 +30,33 @@ def rules(spark):
     return mine_block_rules(frame(spark, LABELLED, rows + rows[:50] + [("https://news.test/", None)]), min_count=10)
 
 
-def test_rules_equal_those_of_counting_all_combinations(rules):
+def rules_by_counting(rows: list[tuple[str, set[str], bool]], min_count: int) -> dict[frozenset[str], object]:
     seen, blocked = Counter(), Counter()
-    for _, tokens, is_blocked in labelled_urls():
-        subsets = [frozenset(subset) for size in range(1, 5) for subset in combinations(tokens, size)]
+    for _, tokens, is_blocked in rows:
+        subsets = [frozenset(subset) for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
         seen.update(subsets)
         blocked.update(subsets if is_blocked else [])
-    strong = {rule for rule, count in blocked.items() if count >= 10 and count / seen[rule] >= 0.9}
-    expected = {rule for rule in strong if not any(other < rule for other in strong)}
-    assert expected == {frozenset({"host:casino"}), frozenset({"host:free", "path:keys"})}
-    assert {frozenset(tokens): rest for tokens, *rest in rules.collect()} == {
-        rule: pytest.approx([blocked[rule] / seen[rule], blocked[rule] / 600]) for rule in expected
-    }
+    strong = {rule for rule, count in blocked.items() if count >= min_count and count / seen[rule] >= 0.9}
+    smallest = (rule for rule in strong if not any(other < rule for other in strong))
+    return {rule: pytest.approx([blocked[rule] / seen[rule], blocked[rule] / len(rows)]) for rule in smallest}
+
+
+def test_rules_equal_those_of_counting_all_combinations(rules):
+    expected = rules_by_counting(labelled_urls(), 10)
+    assert set(expected) == {frozenset({"host:casino"}), frozenset({"host:free", "path:keys"})}
+    assert {frozenset(tokens): rest for tokens, *rest in rules.collect()} == expected
+
+
+def test_long_urls_count_with_all_their_tokens(spark):
+    chance, rows = random.Random(3), []
+    for number in range(400):
+        names = chance.sample("abcdefg", chance.randint(1, 6)) if number % 10 else ["z", chance.choice("abc")]
+        blocked = any(set(names) >= set(telling) for telling in ("z", "ab", "cde")) and chance.random() < 0.97
+        rows.append((f"http://1/{'/'.join(names)}/{number}", {f"path:{name}" for name in names}, blocked))
+    labelled = frame(spark, LABELLED, [(url, blocked) for url, _, blocked in rows])
+    found, expected = mine_block_rules(labelled, min_count=30, max_basket=4).collect(), rules_by_counting(rows, 30)
+    assert {len(rule) for rule in expected} >= {1, 2, 3} and len(found) == len(expected)
+    assert {frozenset(tokens): rest for tokens, *rest in found} == expected
 
 
 def test_the_longest_site_rule_decides_and_then_the_mined_ones(spark, rules):
@@ -71,7 +86,18 @@ def test_urls_with_very_many_common_tokens_do_not_blow_up_the_mining(spark):
     path = prose(500, 1).replace(" ", "/")
     urls = [(f"http://a.test/{path}/{number}", True) for number in range(20)]
     rules = mine_block_rules(frame(spark, LABELLED, urls), max_basket=8)
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 8
+    tokens = {"host:a", "host:test", *(f"path:{word}" for word in path.split("/"))}
+    assert sorted(rule.tokens for rule in rules.collect()) == [[token] for token in sorted(tokens)]
+
+
+def test_a_long_path_that_allowed_urls_have_too_gives_no_rule(spark):
+    path = prose(100, 2).replace(" ", "/")
+    urls = [(f"http://{host}/{path}/{number}", host == "bad") for host in ("good", "bad") for number in range(5)]
+    assert mine_block_rules(frame(spark, LABELLED, urls)).collect() == [(["host:bad"], 1.0, 0.5)]
+
+
+def test_fewer_labels_than_a_rule_needs_give_no_rules(spark):
+    assert mine_block_rules(frame(spark, LABELLED, [("http://a.test/1", True), ("http://a.test/2", True)])).isEmpty()
 
 
 def test_no_labels_give_no_rules(spark):

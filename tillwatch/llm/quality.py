@@ -32,7 +32,7 @@ class CoTraining:
 
     Up to ``max_labelled`` labelled texts are used, of which a share of ``held_out`` only calibrates. Each of the
     ``rounds`` adds up to ``pseudo_labels_per_round`` labels, drawn evenly from all that a view gives with a
-    probability of ``confidence`` or more. A classifier uses up to ``max_features`` features.
+    probability of ``confidence`` or more.
     """
 
     metadata_columns: Sequence[str] = ("source", "lang")
@@ -41,7 +41,6 @@ class CoTraining:
     rounds: int = 2
     pseudo_labels_per_round: int = 2_000
     confidence: float = 0.98
-    max_features: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -169,7 +168,7 @@ def _fit(lessons: pa.Table, n_labels: int, training: CoTraining) -> QualityModel
     held_out, classifiers = lessons.filter(pc.equal(pc.list_value_length(lessons["pupils"]), 0)), []
     for view in _OTHER_VIEW:
         own = lessons.filter(pa.array([view in pupils for pupils in lessons["pupils"].to_pylist()], pa.bool_()))
-        fitted = ViewClassifier.fit(*examples(own, view), training.max_features)
+        fitted = ViewClassifier.fit(*examples(own, view))
         classifiers.append(fitted.calibrated(*examples(held_out, view)))
     n_good = sum(lessons["good"][:n_labels].to_pylist())
     prior_log_odds = math.log((n_good + 1) / (n_labels - n_good + 1))

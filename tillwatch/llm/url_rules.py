@@ -5,8 +5,9 @@ with being blocked. They are matched through an inverted index that lists each r
 meets only the few rules that could fit it. No Python runs on the executors.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -61,41 +62,43 @@ def mine_block_rules(
     """Rules from all rows of ``url`` and boolean ``blocked``: ``tokens``, rarest first, ``confidence`` and ``support``.
 
     A rule must fit a share of ``min_support`` of the URLs, at least ``min_count``, that are blocked, and these must
-    be ``min_confidence`` of all it fits. Rules that contain another rule are pruned. A basket of n tokens can make
-    2 ** n itemsets, so a URL with over ``max_basket`` frequent tokens is mined by its most often blocked ones.
+    be ``min_confidence`` of all it fits. Rules that contain another rule are pruned.
+
+    FP-growth can make 2 ** n itemsets of n tokens, so the combinations that occur in a URL with over ``max_basket``
+    frequent tokens are searched by rising size instead. The bound has no effect on the rules.
 
     A repeated URL counts once, as blocked if any of its rows is. Null labels are ignored; no labels give no rules.
     """
-    baskets = materialize(
+    urls = materialize(
         labelled.where(F.isnotnull("blocked"))
         .groupBy(text_of("url").alias("url"))
         .agg(F.bool_or("blocked").alias("blocked"))
     )
-    total = max(baskets.count(), 1)
+    total = max(urls.count(), 1)
     needed = max(min_count, min_support * total)
-    items = baskets.select(F.xxhash64("url").alias("basket"), "blocked", F.explode(url_tokens("url")).alias("token"))
+    items = urls.select(F.xxhash64("url").alias("basket"), "blocked", F.explode(url_tokens("url")).alias("token"))
     frequent = materialize(
         items.groupBy("token")
         .agg(F.count("*").alias("seen"), F.count_if("blocked").alias("seen_blocked"))
         .where(F.col("seen_blocked") >= needed)
     )
-    telling = F.slice(_tokens_by(-F.col("seen_blocked") / F.col("seen")), 1, max_basket)
-    transactions = materialize(
-        items.join(frequent, "token")
+    baskets = materialize(
+        items.join(frequent, "token", "left_semi")
         .groupBy("basket", "blocked")
-        .agg(F.when(F.col("blocked"), F.array_append(telling, BLOCK)).otherwise(telling).alias("items"))
+        .agg(F.collect_list("token").alias("items"))
+        .withColumn("is_long", F.size("items") > max_basket)
     )
-    mined_from = max(transactions.count(), 1)
-    miner = FPGrowth(minSupport=min(max(needed - 1e-6, 0) / mined_from, 1.0), minConfidence=min_confidence)
+    found = _grown_rules(baskets.where("NOT is_long"), needed, min_confidence)
+    if not (long := baskets.where("is_long")).isEmpty():
+        searched = _rules_in_long_baskets(baskets, needed, min_confidence)
+        found = reduce(DataFrame.unionByName, searched, _fitting_none(materialize(found), long))
+    rarest_first = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"]
     rules = materialize(
-        miner.fit(transactions)
-        .associationRules.where(F.array_contains("consequent", BLOCK))
-        .select("antecedent", "confidence", (F.col("support") * mined_from / total).alias("support"))
-        .withColumn("token", F.explode("antecedent"))
+        found.select(F.col("tokens").alias("rule"), "confidence", "support", F.explode("tokens").alias("token"))
         .join(frequent, "token")
-        .groupBy("antecedent", "confidence", "support")
-        .agg(_tokens_by(F.col("seen")).alias("tokens"))
-        .select("tokens", "confidence", "support")
+        .groupBy("rule", "confidence", "support")
+        .agg(rarest_first.alias("tokens"))
+        .select("tokens", "confidence", (F.col("support") / total).alias("support"))
     )
     counted = _with_fitting(rules, F.col("tokens"), rules, lambda fitting: {"contained": F.size(fitting)})
     return materialize(counted.where("contained = 1").drop("contained"))
@@ -129,6 +132,68 @@ def judge_urls(
     return parsed.withColumns({"rule": deciding["name"], "verdict": deciding["verdict"]})
 
 
+def _grown_rules(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """The rules that FP-growth finds in these baskets alone. Their ``support`` is a number of blocked baskets."""
+    with_verdict = F.when(F.col("blocked"), F.array_append("items", BLOCK)).otherwise(F.col("items"))
+    count = max(baskets.count(), 1)
+    miner = FPGrowth(minSupport=min(max(needed - 1e-6, 0) / count, 1.0), minConfidence=min_confidence)
+    return (
+        miner.fit(baskets.select(with_verdict.alias("items")))
+        .associationRules.where(F.array_contains("consequent", BLOCK))
+        .select(F.col("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * count).alias("support"))
+        .where(F.col("support") >= needed)
+    )
+
+
+def _fitting_none(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The rules that fit none of the baskets, whose counts are therefore right without them."""
+    fitted = _with_fitting(baskets, F.col("items"), rules, lambda fitting: {"fitting": fitting["tokens"]})
+    return rules.join(fitted.select(F.explode("fitting").alias("tokens")).distinct(), "tokens", "left_anti")
+
+
+def _rules_in_long_baskets(baskets: DataFrame, needed: float, min_confidence: float) -> Iterator[DataFrame]:
+    """The rules of one token, then of two and so on, that fit some long basket, counted over all baskets.
+
+    A combination grows only while it is frequent, is no rule yet, and has no token that could be left out without
+    fitting more baskets (Bastide et al., 2000). Whatever contains any other combination would be pruned anyway.
+    """
+    single = F.explode(F.transform("items", lambda token: F.array(token)))
+    held, growing = baskets.select("basket", "blocked", "is_long", single.alias("tokens")), None
+    stem, last = F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1)
+    while True:
+        counts = (
+            held.groupBy("tokens")
+            .agg(F.count("*").alias("seen"), F.count_if("blocked").alias("support"), F.max("is_long").alias("in_long"))
+            .where(F.col("in_long") & (F.col("support") >= needed))
+            .withColumn("confidence", F.col("support") / F.col("seen"))
+        )
+        counts = materialize(counts if growing is None else _narrower_than_all_parts(counts, growing))
+        is_rule = F.col("confidence") >= min_confidence
+        yield counts.where(is_rule).select("tokens", "confidence", "support")
+        if (growing := counts.where(~is_rule)).isEmpty():
+            return
+        held = materialize(held.join(growing, "tokens", "left_semi").withColumn("stem", stem))
+        held = (
+            held.join(held.select("basket", "stem", last.alias("added")), ["basket", "stem"])
+            .where(last < F.col("added"))
+            .select("basket", "blocked", "is_long", F.array_append("tokens", F.col("added")).alias("tokens"))
+        )
+
+
+def _narrower_than_all_parts(counts: DataFrame, parts: DataFrame) -> DataFrame:
+    """The combinations that, less any one of their ``tokens``, are among ``parts`` and are ``seen`` more often."""
+    own_parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    wider = parts.select(F.col("tokens").alias("part"), F.col("seen").alias("part_seen"))
+    return (
+        lookup_join(counts.withColumn("part", F.explode(own_parts)), wider, "part", "inner")
+        .where(F.col("part_seen") > F.col("seen"))
+        .groupBy(counts.columns)
+        .count()
+        .where(F.col("count") == F.size("tokens"))
+        .drop("count")
+    )
+
+
 def _with_fitting(
     rows: DataFrame, basket: Column, rules: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -145,7 +210,3 @@ def _with_fitting(
         return F.when(found.isNotNull(), let(basket, within))
 
     return with_looked_up(rows, F.xxhash64(basket), candidates, lambda found: derive(fitting(found)))
-
-
-def _tokens_by(order: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order.alias("order"), "token")))["token"]

@@ -66,15 +66,15 @@ def metadata_view(texts: pa.Array, hashed_columns: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    """Logistic regression on the presence of a few chosen features."""
+    """Logistic regression on the presence of features."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     @classmethod
-    def fit(cls, views: pa.Array, good: np.ndarray, max_features: int) -> ViewClassifier:
-        """Fit on the features that best tell the classes apart.
+    def fit(cls, views: pa.Array, good: np.ndarray) -> ViewClassifier:
+        """Fit on every feature that tells the classes apart better than chance would.
 
         Each is scaled by its log-count ratio (Wang and Manning, 2012), so that the penalty leaves a rare but telling
         word its weight, and the thousands of harmless words in a long document add up to little.
@@ -84,7 +84,7 @@ class ViewClassifier:
         features, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         present = np.array([np.bincount(numbers[side[rows]], minlength=len(features)) for side in (good, ~good)])
         evidence, ratio = _association(present, np.array([[good.sum()], [(~good).sum()]]))
-        chosen = np.lexsort((features, -evidence))[: min(max_features, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
+        chosen = np.flatnonzero(evidence >= _MIN_EVIDENCE)
         place = np.full(len(features), -1, np.int32)
         place[chosen] = np.arange(len(chosen))
         columns = place[numbers]
