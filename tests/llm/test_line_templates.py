@@ -50,6 +50,16 @@ def test_templates_show_which_fields_vary(spark):
     }
 
 
+def test_a_long_passage_recurs_while_enough_of_its_words_agree_wherever_the_others_are(spark):
+    def filled_in(number: int, places: range) -> str:
+        return " ".join(word + "x" * (number + 1) * (place in places) for place, word in enumerate(PASSAGE))
+
+    alike = {number: filled_in(number, range(4, 60, 6)) for number in range(5)}
+    half_changed = {number: filled_in(number, range(2, 60, 2)) for number in range(5, 10)}
+    cleaned = collected(drop_recurring_lines(documents(spark, (alike | half_changed).items())))
+    assert {row["doc_id"]: row["text"] for row in cleaned} == dict.fromkeys(alike, "") | {0: alike[0]} | half_changed
+
+
 def test_a_line_in_a_third_of_all_documents_can_be_dropped_everywhere(spark):
     own = "translate(md5(STRING(id)), '0123456789', 'ghijklmno ')"
     docs = spark.range(3000).selectExpr("id AS doc_id", f"concat(IF(id % 3 = 0, 'Sign in\n', ''), {own}) AS text")

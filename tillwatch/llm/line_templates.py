@@ -27,14 +27,13 @@ class TemplateTree:
 
     Tokens are separated by white space. Those with a digit are all alike, unless the line has no word without one.
     Lines of one template have the same number of tokens and the same ``leading_tokens``, and agree in a share of
-    ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is a token; a line with more
-    than ``max_fields`` tokens is cut into that many runs of them, so that a paragraph costs no more than a byline.
+    ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is one token at its place,
+    however long the line is.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constant_fields: int = 4
-    max_fields: int = 16
 
 
 def drop_recurring_lines(
@@ -127,17 +126,11 @@ def _recurring(lines: DataFrame, tree: TemplateTree, min_documents: int) -> Data
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line as the hashes of its ``leaf`` and its ``fields``."""
     length = F.size("tokens").cast("long")
-    width = F.least(length, F.lit(tree.max_fields))
-
-    def field(place: Column) -> Column:
-        start, end = ((edge * length / width).cast("int") for edge in (place, place + 1))
-        return F.hash(F.slice("tokens", start + 1, end - start))
-
     return lines.select(
         "key",
         "number",
         F.xxhash64(length, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.transform(F.sequence(F.lit(0), width - 1), field).alias("fields"),
+        F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
     )
 
 
