@@ -12,7 +12,7 @@ from tillwatch.llm.contamination import drop_contaminated
 from tillwatch.llm.line_templates import drop_recurring_lines
 from tillwatch.llm.quality import co_train, drop_low_quality
 from tillwatch.llm.queries import encoded_and_checked, quality_labels, read_corpus_table
-from tillwatch.llm.simhash import drop_near_duplicates
+from tillwatch.llm.simhash import SimHash, drop_near_duplicates
 from tillwatch.sources.scratch import materialize
 
 
@@ -22,8 +22,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a recurring line only in its first document, and drop the documents that are blank after that."""
-    cleaned = drop_recurring_lines(docs, with_counts=False)
+    """Leave a recurring line only in its first document, and drop the documents that are blank after that.
+
+    A copy of such a first document goes whole, since the next stage would not recognise what is left of it.
+    """
+    cleaned = drop_recurring_lines(docs, with_counts=False, blank_copies=SimHash())
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
 

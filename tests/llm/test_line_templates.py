@@ -60,6 +60,13 @@ def test_a_long_passage_recurs_while_enough_of_its_words_agree_wherever_the_othe
     assert {row["doc_id"]: row["text"] for row in cleaned} == dict.fromkeys(alike, "") | {0: alike[0]} | half_changed
 
 
+def test_only_lines_of_over_fifty_tokens_recur_in_two_documents(spark):
+    long, short, chorus = prose(51, "long"), prose(50, "short"), "\n".join([prose(60, "chorus")] * 2)
+    rows = [(1, f"{long}\n{short}"), (3, short), (4, short), (5, chorus), (5, chorus)]
+    cleaned = collected(drop_recurring_lines(documents(spark, [*rows, (2, f"{short}\n{long}")])))
+    assert in_any_order((row["doc_id"], row["text"]) for row in cleaned) == in_any_order([*rows, (2, short)])
+
+
 def test_a_line_in_a_third_of_all_documents_can_be_dropped_everywhere(spark):
     own = "translate(md5(STRING(id)), '0123456789', 'ghijklmno ')"
     docs = spark.range(3000).selectExpr("id AS doc_id", f"concat(IF(id % 3 = 0, 'Sign in\n', ''), {own}) AS text")

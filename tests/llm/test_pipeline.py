@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, collected, in_any_order, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, prose, with_clashing_columns, write_corpus
 from tillwatch.llm.queries import read_corpus_table
 from tillwatch.sources.scratch import materialize
 
@@ -17,6 +17,8 @@ PLANTED = {
     400: CLEAN[0],
     401: CLEAN[1].replace(" ", "  ", 3),
     402: f"{prose(40, 402)} {QUESTION} {prose(10, 403)}",
+    403: CLEAN[2].replace(" ", "\n", 1),
+    404: CLEAN[3].replace(" ", " \n ", 3),
     **dict.fromkeys(range(410, 420), prose(80, "much copied")),
 }
 FOOTER = "\nAll rights are reserved"
@@ -37,7 +39,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_clean(spark, tmp_path):
         assert docs.dtypes == columns and all(row["n_chars"] == len(row["text"]) for row in kept.values())
         removed.append(left - set(kept))
         left = set(kept)
-    assert removed == [{*JUNK, *TOXIC}, set(range(411, 420)), {400, 401}, {402}]
+    assert removed == [{*JUNK, *TOXIC}, {400, 401, *range(411, 420)}, {403, 404}, {402}]
     expected = CLEAN | {150: CLEAN[150] + FOOTER, 410: PLANTED[410]}
     encoded = collected(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
     assert {row["doc_id"]: row["decoded_sha256"] for row in encoded} == {
@@ -45,6 +47,29 @@ def test_each_stage_removes_its_own_faults_and_nothing_clean(spark, tmp_path):
     }
 
 
+def deduplicated(spark, texts: dict[int, str]) -> dict[int, str]:
+    docs = materialize(corpus_pipeline.remove_recurring_lines(spark, documents(spark, texts.items()), ""))
+    kept = collected(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))
+    return {row["doc_id"]: row["text"] for row in kept}
+
+
+def short_lines(count: int, seed: object) -> str:
+    return "\n".join(prose(10, (seed, number)) for number in range(count))
+
+
+def test_a_passage_of_two_unrelated_documents_stays_once_and_copies_leave_no_stub(spark):
+    passage, original = prose(51, "shared"), f"{prose(900, 'body')}\n{short_lines(5, 'end')}"
+    texts = {number: f"{short_lines(4, number)}\n{passage}" for number in (1, 2)}
+    texts |= {3: original, 4: original, 5: f"{original} again"}
+    assert deduplicated(spark, texts) == {1: texts[1], 2: short_lines(4, 2), 3: original}
+
+
+def test_an_exact_copy_of_the_first_document_of_a_template_goes(spark):
+    own = {number: short_lines(2, number) for number in range(5)}
+    texts = {number: text + FOOTER for number, text in own.items()}
+    assert deduplicated(spark, texts | {9: texts[0]}) == own | {0: texts[0]}
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["no documents", "odd rows"])
 def test_without_labels_or_benchmark_only_blank_and_repeated_rows_go(spark, tmp_path, rows):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))

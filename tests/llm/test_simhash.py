@@ -8,7 +8,8 @@ import xxhash
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, words
 from tests.support import frame
-from tillwatch.llm.simhash import SimHash, block_masks, close_links, near_duplicate_groups
+from tillwatch.llm.frames import document_key, text_of
+from tillwatch.llm.simhash import SimHash, block_masks, close_links, fingerprints_by_key, near_duplicate_groups
 
 
 def signed(bits: int) -> int:
@@ -34,6 +35,14 @@ def groups_of(nodes: set[int], links: list[tuple[int, int]]) -> dict[int, frozen
     return groups
 
 
+def test_fingerprints_in_sql_equal_the_plain_ones(spark):
+    rows = [(number, "\t ".join(words(number, number)).title()) for number in range(12)] + ODD_ROWS
+    found = fingerprints_by_key(documents(spark, rows), document_key("doc_id", "text"), text_of("text")).collect()
+    assert in_any_order((key.id, fingerprint) for key, fingerprint in found) == in_any_order(
+        (number, plain_fingerprint(text)) for number, text in set(rows)
+    )
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     rows, text = [], words(500, 0)
     for number in range(40):

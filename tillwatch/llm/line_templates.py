@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import document_key, let, text_of, with_looked_up
+from tillwatch.llm.simhash import SimHash, fingerprints_by_key
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize, materialize_outcome
 
@@ -36,38 +37,54 @@ class TemplateTree:
     min_constant_fields: int = 4
 
 
+@dataclass(frozen=True)
+class LongLines:
+    """Lines of more than ``over_tokens`` tokens are not alike by chance, so they already recur in ``min_documents``."""
+
+    over_tokens: int = 50
+    min_documents: int = 2
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     *,
     min_documents: int = 5,
+    long_lines: LongLines = LongLines(),
     keep_first: bool = True,
     with_counts: bool = True,
+    blank_copies: SimHash | None = None,
     tree: TemplateTree = TemplateTree(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``docs`` without the lines whose template is in ``min_documents`` or more of them.
+    """``docs`` without the lines whose template is in ``min_documents`` or more of them, or fewer for ``long_lines``.
 
     With ``keep_first``, the one with the smallest id keeps its lines, so that a much-copied text stays once. The
     text is replaced; ``with_counts`` adds ``n_lines`` and ``n_dropped``. All rows stay, also those with no line left.
 
-    Blank lines are never dropped. A null text comes back empty, with no lines. Repeats of a line within a
+    A copy that loses lines which its original keeps no longer looks like a copy. With ``blank_copies``, a document
+    loses its whole text if, before any cut, it is a near duplicate of an earlier one that keeps one of its lines.
+
+    Blank lines are otherwise never dropped. A null text comes back empty, with no lines. Repeats of a line within a
     document, and repeats of a row, count once.
     """
     key, text = document_key(id_column, text_column), text_of(text_column)
 
     def lines_to_drop() -> DataFrame:
-        recurring = _recurring(_lines(docs, key, text), tree, min_documents)
+        recurring = _recurring(_lines(docs, key, text), tree, min_documents, long_lines)
         dropped = recurring.where(F.col("key") != F.col("first")) if keep_first else recurring
-        return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"))
+        is_copy = F.lit(False)
+        if blank_copies and keep_first:
+            dropped = _with_distance(dropped, materialize(fingerprints_by_key(docs, key, text, blank_copies)))
+            is_copy = F.min("distance") <= blank_copies.max_distance
+        return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"), is_copy.alias("is_copy"))
 
     def cleaned(found: Column) -> dict[str, Column]:
         breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-        counts = {
-            "n_lines": F.when(text == "", 0).otherwise(breaks + 1).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
-        }
-        rest = F.when(found.isNull(), text).otherwise(_without_lines(text, found["numbers"]))
+        n_lines = F.when(text == "", 0).otherwise(breaks + 1)
+        n_dropped = F.when(found.isNull(), 0).when(found["is_copy"], n_lines).otherwise(F.size(found["numbers"]))
+        counts = {"n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")}
+        rest = F.when(found.isNull(), text).when(found["is_copy"], "").otherwise(_without_lines(text, found["numbers"]))
         return {text_column: rest} | (counts if with_counts else {})
 
     # The line numbers grow with the corpus, so they are never broadcast. Hashing them saves sorting the texts.
@@ -79,13 +96,14 @@ def recurring_templates(
     docs: DataFrame,
     *,
     min_documents: int = 5,
+    long_lines: LongLines = LongLines(),
     tree: TemplateTree = TemplateTree(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """What :func:`drop_recurring_lines` would drop: each ``template``, its variables as ``<*>``, and ``documents``."""
     lines = _lines(docs, document_key(id_column, text_column), text_of(text_column))
-    recurring = materialize_outcome(docs.sparkSession, lambda: _recurring(lines, tree, min_documents))
+    recurring = materialize_outcome(docs.sparkSession, lambda: _recurring(lines, tree, min_documents, long_lines))
     shown = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(VARIABLE)
     return (
         lines.join(recurring, ["key", "number"])
@@ -110,33 +128,36 @@ def _lines(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     )
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
+def _recurring(lines: DataFrame, tree: TemplateTree, min_documents: int, long_lines: LongLines) -> DataFrame:
     """The lines whose ``template`` recurs, with its number of ``documents`` and the key of the ``first`` of them."""
-    templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, min_documents))
+    is_long = F.col("length") > long_lines.over_tokens
+    enough = F.when(is_long, min(long_lines.min_documents, min_documents)).otherwise(min_documents)
+    templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, enough))
     recurring = (
-        templated.select("template", "key")
+        templated.select("template", "length", "key")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "length")
         .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= enough)
     )
-    return lookup_join(templated, recurring, "template", "inner")
+    return lookup_join(templated.drop("length"), recurring.drop("length"), "template", "inner")
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line as the hashes of its ``leaf`` and its ``fields``."""
+    """Each line as its ``length`` in tokens and the hashes of its ``leaf`` and its ``fields``."""
     length = F.size("tokens").cast("long")
     return lines.select(
         "key",
         "number",
+        length.alias("length"),
         F.xxhash64(length, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
         F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
     )
 
 
-def _with_templates(parsed: DataFrame, tree: TemplateTree, min_lines: int) -> DataFrame:
+def _with_templates(parsed: DataFrame, tree: TemplateTree, min_lines: Column) -> DataFrame:
     """The ``template`` of each line whose leaf has ``min_lines``; those of other leaves cannot recur."""
-    busy_leaves = parsed.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf")
+    busy_leaves = parsed.groupBy("leaf", "length").count().where(F.col("count") >= min_lines).select("leaf")
     candidates = materialize(
         parsed.join(materialize(busy_leaves), "leaf", "left_semi").withColumn("wording", F.xxhash64("leaf", "fields"))
     )
@@ -153,7 +174,13 @@ def _with_templates(parsed: DataFrame, tree: TemplateTree, min_lines: int) -> Da
         .groupBy("wording", "needed")
         .agg(F.xxhash64(F.sort_array(F.slice(commonest_first, 1, "needed"))).alias("template"))
     )
-    return lookup_join(candidates, templates, "wording", "inner").select("key", "number", "template")
+    return lookup_join(candidates, templates, "wording", "inner").select("key", "number", "length", "template")
+
+
+def _with_distance(lines: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """``lines`` with the ``distance`` in bits between the fingerprints of their document and of their ``first``."""
+    both = lookup_join(lookup_join(lines, fingerprints.toDF("first", "original"), "first"), fingerprints, "key")
+    return both.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("original"))))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
