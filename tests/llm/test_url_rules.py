@@ -96,6 +96,18 @@ def test_a_long_path_that_allowed_urls_have_too_gives_no_rule(spark):
     assert mine_block_rules(frame(spark, LABELLED, urls)).collect() == [(["host:bad"], 1.0, 0.5)]
 
 
+def test_a_host_keeps_its_rule_however_many_other_urls_are_labelled(spark):
+    blocked = {"casino.test/": 20, "pills.test/": 5, "free.keys.test/": 5, "rare.test/": 4, "free.test/odd/": 5}
+    urls = [(f"http://{site}{number}", True) for site, count in blocked.items() for number in range(count)]
+    urls += [(f"http://{host}.test/{number}", False) for host in ("free", "keys") for number in range(3000)]
+    found = mine_block_rules(frame(spark, LABELLED, urls)).collect()
+    assert sorted((sorted(tokens), confidence, round(share * len(urls))) for tokens, confidence, share in found) == [
+        (["host:casino"], 1.0, 20),
+        (["host:free", "host:keys"], 1.0, 5),
+        (["host:pills"], 1.0, 5),
+    ]
+
+
 def test_fewer_labels_than_a_rule_needs_give_no_rules(spark):
     assert mine_block_rules(frame(spark, LABELLED, [("http://a.test/1", True), ("http://a.test/2", True)])).isEmpty()
 

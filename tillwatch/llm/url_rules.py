@@ -62,7 +62,8 @@ def mine_block_rules(
     """Rules from all rows of ``url`` and boolean ``blocked``: ``tokens``, rarest first, ``confidence`` and ``support``.
 
     A rule must fit a share of ``min_support`` of the URLs, at least ``min_count``, that are blocked, and these must
-    be ``min_confidence`` of all it fits. Rules that contain another rule are pruned.
+    be ``min_confidence`` of all it fits. A rule of host tokens alone needs only ``min_count``, since labels on other
+    hosts do not weaken the evidence against one. Rules that contain another rule are pruned.
 
     FP-growth can make 2 ** n itemsets of n tokens, so the combinations that occur in a URL with over ``max_basket``
     frequent tokens are searched by rising size instead. The bound has no effect on the rules.
@@ -77,21 +78,22 @@ def mine_block_rules(
     total = max(urls.count(), 1)
     needed = max(min_count, min_support * total)
     items = urls.select(F.xxhash64("url").alias("basket"), "blocked", F.explode(url_tokens("url")).alias("token"))
+    of_host, has_support = F.col("token").startswith("host:"), F.col("seen_blocked") >= needed
     frequent = materialize(
         items.groupBy("token")
         .agg(F.count("*").alias("seen"), F.count_if("blocked").alias("seen_blocked"))
-        .where(F.col("seen_blocked") >= needed)
-    )
-    baskets = materialize(
-        items.join(frequent, "token", "left_semi")
-        .groupBy("basket", "blocked")
-        .agg(F.collect_list("token").alias("items"))
-        .withColumn("is_long", F.size("items") > max_basket)
+        .where(has_support | (of_host & (F.col("seen_blocked") >= min_count)))
     )
+    baskets = _baskets(items, frequent.where(has_support), F.size("items") > max_basket)
     found = _grown_rules(baskets.where("NOT is_long"), needed, min_confidence)
     if not (long := baskets.where("is_long")).isEmpty():
         searched = _rules_in_long_baskets(baskets, needed, min_confidence)
         found = reduce(DataFrame.unionByName, searched, _fitting_none(materialize(found), long))
+    if needed > min_count:
+        # All hosts are searched by rising size, as FP-growth would gather their many tokens in one process.
+        hosts = _baskets(items, frequent.where(of_host), F.lit(True))
+        by_host = reduce(DataFrame.unionByName, _rules_in_long_baskets(hosts, min_count, min_confidence))
+        found = found.unionByName(by_host.where(F.col("support") < needed))
     rarest_first = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"]
     rules = materialize(
         found.select(F.col("tokens").alias("rule"), "confidence", "support", F.explode("tokens").alias("token"))
@@ -132,6 +134,16 @@ def judge_urls(
     return parsed.withColumns({"rule": deciding["name"], "verdict": deciding["verdict"]})
 
 
+def _baskets(items: DataFrame, tokens: DataFrame, is_long: Column) -> DataFrame:
+    """Each URL's ``items`` that are among ``tokens``, and whether it ``is_long`` and so not for FP-growth."""
+    return materialize(
+        items.join(tokens, "token", "left_semi")
+        .groupBy("basket", "blocked")
+        .agg(F.collect_list("token").alias("items"))
+        .withColumn("is_long", is_long)
+    )
+
+
 def _grown_rules(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
     """The rules that FP-growth finds in these baskets alone. Their ``support`` is a number of blocked baskets."""
     with_verdict = F.when(F.col("blocked"), F.array_append("items", BLOCK)).otherwise(F.col("items"))
