@@ -18,6 +18,9 @@ JOBS = (
     queries.byte_pair_round_trip,
     queries.benchmark_overlap,
     queries.quality_scores,
+    queries.conversation_trie,
+    queries.bpe_round_trip,
+    queries.hard_negatives,
 )
 
 

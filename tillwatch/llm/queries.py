@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import flat_lists
+from tillwatch.llm.bpe import BpeTokenizer, decode_texts, encode_texts
 from tillwatch.llm.byte_pairs import Vocabulary, decode_documents, encode_documents
 from tillwatch.llm.contamination import find_contamination
 from tillwatch.llm.frames import batch_function
+from tillwatch.llm.hard_negatives import mine_hard_negatives, quantized
 from tillwatch.llm.line_templates import drop_recurring_lines
 from tillwatch.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from tillwatch.llm.prefix_trie import ending_digests, prefix_trie
 from tillwatch.llm.quality import co_train, score_quality
 from tillwatch.llm.simhash import near_duplicate_groups
 from tillwatch.llm.token_counts import count_tokens
@@ -27,6 +30,8 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -86,13 +91,14 @@ def encoded_and_checked(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     Ids are digested as little-endian 32-bit integers. The second digest equals that of the text if nothing was lost.
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path(RANKS_FILE, tokenizer_dir))
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_function(docs.sparkSession, _id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    return _with_digests(decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As ``byte_pair_round_trip``, but by the JSON tokenizer file, whose special token is recognised in texts."""
+    tokenizer = BpeTokenizer(spark, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return _with_digests(decode_texts(encode_texts(docs, tokenizer), tokenizer)).drop("token_ids")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +122,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "score", "keep", "content_score", "metadata_score")
 
 
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct opening of the conversations, with how many share it and the text that sharing saves below it."""
+    return ending_digests(prefix_trie(read_corpus_table(spark, folder, "conversations")))
+
+
+def hard_negatives(spark: SparkSession, folder: str, anchor_every: int = 100) -> DataFrame:
+    """Triplets of an anchor, a positive and a hard negative. Anchors are the ids divisible by ``anchor_every``."""
+    points = quantized(read_corpus_table(spark, folder, "embeddings"))
+    return mine_hard_negatives(points, F.col("id") % anchor_every == 0)
+
+
+def _with_digests(round_trips: DataFrame) -> DataFrame:
+    return round_trips.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        batch_function(round_trips.sparkSession, _id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def _id_digests(lists: pa.Array) -> pa.Array:
     ids, offsets = flat_lists(lists)
     ids = ids.to_numpy().astype("<u4")
