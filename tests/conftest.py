@@ -1,12 +1,15 @@
 """The session and the source folders that tests share."""
 
 import os
+import time
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_source
+from tests.support import arrow_table, write_source
 from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 from tillwatch.session import start_session
 
@@ -64,3 +67,27 @@ def configure(spark):
 @pytest.fixture
 def small_keys_are_hot(configure):
     configure(MIN_HOT_ROWS_SETTING, 20)
+
+
+@pytest.fixture
+def cluster_like(configure):
+    """No broadcasts and no merging of small partitions, so that rows lie where they would at scale."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure(MIN_HOT_ROWS_SETTING, 200)
+
+
+@pytest.fixture
+def arrive(tmp_path):
+    """Adds a file to a source table, later than those before."""
+    clock = count(int(time.time()))
+
+    def add(name: str, rows: list[dict], without: tuple[str, ...] = ()) -> None:
+        now = next(clock)
+        file = tmp_path / f"{name}.parquet" / f"{now}.parquet"
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows).drop_columns(without), file)
+        os.utime(file, (now, now))
+
+    return add

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts")
+    return max(sizes.to_pylist()) / sum(sizes.to_pylist())
+
+
 @contextmanager
 def recording_parts_read() -> Iterator[dict[str, set[int | None]]]:
     """Note, by the name of each stored table's folder, the partitions that its scans filter for; ``None`` for all."""

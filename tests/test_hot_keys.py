@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, plan_of, source_of
+from tests.support import assert_same_rows, at, frame, largest_task_share, plan_of, source_of
 from tillwatch.audits.keys import shopper_mismatch_audit
 from tillwatch.domain import BATCH, CREATED, DEFAULT_RUN_DATE, DELIVERY, SHOPPER
 from tillwatch.history.shopper import MEANS, WEEK, build_history_features
@@ -15,27 +15,12 @@ from tillwatch.operators.hot_joins import HotKeys
 from tillwatch.operators.joins import lookup_join, matching, not_matching
 from tillwatch.operators.ranks import exact_percentiles
 from tillwatch.operators.running import Total, running_totals
-from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 from tillwatch.operators.tally import tally
 from tillwatch.plans.training import build_training_table
 
 CROWD = range(3000)
 
 
-@pytest.fixture
-def cluster_like(configure):
-    """No broadcasts and no merging of small partitions, so that rows lie where they would at scale."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 32)
-    configure(MIN_HOT_ROWS_SETTING, 200)
-
-
-def largest_task_share(rows) -> float:
-    sizes = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts")
-    return max(sizes.to_pylist()) / sum(sizes.to_pylist())
-
-
 def test_running_totals_equal_a_loop_with_null_keys_and_heavy_ties(spark, small_keys_are_hot):
     chance = random.Random(4)
 
@@ -54,6 +39,14 @@ def test_running_totals_equal_a_loop_with_null_keys_and_heavy_ties(spark, small_
         assert actual == ([sum(seen), min(seen), max(seen)] if seen else [None] * 3)
 
 
+@pytest.mark.parametrize("hour", ["2025-03-09 02:00", "2024-11-03 01:00"], ids=["skipped hour", "repeated hour"])
+def test_a_hot_key_can_be_cut_inside_a_clock_change_of_the_sessions_zone(spark, small_keys_are_hot, hour):
+    rows = spark.range(200).selectExpr("1 AS k", f"TIMESTAMP_NTZ '{hour}' + id * INTERVAL 17 SECOND AS p", "id")
+    result = running_totals(rows.withColumnRenamed("id", "x"), rows, ["k"], "p", [Total("total", "sum", "x")])
+    assert "_slice" in plan_of(result)
+    assert dict(result.select("id", "total").collect()) == {number: sum(range(number + 1)) for number in range(200)}
+
+
 @pytest.mark.parametrize("position", ["id", "IF(id % 3 = 0, 5, id)"], ids=["spread out", "all at one position"])
 def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, cluster_like, position):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS k", f"{position} AS p", "id")

@@ -1,12 +1,10 @@
 """Streams fed over several runs, out of order and with a stop, must end in the table that all rows at once give."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
-    arrow_table,
     assert_matches_sql,
     at,
     plan_of,
@@ -38,18 +36,6 @@ def few_state_stores(configure):
     configure("spark.sql.shuffle.partitions", 2)
 
 
-@pytest.fixture
-def arrive(tmp_path):
-    """Adds a file to a source table."""
-
-    def add(name: str, rows: list[dict], without: tuple[str, ...] = ()) -> None:
-        folder = tmp_path / f"{name}.parquet"
-        folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, rows).drop_columns(without), folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    return add
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_late_rows_and_a_stop_change_nothing(spark, tmp_path, arrive, name):
     tables, target = awkward_tables(), tmp_path / "target"

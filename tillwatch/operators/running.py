@@ -13,6 +13,7 @@ from typing import Literal, NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillwatch.functions.columns import quoted
 from tillwatch.operators.skew import KeyLoad
@@ -100,18 +101,23 @@ class HotSlices:
             .withColumn("_times_cut", F.count("*").over(Window.partitionBy(*keys, "_cut")))
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct("_cut", "_times_cut"))).alias("_cuts"))
-            .toArrow()
         )
-        return cls(rows.sparkSession, cuts, keys, load.tasks) if cuts.num_rows else None
-
-    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, keys: Sequence[str], tasks: int):
-        cuts = cuts_by_key["_cuts"].combine_chunks()
-        ranges = {"_first": cuts.offsets[:-1], "_end": cuts.offsets[1:]}
+        found = cuts.toArrow()
+        return cls(rows.sparkSession, found, cuts.schema, load.tasks) if found.num_rows else None
+
+    def __init__(self, spark: SparkSession, cuts_by_key: pa.Table, schema: StructType, tasks: int):
+        """The ``schema`` is that of the cuts in Spark, which would otherwise give their timestamps a zone."""
+        *keys, listed = schema
+        cuts = cuts_by_key[listed.name].combine_chunks()
+        ranges = [*(cuts_by_key[key.name] for key in keys), cuts.offsets[:-1], cuts.offsets[1:]]
+        range_types = StructType([StructField(f"_hot_{key.name}", key.dataType) for key in keys])
+        range_types.add("_first", "integer").add("_end", "integer")
         arrays = [pa.ListArray.from_arrays([0, len(field)], field) for field in cuts.values.flatten()]
-        self._keys = list(keys)
+        array_types = StructType([StructField(of.name, ArrayType(of.dataType)) for of in listed.dataType.elementType])
+        self._keys = [key.name for key in keys]
         self._tasks = tasks
-        self._ranges = spark.createDataFrame(pa.table({f"_hot_{key}": cuts_by_key[key] for key in keys} | ranges))
-        self._cuts = spark.createDataFrame(pa.table(arrays, names=["positions", "times_cut"]))
+        self._ranges = spark.createDataFrame(pa.table(ranges, range_types.names), range_types)
+        self._cuts = spark.createDataFrame(pa.table(arrays, array_types.names), array_types)
         self._most_cuts = max(cuts.value_lengths().to_pylist())
 
     def leave_out(self, rows: DataFrame) -> DataFrame:
@@ -122,6 +128,10 @@ class HotSlices:
         """The rows of the hot keys."""
         return self._join_ranges(rows, "left_semi")
 
+    def numbered(self, rows: DataFrame, position: str) -> DataFrame:
+        """The rows of the hot keys, each with its ``_slice``, a number that rises with its position."""
+        return self._place(rows, position).selectExpr(*map(quoted, rows.columns), "_cuts_before AS _slice")
+
     def running_totals(
         self, entries: DataFrame, probes: DataFrame, position: str, totals: Sequence[Total]
     ) -> DataFrame:
