@@ -4,13 +4,14 @@ Spark's ``date_trunc`` and ``timestampdiff`` pass such timestamps through the se
 the ones that fall in a clock change. These expressions avoid them.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
 MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -24,6 +25,11 @@ def microseconds(time: ColumnOrName) -> Column:
     return _units_elapsed(time, "MICROSECOND")
 
 
+def unix_microseconds(time: ColumnOrName) -> Column:
+    """A UTC time as a count of microseconds from the start of 1970."""
+    return microseconds(time) - (date(1970, 1, 1) - date.min) // MICROSECOND
+
+
 def minute_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The signed number of minute boundaries crossed: from 10:00:59 to 10:01:01 it is 1."""
     return _units_elapsed(end, "MINUTE") - _units_elapsed(start, "MINUTE")
@@ -49,6 +55,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
+def week_start(time: ColumnOrName) -> Column:
+    """The Monday of the timestamp's week, as a date."""
+    return F.trunc(as_column(time).cast("date"), "week")
+
+
 def pacific_to_utc(wall_time: ColumnOrName) -> Column:
     """UTC for a Pacific wall time. One that a clock change skips or repeats takes the earlier offset."""
     return F.convert_timezone(F.lit("America/Los_Angeles"), F.lit("UTC"), wall_time)
