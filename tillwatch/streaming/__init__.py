@@ -1,5 +1,6 @@
 """Jobs that follow the source folders as Structured Streaming queries.
 
 Each processes the files that have arrived since its last run and then stops; its progress is kept beside its
-target. None has a watermark, because labels and clawbacks arrive months late and must still count.
+target. Labels, clawbacks and deliveries arrive months late and must still count. So the feature streams have no
+watermark, and the alert streams, whose watermark evicts their state, take late rows past it to correct their tables.
 """

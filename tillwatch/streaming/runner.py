@@ -1,5 +1,6 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -15,8 +16,9 @@ from tillwatch.sources.tables import Source, SourceError, locate, open_table, re
 
 BATCH_BYTES_SETTING = "spark.tillwatch.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 2**40
+BACKLOG_BATCHES = 3
 
-# State is never evicted, so it lives on disk and each micro-batch uploads only what it changed. A run has few
+# State can be large, so it lives on disk and each micro-batch uploads only what it changed. A run has few
 # batches and then ends, so stores are closed as soon as a batch is done with them.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
@@ -28,8 +30,11 @@ _STATE_ON_DISK = {
 _starting = Lock()
 
 
-def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A table as a stream with its declared schema: its Parquet files, or a streaming DataFrame the source names."""
+def read_stream(spark: SparkSession, source: Source, name: str, batches: int = 1) -> DataFrame:
+    """A table as a stream with its declared schema: its Parquet files, or a streaming DataFrame the source names.
+
+    Files come oldest first. With several ``batches``, a micro-batch takes about that fraction of those now there.
+    """
     location = locate(source, name)
     if isinstance(location, DataFrame):
         return read_table(spark, source, name)
@@ -41,16 +46,45 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if path.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    if batches > 1 and path.exists():
+        batch_bytes = min(batch_bytes, path.size() // batches + 1)
     files = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)
     return read_table(spark, {name: files}, name)
 
 
+def replay_stream(spark: SparkSession, source: Source, name: str, target: StoredTable, batches: int) -> DataFrame:
+    """As :func:`read_stream`, for a job whose event time must advance while it works off a backlog.
+
+    A micro-batch takes whole files. So a table that is a single file is first dealt out, in its own order, into
+    ``batches`` files in ``<target>/arrivals``, from which a stopped run also resumes.
+    """
+    if batches < 1:
+        raise ValueError(f"a stream takes at least one batch, not {batches}")
+    location = locate(source, name)
+    if isinstance(location, DataFrame) or not SharedPath(spark, location).is_file():
+        return read_stream(spark, source, name, batches)
+    arrivals = SharedPath(spark, f"{target.path}/arrivals")
+    if not (arrivals / name).exists():
+        rows = open_table(spark, source, name)
+        share = math.ceil(rows.count() / batches)
+        with arrivals.temporary_folder("_dealing") as folder:
+            for number in range(batches):
+                own = F.col("_metadata.row_index").between(number * share, (number + 1) * share - 1)
+                rows.where(own).write.parquet(str(folder / name), mode="append")
+            (folder / name).rename(arrivals / name)
+    return read_stream(spark, {name: str(arrivals / name)}, name, batches)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Drop the rows that were seen before, however long ago.
+    """Drop the rows that were seen before, however long ago."""
+    return with_fewer_copies(stream).distinct()
+
+
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """Let each Arrow batch shed its own copies.
 
-    Spark's streaming de-duplication combines nothing before its shuffle, so a flood of copies would all go to one
-    task. Each Arrow batch therefore sheds its own copies first.
+    Spark's streaming de-duplication combines nothing before its shuffle, so a flood of copies would all go to one task.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +93,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     # The state compares bits, so 0 is added to make a negative zero equal zero.
     doubles = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
-    return stream.withColumns(doubles).mapInArrow(without_copies, stream.schema).distinct()
+    return stream.withColumns(doubles).mapInArrow(without_copies, stream.schema)
 
 
 def apply_batches(
