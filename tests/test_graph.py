@@ -8,6 +8,7 @@ from tests.support import frame
 from tillwatch.operators import neighbours
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.neighbours import MAX_LISTED_GROUP, Neighbourhood
+from tillwatch.operators.paths import nearest_sources
 from tillwatch.sources.scratch import materialize
 
 
@@ -62,3 +63,39 @@ def test_a_crowd_whose_members_also_form_a_grid_of_crowds_is_not_expanded_into_p
     degrees = Neighbourhood(grid).degrees().groupBy("degree").count()
     assert sorted(degrees.collect()) == [(41, 2), (1599, 1560), (1601, 40)]
     assert max(stored_sizes) <= grid.count()
+
+
+def plain_paths(groups: list[set[int]], sources: list[int]) -> dict[int, tuple]:
+    """Each member's hops, source and next member, from a separate breadth-first search out of every source."""
+    best = {}
+    for source in sources:
+        found, level = {source: (0, source, None)}, [source]
+        while level:
+            met = sorted((other, one) for one in level for group in groups if one in group for other in group)
+            level = list(dict.fromkeys(other for other, _ in met if other not in found))
+            for other, one in met:
+                found.setdefault(other, (found[one][0] + 1, source, one))
+        best |= {member: path for member, path in found.items() if member not in best or path[:2] < best[member][:2]}
+    return best
+
+
+def test_paths_equal_a_search_from_every_source_on_cycles_hubs_crowds_and_a_long_chain(spark):
+    chance = random.Random(8)
+    chain, ring = range(100, 116), range(200, 210)
+    groups = [
+        *(set(chance.sample(range(60), chance.randint(1, 3))) for _ in range(55)),
+        *map(set, zip(chain, chain[1:])),
+        *map(set, zip(ring, [*ring[1:], ring[0]])),
+        *({103, spoke} for spoke in range(300, 340)),
+        {339, *range(400, 700)},
+        {800, 801},
+    ]
+    sources = [100, 200, 206, 900, *chance.sample(range(60), 4)]
+    pairs = [(number, member) for number, group in enumerate(groups) for member in group]
+    memberships = frame(spark, "delivery long, shopper long", pairs + pairs[::3] + [(None, 100), (None, 800), (0, None)])
+    found = nearest_sources(memberships, frame(spark, "shopper long", [(one,) for one in [*sources, 100, None]]))
+    assert sorted(found.collect()) == sorted((member, *path) for member, path in plain_paths(groups, sources).items())
+
+
+def test_nothing_is_reached_without_sources(spark):
+    assert nearest_sources(frame(spark, "a long, b long", [(1, 1), (1, 2)]), frame(spark, "b long", [])).isEmpty()

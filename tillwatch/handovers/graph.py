@@ -1,4 +1,4 @@
-"""Rings and risk in the handover graph, where shoppers who worked on the same delivery are neighbours."""
+"""Rings, risk and paths in the handover graph, where shoppers who worked on the same delivery are neighbours."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tillwatch.features.labels import trusted_verdicts
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.neighbours import Neighbourhood
+from tillwatch.operators.paths import nearest_sources
 from tillwatch.operators.tally import tally
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source, read_tables
@@ -62,3 +63,21 @@ def handover_risk_propagation(
             risks = materialize(risks)
     risk = F.coalesce("risk", "own_rate").alias("risk")
     return shoppers.join(risks, SHOPPER, "left").select(SHOPPER, "own_rate", risk)
+
+
+def handover_paths_to_fraud(
+    spark: SparkSession, source: Source, *, min_cases: int = 2, min_share: float = 0.25
+) -> DataFrame:
+    """Give each shopper the shortest chain of handovers to a known offender, for investigators to follow.
+
+    An offender's deliveries include at least ``min_cases`` of fraud, which are at least ``min_share`` of them. Ties go
+    to the smallest offender id, and then to the smallest next shopper. Following ``next_shopper_id`` reaches that
+    offender in ``hops`` steps. All three are null where no offender can be reached.
+    """
+    work = work_done(spark, source)
+    cases = F.count_if("fraud")
+    is_offender = (cases >= min_cases) & (cases >= min_share * F.count("*"))
+    shoppers = materialize(work.groupBy(SHOPPER).agg(is_offender.alias("is_offender")))
+    paths = nearest_sources(work.select(DELIVERY, SHOPPER), shoppers.where("is_offender").select(SHOPPER))
+    paths = paths.toDF(SHOPPER, "hops", "nearest_offender_id", "next_shopper_id")
+    return shoppers.select(SHOPPER).join(paths, SHOPPER, "left")

@@ -50,3 +50,16 @@ risks (step, shopper_id, risk) AS (
 SELECT shopper_id, own_rate, ifnull(risk, own_rate) AS risk
 FROM rates LEFT JOIN (FROM risks WHERE step = 10) USING (shopper_id)
 """
+
+HANDOVER_PATHS_TO_FRAUD = f"""
+{_GRAPH},
+paths (shopper_id, hops, nearest_offender_id, next_shopper_id) USING KEY (shopper_id) AS (
+    SELECT shopper_id, 0, shopper_id, NULL::BIGINT FROM worked
+    GROUP BY shopper_id HAVING count_if(fraud) >= 2 AND 4 * count_if(fraud) >= count(*)
+    UNION ALL
+    SELECT neighbour, hops + 1, min([nearest_offender_id, shopper_id])[1], min([nearest_offender_id, shopper_id])[2]
+    FROM paths JOIN neighbours USING (shopper_id)
+    WHERE neighbour NOT IN (SELECT shopper_id FROM recurring.paths) GROUP BY neighbour, hops
+)
+SELECT * FROM (SELECT DISTINCT shopper_id FROM worked) LEFT JOIN paths USING (shopper_id)
+"""
