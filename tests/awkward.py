@@ -23,6 +23,7 @@ ROWS = {
     "actors": 25,
     "wages": 300,
     "history_base": 500,
+    "events": 150,
 }
 DAYS = """
     2023-02-28 2023-08-29 2023-08-31 2024-01-31 2024-02-28 2024-02-29 2024-03-01 2024-03-10 2024-08-31 2024-11-03
@@ -32,6 +33,10 @@ DAYS = """
 TIMES_OF_DAY = ("00:00:00", "01:30:00", "02:30:00", "08:30:00", "09:30:00", "10:30:00")
 NUDGES = tuple(timedelta(microseconds=size) for size in (0, 0, 0, 1, -1, 59_999_999, 60_000_000, -60_000_000))
 AMOUNTS = (0.0, -0.0, 0.1, 0.2, -0.3, 1.0, 2.5, -2.5, 19.99, 1234.56)
+PROPS = (
+    *('{"k": 1}', '{"k": -2.5e3, "K": "1"}', ' {"é": null, "\\u00e9 ": [{"k": true}], "k": {}}\n', "{}"),
+    *("", "[1]", "7", '{"k": 1,}', '{"k": NaN}', '{"k": 1} {"k": 2}', '{"k": 1, "k": 1}', '{"k": [{"a": 1, "a": 2}]}'),
+)
 DELIVERY_IDS = range(80_000_000_000, 80_000_000_130)
 BATCH_IDS = range(40_000_000_000, 40_000_000_060)
 SHOPPER_IDS = range(-3, 27)
@@ -84,6 +89,7 @@ def _value(table: str, column: str, kind: object, chance: random.Random) -> obje
         "data_source": [*["sizing_hist"] * 10, "SIZING_HIST", "sizing_hist "],
         "is_fraud": [0, 0, 0, 0, 0, 1, 1, 1, -1, 2],
         "fraud_vector": [*codes, *[HONEST] * 6, "", "NON-FRAUD", "é"],
+        "props": PROPS,
     }
     by_kind = {LONG: (0, 1, 2, 3, 7, -1), FLAG: (0, 1), DOUBLE: AMOUNTS, TEXT: ("standard", "Standard", "")}
     return chance.choice(by_name.get(column, by_kind[kind]))

@@ -1,7 +1,7 @@
 """The audits stated in plain DuckDB SQL. Tests compare the jobs with it."""
 
 from tillwatch.audits.keys import AUDITED_KEYS, FOREIGN_KEYS
-from tillwatch.features.sql import CODE_CLASSES, LABELLED_DELIVERIES, LABEL_TIME_UTC, TRUSTED_VERDICTS
+from tillwatch.features.sql import CODE_CLASSES, LABELLED_DELIVERIES, LABEL_TIME_UTC, TRUSTED_VERDICTS, population_sql
 from tillwatch.history.sql import BASE, EXAMPLES, SPANS, per_lookback_sql
 
 SOURCE_KEY_AUDIT = " UNION ALL ".join(
@@ -137,3 +137,55 @@ SELECT lookback, count(cases) AS num_examples,
 FROM (SELECT unnest({list(SPANS)}) AS lookback) LEFT JOIN ({_CASES_PER_EXAMPLE}) USING (lookback)
 GROUP BY 1
 """
+
+# DuckDB measures edits in bytes. The standard codes are ASCII, so any other character may as well be a question mark.
+CODE_REPAIRS = rf"""
+SELECT raw_code, num_labels, min(code) AS nearest_code, distance,
+    if(distance <= 2 AND count(*) = 1, min(code), NULL) AS repaired_code
+FROM (
+    SELECT *, levenshtein(lower(trim(regexp_replace(raw_code, '[^\x00-\x7F]', '?', 'g'), ' ')), code)::INTEGER AS distance
+    FROM (
+        SELECT fraud_vector AS raw_code, count(*) AS num_labels FROM fraud_labels
+        WHERE fraud_vector NOT IN (SELECT code FROM ({CODE_CLASSES})) GROUP BY ALL
+    ), ({CODE_CLASSES})
+    QUALIFY distance = min(distance) OVER (PARTITION BY raw_code)
+)
+GROUP BY raw_code, num_labels, distance
+"""
+
+LABEL_CODE_REPAIRS = f"""
+SELECT *, (
+    SELECT count(DISTINCT order_delivery_id)
+    FROM ({TRUSTED_VERDICTS}) AS label JOIN ({population_sql()}) USING (order_delivery_id)
+    WHERE label.fraud_vector = raw_code AND repaired_code IS NOT NULL
+        AND order_delivery_id NOT IN (SELECT order_delivery_id FROM ({LABELLED_DELIVERIES}))
+) AS num_recovered_deliveries
+FROM ({CODE_REPAIRS})
+"""
+
+# DuckDB also reads trailing commas, NaN and Infinity, so those are looked for outside the strings.
+EVENT_PROPERTY_PROFILE = r"""
+WITH lenient AS (
+    SELECT event_type, if(json_valid(props) AND regexp_matches(props, '^\s*\{'), props, NULL)::JSON AS object,
+        regexp_replace(props, '"([^"\\]|\\.)*"', '""', 'g') AS outside_strings
+    FROM events
+),
+strict AS (
+    SELECT event_type, if(
+        NOT regexp_matches(outside_strings, '(?i),\s*[\]}]|nan|inf')
+            AND (SELECT count(key) = count(DISTINCT (parent, key)) FILTER (key IS NOT NULL) FROM json_tree(object)),
+        object, NULL) AS object
+    FROM lenient
+),
+entries AS (
+    SELECT event_type, if(object IS NULL, 'quarantined', 'parsed') AS status FROM strict
+    UNION ALL BY NAME
+    SELECT event_type, 'parsed' AS status, key AS property,
+        if(type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', replace(lower(type), 'varchar', 'string')) AS json_type,
+        if(json_type = 'number', value, NULL)::DOUBLE AS number
+    FROM strict, json_each(object)
+)
+SELECT event_type, status, property, json_type, count(*) AS num_events, min(number) AS min_number,
+    max(number) AS max_number
+FROM entries GROUP BY ALL
+"""

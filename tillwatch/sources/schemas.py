@@ -156,4 +156,5 @@ SCHEMAS = {
         region_id=LONG,
         delivery_type=TEXT,
     ),
+    "events": _schema(event_id=LONG, ts=TIME, user_id=LONG, event_type=TEXT, value=DOUBLE, props=TEXT),
 }
