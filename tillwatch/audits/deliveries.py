@@ -1,6 +1,6 @@
 """Setting aside deliveries whose values cannot be right."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import DELIVERY
@@ -21,6 +21,11 @@ RULES = {
 CLEAN, QUARANTINE = 0, 1
 
 
+def broken_rules() -> Column:
+    """The names of the rules that a delivery breaks."""
+    return F.array_compact(F.array(*(F.when(F.expr(broken), rule) for rule, broken in RULES.items())))
+
+
 def delivery_validation(
     spark: SparkSession, source: Source, target: str | None = None, *, table_name: str | None = None
 ) -> DataFrame:
@@ -28,8 +33,7 @@ def delivery_validation(
 
     Both are parts of one table, which appear together: ``read([CLEAN])`` and ``read([QUARANTINE])`` give either.
     """
-    broken_rules = F.array_compact(F.array(*(F.when(F.expr(broken), rule) for rule, broken in RULES.items())))
-    deliveries = read_table(spark, source, "deliveries").distinct().withColumn("broken_rules", broken_rules)
+    deliveries = read_table(spark, source, "deliveries").distinct().withColumn("broken_rules", broken_rules())
     by_verdict = f"IF(size(broken_rules) = 0, {CLEAN}, {QUARANTINE})"
     table = StoredTable.at(spark, target, "validated", table_name, lambda _: by_verdict)
     table.replace(deliveries, "Deliveries, and the rules against impossible times, amounts or counts that each breaks.")

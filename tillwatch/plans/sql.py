@@ -1,5 +1,6 @@
 """The whole jobs' results stated in plain DuckDB SQL, each built from scratch. Tests compare the jobs with it."""
 
+from tillwatch.audits.sql import CODE_REPAIRS, DELIVERY_VALIDATION
 from tillwatch.domain import CLASS, LABELLED_AT
 from tillwatch.features import sql as features
 from tillwatch.features.labels import LABEL_COLUMNS
@@ -15,7 +16,7 @@ from tillwatch.history.sql import (
     within_sql,
 )
 from tillwatch.plans.history_table import HISTORY_HEADLINE_COLUMNS
-from tillwatch.plans.training import HEADLINE_COLUMNS
+from tillwatch.plans.training import HEADLINE_COLUMNS, TRAINING_SOURCES
 
 
 def enriched_sql(deliveries: str) -> str:
@@ -151,3 +152,46 @@ SELECT delivery_created_date_time_utc::DATE AS snapshot_date, * EXCLUDE (deliver
 FROM ({side_by_side_sql(_SHOPPER_MONTHS, BASE, spans=["84_days"])})
 WHERE num_orders_84_days > 0
 """
+
+_CLEANED_SOURCES = {name: f"SELECT DISTINCT * FROM {name}" for name in TRAINING_SOURCES} | {
+    "deliveries": f"SELECT DISTINCT * FROM deliveries ANTI JOIN ({DELIVERY_VALIDATION}) USING (order_delivery_id)",
+    "fraud_labels": f"""
+        SELECT DISTINCT fraud_labels.* REPLACE (ifnull(repaired_code, fraud_vector) AS fraud_vector)
+        FROM fraud_labels LEFT JOIN ({CODE_REPAIRS}) ON raw_code = fraud_vector""",
+}
+STORED_CLEANED_TRAINING_TABLE = f"""
+WITH {", ".join(f"cleaned_{name} AS ({rows})" for name, rows in _CLEANED_SOURCES.items())}
+FROM (WITH {", ".join(f"{name} AS (FROM cleaned_{name})" for name in _CLEANED_SOURCES)} {STORED_TRAINING_TABLE})
+"""
+
+# Only sums can differ by rounding, so they are cut to eight decimals and everything is then compared exactly.
+_ROUNDED = f"* REPLACE ({', '.join(f'round({name}, 8) AS {name}' for name in features.SUMMED_COLUMNS)})"
+TRAINING_TABLE_DIFF = f"""
+WITH counted AS MATERIALIZED (
+    SELECT * EXCLUDE (is_old), count_if(is_old) AS in_old, count_if(NOT is_old) AS in_new
+    FROM (
+        SELECT {_ROUNDED}, true AS is_old FROM ({STORED_TRAINING_TABLE})
+        UNION ALL
+        SELECT {_ROUNDED}, false FROM ({STORED_CLEANED_TRAINING_TABLE})
+    ) GROUP BY ALL
+),
+one_sided AS (
+    SELECT DISTINCT order_delivery_id, name
+    FROM (
+        SELECT order_delivery_id, in_old, in_new,
+            regexp_replace(format('={{}}', COLUMNS(* EXCLUDE (order_delivery_id, in_old, in_new))), '^=-0.0$', '=0.0')
+        FROM counted
+    ) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (order_delivery_id, in_old, in_new))))
+    GROUP BY order_delivery_id, name, value HAVING max(in_old) = 0 OR max(in_new) = 0
+)
+SELECT order_delivery_id, CASE 0 WHEN rows_old THEN 'added' WHEN rows_new THEN 'removed' ELSE 'changed' END AS change_type,
+    rows_old, rows_new, rows_removed, rows_added, if(change_type = 'changed', ifnull(names, ''), NULL) AS changed_columns
+FROM (
+    SELECT order_delivery_id, sum(in_old)::BIGINT AS rows_old, sum(in_new)::BIGINT AS rows_new,
+        sum(greatest(in_old - in_new, 0))::BIGINT AS rows_removed, sum(greatest(in_new - in_old, 0))::BIGINT AS rows_added
+    FROM counted GROUP BY ALL
+)
+LEFT JOIN (SELECT order_delivery_id, string_agg(name, ',' ORDER BY name) AS names FROM one_sided GROUP BY ALL)
+    USING (order_delivery_id)
+WHERE rows_removed + rows_added > 0
+"""
