@@ -191,10 +191,13 @@ def test_a_source_rewritten_after_a_stop_rebuilds_the_first_stage(spark, tmp_pat
     assert fingerprint(spark, source_of(spark), "wages") is None
 
 
-def test_names_show_each_runs_rows_and_keep_them_through_a_stop(spark, tmp_path):
+def test_names_show_each_runs_rows_and_keep_them_through_a_stop(spark):
     source = source_of(spark, **labelled("2025-06-30", "2025-08-01", "2025-08-02"))
     names = {"training_name": "trained_on", "history_name": "with_history"}
-    summary = publish_named_tables(spark, source, tmp_path / "training", tmp_path / "history", months=1, **names)
+    summary = publish_named_tables(spark, source, months=1, **names)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    files = [file for name in names.values() for file in spark.table(name).inputFiles()]
+    assert files and all(warehouse.removeprefix("file:") in file for file in files)
     shown = ("month(run_date)", "stage", "month(created_month)", "num_columns", "num_rows", "num_shoppers")
     assert sorted(summary.selectExpr(*shown, "sum_total_price", "sum_num_fraud_cases_84_days").collect()) == [
         (7, "history", 6, 194, 1, 1, 2.5, 0),
@@ -205,6 +208,6 @@ def test_names_show_each_runs_rows_and_keep_them_through_a_stop(spark, tmp_path)
         (8, "training", 8, 79, 2, 1, 5.0, None),
     ]
     assert all(str(row.run_date) in row.description for row in summary.collect())
-    with stopping_before_publishing(tmp_path / "training"):
-        training_table(spark, source, tmp_path / "training", table_name="trained_on")
+    with stopping_before_publishing(f"{warehouse}/tillwatch.tables/trained_on"):
+        training_table(spark, source, table_name="trained_on")
     assert [spark.table(name).count() for name in names.values()] == [2, 2]

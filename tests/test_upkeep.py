@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     assert_stored,
     at,
+    frame,
     recording_parts_read,
     source_of,
     stopping,
@@ -27,6 +29,7 @@ from tillwatch.plans.refresh import (
 )
 from tillwatch.plans.snapshots import shopper_snapshot_backfill
 from tillwatch.sources.files import SharedPath
+from tillwatch.sources.partitions import by_id_range
 from tillwatch.sources.store import StoredTable
 from tillwatch.sources.tables import read_table
 
@@ -102,6 +105,15 @@ def test_a_load_of_verdicts_reads_only_its_own_range_of_ids(spark, tmp_path):
     assert [row.is_fraud for row in table.read().collect()] == [1] * 17
 
 
+def test_stray_ids_leave_the_ranges_of_ids_even_and_later_ids_get_ranges_of_their_own(spark):
+    usual = spark.range(0, 16 * 10**8, 10**6)
+    part = by_id_range("id")(usual.union(frame(spark, "id long", [(2**62,), (-(2**63),), (None,)])))
+    sizes = dict(usual.groupBy(F.expr(part)).count().collect())
+    assert len(sizes) >= 16 and max(sizes.values()) <= 110
+    later = {found for (found,) in spark.range(20 * 10**8, 30 * 10**8, 10**8).selectExpr(part).collect()}
+    assert len(later) >= 9 and later.isdisjoint(sizes)
+
+
 def test_loads_cannot_go_into_a_table_without_its_base_rows(spark, awkward, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1), "Built some other way.")

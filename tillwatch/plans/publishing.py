@@ -13,7 +13,7 @@ from tillwatch.functions.times import month_start
 from tillwatch.history.shopper import FRAUD_CASES, LOOKBACKS, ORDERS
 from tillwatch.operators.lookback import feature_names
 from tillwatch.plans.history_table import sources_to_history_table
-from tillwatch.sources.scratch import materialize, new_folder
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source
 
 
@@ -31,15 +31,15 @@ def publish_named_tables(
     """Publish both tables under their names for each run date in turn, and sum up what SQL then reads there.
 
     The summary has a row per run date, stage, creation month and class. It shows whether the names follow the runs
-    of :func:`sources_to_history_table`, which publishes for a single run date.
+    of :func:`sources_to_history_table`, which publishes for a single run date. Without a target, a table lives in the
+    warehouse folder.
     """
     if not run_dates:
         raise ValueError("give at least one run date")
-    targets = training_target or new_folder(spark, "training"), history_target or new_folder(spark, "history")
     options = {"training_name": training_name, "history_name": history_name, "months": months}
     summaries = []
     for run_date in run_dates:
-        sources_to_history_table(spark, source, *targets, run_date=run_date, **options)
+        sources_to_history_table(spark, source, training_target, history_target, run_date=run_date, **options)
         both = _summary(spark, "training", training_name).union(_summary(spark, "history", history_name))
         summaries.append(materialize(both.select(F.lit(run_date).alias("run_date"), "*")))
     return reduce(DataFrame.union, summaries)

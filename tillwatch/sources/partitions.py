@@ -1,6 +1,8 @@
 """Ways to partition a stored table, so that a change reads only the parts that it can touch."""
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ Partitioning = Callable[[DataFrame], str]
 
 NO_MONTH = 0
 
-_FIRST_ID_RANGES = 16
+_MIN_ID_RANGES, _MAX_ID_RANGES = 16, 1024
+_ROWS_PER_ID_RANGE = 10_000_000
 _MIN_IDS_PER_RANGE = 2**20
-_MAX_ID_PARTS = 256
 
 
 def month_sql(time: str) -> str:
@@ -35,11 +37,32 @@ def by_month(time: str) -> Partitioning:
 
 
 def by_id_range(column: str) -> Partitioning:
-    """Ranges of ids, so that recent ones lie in few parts. Ranges wrap around, which bounds the number of parts."""
+    """Ranges of ids, so that recent ones lie in few parts.
+
+    They are cut at quantiles of the first rows, which stray ids do not move, and more rows get more of them. Past the
+    last cut they go on at the usual width and wrap around, which bounds the number of parts.
+    """
 
     def fitted(rows: DataFrame) -> str:
-        lowest, highest = rows.agg(F.min(column), F.max(column)).fillna(0).first()
-        width = max((highest - lowest) // _FIRST_ID_RANGES, _MIN_IDS_PER_RANGE)
-        return f"pmod(coalesce(`{column}`, 0) DIV {width}, {_MAX_ID_PARTS})"
+        own = f"coalesce(`{column}`, 0)"
+        shares = [step / _MAX_ID_RANGES for step in range(_MAX_ID_RANGES)]
+        count, quantiles = rows.agg(F.count("*"), F.expr(f"approx_percentile({own}, array{tuple(shares)})")).first()
+        ranges = min(max(count // _ROWS_PER_ID_RANGE, _MIN_ID_RANGES), _MAX_ID_RANGES)
+        starts = [quantiles[number * _MAX_ID_RANGES // ranges] if count else 0 for number in range(ranges)]
+        width = max(median_low(later - start for start, later in pairwise(starts)), _MIN_IDS_PER_RANGE)
+        cuts = starts[:1]
+        for start in starts:
+            if start - cuts[-1] >= _MIN_IDS_PER_RANGE:
+                cuts.append(start)
+
+        def searched(first: int, last: int) -> str:
+            if first < last:
+                middle = (first + last + 1) // 2
+                return f"IF({own} < {cuts[middle]}, {searched(first, middle - 1)}, {searched(middle, last)})"
+            if last < len(cuts) - 1:
+                return str(last)
+            return f"{last} + pmod({own} DIV {width} - {cuts[last]} DIV {width}, {_MAX_ID_RANGES})"
+
+        return searched(0, len(cuts) - 1)
 
     return fitted
