@@ -10,6 +10,7 @@ import tiktoken
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order
 from tests.support import plan_of
 from tillwatch.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
+from tillwatch.llm.characters import every_character
 from tillwatch.llm.queries import RANKS_FILE, encoded_and_checked, tokenizer_path
 
 PIECES = [*"  \u00a0\x1caé's😀", "  ", "\n\n", "the", "'ll", "12", "!!", "7" * 40, " " * 30]
@@ -43,6 +44,20 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, pattern, sizes
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_code_point_gives_the_ids_of_the_library_whole_and_in_chunks(spark):
+    signs = every_character()
+    texts = ["".join(f" {sign}'s" for sign in signs[start : start + 10_000]) for start in range(0, len(signs), 10_000)]
+    vocabulary, whole = Vocabulary(spark, tokenizer_path(RANKS_FILE)), whole_text_encoding(SPLIT_PATTERN)
+    docs, expected = documents(spark, enumerate(texts)).repartition(4), whole.encode_ordinary_batch(texts)
+    for chunk_chars in (50_000, 9_001):
+        found = encode_documents(docs, vocabulary, chunk_chars=chunk_chars).select("doc_id", "token_ids").toArrow()
+        assert found.sort_by("doc_id")["token_ids"].equals(pa.chunked_array([expected], found["token_ids"].type))
+
+
+def test_no_documents_give_no_ids(spark):
+    assert encoded_and_checked(documents(spark, [])).isEmpty()
+
+
 def test_ids_are_not_computed_again_for_each_of_their_readers(spark):
     assert "on_batch(on_batch(" not in plan_of(encoded_and_checked(documents(spark, ODD_ROWS)))
 

@@ -9,8 +9,8 @@ seams. A text that fits one chunk has no seams, so it is encoded where it is rea
 import base64
 from bisect import bisect_right
 from collections.abc import Callable
-from functools import cached_property, partial
-from itertools import accumulate
+from functools import cache, cached_property, partial
+from itertools import accumulate, pairwise
 from os import PathLike
 from pathlib import Path
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import cut_bytes, flat_bytes, flat_lists, offsets_of
+from tillwatch.llm.characters import LETTER, NUMBER, OTHER, SPACE, classes_by_pattern
 from tillwatch.llm.frames import batch_function, document_key, let, text_of, with_looked_up
 
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
@@ -31,6 +32,23 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNSURE_PIECES = 2
 _MAX_REMEMBERED_PIECES = 500_000
 
+# An old character of each class, which no split pattern singles out.
+_STAND_INS = {LETTER: "\u05d0", NUMBER: "\u0660", SPACE: "\u2003", OTHER: "\u00a7"}
+
+
+@cache
+def _disputed_characters() -> dict[int, str]:
+    """The code points that ``regex`` and ``tiktoken`` class differently, each with a stand-in of the latter's class."""
+
+    def by_tiktoken(pattern: str, text: str) -> str:
+        ranks = {bytes([value]): value for value in range(256)}
+        matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return matcher.decode(matcher.encode_ordinary(text))
+
+    wanted = classes_by_pattern(by_tiktoken)
+    own = classes_by_pattern(lambda pattern, text: "".join(regex.findall(pattern, text)))
+    return {point: _STAND_INS[wanted[point]] for point in np.flatnonzero(own != wanted).tolist()}
+
 
 class _MergedPieces(dict):
     """The ids of each piece as 32-bit integers, merged when it is first asked for."""
@@ -47,12 +65,15 @@ class _MergedPieces(dict):
 class Vocabulary:
     """A file of ranks, with a base64 token and its id on each line, and the pattern that splits text into pieces.
 
-    The pattern must match every character and must not look behind. There are no special tokens.
+    The pattern must match every character and must not look behind. Its letters, numbers and white space are those
+    of the ``tiktoken`` library. There are no special tokens.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike, pattern: str = SPLIT_PATTERN):
         self._content = spark.sparkContext.broadcast(Path(path).read_bytes())
         self._splitter = regex.compile(pattern)
+        self._stand_ins = _disputed_characters()
+        self._disputed = frozenset(map(chr, self._stand_ins))
 
     def boundaries(self, overlap: int, chunk_chars: int, chunks: pa.Array) -> pa.Array:
         """Where pieces start in the ``head`` that each chunk shares with the one before, and in its ``tail``."""
@@ -82,7 +103,10 @@ class Vocabulary:
         return cut_bytes(data, offsets[first_ids], pa.binary())
 
     def _pieces(self, text: str, start: int = 0) -> list[str]:
-        return self._splitter.findall(text, start, concurrent=False)
+        if text.isascii() or self._disputed.isdisjoint(text):
+            return self._splitter.findall(text, start, concurrent=False)
+        lengths = map(len, self._splitter.findall(text.translate(self._stand_ins), start, concurrent=False))
+        return [text[first:end] for first, end in pairwise(accumulate(lengths, initial=start))]
 
     def _ranks(self) -> dict[bytes, int]:
         fields = self._content.value.split()
