@@ -6,7 +6,8 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, prose, words
-from tests.support import frame
+from tests.support import frame, largest_task_share
+from tillwatch.llm import contamination
 from tillwatch.llm.contamination import Winnowing, find_contamination
 
 
@@ -54,6 +55,24 @@ def test_a_long_text_that_is_hit_at_every_word_is_one_span(spark):
     assert found.collect() == [(1, 100_000, 100_000, [(0, 100_000)], [1])]
 
 
+def test_an_instruction_that_all_items_and_documents_share_is_spread_over_tasks(spark, cluster_like, monkeypatch):
+    instruction, shares, items_met = prose(14, "instruction"), [], contamination.items_met
+
+    def watched(*sides):
+        shares.append(largest_task_share(items_met(*sides).select("item_id")))
+        return items_met(*sides)
+
+    monkeypatch.setattr(contamination, "items_met", watched)
+    items = frame(spark, "item_id long, text string", [(at, f"i{at} {instruction} q{at}") for at in range(100)])
+    found = find_contamination(documents(spark, [(at, f"d{at} {instruction} e{at}") for at in range(100)]), items)
+    assert sorted(found.collect()) == [(at, 16, 14, [(1, 15)], list(range(100))) for at in range(100)]
+    assert shares[0] < 0.1
+
+
+def test_no_documents_give_no_rows(spark):
+    assert find_contamination(documents(spark, []), frame(spark, "item_id long, text string", [(1, "a")])).isEmpty()
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), frame(spark, "item_id long, text string", []))
     assert found.collect() == [(1, 2, 0, [], [])]

@@ -1,11 +1,12 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer et al., "Winnowing", 2003).
 
 Every window of words is stood for by its k-gram with the lowest hash. A window that two texts share picks the same
-k-gram in both, so joining their fingerprints finds every shared window. Each hit is then extended word by word in
-both directions, which makes the result exact whatever hashes collide.
+k-gram in both, so joining their fingerprints finds every shared window. Each hit is then extended in both directions
+to the windows around it, whose words are compared. That makes the result exact whatever hashes collide.
 
 The corpus is read once and its text is never shuffled: a fingerprint carries the few words around it, and a Bloom
-filter of bounded size stops nearly all fingerprints that the join would find no partner for.
+filter of bounded size stops nearly all fingerprints that the join would find no partner for. A window that many items
+share, such as an instruction, is looked up once. Its items are attached only at the end, spread over the tasks.
 """
 
 from __future__ import annotations
@@ -21,24 +22,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import bag_digest
 from tillwatch.llm.arrays import IS_WORD, LOWER_CASE, flat_lines, hash_spans, owners, runs, scramble
 from tillwatch.llm.frames import batch_function, document_key, text_of, with_looked_up, without_keys
+from tillwatch.operators.hot_joins import HotKeys
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 
 # The filter has 64 bits for each benchmark fingerprint, within these bounds: 512 KiB to 32 MiB.
 _MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 2**16, 2**22
 _SIEVE_SHIFTS = (22, 28, 34)
 
-_SEED_FIELDS = "fingerprint: long, width: int, gram: string, before: string, after: string, positions: array<long>"
+_SEED_FIELDS = "fingerprint: long, width: int, context: string, positions: array<long>"
 _SEED = pa.struct(
-    {
-        "fingerprint": pa.int64(),
-        "width": pa.int32(),
-        "gram": pa.string(),
-        "before": pa.string(),
-        "after": pa.string(),
-        "positions": pa.list_(pa.int64()),
-    }
+    {"fingerprint": pa.int64(), "width": pa.int32(), "context": pa.string(), "positions": pa.list_(pa.int64())}
 )
 
 
@@ -72,11 +69,13 @@ def find_contamination(
     exclusive ``end``, counted in words from 0) and the sorted ``item_ids``. A null or wordless text has no words and
     matches nothing. Repeated items count once; one with a null id hits words but is not listed.
     """
-    scanned, hits = _scan(docs, items, winnowing, id_column, text_column)
+    scanned, hits, cohorts = _scan(docs, items, winnowing, id_column, text_column)
+    hits = materialize(hits)
+    listed = items_met(hits, cohorts).groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return with_looked_up(
         scanned.select("key", "n_words"),
         F.col("key"),
-        _merged(hits),
+        _merged(hits).join(listed, "key"),
         lambda found: {
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)).cast("long"),
             "spans": F.coalesce(found["spans"], F.array()),
@@ -94,14 +93,36 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds nothing."""
-    _, hits = _scan(docs, items, winnowing, id_column, text_column)
-    return without_keys(docs, document_key(id_column, text_column), materialize(hits.select("key").distinct()))
+    unwanted = contaminated_keys(docs, items, winnowing, id_column=id_column, text_column=text_column)
+    return without_keys(docs, document_key(id_column, text_column), unwanted)
+
+
+def contaminated_keys(
+    docs: DataFrame,
+    items: DataFrame,
+    winnowing: Winnowing = Winnowing(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The ``key`` of each document that :func:`drop_contaminated` drops."""
+    _, hits, _ = _scan(docs, items, winnowing, id_column, text_column)
+    return materialize(hits.select("key").distinct())
+
+
+def items_met(hits: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each document's ``key`` beside every ``item_id`` of each ``cohort`` of items that it has hit."""
+    sides = {"docs": hits.select("cohort", "key").distinct(), "items": cohorts}
+    return HotKeys.among("cohort", **sides).join(sides, inner=["items"])
 
 
 def _scan(
     docs: DataFrame, items: DataFrame, winnowing: Winnowing, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``key`` and ``n_words``; and the ``start`` and ``end`` of passages it shares with an item."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``key`` and ``n_words``, its hits, and each ``cohort`` beside every ``item_id`` in it.
+
+    A hit is a shared window from ``start`` to ``end``, and its cohort names the set of all items that have the window.
+    """
 
     def winnowed(rows: DataFrame, key: Column, text: str, widths: Sequence[int], sieve: Broadcast | None) -> DataFrame:
         find = partial(_find_seeds, winnowing, widths, sieve)
@@ -114,14 +135,23 @@ def _scan(
     key = document_key(id_column, text_column)
     scanned = materialize(winnowed(docs, key, text_column, widths, _sieve(wanted, count)))
 
-    found = scanned.select("key", F.inline("seeds")).alias("own")
-    met = found.join(wanted.alias("item"), ["fingerprint", "width", "gram"])
-    left, right = (_words_in_common(F.col(f"own.{side}"), F.col(f"item.{side}")) for side in ("before", "after"))
-    extended = met.withColumns({"left": left, "right": F.least("width", F.lit(winnowing.gram_words)) + right})
-    hits = extended.where(F.col("left") + F.col("right") >= F.col("width")).select(
-        "own.key", F.col("item.key").alias("item_id"), "left", "right", F.explode("own.positions").alias("at")
+    holders = materialize(_extended(wanted).select("window", F.col("key").alias("item_id")).distinct())
+    windows = materialize(holders.groupBy("window").agg(bag_digest("item_id").alias("cohort")))
+    hits = (
+        lookup_join(_extended(scanned.select("key", F.inline("seeds"))), windows, "window", "inner")
+        .withColumn("at", F.explode("positions"))
+        .selectExpr("key", "cohort", "at + offset AS start", "at + offset + width AS end")
+    )
+    return scanned, hits, lookup_join(holders, windows, "window").select("cohort", "item_id").distinct()
+
+
+def _extended(seeds: DataFrame) -> DataFrame:
+    """The seeds with each ``window`` around their k-gram, as its fingerprint and words, and its ``offset`` in words."""
+    return (
+        seeds.withColumn("context", F.split("context", " "))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("context") - F.col("width"))))
+        .withColumn("window", F.concat_ws(" ", "fingerprint", F.slice("context", F.col("offset") + 1, "width")))
     )
-    return scanned, hits.selectExpr("key", "item_id", "at - `left` AS start", "at + `right` AS end")
 
 
 def _merged(hits: DataFrame) -> DataFrame:
@@ -136,17 +166,10 @@ def _merged(hits: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.greatest("end", "reached") - F.greatest("start", "reached")).alias("n_hit"),
             spans.cast("array<struct<start: long, end: long>>").alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
 
 
-def _words_in_common(words: Column, others: Column) -> Column:
-    """For how many words two space-separated lists agree."""
-    agree = F.zip_with(F.split(words, " "), F.split(others, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
-    return F.array_position(F.array_append(agree, False), False) - 1
-
-
 def _sieve(seeds: DataFrame, count: int) -> Broadcast:
     """A Bloom filter of the fingerprints, each of which sets three bits of one 64-bit word."""
     size = min(max(1 << count.bit_length(), _MIN_SIEVE_WORDS), _MAX_SIEVE_WORDS)
@@ -163,7 +186,7 @@ def _passes(sieve: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _find_seeds(winnowing: Winnowing, widths: Sequence[int], sieve: Broadcast | None, texts: pa.Array) -> pa.Array:
-    """Each text's fingerprints, with the words that a window around them can reach, nearest first.
+    """Each text's fingerprints, with the words that a window around them can reach and where those begin.
 
     Items, which come without a sieve, are winnowed at their own window width, and documents at all the ``widths``.
     """
@@ -186,9 +209,7 @@ def _find_seeds(winnowing: Winnowing, widths: Sequence[int], sieve: Broadcast |
         for at, fingerprint, text in zip(positions.tolist(), fingerprints.tolist(), text_of_word[positions].tolist()):
             low, high = max(at + gram - width, first_words[text]), min(at + width, first_words[text + 1])
             words = [raw[start:end] for start, end in zip(starts[low:high].tolist(), ends[low:high].tolist())]
-            before, rest = words[: at - low], words[at - low :]
-            context = map(b" ".join, (rest[:gram], before[::-1], rest[gram:]))
-            seeds[text][fingerprint, width, *context].append(at - first_words[text])
+            seeds[text][fingerprint, width, b" ".join(words)].append(low - first_words[text])
     listed = pa.array([[(*seed, positions) for seed, positions in own.items()] for own in seeds], pa.list_(_SEED))
     return pa.StructArray.from_arrays([pa.array(lengths), listed], ["n_words", "seeds"])
 
