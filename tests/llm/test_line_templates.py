@@ -1,10 +1,15 @@
-"""Dropping recurring lines, on hand-made documents."""
+"""Dropping recurring lines, on hand-made documents and against comparing all pairs of lines."""
+
+import math
+import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, prose, words
 from tests.support import plan_of
 from tillwatch.llm.line_templates import drop_recurring_lines, recurring_templates
+from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 
 PASSAGE = words(60, "passage")
 
@@ -75,3 +80,52 @@ def test_a_line_in_a_third_of_all_documents_can_be_dropped_everywhere(spark):
         1000,
         3000,
     )
+
+
+def test_variants_that_each_differ_in_another_word_leave_one_line(spark):
+    notice = "This site uses cookies to improve your stay here and to count its visitors".split()
+    lines = [
+        " ".join([*original[:place], f"{original[place]}x", *original[place + 1 :]])
+        for original in (PASSAGE, notice)
+        for place in range(2, len(original))
+    ]
+    cleaned = collected(drop_recurring_lines(documents(spark, [*enumerate(lines), (5, lines[5])])))
+    assert {row["doc_id"]: row["text"] for row in cleaned if row["text"]} == {0: lines[0], 58: lines[58]}
+    assert {row["n_dropped"] for row in cleaned if not row["text"]} == {1}
+
+
+def dropped_by_all_pairs(lines: list[list[str]]) -> set[int]:
+    """The numbers of the one-line documents that go, if each line is compared with every other."""
+    templates = [{number} for number in range(len(lines))]
+    for (a, one), (b, other) in combinations(enumerate(lines), 2):
+        needed = min(max(math.ceil(len(one) * 3 / 5), 4), len(one))
+        if len(one) == len(other) and one[:2] == other[:2] and sum(map(str.__eq__, one, other)) >= needed:
+            for member in (merged := templates[a] | templates[b]):
+                templates[member] = merged
+    recurring = (at for at, line in enumerate(lines) if len(templates[at]) >= (2 if len(line) > 50 else 5))
+    return {at for at in recurring if at != min(templates[at])}
+
+
+def test_crowded_leaves_lose_little_against_all_pairs_and_give_the_same_when_spread(spark, configure):
+    chance, vocabulary = random.Random(4), words(3000, "vocabulary")
+
+    def drawn(count: int) -> list[str]:
+        return chance.choices(vocabulary, [1 / rank for rank in range(4, 3004)], k=count)
+
+    lines = []
+    for _ in range(400):
+        original, changed = drawn(chance.choice([8, 18, 58])), chance.choice([0.05, 0.15, 0.25])
+        for _ in range(chance.choice([1, 1, 1, 1, 1, 2, 6, 12])):
+            fields = zip(original, drawn(len(original)))
+            lines.append(["In", "the", *(other if chance.random() < changed else own for own, other in fields)])
+    chance.shuffle(lines)
+    docs, expected, found = documents(spark, enumerate(map(" ".join, lines))), dropped_by_all_pairs(lines), []
+    for hot_rows in (10**6, 500):
+        configure(MIN_HOT_ROWS_SETTING, hot_rows)
+        found.append({row["doc_id"] for row in collected(drop_recurring_lines(docs)) if row["n_dropped"]})
+    assert found[0] == found[1] <= expected
+    assert len(found[0]) >= 0.9 * len(expected) > 400
+
+
+def test_no_documents_give_no_rows(spark):
+    assert drop_recurring_lines(documents(spark, [])).isEmpty()

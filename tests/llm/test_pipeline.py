@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_clean(spark, tmp_path):
         assert docs.dtypes == columns and all(row["n_chars"] == len(row["text"]) for row in kept.values())
         removed.append(left - set(kept))
         left = set(kept)
-    assert removed == [{*JUNK, *TOXIC}, {400, 401, *range(411, 420)}, {403, 404}, {402}]
+    assert removed == [{*JUNK, *TOXIC}, set(), {400, 401, 403, 404, *range(411, 420)}, {402}]
     expected = CLEAN | {150: CLEAN[150] + FOOTER, 410: PLANTED[410]}
     encoded = collected(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
     assert {row["doc_id"]: row["decoded_sha256"] for row in encoded} == {
@@ -47,27 +47,41 @@ def test_each_stage_removes_its_own_faults_and_nothing_clean(spark, tmp_path):
     }
 
 
-def deduplicated(spark, texts: dict[int, str]) -> dict[int, str]:
-    docs = materialize(corpus_pipeline.remove_recurring_lines(spark, documents(spark, texts.items()), ""))
-    kept = collected(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))
-    return {row["doc_id"]: row["text"] for row in kept}
+@pytest.fixture
+def deduplicated(spark, tmp_path):
+    """Takes texts by id through the three stages between the quality filter and the encoding."""
+
+    def run(texts: dict[int, str]) -> dict[int, str]:
+        docs, folder = documents(spark, texts.items()), write_corpus(tmp_path, benchmark=[(1, QUESTION)])
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            docs = materialize(stage(spark, docs, folder))
+        return {row["doc_id"]: row["text"] for row in collected(docs)}
+
+    return run
 
 
 def short_lines(count: int, seed: object) -> str:
     return "\n".join(prose(10, (seed, number)) for number in range(count))
 
 
-def test_a_passage_of_two_unrelated_documents_stays_once_and_copies_leave_no_stub(spark):
+def test_a_passage_of_two_unrelated_documents_stays_once_and_copies_leave_no_stub(deduplicated):
     passage, original = prose(51, "shared"), f"{prose(900, 'body')}\n{short_lines(5, 'end')}"
     texts = {number: f"{short_lines(4, number)}\n{passage}" for number in (1, 2)}
     texts |= {3: original, 4: original, 5: f"{original} again"}
-    assert deduplicated(spark, texts) == {1: texts[1], 2: short_lines(4, 2), 3: original}
+    assert deduplicated(texts) == {1: texts[1], 2: short_lines(4, 2), 3: original}
 
 
-def test_an_exact_copy_of_the_first_document_of_a_template_goes(spark):
+def test_an_exact_copy_of_the_first_document_of_a_template_goes(deduplicated):
     own = {number: short_lines(2, number) for number in range(5)}
     texts = {number: text + FOOTER for number, text in own.items()}
-    assert deduplicated(spark, texts | {9: texts[0]}) == own | {0: texts[0]}
+    assert deduplicated(texts | {9: texts[0]}) == own | {0: texts[0]}
+
+
+def test_a_passage_survives_once_though_its_first_document_is_a_near_copy_or_a_leak(deduplicated):
+    body, one, other = short_lines(900, "body"), prose(51, "one"), prose(51, "other")
+    texts = {1: body, 2: f"{body}\n{one}", 3: f"{short_lines(9, 3)}\n{one}", 4: one}
+    texts |= {5: f"{QUESTION}\n{other}", 6: f"{short_lines(9, 6)}\n{other}", 7: f"{other}\n{short_lines(9, 7)}"}
+    assert deduplicated(texts) == {1: body, 3: texts[3], 6: texts[6], 7: short_lines(9, 7)}
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["no documents", "odd rows"])

@@ -8,8 +8,7 @@ import xxhash
 
 from tests.llm.corpus import ODD_ROWS, collected, documents, in_any_order, words
 from tests.support import frame
-from tillwatch.llm.frames import document_key, text_of
-from tillwatch.llm.simhash import SimHash, block_masks, close_links, fingerprints_by_key, near_duplicate_groups
+from tillwatch.llm.simhash import SimHash, block_masks, close_links, later_copies, near_duplicate_groups
 
 
 def signed(bits: int) -> int:
@@ -35,12 +34,13 @@ def groups_of(nodes: set[int], links: list[tuple[int, int]]) -> dict[int, frozen
     return groups
 
 
-def test_fingerprints_in_sql_equal_the_plain_ones(spark):
-    rows = [(number, "\t ".join(words(number, number)).title()) for number in range(12)] + ODD_ROWS
-    found = fingerprints_by_key(documents(spark, rows), document_key("doc_id", "text"), text_of("text")).collect()
-    assert in_any_order((key.id, fingerprint) for key, fingerprint in found) == in_any_order(
-        (number, plain_fingerprint(text)) for number, text in set(rows)
-    )
+def test_later_copies_name_the_original_that_stays(spark):
+    copies = later_copies(documents(spark, [(4, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (3, "other words")]))
+    assert in_any_order((key.id, original.id) for key, original in copies.collect()) == [(4, 2), (None, 2)]
+
+
+def test_no_documents_give_no_groups(spark):
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
 def test_groups_equal_those_of_all_pairs(spark):

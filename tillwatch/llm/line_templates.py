@@ -1,19 +1,23 @@
 """Dropping lines whose template recurs across documents: menus, notices, bylines and log lines.
 
 Lines are parsed by a tree of fixed depth, as in He et al., "Drain" (2017): first by their number of tokens, then by
-their leading tokens. Drain then clusters each leaf line by line, which depends on their order. Here a line instead
-keeps the fields that are commonest at their place in its leaf, and the others become variables. So the lines of a
-template agree in at least the asked share of their fields, and every step is a count or a join in Spark SQL.
+their leading tokens. Drain then takes a leaf's lines one by one, and adds each to the most similar group so far. Here
+all are matched at once. A leaf's different wordings are ranked, commonest first, and each field of a wording votes for
+the first and the last wording that have it. It is compared with each one that a tenth of its fields vote for. If they
+agree in enough fields, the two have one template, whose other fields are variables. So the work is linear in the
+tokens however crowded a leaf is, and every step is Spark SQL.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import named
 from tillwatch.llm.frames import document_key, let, text_of, with_looked_up
-from tillwatch.llm.simhash import SimHash, fingerprints_by_key
+from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import MAX_PIECES, min_hot_rows
 from tillwatch.sources.scratch import materialize, materialize_outcome
 
 VARIABLE = "<*>"
@@ -21,15 +25,21 @@ VARIABLE = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s\d\p{L}]*+\p{L}[^\s\d]*+(?!\S)"
 
+# A leaf is hot once it has this many tokens for each row that makes a key hot.
+_TOKENS_PER_HOT_ROW = 10
+_FIELDS_PER_VOTE_NEEDED = 10
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are generalised.
 
     Tokens are separated by white space. Those with a digit are all alike, unless the line has no word without one.
-    Lines of one template have the same number of tokens and the same ``leading_tokens``, and agree in a share of
-    ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is one token at its place,
-    however long the line is.
+    Two lines are similar if they have the same number of tokens and the same ``leading_tokens``, and agree in a share of
+    ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is one token at its place, however
+    long the line is. A template holds the lines that are equal, or are joined by a chain of similar ones.
+
+    Wordings that are about equally common are ranked by their hash, so no result depends on the order of the rows.
     """
 
     leading_tokens: int = 2
@@ -52,7 +62,7 @@ def drop_recurring_lines(
     long_lines: LongLines = LongLines(),
     keep_first: bool = True,
     with_counts: bool = True,
-    blank_copies: SimHash | None = None,
+    leaving: DataFrame | None = None,
     tree: TemplateTree = TemplateTree(),
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -62,29 +72,26 @@ def drop_recurring_lines(
     With ``keep_first``, the one with the smallest id keeps its lines, so that a much-copied text stays once. The
     text is replaced; ``with_counts`` adds ``n_lines`` and ``n_dropped``. All rows stay, also those with no line left.
 
-    A copy that loses lines which its original keeps no longer looks like a copy. With ``blank_copies``, a document
-    loses its whole text if, before any cut, it is a near duplicate of an earlier one that keeps one of its lines.
+    ``leaving`` has the ``key`` of each document that a later step will remove, and for a copy that of its ``original``.
+    Such a document is first only where none that stays has the line. A copy keeps whatever its original keeps, so that
+    it is still recognised as one.
 
-    Blank lines are otherwise never dropped. A null text comes back empty, with no lines. Repeats of a line within a
-    document, and repeats of a row, count once.
+    Blank lines are never dropped. A null text comes back empty, with no lines. Repeats of a line within a document,
+    and repeats of a row, count once.
     """
     key, text = document_key(id_column, text_column), text_of(text_column)
 
     def lines_to_drop() -> DataFrame:
-        recurring = _recurring(_lines(docs, key, text), tree, min_documents, long_lines)
-        dropped = recurring.where(F.col("key") != F.col("first")) if keep_first else recurring
-        is_copy = F.lit(False)
-        if blank_copies and keep_first:
-            dropped = _with_distance(dropped, materialize(fingerprints_by_key(docs, key, text, blank_copies)))
-            is_copy = F.min("distance") <= blank_copies.max_distance
-        return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"), is_copy.alias("is_copy"))
+        recurring = _recurring(_lines(docs, key, text), tree, min_documents, long_lines, leaving)
+        dropped = recurring.where(F.col("owner") != F.col("keeper")) if keep_first else recurring
+        return dropped.groupBy("key").agg(F.collect_list("number").alias("numbers"))
 
     def cleaned(found: Column) -> dict[str, Column]:
         breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
         n_lines = F.when(text == "", 0).otherwise(breaks + 1)
-        n_dropped = F.when(found.isNull(), 0).when(found["is_copy"], n_lines).otherwise(F.size(found["numbers"]))
+        n_dropped = F.when(found.isNull(), 0).otherwise(F.size(F.array_distinct(found["numbers"])))
         counts = {"n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")}
-        rest = F.when(found.isNull(), text).when(found["is_copy"], "").otherwise(_without_lines(text, found["numbers"]))
+        rest = F.when(found.isNull(), text).otherwise(_without_lines(text, found["numbers"]))
         return {text_column: rest} | (counts if with_counts else {})
 
     # The line numbers grow with the corpus, so they are never broadcast. Hashing them saves sorting the texts.
@@ -128,59 +135,125 @@ def _lines(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     )
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree, min_documents: int, long_lines: LongLines) -> DataFrame:
-    """The lines whose ``template`` recurs, with its number of ``documents`` and the key of the ``first`` of them."""
+def _recurring(
+    lines: DataFrame, tree: TemplateTree, min_documents: int, long_lines: LongLines, leaving: DataFrame | None = None
+) -> DataFrame:
+    """The lines whose ``template`` recurs, with its number of ``documents`` and its ``keeper``, and their ``owner``.
+
+    A line's owner is its document, or the original of that.
+    """
     is_long = F.col("length") > long_lines.over_tokens
     enough = F.when(is_long, min(long_lines.min_documents, min_documents)).otherwise(min_documents)
-    templated = materialize(_with_templates(materialize(_parsed(lines, tree)), tree, enough))
+    templated = _with_templates(materialize(_parsed(lines, tree)), tree, enough)
+    fate = {"leaves": F.lit(False), "owner": F.col("key")}
+    if leaving is not None:
+        fates = leaving.groupBy("key").agg(F.coalesce(F.min("original"), "key").alias("owner"))
+        templated = lookup_join(templated, fates, "key")
+        fate = {"leaves": F.isnotnull("owner"), "owner": F.coalesce("owner", "key")}
+    templated = materialize(templated).withColumns(fate)
     recurring = (
-        templated.select("template", "length", "key")
+        templated.drop("number")
         .distinct()
         .groupBy("template", "length")
-        .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
+        .agg(F.count("*").alias("documents"), F.min(F.struct("leaves", "key", "owner"))["owner"].alias("keeper"))
         .where(F.col("documents") >= enough)
     )
     return lookup_join(templated.drop("length"), recurring.drop("length"), "template", "inner")
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line as its ``length`` in tokens and the hashes of its ``leaf`` and its ``fields``."""
-    length = F.size("tokens").cast("long")
+    """Each line as its ``length`` in tokens and the hashes of its ``leaf``, its ``wording`` and its other ``fields``."""
+    length = F.size("tokens")
     return lines.select(
         "key",
         "number",
         length.alias("length"),
         F.xxhash64(length, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
+        F.xxhash64("tokens").alias("wording"),
+        F.transform(F.slice("tokens", tree.leading_tokens + 1, length), lambda token: F.hash(token)).alias("fields"),
     )
 
 
 def _with_templates(parsed: DataFrame, tree: TemplateTree, min_lines: Column) -> DataFrame:
-    """The ``template`` of each line whose leaf has ``min_lines``; those of other leaves cannot recur."""
-    busy_leaves = parsed.groupBy("leaf", "length").count().where(F.col("count") >= min_lines).select("leaf")
-    candidates = materialize(
-        parsed.join(materialize(busy_leaves), "leaf", "left_semi").withColumn("wording", F.xxhash64("leaf", "fields"))
-    )
-    wordings = candidates.groupBy("wording", "leaf", "fields").count()
-    width = F.size("fields")
-    needed = F.greatest(F.ceil(F.round(width * tree.similarity, 6)), F.lit(tree.min_constant_fields)).cast("int")
-    fields = wordings.select(
-        "wording", "leaf", "count", needed.alias("needed"), F.posexplode("fields").alias("place", "value")
-    ).select("wording", "count", "needed", "place", F.xxhash64("leaf", "place", "value").alias("field"))
-    rarities = fields.groupBy("field").agg((-F.sum("count")).alias("rarity"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("rarity", "place", "field")))["field"]
+    """The ``template`` of each line that may recur, named by the smallest of its wordings."""
+    linked = connected_components(_similar_wordings(parsed, tree, min_lines))
+    own = parsed.select("wording", F.col("wording").alias("template"), (min_lines <= 1).alias("is_wanted"))
     templates = (
-        lookup_join(fields, rarities, "field", "inner")
-        .groupBy("wording", "needed")
-        .agg(F.xxhash64(F.sort_array(F.slice(commonest_first, 1, "needed"))).alias("template"))
+        own.union(linked.withColumn("is_wanted", F.lit(True)))
+        .groupBy("wording")
+        .agg(F.min("template").alias("template"), (F.max("is_wanted") | (F.count("*") > 1)).alias("is_wanted"))
+        .where("is_wanted")
     )
-    return lookup_join(candidates, templates, "wording", "inner").select("key", "number", "length", "template")
+    return lookup_join(parsed, templates, "wording", "inner").select("key", "number", "length", "template")
+
 
+def _similar_wordings(parsed: DataFrame, tree: TemplateTree, min_lines: Column) -> DataFrame:
+    """Pairs of similar wordings, from the leaves that have ``min_lines``.
 
-def _with_distance(lines: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """``lines`` with the ``distance`` in bits between the fingerprints of their document and of their ``first``."""
-    both = lookup_join(lookup_join(lines, fingerprints.toDF("first", "original"), "first"), fingerprints, "key")
-    return both.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("original"))))
+    The fields of an ordinary leaf are shuffled once, and all steps on them run in its task. Those of a hot leaf are
+    spread over the tasks at every step. The pairs are the same either way.
+    """
+    is_mixed = F.min("wording") < F.max("wording")
+    hot = materialize(
+        parsed.groupBy("leaf", "length")
+        .agg(F.sum("length").alias("tokens"), (is_mixed & (F.count("*") >= min_lines)).alias("is_busy"))
+        .where(F.col("tokens") > _TOKENS_PER_HOT_ROW * min_hot_rows(parsed.sparkSession))
+        .orderBy(F.desc("tokens"))
+        .limit(MAX_PIECES)
+    )
+    lines, leaf = parsed.select("leaf", "length", "wording", "fields"), Window.partitionBy("leaf")
+    is_busy = (F.min("wording").over(leaf) < F.max("wording").over(leaf)) & (F.count("*").over(leaf) >= min_lines)
+    ordinary = lines.join(F.broadcast(hot), "leaf", "left_anti").withColumn("is_busy", is_busy).where("is_busy")
+    pairs = _matched(ordinary, tree, spread=False)
+    if (hot := hot.where("is_busy")).isEmpty():
+        return pairs
+    return pairs.union(_matched(lines.join(F.broadcast(hot), "leaf", "left_semi"), tree, spread=True))
+
+
+def _matched(lines: DataFrame, tree: TemplateTree, *, spread: bool) -> DataFrame:
+    """Each wording beside those that enough of its fields vote for and that are similar to it."""
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return materialize(rows) if spread else rows
+
+    def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+        """``rows`` with aggregates over their ``group``, which lies within one leaf."""
+        if spread:
+            return lookup_join(rows, rows.groupBy("group").agg(*named(**totals)), "group", "inner")
+        group = Window.partitionBy("group", "leaf")
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    # The top byte falls as the count doubles, and the rest is the wording's hash.
+    rank = F.shiftleft(63 - F.floor(F.log2(F.count("*"))), 56).bitwiseOR(F.shiftrightunsigned("wording", 8))
+    wordings = settled(lines.groupBy("leaf", "length", "wording", "fields").agg(rank.alias("rank")))
+    # Beside a row for each field, a wording has one that carries it whole.
+    whole, is_whole = F.struct("wording", "length", "fields"), F.col("is_whole")
+    fields = (
+        wordings.withColumn("is_whole", F.explode(F.lit([True, False])))
+        .withColumns({"whole": F.when(is_whole, whole), "fields": F.when(~is_whole, F.col("fields"))})
+        .select("leaf", "rank", "whole", F.posexplode_outer("fields").alias("place", "value"))
+        .select("leaf", "rank", "whole", F.xxhash64("leaf", "place", F.coalesce("value", "rank")).alias("group"))
+    )
+    ballots = settled(
+        with_totals(fields, first=F.min("rank"), last=F.max("rank"))
+        .withColumn("vote", F.explode(F.array("first", "last")))
+        .where("vote <> rank OR whole IS NOT NULL")
+        .groupBy("rank", "leaf")
+        .agg(*named(whole=F.first("whole", ignorenulls=True), votes=F.sort_array(F.collect_list("vote"))))
+    )
+    quorum = F.ceil(F.size("whole.fields") / _FIELDS_PER_VOTE_NEEDED).cast("int")
+    elected = F.filter("votes", lambda vote, at: vote == F.get("votes", at + quorum - 1))
+
+    # A wording meets those that it elected in their groups, and is met in its own.
+    meetings = ballots.select("leaf", "rank", "whole", F.explode(F.array_union(F.array("rank"), elected)).alias("met"))
+    host = F.first(F.when(F.col("met") == F.col("rank"), F.col("whole")), ignorenulls=True)
+    differing = F.size(F.array_remove(F.zip_with("whole.fields", "other.fields", lambda a, b: a == b), True))
+    needed = F.greatest(F.ceil(F.round(F.col("whole.length") * tree.similarity, 6)), F.lit(tree.min_constant_fields))
+    return (
+        with_totals(meetings.withColumn("group", F.xxhash64("leaf", "met")), other=host)
+        .where((F.col("met") != F.col("rank")) & (F.col("whole.length") - differing >= needed))
+        .select("whole.wording", "other.wording")
+    )
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

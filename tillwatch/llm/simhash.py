@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, repeat
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import flat_lists
-from tillwatch.llm.frames import batch_function, document_key, let, text_of, without_keys
+from tillwatch.llm.frames import batch_function, document_key, text_of, without_keys
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
@@ -66,31 +65,16 @@ def drop_near_duplicates(
     docs: DataFrame, simhash: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each group of :func:`near_duplicate_groups`, once even if it is repeated."""
-    later = _grouped(docs, simhash, id_column, text_column).where(F.col("key") != F.col("first")).select("key")
-    return without_keys(docs, document_key(id_column, text_column), materialize(later), once=True)
-
-
-def fingerprints_by_key(docs: DataFrame, key: Column, text: Column, simhash: SimHash = SimHash()) -> DataFrame:
-    """Each ``key`` with the ``fingerprint`` of :func:`near_duplicate_groups`, for steps that run in Spark SQL alone."""
-
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - simhash.shingle_words + 1, F.lit(1)))
-        found = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at, simhash.shingle_words))))
-        return F.when(F.size(words) > 0, found)
-
-    words = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(r"\S+"), 0)
-    # Each half of a sum counts the votes for one bit, which halves the work per shingle.
-    half = BITS // 2
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**half + 1)) for bit in range(half)]
-    votes = [both.bitwiseAND(2**half - 1) for both in sums] + [F.shiftright(both, half) for both in sums]
-    bits = (F.shiftleft((count * 2 > F.count("*")).cast("long"), bit) for bit, count in enumerate(votes))
-    fingerprint = F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseOR(bit))
-    return (
-        docs.select(key.alias("key"), let(words, hashes).alias("hashes"))
-        .select("key", F.explode_outer("hashes").alias("hash"))
-        .groupBy("key")
-        .agg(F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"))
-    )
+    later = later_copies(docs, simhash, id_column=id_column, text_column=text_column).select("key")
+    return without_keys(docs, document_key(id_column, text_column), later, once=True)
+
+
+def later_copies(
+    docs: DataFrame, simhash: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The ``key`` of each document that :func:`drop_near_duplicates` drops, and that of the ``original`` that stays."""
+    grouped = _grouped(docs, simhash, id_column, text_column)
+    return materialize(grouped.where(F.col("key") != F.col("first")).select("key", F.col("first").alias("original")))
 
 
 def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
