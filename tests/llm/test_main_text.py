@@ -6,7 +6,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import collected, prose, with_clashing_columns
 from tests.support import frame
-from tillwatch.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_weights, label_by_markup
+from tillwatch.llm import main_text
+from tillwatch.llm.layouts import label_by_markup, with_other_layouts
+from tillwatch.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_weights, token_score
 
 PAGES = "page_id long, html string"
 HEAD = '<!DOCTYPE html><head><title>Site</title><style>p{margin:0}</style><script>var a = "</p>x";</script></head>'
@@ -39,7 +41,7 @@ def extracted(spark, weights: TokenWeights, pages: list[str | None]) -> list[str
 @pytest.fixture(scope="module")
 def weights(spark) -> TokenWeights:
     pages = [None, "<p>bare", *map(marked_page, range(30))]
-    return fit_weights(label_by_markup(frame(spark, PAGES, enumerate(pages))))
+    return fit_weights(with_other_layouts(label_by_markup(frame(spark, PAGES, enumerate(pages)))))
 
 
 @settings(database=None)
@@ -49,9 +51,36 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
     assert sum(scores[best_stretch(scores)]) == max(sums)
 
 
-def test_words_score_positive_and_tags_negative(weights):
-    assert all((weights.score(feature) > 0) == (feature[1] == "word") for feature in weights.counts)
-    assert weights.score(("article", "word", "p", "")) > 100 * weights.score(("furniture", "word", "a", ""))
+def test_of_equally_good_stretches_the_first_is_taken():
+    assert best_stretch([-1, 2, 1, 0, -9, 3, -9, 1, 2]) == slice(1, 3)
+
+
+def test_words_score_positive_and_tags_negative():
+    assert all(token_score(probability, 1) > 0 > token_score(probability, None) for probability in (0, 0.3, 1))
+    assert token_score(0.99, 1) > 100 * token_score(0.01, 1)
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_no_tag_or_class_around_an_article_hides_it(spark, weights, heading):
+    html, text = story(99)
+    page = marked_page(99)
+    pages = [
+        page.replace("<body>", "<body><form method=post>") + "</form>",
+        page.replace("<article>", '<div class="content-sidebar-wrap"><article>').replace("<footer>", "</div><footer>"),
+        page.replace("<article>", '<article class="post category-social">'),
+        f'<nav>{LINKS}</nav><div class="content-sidebar-wrap">{html}<div class=sidebar>{prose(20, 1)}</div></div>',
+        f"<form>{html}</form>",
+    ]
+    assert extracted(spark, weights, [page.replace("h1>", f"{heading}>") for page in pages]) == [text] * len(pages)
+
+
+def test_the_article_takes_both_the_weights_and_the_scan(spark, weights, monkeypatch):
+    page = marked_page(99).replace("<footer>", f"<article><h1>Next</h1><p>{prose(2, 1)}</p></article><footer>")
+    page = page.replace("</article>", "</article><nav><a>Back</a></nav><div class=ad>Buy</div>", 1)
+    assert extracted(spark, weights, [page]) == [story(99)[1]]
+    assert extracted(spark, TokenWeights(), [page]) != [story(99)[1]]
+    monkeypatch.setattr(main_text, "best_stretch", lambda scores: slice(None))
+    assert extracted(spark, weights, [page]) != [story(99)[1]]
 
 
 def test_held_out_layouts_give_just_their_article(spark, weights):
@@ -84,7 +113,7 @@ def test_odd_pages(spark, weights):
         f"<article><p>{'<p>'.join(long)}": "\n".join(long),
     }
     assert extracted(spark, weights, [*cases, ""]) == [*cases.values(), ""]
-    assert extracted(spark, fit_weights(label_by_markup(frame(spark, PAGES, []))), []) == []
+    assert extracted(spark, fit_weights(with_other_layouts(label_by_markup(frame(spark, PAGES, [])))), []) == []
 
 
 def test_labels_teach_a_layout_whose_markup_says_nothing(spark, weights):

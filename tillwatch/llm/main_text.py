@@ -1,9 +1,13 @@
 """The article of a web page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Labelled pages tell for each kind of word and tag the probability ``p`` that it lies in the article. A word then scores
+Labelled pages tell for each word and tag the probability ``p`` that it lies in the article. A word then scores
 ``-log(1 - p)``, always positive, and a tag ``log(p)``, always negative: words of paragraphs count for much and those
 of menus for next to nothing, while tags are cheap to cross inside an article and dear around it. One scan finds the
-stretch with the highest sum. Adverts, forms and the like that are embedded in it are left out of its text.
+stretch with the highest sum. Words in it that are unlikely to belong, as in an embedded advert, are left out.
+
+Every element is a gate, which the article passes with a probability learnt from its name, its class and its place in
+the page. A word must pass all the gates around it. No name shuts a gate by rule, so a ``form`` around the whole page
+lets the article through where a small one does not.
 """
 
 from __future__ import annotations
@@ -11,80 +15,63 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
+from itertools import starmap
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tillwatch.llm.arrays import flat_lists, owners
 from tillwatch.llm.frames import batch_function, repeatable_sample, text_of
-from tillwatch.llm.markup import (
-    BLOCKS,
-    CONTAINERS,
-    LIST_BLOCKS,
-    PROSE_BLOCKS,
-    Token,
-    marked_article,
-    read_page,
-    text_blocks,
-)
-
-# A token's zone of the page, whether it is a word or a tag, the element that it belongs to, and that one's style.
-Feature = tuple[str, str, str, str | None]
-_FEATURE_COLUMNS = ("zone", "kind", "element", "style")
-
-_PRIOR_STRENGTH = 5
+from tillwatch.llm.markup import BLOCKS, LIST_BLOCKS, PROSE_BLOCKS, Element, Page, plain_text, read_page, text_blocks
+from tillwatch.llm.optimize import minimize
+from tillwatch.sources.scratch import materialize
+
+_BOXES = BLOCKS - PROSE_BLOCKS - LIST_BLOCKS
+_PATH_COUNTS = pa.list_(pa.struct({"gates": pa.list_(pa.string()), "inside": pa.bool_(), "count": pa.int64()}))
+
+# The log odds of passing a gate of which nothing is known.
+_OPEN_GATE = 5.0
 _LEAST_DOUBT = 0.001
+# Lying in the best stretch speaks for a word, so it takes more than a doubt to leave it out.
+_MIN_BELONGING = 0.2
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How often each feature was seen in an article, and in all. A style of ``None`` sums over all styles.
-
-    A rare style falls back on its element, and a rare element on a rough prior, so weights without counts work too.
-    """
+    """What each feature adds to the log odds of passing a gate. Without any, a page's whole text is its article."""
 
-    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
+    of_features: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self, feature: Feature) -> float:
-        zone, kind, element, _ = feature
-        share = _prior(zone, kind, element)
-        for level in ((zone, kind, element, None), feature):
-            inside, seen = self.counts.get(level, (0, 0))
-            share = (inside + _PRIOR_STRENGTH * share) / (seen + _PRIOR_STRENGTH)
-        share = min(max(share, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
-        return -math.log(1 - share) if kind == "word" else math.log(share)
+    def passing(self, gate: str) -> float:
+        """The probability of passing a gate, given as its features with spaces between."""
+        log_odds = _OPEN_GATE + sum(self.of_features.get(feature, 0.0) for feature in gate.split())
+        return (1 + math.tanh(log_odds / 2)) / 2
 
 
-def label_by_markup(
-    pages: DataFrame, *, max_pages: int = 2_000, id_column: str = "page_id", html_column: str = "html"
-) -> DataFrame:
-    """Labels that cost nothing: the ``html`` and ``text`` of those of ``max_pages`` pages that mark their article."""
-    numbered = pages.select(F.col(id_column).alias("id"), text_of(html_column).alias("html"))
-    sample = repeatable_sample(numbered, F.col("id"), max_pages).drop("id")
-    marked_text = batch_function(pages.sparkSession, _marked_texts, "string").asNondeterministic()
-    return sample.withColumn("text", marked_text("html")).where(F.isnotnull("text"))
+def fit_weights(labelled: DataFrame, *, max_pages: int = 5_000, penalty: float = 0.05) -> TokenWeights:
+    """Weights from up to ``max_pages`` rows of ``html`` and its article's ``text``, one block per line.
 
-
-def fit_weights(labelled: DataFrame, *, max_features: int = 100_000) -> TokenWeights:
-    """Weights from all pages of a table of ``html`` and its article's ``text``, one block per line.
-
-    The ``max_features`` commonest features are kept. Rows with a null are ignored, and none at all give the priors.
+    Spark counts how often each path of gates leads to the article, and every feature on them gets a weight. Rows with
+    a null are ignored.
     """
-    fields = ", ".join(f"{name}: string" for name in _FEATURE_COLUMNS)
-    count = batch_function(labelled.sparkSession, _count_features, f"array<struct<{fields}, inside: long, seen: long>>")
-    *general, style = map(F.col, _FEATURE_COLUMNS)
-    counts = (
-        labelled.dropna(subset=["html", "text"])
+    pages = materialize(labelled.select("html", "text").dropna())
+    count = batch_function(pages.sparkSession, _count_paths, from_arrow_type(_PATH_COUNTS).simpleString())
+    paths = (
+        repeatable_sample(pages, F.col("html"), max_pages)
+        .repartition(pages.sparkSession.sparkContext.defaultParallelism)
         .select(F.inline(count(text_of("html"), text_of("text"))))
-        .groupingSets([general, [*general, style]], *general, style)
-        .agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), *_FEATURE_COLUMNS)
-        .limit(max_features)
+        .groupBy("gates", "inside")
+        .agg(F.sum("count").alias("count"))
+        .orderBy("gates", "inside")
     )
-    return TokenWeights({tuple(feature): (inside, seen) for *feature, inside, seen in counts.collect()})
+    return _fitted(paths.toArrow(), penalty)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights, *, html_column: str = "html") -> DataFrame:
@@ -97,6 +84,12 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, *, html_column: s
     return pages.withColumn("text", extract(text_of(html_column)))
 
 
+def token_score(probability: float, words: int | None) -> float:
+    """The score of a run of so many words or, for ``None``, of a tag."""
+    probability = min(max(probability, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
+    return math.log(probability) if words is None else -words * math.log(1 - probability)
+
+
 def best_stretch(scores: Iterable[float]) -> slice:
     """The first contiguous stretch with the highest sum, by Kadane's scan; empty if no score is positive."""
     best, highest, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -109,71 +102,137 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def _features(tokens: list[Token]) -> list[Feature]:
-    article, features = marked_article(tokens), []
-    for element, text, _ in tokens:
-        zone = "unmarked" if article is None else "article" if element.region == article else "outside"
-        if text is None:
-            kind, name = "tag", element.name if element.name in BLOCKS or element.name == "a" else "inline"
-        else:
-            kind, name = "word", "a" if element.in_link else element.block
-        if element.is_furniture and (kind, zone) != ("tag", "article"):
-            zone = "furniture"
-        features.append((zone, kind, name, element.style))
-    return features
+def _gates(page: Page) -> dict[Element, str]:
+    """The features of each element. A word in a name means one thing around the headline and another away from it."""
+    root, *elements = page.elements
+    # The elements around an ``article`` or ``main`` that has the headline.
+    around = set()
+    for element in reversed(elements):
+        if element in around or (element.name in ("article", "main") and element.has_headline):
+            around.add(element.parent)
 
+    def role(element: Element) -> str:
+        if element.has_headline:
+            return "story" if element.headline_depth <= 1 else "frame"
+        return "bulk" if 2 * element.prose_words > root.prose_words else "side"
 
-def _prior(zone: str, kind: str, element: str) -> float:
-    if zone != "unmarked":
-        return {"article": 0.95, "furniture": 0.1 if kind == "tag" else 0.0, "outside": 0.0}[zone]
-    if element in PROSE_BLOCKS or element == "inline":
-        return 0.7 if kind == "word" else 0.85
-    if element in CONTAINERS:
-        return 0.4 if kind == "word" else 0.005
-    return 0.5 if element in LIST_BLOCKS else 0.2
+    def kind(element: Element) -> str:
+        if element.name in ("article", "main", "header"):
+            return element.name
+        return "box" if element.name in _BOXES else "text"
+
+    gates, roles = {}, {element: f"{role(element)}:{kind(element)}" for element in page.elements}
+    for element in elements:
+        places = ("headline",) if element.has_headline else ("away", role(element))
+        names = [f"<{element.name}", *(f".{label}" for label in element.labels)]
+        step = f"{'around' if element.parent in around else roles[element.parent]}>{roles[element]}"
+        gates[element] = " ".join([step, *(place + name for place in places for name in names)])
+    return gates
+
+
+def _own_gates(element: Element, gates: Mapping[Element, str]) -> tuple[str, ...]:
+    """What an element adds to the path of its words. A gate that repeats its parent's is no further hurdle."""
+    return (gates[element],) if element.parent and gates[element] != gates.get(element.parent) else ()
+
+
+def _block_gate(block: Element) -> str:
+    """A word's last gate: the length of its block and the share of links in that."""
+    length = f"{block.name in PROSE_BLOCKS}:{min(block.own_words.bit_length(), 5)}"
+    return f"length:{length} links:{3 * block.own_link_words // max(block.own_words, 1)}:{block.name == 'h1'}"
+
+
+def _tag_gate(gate: str) -> str:
+    """A tag's only gate, which tells whether it lies inside an article that reaches into its parent."""
+    return "/" + gate.replace(" ", " /")
 
 
 def _main_texts(weights: TokenWeights, pages: pa.Array) -> pa.Array:
-    texts = []
-    for tokens in map(read_page, pages.to_pylist()):
-        features = _features(tokens)
-        weight = {feature: weights.score(feature) for feature in set(features)}
-        scores = (weight[own] * (1 if token.text is None else token.words) for own, token in zip(features, tokens))
-        texts.append(_joined(tokens[best_stretch(scores)]))
-    return pa.array(texts, pa.string())
+    passing = cache(weights.passing)
+
+    def main_text(page: Page) -> str:
+        gates, reaching = _gates(page), {None: 1.0}
+        for element in page.elements:
+            reaching[element] = reaching[element.parent] * math.prod(map(passing, _own_gates(element, gates)))
 
+        def belonging(element: Element) -> float:
+            return reaching[element] * passing(_block_gate(element.block))
 
-def _marked_texts(pages: pa.Array) -> pa.Array:
-    texts = []
-    for tokens in map(read_page, pages.to_pylist()):
-        article = marked_article(tokens)
-        texts.append(article and _joined([token for token in tokens if token.element.region == article]))
-    return pa.array(texts, pa.string())
+        def score(element: Element, text: str | None, words: int) -> float:
+            if text is None:
+                return token_score(passing(_tag_gate(gates[element])), None)
+            return token_score(belonging(element), words)
 
+        stretch = page.tokens[best_stretch(starmap(score, page.tokens))]
+        return plain_text(stretch, lambda element: belonging(element) >= _MIN_BELONGING)
 
-def _joined(tokens: list[Token]) -> str:
-    return "\n".join(text for _, text in text_blocks(tokens))
+    return pa.array((main_text(read_page(html)) for html in pages.to_pylist()), pa.string())
 
 
-def _count_features(pages: pa.Array, articles: pa.Array) -> pa.Array:
+def _count_paths(pages: pa.Array, articles: pa.Array) -> pa.Array:
+    """For each page, how many of its tokens have each path of gates and are inside the article or not."""
     counted = []
-    for tokens, article in zip(map(read_page, pages.to_pylist()), articles.to_pylist()):
-        runs = _article_runs(tokens, article)
-        stretch = range(min(runs, default=0), max(runs, default=0))
-        inside, seen = Counter(), Counter()
-        for place, (token, feature) in enumerate(zip(tokens, _features(tokens))):
-            if token.text is None or token.words:
-                seen[feature] += 1
-                inside[feature] += place in (stretch if token.text is None else runs)
-        counted.append([(*feature, inside[feature], count) for feature, count in seen.items()])
-    row = pa.struct(dict.fromkeys(_FEATURE_COLUMNS, pa.string()) | {"inside": pa.int64(), "seen": pa.int64()})
-    return pa.array(counted, pa.list_(row))
-
-
-def _article_runs(tokens: list[Token], article: str) -> set[int]:
+    for page, article in zip(map(read_page, pages.to_pylist()), articles.to_pylist()):
+        gates, runs, counts = _gates(page), _article_runs(page, article), Counter()
+        stretch, paths = _stretch(page, runs), {None: ()}
+        for element in page.elements:
+            paths[element] = paths[element.parent] + _own_gates(element, gates)
+        reached = {page.tokens[place].element for place in stretch}
+        for element in reversed(page.elements[1:]):
+            if element in reached:
+                reached.add(element.parent)
+        for place, (element, text, words) in enumerate(page.tokens):
+            if words:
+                counts[(_block_gate(element.block), *paths[element]), place in runs] += 1
+            elif text is None and element.parent in reached:
+                counts[(_tag_gate(gates[element]),), place in stretch] += 1
+        counted.append([(*key, count) for key, count in counts.items()])
+    return pa.array(counted, _PATH_COUNTS)
+
+
+def _stretch(page: Page, runs: Collection[int]) -> range:
+    """The places from the article's first run to its last, with the tags that only shape the text at either end."""
+    if not runs:
+        return range(0)
+    ends = []
+    for place, step in ((min(runs), -1), (max(runs), 1)):
+        while 0 <= place + step < len(page.tokens):
+            element, _, words = page.tokens[place + step]
+            if words or element.name in _BOXES:
+                break
+            place += step
+        ends.append(place)
+    return range(ends[0], ends[1] + 1)
+
+
+def _fitted(paths: pa.Table, penalty: float) -> TokenWeights:
+    """The weights under which the counted paths are likeliest, less a penalty on their squares."""
+    if not len(paths):
+        return TokenWeights()
+    steps, path_offsets = flat_lists(paths["gates"].combine_chunks())
+    gates = steps.dictionary_encode()
+    listed, gate_offsets = flat_lists(pc.split_pattern(gates.dictionary, " "))
+    features = listed.dictionary_encode()
+    path_of, gate_of = owners(path_offsets), gates.indices.to_numpy()
+    holder_of, feature_of = owners(gate_offsets), features.indices.to_numpy()
+    inside, counts = paths["inside"].to_numpy(), paths["count"].to_numpy()
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_passing = -np.logaddexp(0, -_OPEN_GATE - np.bincount(holder_of, weights[feature_of]))
+        log_inside = np.minimum(np.bincount(path_of, log_passing[gate_of]), -1e-12)
+        outside = -np.expm1(log_inside)
+        by_path = counts * np.where(inside, -1, np.exp(log_inside) / outside)
+        by_gate = np.bincount(gate_of, by_path[path_of]) * -np.expm1(log_passing)
+        loss = -counts @ np.where(inside, log_inside, np.log(outside)) + penalty / 2 * weights @ weights
+        return loss, np.bincount(feature_of, by_gate[holder_of]) + penalty * weights
+
+    fitted = minimize(objective, len(features.dictionary))
+    return TokenWeights(dict(zip(features.dictionary.to_pylist(), fitted.tolist())))
+
+
+def _article_runs(page: Page, article: str) -> set[int]:
     """The places of the text runs that make up the article, whose lines are matched to blocks in order."""
     blocks, runs, position = defaultdict(list), set(), 0
-    for places, text in text_blocks(tokens):
+    for places, text in text_blocks(page.tokens, lambda _: True):
         blocks[text].append(places)
     for line in article.split("\n"):
         equal = blocks[" ".join(line.split())]

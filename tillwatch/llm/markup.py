@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
 # Elements by their part in the layout, from the HTML standard.
 PROSE_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote br figcaption".split())
 LIST_BLOCKS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th figure".split())
-FURNITURE = frozenset("nav menu header footer aside form dialog button select template svg object video audio".split())
 CONTAINERS = frozenset("html head body main article section div center address details summary fieldset hr".split())
 BLOCKS = PROSE_BLOCKS | LIST_BLOCKS | CONTAINERS | {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer contentinfo
-    sidebar aside complementary related recommended share sharing social
-    cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login search
-    comment comments reply replies""".split()
-)
-_DESCRIBES_LAYOUT = frozenset("has with without no".split())
-
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
@@ -39,19 +30,31 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Element(NamedTuple):
-    """An open element, with what it inherits from those around it.
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element with the words of its class, role and id as ``labels``, and what it turned out to contain.
 
-    ``style`` is the nearest class or id, without digits. ``region`` tells apart the page's ``article`` and ``main``
-    elements. Furniture is what the markup itself calls a menu, advert, form, comment or the like, or hides.
+    ``prose_words`` are all words in it that are not in links. A block's ``own_words`` and ``own_link_words`` are those
+    that lie in no smaller block. ``headline_depth`` tells how far down its nearest ``h1`` is, if it has one.
     """
 
-    name: str = ""
-    block: str = "body"
-    style: str = ""
-    region: tuple[str, int] | None = None
+    name: str
+    parent: Element | None = None
+    outer_block: Element | None = None
+    labels: tuple[str, ...] = ()
     in_link: bool = False
-    is_furniture: bool = False
+    prose_words: int = 0
+    own_words: int = 0
+    own_link_words: int = 0
+    headline_depth: float = math.inf
+
+    @property
+    def block(self) -> Element:
+        return self if self.name in BLOCKS else self.outer_block
+
+    @property
+    def has_headline(self) -> bool:
+        return self.headline_depth < math.inf
 
 
 class Token(NamedTuple):
@@ -62,21 +65,32 @@ class Token(NamedTuple):
     words: int = 0
 
 
-def read_page(html: str) -> list[Token]:
+class Page(NamedTuple):
+    """A page's elements, each after its parent and the first standing for the whole page, and its tokens."""
+
+    elements: list[Element]
+    tokens: list[Token]
+
+
+def read_page(html: str) -> Page:
     """The page's tags and text. Comments, scripts, styles and the title are left out, and stray end tags ignored."""
-    tokens, stack, open_names, position = [], [Element()], Counter(), 0
+    stack, open_names, position = [Element("body")], Counter(), 0
+    page = Page(stack.copy(), [])
 
     def close(name: str) -> None:
         while open_names[name]:
-            tokens.append(Token(closed := stack.pop()))
+            page.tokens.append(Token(closed := stack.pop()))
             open_names[closed.name] -= 1
             if closed.name == name:
                 return
 
     def add_text(end: int) -> None:
         if position < end:
-            text = unescape(_LONG_NUMBER.sub(r"&#\1", html[position:end]))
-            tokens.append(Token(stack[-1], text, len(text.split())))
+            text, element = unescape(_LONG_NUMBER.sub(r"&#\1", html[position:end])), stack[-1]
+            page.tokens.append(Token(element, text, words := len(text.split())))
+            element.block.own_words += words
+            element.block.own_link_words += words * element.in_link
+            element.prose_words += words * (not element.in_link)
 
     for match in _MARKUP.finditer(html):
         add_text(match.start())
@@ -86,53 +100,44 @@ def read_page(html: str) -> list[Token]:
         elif name:
             if name in BLOCKS and name != "br":
                 close("p")
-            if name == stack[-1].block and name in ("li", "dt", "dd", "td", "th"):
+            if name == stack[-1].block.name and name in ("li", "dt", "dd", "td", "th"):
                 close(name)
-            tokens.append(Token(element := _opened(stack[-1], name, match[4], position)))
+            parent = stack[-1]
+            element = Element(name, parent, parent.block, _labels(name, match[4]), parent.in_link or name == "a")
+            page.elements.append(element)
+            page.tokens.append(Token(element))
             if name not in _VOID and not (match[4].endswith("/") and name != "a"):
                 stack.append(element)
                 open_names[name] += 1
     add_text(len(html))
-    return tokens
-
-
-def marked_article(tokens: Iterable[Token]) -> tuple[str, int] | None:
-    """The region of the page's wordiest ``article`` element, or failing that of its ``main`` element."""
-    words: Counter[tuple[str, int]] = Counter()
-    for token in tokens:
-        if token.words and token.element.region and not token.element.is_furniture:
-            words[token.element.region] += token.words
-    return max(words, key=lambda region: (region[0] == "article", words[region]), default=None)
+    for element in reversed(page.elements[1:]):
+        element.headline_depth = 0 if element.name == "h1" else element.headline_depth
+        element.parent.headline_depth = min(element.parent.headline_depth, element.headline_depth + 1)
+        element.parent.prose_words += element.prose_words
+    return page
 
 
-def text_blocks(tokens: list[Token]) -> Iterator[tuple[list[int], str]]:
-    """The blocks that are neither blank nor furniture: the places of their runs, and their text in single spaces."""
+def text_blocks(tokens: list[Token], is_wanted: Callable[[Element], bool]) -> Iterator[tuple[list[int], str]]:
+    """The blocks of text from the wanted elements: the places of their runs, and their text in single spaces."""
     places = []
     for place, token in enumerate([*tokens, Token(Element("body"))]):
         if token.text is None and token.element.name in BLOCKS and places:
             if text := " ".join("".join(tokens[run].text for run in places).split()):
                 yield places, text
             places = []
-        elif token.text is not None and not token.element.is_furniture:
+        elif token.text is not None and is_wanted(token.element):
             places.append(place)
 
 
-def _opened(parent: Element, name: str, raw_attributes: str, position: int) -> Element:
+def plain_text(tokens: list[Token], is_wanted: Callable[[Element], bool]) -> str:
+    return "\n".join(text for _, text in text_blocks(tokens, is_wanted))
+
+
+def _labels(name: str, raw_attributes: str) -> tuple[str, ...]:
+    if not raw_attributes:
+        return ()
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(raw_attributes)}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "role", "" if name in PROSE_BLOCKS else "id"))
-    names = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels.split()]
-    in_article = parent.region is not None and parent.region[0] == "article"
-    named = set().union(*(words for words in names if words.isdisjoint(_DESCRIBES_LAYOUT))) & _FURNITURE_NAMES
-    signs = (set() if name in ("html", "body", "main") else named) | ({name} & FURNITURE)
+    # The id of a heading or paragraph usually just repeats its words.
+    names = " ".join(attributes.get(key, "") for key in ("class", "role", "" if name in PROSE_BLOCKS else "id"))
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    # An article's own header holds its headline.
-    is_furniture = is_hidden or bool(signs - {"header"} if in_article else signs)
-    role = "main" if attributes.get("role") == "main" else name
-    return Element(
-        name,
-        name if name in BLOCKS else parent.block,
-        " ".join(sorted(set().union(*names))) or parent.style,
-        (role, position) if role in ("article", "main") and not in_article else parent.region,
-        parent.in_link or name == "a",
-        is_furniture or (parent.is_furniture and role != "main"),
-    )
+    return tuple(sorted({word.lower() for word in _NAME_WORD.findall(names + " hidden" * is_hidden)}))
