@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import collected, in_any_order, prose, with_clashing_columns
 from tests.support import frame, plan_of
+from tillwatch.llm import url_rules
 from tillwatch.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules
 
 LABELLED = "url string, blocked boolean"
@@ -82,6 +83,30 @@ def test_the_longest_site_rule_decides_and_then_the_mined_ones(spark, rules):
     assert "Python" not in plan_of(judged)
 
 
+def test_ties_go_to_the_first_site_rule_and_to_the_best_supported_and_then_last_mined_rule(spark):
+    mined = [(["path:a"], 0.9, 0.2), (["path:b"], 0.9, 0.1), (["path:c"], 0.9, 0.1), (["path:d"], 1.0, 0.01)]
+    urls = [(f"http://{rest}",) for rest in ("x/a/b", "x/b/c", "x/a/d", "y/a")]
+    rules = frame(spark, "tokens array<string>, confidence double, support double", mined)
+    judged = judge_urls(frame(spark, "url string", urls), rules, [SiteRule(ALLOW, "y"), SiteRule(BLOCK, "y")])
+    assert sorted(judged.select("path", "mined_rule", "verdict").collect()) == [
+        ("/a", "path:a", ALLOW),
+        ("/a/b", "path:a", BLOCK),
+        ("/a/d", "path:d", BLOCK),
+        ("/b/c", "path:c", BLOCK),
+    ]
+
+
+def test_tokens_that_always_occur_together_are_mined_as_one_and_give_every_rule(spark, monkeypatch):
+    monkeypatch.delattr(url_rules, "_rules_in_long_baskets")
+    rows = []
+    for number in range(80):
+        names = "abc" * (number % 2) + "de" * (number % 4 > 1) + "f"
+        rows.append((f"http://1/{'/'.join(names)}/{number}", {f"path:{name}" for name in names}, len(names) == 6))
+    labelled = frame(spark, LABELLED, [(url, blocked) for url, _, blocked in rows])
+    found = mine_block_rules(labelled, max_basket=2).collect()
+    assert len(found) == 6 and {frozenset(tokens): rest for tokens, *rest in found} == rules_by_counting(rows, 5)
+
+
 def test_urls_with_very_many_common_tokens_do_not_blow_up_the_mining(spark):
     path = prose(500, 1).replace(" ", "/")
     urls = [(f"http://a.test/{path}/{number}", True) for number in range(20)]

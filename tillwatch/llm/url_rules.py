@@ -5,14 +5,17 @@ with being blocked. They are matched through an inverted index that lists each r
 meets only the few rules that could fit it. No Python runs on the executors.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import bag_digest, named
 from tillwatch.llm.frames import let, text_of, with_looked_up
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
@@ -31,6 +34,13 @@ class SiteRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A rule written like "allow example.net/en/"."""
+        if not (found := re.fullmatch(rf"\s*({ALLOW}|{BLOCK})\s+([^/\s]+)(/\S*)\s*", text)):
+            raise ValueError(f"expected a rule such as 'allow example.net/en/', not {text!r}")
+        return cls(*found.groups())
+
     def __str__(self) -> str:
         return self.host + self.path
 
@@ -65,8 +75,9 @@ def mine_block_rules(
     be ``min_confidence`` of all it fits. A rule of host tokens alone needs only ``min_count``, since labels on other
     hosts do not weaken the evidence against one. Rules that contain another rule are pruned.
 
-    FP-growth can make 2 ** n itemsets of n tokens, so the combinations that occur in a URL with over ``max_basket``
-    frequent tokens are searched by rising size instead. The bound has no effect on the rules.
+    FP-growth can make 2 ** n itemsets of n tokens, so baskets are first shrunk without loss: tokens that are rules by
+    themselves are set aside, and those that always occur together count as one. The combinations in a URL that still
+    has over ``max_basket`` are searched by rising size instead. The bound has no effect on the rules.
 
     A repeated URL counts once, as blocked if any of its rows is. Null labels are ignored; no labels give no rules.
     """
@@ -78,32 +89,22 @@ def mine_block_rules(
     total = max(urls.count(), 1)
     needed = max(min_count, min_support * total)
     items = urls.select(F.xxhash64("url").alias("basket"), "blocked", F.explode(url_tokens("url")).alias("token"))
-    of_host, has_support = F.col("token").startswith("host:"), F.col("seen_blocked") >= needed
+    of_host, has_support = F.col("token").startswith("host:"), F.col("support") >= needed
     frequent = materialize(
         items.groupBy("token")
-        .agg(F.count("*").alias("seen"), F.count_if("blocked").alias("seen_blocked"))
-        .where(has_support | (of_host & (F.col("seen_blocked") >= min_count)))
+        .agg(*named(seen=F.count("*"), support=F.count_if("blocked"), company=bag_digest("basket")))
+        .where(has_support | (of_host & (F.col("support") >= min_count)))
+        .withColumn("confidence", F.col("support") / F.col("seen"))
     )
-    baskets = _baskets(items, frequent.where(has_support), F.size("items") > max_basket)
-    found = _grown_rules(baskets.where("NOT is_long"), needed, min_confidence)
-    if not (long := baskets.where("is_long")).isEmpty():
-        searched = _rules_in_long_baskets(baskets, needed, min_confidence)
-        found = reduce(DataFrame.unionByName, searched, _fitting_none(materialize(found), long))
+    # Neither a token that is a rule by itself nor one that every URL has can be part of a smallest longer rule.
+    is_rule = F.col("confidence") >= min_confidence
+    rules = frequent.where(is_rule).select(F.array("token").alias("tokens"), "confidence", "support")
+    undecided = frequent.where(~is_rule & (F.col("seen") < total))
+    mine = partial(_longer_rules, items, min_confidence=min_confidence, max_basket=max_basket)
+    rules = rules.union(mine(undecided.where(has_support), needed))
     if needed > min_count:
-        # All hosts are searched by rising size, as FP-growth would gather their many tokens in one process.
-        hosts = _baskets(items, frequent.where(of_host), F.lit(True))
-        by_host = reduce(DataFrame.unionByName, _rules_in_long_baskets(hosts, min_count, min_confidence))
-        found = found.unionByName(by_host.where(F.col("support") < needed))
-    rarest_first = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"]
-    rules = materialize(
-        found.select(F.col("tokens").alias("rule"), "confidence", "support", F.explode("tokens").alias("token"))
-        .join(frequent, "token")
-        .groupBy("rule", "confidence", "support")
-        .agg(rarest_first.alias("tokens"))
-        .select("tokens", "confidence", (F.col("support") / total).alias("support"))
-    )
-    counted = _with_fitting(rules, F.col("tokens"), rules, lambda fitting: {"contained": F.size(fitting)})
-    return materialize(counted.where("contained = 1").drop("contained"))
+        rules = rules.union(mine(undecided.where(of_host), min_count).where(~has_support))
+    return materialize(rules.withColumn("support", F.col("support") / total))
 
 
 def judge_urls(
@@ -112,8 +113,9 @@ def judge_urls(
     """``pages`` with each URL's ``host``, ``path``, fitting ``rule`` and ``mined_rule``, and its ``verdict``.
 
     The longest site rule that fits decides, the first listed in a tie. Without one, a URL is blocked if it has all
-    the tokens of a mined rule, of which the most confident is named, and is otherwise allowed. A null URL, or one
-    without ``://``, has an empty host and path, fits no rule and is allowed.
+    the tokens of a mined rule, and is otherwise allowed. Of several mined rules the most confident is named, then the
+    one with the most support, then the last by its tokens. A null URL, or one without ``://``, has an empty host and
+    path, fits no rule and is allowed.
     """
     host, path, _ = url_parts(url_column)
     parsed = _with_fitting(
@@ -134,14 +136,36 @@ def judge_urls(
     return parsed.withColumns({"rule": deciding["name"], "verdict": deciding["verdict"]})
 
 
-def _baskets(items: DataFrame, tokens: DataFrame, is_long: Column) -> DataFrame:
-    """Each URL's ``items`` that are among ``tokens``, and whether it ``is_long`` and so not for FP-growth."""
-    return materialize(
-        items.join(tokens, "token", "left_semi")
+def _longer_rules(
+    items: DataFrame, tokens: DataFrame, needed: float, *, min_confidence: float, max_basket: int
+) -> DataFrame:
+    """The smallest rules of these tokens. Those that always occur together are mined as one, and then spelt out."""
+    names = named(token=F.min("token"), alike=F.sort_array(F.collect_list("token")))
+    merged = materialize(tokens.groupBy("company", "seen").agg(*names))
+    baskets = materialize(
+        lookup_join(items, merged, "token", "left_semi")
         .groupBy("basket", "blocked")
         .agg(F.collect_list("token").alias("items"))
-        .withColumn("is_long", is_long)
+        .withColumn("is_long", F.size("items") > max_basket)
     )
+    found = _grown_rules(baskets.where("NOT is_long"), needed, min_confidence)
+    if not (long := baskets.where("is_long")).isEmpty():
+        searched = _rules_in_long_baskets(baskets, needed, min_confidence)
+        found = reduce(DataFrame.unionByName, searched, _fitting_none(materialize(found), long))
+    rules = materialize(
+        found.select(F.col("tokens").alias("rule"), "confidence", "support", F.explode("tokens").alias("token"))
+        .join(merged, "token")
+        .groupBy("rule", "confidence", "support")
+        .agg(F.sort_array(F.collect_list(F.struct("seen", "token", "alike"))).alias("rarest_first"))
+        .select(*named(tokens="rarest_first.token", choices="rarest_first.alike"), "confidence", "support")
+    )
+    counted = _with_fitting(rules, F.col("tokens"), rules, lambda fitting: {"contained": F.size(fitting)})
+
+    def extended(stems: Column, choices: Column) -> Column:
+        return F.flatten(F.transform(stems, lambda stem: F.transform(choices, lambda one: F.array_append(stem, one))))
+
+    spelt_out = F.aggregate("choices", F.array(F.array()).cast("array<array<string>>"), extended)
+    return counted.where("contained = 1").select(F.explode(spelt_out).alias("tokens"), "confidence", "support")
 
 
 def _grown_rules(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
