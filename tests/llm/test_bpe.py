@@ -17,7 +17,7 @@ from tillwatch.llm.queries import TOKENIZER_FILE, tokenizer_path
 from tillwatch.llm.rank_arrays import MAX_SCANNED_BYTES, Merges
 
 # Made-up fragments that meet every rule of the split pattern, and the special token in whole and in part.
-FRAGMENTS = [*"   \t\n \x1c\x85''stlvredmaé1٣😀!\0", "'ll", "'re", "the", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*"   \t\n\u00a0\x1c\x85''stlvredmaé1٣😀!\0", "'ll", "'re", "the", "<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")

@@ -21,6 +21,10 @@ def folder(tmp_path_factory) -> str:
         documents=[(1, "Hello world"), (2, None), (3, f"{prose(600, 3)} {QUESTION}. HELLO"), (4, "HELLO\tworld")],
         benchmark=[(10, QUESTION), (9, "hello"), (8, None)],
         pages=[(1, "https://a.test/", "<nav>Home</nav><article><p>Caf&eacute; 😀</article>"), (2, None, None)],
+        url_labels=[(f"http://{host}.test/{number}", host == "a") for host in "ab" for number in range(5)],
+        # Made-up chat turns.
+        conversations=[(5, 0, "user", "Hi"), (6, 0, "user", "Hi"), (6, 1, "assistant", "Hello")],
+        embeddings=[(0, [1.0], 1), (1, [0.5], 1), (2, [0.4375], 2), (3, [0.25], 2)],
     )
 
 
@@ -36,9 +40,10 @@ def test_fingerprints_are_written_as_unsigned_hex(spark, folder):
     assert sorted(groups.collect()) == [(1, hello, 1), (2, "0" * 16, 2), (4, hello, 1)]
 
 
-def test_ids_are_digested_as_little_endian_integers(spark, folder):
+@pytest.mark.parametrize("job", [queries.byte_pair_round_trip, queries.bpe_round_trip])
+def test_ids_are_digested_as_little_endian_integers(spark, folder, job):
     digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack("<2I", 15496, 995), b"Hello world", b"")]
-    encoded = queries.byte_pair_round_trip(spark, folder).where("doc_id < 3")
+    encoded = job(spark, folder).where("doc_id < 3")
     assert sorted(encoded.collect()) == [(1, 2, *digests[:2]), (2, 0, digests[2], digests[2])]
 
 
@@ -47,6 +52,36 @@ def test_main_texts_are_measured_in_code_points(spark, folder):
     assert sorted(texts.collect()) == [(1, "https://a.test/", "Café 😀", 6), (2, None, "", 0)]
 
 
+def test_personal_data_is_counted_by_kind_and_listed_in_code_points(spark, tmp_path):
+    # The address and the number are made up.
+    folder = write_corpus(tmp_path, documents=[(1, "é 10.0.0.1 or a@b.test"), (2, None)])
+    listed = "email:14:22,ip:2:10"
+    assert sorted(queries.personal_data(spark, folder).collect()) == [
+        (1, 1, 1, 0, 0, hashlib.sha256(listed.encode()).hexdigest(), listed, 2),
+        (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
+    ]
+
+
+def test_each_fingerprint_is_compared_with_the_next_lower_id_and_the_last_with_the_first(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(3 * at, prose(30, (at + 1) % 100 // 2)) for at in range(100)])
+    found = queries.fingerprints(spark, folder).collect()
+    assert {row.doc_id: row.near_next for row in found} == {3 * at: float(at % 2 == 0) for at in range(100)}
+    assert len({(row.fingerprint, tuple(row.anchors)) for row in found}) == 50
+
+
+def test_site_rules_overrule_mined_ones(spark, folder):
+    verdicts = queries.url_verdicts(spark, folder, "block test/x, allow a.test/").drop("host", "path")
+    assert sorted(verdicts.collect()) == [(1, "a.test/", "allow", "host:a"), (2, None, "allow", None)]
+    with pytest.raises(ValueError, match="expected a rule"):
+        queries.url_verdicts(spark, folder, "ban test")
+
+
+def test_the_trie_and_the_triplets_come_from_their_tables(spark, folder):
+    nodes = queries.conversation_trie(spark, folder).select("conv_id", "depth", "n_convs", "saved_tokens")
+    assert sorted(nodes.collect()) == [(5, 0, 2, 2), (5, 1, 2, 2), (6, 2, 1, 0)]
+    assert queries.hard_negatives(spark, folder).collect() == [(0, 1, 1, 2, 256 * 128, 256 * 112)]
+
+
 def test_the_command_line_passes_options_and_writes_parquet(spark, folder, tmp_path):
     main(["token_counts", "--source", folder, "--output", str(tmp_path / "counts"), "--limit", "2"], spark)
     counts = spark.read.parquet(str(tmp_path / "counts")).select("doc_id", "over_limit")

@@ -69,6 +69,11 @@ def test_viterbi_and_the_path_sum_equal_enumeration(seed):
     assert model.forward_backward(sequences)[0] == pytest.approx(log_total)
 
 
+def test_of_equally_good_paths_viterbi_takes_the_lower_labels():
+    model = ChainModel(np.broadcast_to([0.0, 1.0, 1.0], (7, 5, 3)), np.zeros((3, 3)))
+    assert model.viterbi(Sequences(np.ones(4, int), np.array([0, 4])), 3).tolist() == [1] * 4
+
+
 def test_the_optimiser_finds_a_minimum_or_warns():
     scales = np.arange(1.0, 21.0)
 

@@ -83,7 +83,7 @@ def test_the_root_needs_a_member_and_may_be_a_leaf(spark, conversations):
 
 
 def test_a_much_copied_conversation_is_spread_over_shards_and_weighed_by_the_given_tokens(spark):
-    turns = spark.range(9000).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "STRING(id * (id % 3)) AS text")
+    turns = spark.range(9000).selectExpr("id AS conv_id", "0 AS turn", "'' AS role", "STRING(id * (id % 3)) AS text")
     trie = prefix_trie(turns, tokens=F.lit(7), turns_per_shard=1000)
     copied = "conv_id = 0 AND depth = 1"
     assert trie.nodes.where(copied).select("n_convs", "n_leaves", "saved_tokens").collect() == [(3000, 1, 7 * 2999)]

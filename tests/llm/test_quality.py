@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, collected, prose, with_clashing_columns, words
 from tests.support import frame
 from tillwatch.llm.quality import CoTraining, co_train, score_quality
-from tillwatch.llm.views import ViewClassifier
+from tillwatch.llm.views import ViewClassifier, content_view, metadata_view, probability
 
 DOCUMENTS = "doc_id long, text string, source string, lang string"
 LABELS = "doc_id long, good boolean"
@@ -50,6 +50,30 @@ def test_one_view_teaches_the_other_the_words_that_labels_are_too_few_for(docs,
     assert len({row["score"] for row in together if not row["text"]}) == 1
 
 
+def test_the_views_equal_those_of_a_plain_co_training_loop(spark, docs):
+    docs = docs.where("doc_id BETWEEN 0 AND 899")
+    rows = docs.selectExpr("doc_id", "text", "xxhash64(text) AS hash", "array(hash('source', source)) site").toArrow()
+    numbers, texts = rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
+    views = [content_view(texts), metadata_view(texts, rows["site"].combine_chunks())]
+    good, is_known = numbers % 3 > 0, numbers < 180
+    calibrating = is_known & (rows["hash"].to_numpy() % 1000 < 200)
+    taught = [is_known & ~calibrating] * 2
+    for _ in range(3):
+        fitted = [ViewClassifier.fit(view.filter(own), good[own]) for view, own in zip(views, taught)]
+        fitted = [one.calibrated(view.filter(calibrating), good[calibrating]) for one, view in zip(fitted, views)]
+        scores = np.array([probability(one.log_odds(view)) for one, view in zip(fitted, views)])
+        sure_good, sure_bad = scores >= 0.9, 1 - scores >= 0.9
+        agreed = ~is_known & (sure_good.any(axis=0) != sure_bad.any(axis=0))
+        good, is_known = np.where(agreed, sure_good.any(axis=0), good), is_known | agreed
+        taught = [own | agreed & sure for own, sure in zip(taught, (sure_good | sure_bad)[::-1])]
+
+    labels = frame(spark, LABELS, [(number, number % 3 > 0) for number in range(180)])
+    model = co_train(docs, labels, CoTraining(["source"], confidence=0.9))
+    found = model.score_views(*views)
+    assert model.n_pseudo_labels > 300
+    np.testing.assert_allclose([found.field("content_score"), found.field("metadata_score")], scores, atol=0.01)
+
+
 def test_the_fit_keeps_to_its_bounds_and_ignores_partitioning(docs, labels):
     training = CoTraining(max_labelled=150, rounds=1, pseudo_labels_per_round=50)
     one, other = (co_train(rows, labels, training) for rows in (docs, docs.repartition(5)))

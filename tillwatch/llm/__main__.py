@@ -12,10 +12,13 @@ from tillwatch.sources.scratch import scratch_scope
 
 JOBS = (
     queries.line_dedup,
+    queries.personal_data,
+    queries.fingerprints,
     queries.simhash_groups,
     queries.token_counts,
     queries.main_texts,
     queries.byte_pair_round_trip,
+    queries.url_verdicts,
     queries.benchmark_overlap,
     queries.quality_scores,
     queries.conversation_trie,

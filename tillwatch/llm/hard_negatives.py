@@ -83,8 +83,8 @@ class VectorIndex:
         """For each query, its ``k`` best other rows, of the ``same_label`` or of any other.
 
         A query has the columns of :func:`quantized`, the ``low`` and ``high`` end of its window of scores, and a unique
-        ``key`` of any type. The result has that key, and each row's ``id``, ``score`` and ``rank`` from 1. Higher scores
-        come first, and of equal ones the smaller id. The queries are read twice.
+        ``key`` of any type. The result has that key, and each row's ``id``, ``score`` and ``rank`` from 1. Higher
+        scores come first, and of equal ones the smaller id. The queries are read twice.
         """
         spark, leaf_size = queries.sparkSession, self._packing.leaf_size
         components = queries.agg(F.sum(F.size("vector") + 2 * k)).first()[0] or 1

@@ -35,9 +35,9 @@ class TemplateTree:
     """How lines are generalised.
 
     Tokens are separated by white space. Those with a digit are all alike, unless the line has no word without one.
-    Two lines are similar if they have the same number of tokens and the same ``leading_tokens``, and agree in a share of
-    ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is one token at its place, however
-    long the line is. A template holds the lines that are equal, or are joined by a chain of similar ones.
+    Two lines are similar if they have the same number of tokens and the same ``leading_tokens``, and agree in a share
+    of ``similarity`` of their fields, but at least in ``min_constant_fields``. A field is one token at its place,
+    however long the line is. A template holds the lines that are equal, or are joined by a chain of similar ones.
 
     Wordings that are about equally common are ranked by their hash, so no result depends on the order of the rows.
     """
@@ -162,7 +162,7 @@ def _recurring(
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line as its ``length`` in tokens and the hashes of its ``leaf``, its ``wording`` and its other ``fields``."""
+    """Each line as its ``length`` in tokens and the hashes of its ``leaf``, ``wording`` and other ``fields``."""
     length = F.size("tokens")
     return lines.select(
         "key",

@@ -5,11 +5,12 @@ The folder holds ``<name>.parquet`` for each table of ``SCHEMAS`` that a job rea
 
 import hashlib
 import os
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import flat_lists
@@ -18,12 +19,18 @@ from tillwatch.llm.byte_pairs import Vocabulary, decode_documents, encode_docume
 from tillwatch.llm.contamination import find_contamination
 from tillwatch.llm.frames import batch_function
 from tillwatch.llm.hard_negatives import mine_hard_negatives, quantized
+from tillwatch.llm.layouts import label_by_markup, with_other_layouts
 from tillwatch.llm.line_templates import drop_recurring_lines
-from tillwatch.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from tillwatch.llm.main_text import extract_main_text, fit_weights
+from tillwatch.llm.pii import find_personal_data, fit_tagger
+from tillwatch.llm.pii_patterns import BASE_KINDS
 from tillwatch.llm.prefix_trie import ending_digests, prefix_trie
 from tillwatch.llm.quality import co_train, score_quality
 from tillwatch.llm.simhash import near_duplicate_groups
+from tillwatch.llm.succession import beside_next
+from tillwatch.llm.syncmers import fingerprint_digest, fingerprint_documents, likeness
 from tillwatch.llm.token_counts import count_tokens
+from tillwatch.llm.url_rules import SiteRule, judge_urls, mine_block_rules
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -32,6 +39,8 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "labelled_spans": "text string, spans array<struct<kind: string, start: long, end: long>>",
+    "url_labels": "url string, blocked boolean",
 }
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -58,6 +67,40 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document, by strict patterns and a field fitted on ``labelled_spans``."""
+    return personal_data_report(*(read_corpus_table(spark, folder, name) for name in ("documents", "labelled_spans")))
+
+
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each document's number of base spans by kind, a digest of those, and all ``spans`` as kind:start:end."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(docs, fit_tagger(labelled)).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's syncmer anchors, a digest of them, and their likeness to those of the next lower id."""
+    return beside_next(read_corpus_table(spark, folder, "documents"), fingerprint_documents).select(
+        "doc_id",
+        fingerprint_digest(F.col("anchors")).alias("fingerprint"),
+        likeness(F.col("anchors"), F.col("next.anchors")).alias("near_next"),
+        "anchors",
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
@@ -76,7 +119,7 @@ def token_counts(
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, with weights learnt from pages that mark their own."""
     pages = read_corpus_table(spark, folder, "pages")
-    extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    extracted = extract_main_text(pages, fit_weights(with_other_layouts(label_by_markup(pages))))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -101,6 +144,17 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return _with_digests(decode_texts(encode_texts(docs, tokenizer), tokenizer)).drop("token_ids")
 
 
+def url_verdicts(spark: SparkSession, folder: str, site_rules: str = "") -> DataFrame:
+    """Allow or block each page, by ``site_rules`` such as "block net/, allow org/fr/" or rules from ``url_labels``."""
+    pages, labelled = (read_corpus_table(spark, folder, name) for name in ("pages", "url_labels"))
+    return judged_pages(pages, labelled, [SiteRule.parse(rule) for rule in site_rules.split(",") if rule])
+
+
+def judged_pages(pages: DataFrame, labelled: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
+    judged = judge_urls(pages, mine_block_rules(labelled), site_rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in a passage of the benchmark, and a digest of the items concerned."""
     docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))

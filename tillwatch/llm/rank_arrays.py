@@ -18,7 +18,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class Merges:
-    """The rows of ``table`` are a left id, a right id and the id that they merge to, from the first merge to the last."""
+    """The rows of ``table`` are a left id, a right id and the id that they merge to, in the order of their ranks."""
 
     def __init__(self, table: np.ndarray):
         # Of a pair that is listed twice, the later rank counts.

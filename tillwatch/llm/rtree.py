@@ -18,7 +18,7 @@ FANOUT = 16
 
 
 def packing_order(vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> np.ndarray:
-    """The order in which runs of ``leaf_size`` vectors are tiles: slabs along one coordinate, each tiled by the rest."""
+    """The order in which runs of ``leaf_size`` vectors are tiles: slabs along one axis, each tiled by the rest."""
 
     def tiled(rows: np.ndarray, axis: int) -> list[np.ndarray]:
         leaves = math.ceil(len(rows) / leaf_size)
