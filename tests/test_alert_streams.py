@@ -36,8 +36,9 @@ def delivery(number: int, since_monday: timedelta, canceled: bool = False) -> di
 
 
 def test_state_stays_flat_while_a_single_file_is_replayed_week_after_week(spark, tmp_path, state_rows):
-    source = write_source(tmp_path, deliveries=[delivery(at, at * DAY / 10, at % 200 < 9) for at in range(2100)])
-    assert_matches_sql(stream_region_alerts(spark, source, tmp_path / "weeks", batches=6), sql.STREAM_REGION_ALERTS, source)
+    source = write_source(tmp_path, deliveries=[delivery(nth, nth * DAY / 10, nth % 200 < 9) for nth in range(2100)])
+    weeks = stream_region_alerts(spark, source, tmp_path / "weeks", batches=6)
+    assert_matches_sql(weeks, sql.STREAM_REGION_ALERTS, source)
     assert len(state_rows) > 6 and len(set(state_rows[1:6])) == 1 and state_rows[-1] == 2 * (70 + 1)
     still_open = StoredTable(spark, tmp_path / "weeks").read().where("NOT is_closed").select("week_start")
     assert sorted(still_open.collect()) == [(date(2025, 7, 21),), (date(2025, 7, 28),)]
@@ -87,7 +88,7 @@ def test_a_timer_raises_one_alert_across_a_stop_and_late_rows_correct_it(spark,
     with stopping_before_publishing(tmp_path / "alerts"):
         alerts()
     assert alerts() == [(1, 0, None), (2, -100, -10)] and state_rows[-1] == 1
-    ever_stored = spark.read.option("recursiveFileLookup", True).schema(f"{BATCH} long").parquet(f"{tmp_path}/alerts/data")
+    ever_stored = spark.read.schema(f"{BATCH} long").parquet(f"{tmp_path}/alerts/data", recursiveFileLookup=True)
     assert ever_stored.where(f"{BATCH} = 1").count() == 1
 
     arrive("picking_sets", [trip(4, 50)])

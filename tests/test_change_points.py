@@ -59,8 +59,8 @@ def test_planted_shifts_are_found_and_level_or_short_series_stay_whole(spark):
     chance = random.Random(12)
     levels = [1e6] * 40 + [1e6 + 5] * 7 + [1e6 - 3] * 53
     rows = [
-        {DELIVERY: 1, SHOPPER: 7, CREATED: START + timedelta(days=2 * day), "refund_impact": level + chance.gauss(0, 0.1)}
-        | {"found_item_ratio": 0.1, "overspend_ratio": float(day > 5) if day < 13 else None}
+        {DELIVERY: 1, SHOPPER: 7, CREATED: START + timedelta(days=2 * day), "found_item_ratio": 0.1}
+        | {"refund_impact": level + chance.gauss(0, 0.1), "overspend_ratio": float(day > 5) if day < 13 else None}
         for day, level in enumerate(levels)
         for _ in range(3 if day < 50 else 2)
     ]

@@ -17,7 +17,7 @@ RECORDS = [
     '{"text": "a\\"b\\n\\ud83d\\ude00", "yes": true, "deep": {"k": {"k": [1, "2", null]}}, "k": 0.30000000000000004}',
     *(f'{{"k": 1}}{rest}' for rest in ("]", "}", ",", ', "x"]', ",1", " x", "//", "\0", "\x0c", " \t\r\n")),
     *(f'{{"k": {value}}}' for value in ("01", "+1", ".5", "1.", "-", "Infinity", "'a'", "True", '"\t"', '"\\x41"')),
-    *("﻿{}", "\x0b{}", "{k: 1}", '{"k": 1', '"{}"', "null", " ", '{"k": 1, "\\u006b": 2}'),
+    *("\ufeff{}", "\x0b{}", "{k: 1}", '{"k": 1', '"{}"', "null", " ", '{"k": 1, "\\u006b": 2}'),
 ]
 TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 

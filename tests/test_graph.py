@@ -92,7 +92,7 @@ def test_paths_equal_a_search_from_every_source_on_cycles_hubs_crowds_and_a_long
     ]
     sources = [100, 200, 206, 900, *chance.sample(range(60), 4)]
     pairs = [(number, member) for number, group in enumerate(groups) for member in group]
-    memberships = frame(spark, "delivery long, shopper long", pairs + pairs[::3] + [(None, 100), (None, 800), (0, None)])
+    memberships = frame(spark, "crowd long, shopper long", pairs + pairs[::3] + [(None, 100), (None, 800), (0, None)])
     found = nearest_sources(memberships, frame(spark, "shopper long", [(one,) for one in [*sources, 100, None]]))
     assert sorted(found.collect()) == sorted((member, *path) for member, path in plain_paths(groups, sources).items())
 

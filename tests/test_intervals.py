@@ -25,12 +25,13 @@ def spans() -> list[tuple]:
     for number in range(420):
         key = chance.choice([None, "a", "a", f"k{chance.randrange(25)}"])
         start = chance.choice([130, *chance.choices(range(0, 2500 if key in (None, "a") else 60, 5), k=5)])
-        rows.append((key, number, start, start + chance.choice([-5, 0, 5, 5, 10, 25]), chance.choice([None, 1, 1, 2, 3])))
+        end = start + chance.choice([-5, 0, 5, 5, 10, 25])
+        rows.append((key, number, start, end, chance.choice([None, 1, 1, 2, 3])))
     return [*rows, ("a", -1, 100, 1500, 2)]
 
 
 def intervals(spark, spans: list[tuple]):
-    rows = [(key, number, ORIGIN + start * MINUTE, ORIGIN + end * MINUTE, place) for key, number, start, end, place in spans]
+    rows = [(*name, ORIGIN + start * MINUTE, ORIGIN + end * MINUTE, place) for *name, start, end, place in spans]
     rows += [("a", -2, None, ORIGIN, 1), ("a", -3, ORIGIN, None, 1)]
     return frame(spark, "k string, id long, start timestamp_ntz, end timestamp_ntz, place long", rows)
 
@@ -38,7 +39,8 @@ def intervals(spark, spans: list[tuple]):
 def test_overlaps_equal_a_double_loop(spark, small_keys_are_hot, spans):
     expected = {}
     for key, number, start, end, place in (span for span in spans if span[2] < span[3]):
-        met = [span for span in spans if span[0] == key and span[1] != number and max(start, span[2]) < min(end, span[3])]
+        others = (span for span in spans if span[0] == key and span[1] != number)
+        met = [other for other in others if max(start, other[2]) < min(end, other[3])]
         elsewhere = sum(None not in (place, other[4]) and other[4] != place for other in met)
         minutes = sum(any(other[2] <= minute < other[3] for other in met) for minute in range(start, end))
         expected[number] = len(met), elsewhere, 60.0 * minutes
@@ -99,4 +101,8 @@ def test_trips_that_touch_share_a_shift_but_no_time_and_a_microsecond_more_ends_
     alone = [(7, trip, 0, 0, 0.0) for trip in (3, 4, 5)]
     assert sorted(overlaps.collect()) == [(7, 1, 1, 1, 1800.0), (7, 2, 1, 1, 1800.0), *alone, (8, 1, 0, 0, 0.0)]
     shifts = shopper_shifts(spark, source).drop("shift_start", "shift_end")
-    assert sorted(shifts.collect()) == [(7, 1, 1, 3599.999999, None), (7, 2, 4, 9000.0, 3600.000001), (8, 1, 1, 3600.0, None)]
+    assert sorted(shifts.collect()) == [
+        (7, 1, 1, 3599.999999, None),
+        (7, 2, 4, 9000.0, 3600.000001),
+        (8, 1, 1, 3600.0, None),
+    ]

@@ -19,7 +19,7 @@ MAX_REPAIR_DISTANCE = 2
 
 
 def code_repairs(labels: DataFrame, max_distance: int = MAX_REPAIR_DISTANCE) -> DataFrame:
-    """Each non-standard code with ``num_labels``, its ``nearest_code``, their ``distance`` and its ``repaired_code``."""
+    """Each non-standard code with its ``num_labels``, ``nearest_code``, ``distance`` and ``repaired_code``."""
     folded = F.translate(F.trim(CLASS), ascii_uppercase, ascii_lowercase)
     odd = labels.where(~has_standard_code()).groupBy(CLASS).agg(F.count("*").alias("num_labels"))
     odd = materialize(odd.withColumn("text", folded))

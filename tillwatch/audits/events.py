@@ -44,9 +44,10 @@ def event_property_profile(
 
 
 def property_profile(rows: DataFrame, keys: Sequence[str], objects: str) -> DataFrame:
-    """Per group, each ``property`` and ``json_type`` in a column of variant objects, and a row of nulls for them all."""
+    """Per group, each ``property`` and ``json_type`` in a column of variant objects; nulls stand for them all."""
     whole_row = F.lit(None).cast("struct<key: string, value: variant>")
-    entries = rows.select(*keys, F.explode(F.array_append(F.map_entries(properties(objects)), whole_row)).alias("entry"))
+    listed = F.array_append(F.map_entries(properties(objects)), whole_row)
+    entries = rows.select(*keys, F.explode(listed).alias("entry"))
     typed = entries.select(*keys, *named(property="entry.key", json_type=json_type("entry.value"), value="entry.value"))
     number = F.when(F.col("json_type") == "number", F.variant_get("value", "$", "double"))
     ranges = named(num_events=F.count("*"), min_number=F.min(number), max_number=F.max(number))

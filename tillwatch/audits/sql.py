@@ -143,7 +143,8 @@ CODE_REPAIRS = rf"""
 SELECT raw_code, num_labels, min(code) AS nearest_code, distance,
     if(distance <= 2 AND count(*) = 1, min(code), NULL) AS repaired_code
 FROM (
-    SELECT *, levenshtein(lower(trim(regexp_replace(raw_code, '[^\x00-\x7F]', '?', 'g'), ' ')), code)::INTEGER AS distance
+    SELECT *,
+        levenshtein(lower(trim(regexp_replace(raw_code, '[^\x00-\x7F]', '?', 'g'), ' ')), code)::INTEGER AS distance
     FROM (
         SELECT fraud_vector AS raw_code, count(*) AS num_labels FROM fraud_labels
         WHERE fraud_vector NOT IN (SELECT code FROM ({CODE_CLASSES})) GROUP BY ALL

@@ -17,13 +17,15 @@ WITH examples AS MATERIALIZED (
     FROM ({STORED_TRAINING_TABLE}) WHERE fraud_vector IS NOT NULL
 ),
 cells AS (
-    SELECT number, is_train, feature, ifnull(round(TRY_CAST(value::VARCHAR AS DECIMAL(38, 20)), 6)::DOUBLE, value) AS value
+    SELECT number, is_train, feature,
+        ifnull(round(TRY_CAST(value::VARCHAR AS DECIMAL(38, 20)), 6)::DOUBLE, value) AS value
     FROM (SELECT number, is_train, {_FEATURES}::DOUBLE FROM examples)
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (number, is_train))))
 ),
 cuts AS (
     SELECT DISTINCT feature, ascending[(len(ascending) * percent + 99) // 100] AS cut
-    FROM (SELECT feature, list(value ORDER BY value) AS ascending FROM cells WHERE is_train AND value NOTNULL GROUP BY 1),
+    FROM (SELECT feature, list(value ORDER BY value) AS ascending
+        FROM cells WHERE is_train AND value IS NOT NULL GROUP BY feature),
         unnest([1, 2, 5, 10, 25, 50, 75, 90, 95, 98, 99]) AS percents (percent)
 ),
 conditions AS MATERIALIZED (

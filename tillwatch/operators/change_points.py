@@ -75,7 +75,7 @@ class Splitting:
         """Break ties, given for each start the ends that are nearly best, with what each adds to the least cost."""
         added = {days: {0: 0.0}}
         for start in sorted(steps.keys() - {days}, reverse=True):
-            ways = [(excess + rest, left + 1) for end, excess in steps[start].items() for left, rest in added[end].items()]
+            ways = [(own + rest, left + 1) for end, own in steps[start].items() for left, rest in added[end].items()]
             added[start] = {segments: excess for excess, segments in sorted(ways, reverse=True)}
         starts, allowed = [0], self.tie
         for left in range(min(segments for segments, excess in added[0].items() if excess <= allowed) - 1, 0, -1):

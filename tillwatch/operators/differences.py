@@ -132,7 +132,7 @@ def _named(values: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _close_pairs(rows: DataFrame, chains: DataFrame, others: Sequence[str], tolerance: float) -> DataFrame:
-    """For each row ``id``, how many of its spare copies are ``paired`` with a row that differs only within tolerance."""
+    """For each row ``id``, how many of its spare copies are ``paired`` with a row that is merely close."""
 
     def pair_off(group: list[dict]) -> list[dict]:
         paired = {row["id"]: 0 for row in group}

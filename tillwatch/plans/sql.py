@@ -184,11 +184,14 @@ one_sided AS (
     ) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (order_delivery_id, in_old, in_new))))
     GROUP BY order_delivery_id, name, value HAVING max(in_old) = 0 OR max(in_new) = 0
 )
-SELECT order_delivery_id, CASE 0 WHEN rows_old THEN 'added' WHEN rows_new THEN 'removed' ELSE 'changed' END AS change_type,
-    rows_old, rows_new, rows_removed, rows_added, if(change_type = 'changed', ifnull(names, ''), NULL) AS changed_columns
+SELECT order_delivery_id,
+    CASE 0 WHEN rows_old THEN 'added' WHEN rows_new THEN 'removed' ELSE 'changed' END AS change_type,
+    rows_old, rows_new, rows_removed, rows_added,
+    if(change_type = 'changed', ifnull(names, ''), NULL) AS changed_columns
 FROM (
     SELECT order_delivery_id, sum(in_old)::BIGINT AS rows_old, sum(in_new)::BIGINT AS rows_new,
-        sum(greatest(in_old - in_new, 0))::BIGINT AS rows_removed, sum(greatest(in_new - in_old, 0))::BIGINT AS rows_added
+        sum(greatest(in_old - in_new, 0))::BIGINT AS rows_removed,
+        sum(greatest(in_new - in_old, 0))::BIGINT AS rows_added
     FROM counted GROUP BY ALL
 )
 LEFT JOIN (SELECT order_delivery_id, string_agg(name, ',' ORDER BY name) AS names FROM one_sided GROUP BY ALL)

@@ -48,8 +48,8 @@ def stream_region_alerts(
 
     An alert takes two cancellations and a baseline that is not empty. A delivery counts once, in the week of its
     creation, whenever it and its repeats arrive. The stored table also tells whether a week ``is_closed``, which it is
-    once a delivery was created over 7 days after its end. Rows that arrive after that are kept in ``<target>/late``, and
-    correct their week and the baselines of the following four. A backlog is worked off in so many ``batches``.
+    once a delivery was created over 7 days after its end. Rows that arrive after that are kept in ``<target>/late``,
+    and correct their week and the baselines of the following four. A backlog is worked off in so many ``batches``.
     """
     table = StoredTable.at(spark, target, "region-alerts", table_name)
     deliveries = (
