@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named, quoted
 from tillwatch.functions.fixed_point import FixedPoint, is_finite_sql, size_sql
-from tillwatch.functions.times import MICROSECONDS_PER_DAY, microseconds
+from tillwatch.functions.times import MICROSECOND, MICROSECONDS_PER_DAY, microseconds
 from tillwatch.operators.aggregates import Count, Feature, FeatureTotals, Mean, Sum, fractional_columns
 from tillwatch.operators.running import HotSlices, interleave
 from tillwatch.operators.skew import KeyLoad
@@ -24,8 +24,6 @@ from tillwatch.sources.scratch import materialize
 # History ends this long before the row it describes, which keeps out the row itself and its near ties.
 GAP = timedelta(minutes=1)
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 @dataclass(frozen=True)
 class Lookback:
@@ -53,11 +51,9 @@ class Lookback:
         lengths = {(later - first).days for first, later in zip(firsts, firsts[self.months :])}
         return range(min(lengths), max(lengths) + 1)
 
-    def days_from(self, time: str) -> Column:
-        """The number of days that the lookback spans when it ends at ``time``."""
-        if self.days:
-            return F.expr(f"{self.days}L")
-        return F.expr(f"BIGINT(datediff(DATE(`{time}`), DATE(`{time}`) - {self.interval}))")
+    def days_sql(self, time: str) -> str:
+        """SQL for the number of days that the lookback spans when it ends at ``time``."""
+        return f"{self.days}L" if self.days else f"BIGINT(datediff(DATE(`{time}`), DATE(`{time}`) - {self.interval}))"
 
 
 def feature_names(lookbacks: Sequence[Lookback], features: Sequence[Feature]) -> list[str]:
@@ -86,29 +82,29 @@ def lookback_features(
     decimals. With ``multiply_counts``, an anchor that occurs k times has its counts multiplied by k. The inputs
     are read more than once, so materialize those that are costly.
     """
-    on_timeline, at = F.isnotnull(key) & F.isnotnull(time), microseconds(time).alias("_at")
+    on_timeline, at = f"(`{key}` IS NOT NULL AND `{time}` IS NOT NULL)", microseconds(time)
     apart = isinstance(anchors, DataFrame)
-    anchors = anchors if apart else events.select(*anchors)
-    events, placed = events.where(on_timeline).select("*", at), anchors.where(on_timeline).select("*", at)
-    # One pass tells both which keys are hot and how many integers each running sum needs.
-    sizes = {f"_size{index}": column for index, column in enumerate(fractional_columns(events, features))}
-    measured = (f"{size_sql(quoted(column))} AS {size}" for size, column in sizes.items())
-    points = events.selectExpr(quoted(key), quoted(time), "_at", *measured)
-    if apart:
-        points = points.unionByName(placed.select(key, time, "_at"), allowMissingColumns=True)
-    load = KeyLoad.of(points, [key], list(sizes))
-    needed = FeatureTotals(features, {sizes[size]: FixedPoint.fitting(load.rows, load.sums[size]) for size in sizes})
+    anchors = anchors if apart else events.selectExpr(*map(quoted, anchors))
+    # One scan tells how large a hot key is, how many integers each running sum needs, and whether any row is astray.
+    points = events.unionByName(anchors.select(key, time), allowMissingColumns=True) if apart else events
+    sizes = {column: size_sql(quoted(column)) for column in fractional_columns(events, features)}
+    load = KeyLoad.of(points, **sizes, _astray=f"INT(NOT {on_timeline})")
+    needed = FeatureTotals(features, {column: FixedPoint.fitting(load.rows, load.sums[column]) for column in sizes})
     edges = _Edges(key, time, anchors.columns, lookbacks, gap, needed, load.tasks)
-    hot = HotSlices.choose(points, [key], edges.positions(), load)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.where(on_timeline).withColumn("_at", at)
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return hot.leave_out(rows) if hot else rows
+        return hot.leave_out(placed(rows)) if hot else placed(rows)
 
-    readings = edges.read_by_frames(ordinary(events), ordinary(placed) if apart else None)
+    hot = HotSlices.choose(placed(points), [key], edges.positions(), load)
+    readings = edges.read_by_frames(ordinary(events), ordinary(anchors) if apart else None)
     if hot:
-        by_probes = edges.read_by_probes(hot.keep(events), hot.keep(placed) if apart else None, hot)
+        by_probes = edges.read_by_probes(hot.keep(placed(events)), hot.keep(placed(anchors)) if apart else None, hot)
         readings = readings.unionByName(by_probes)
-    readings = readings.unionByName(_with_copies(anchors.where(~on_timeline)), allowMissingColumns=True)
+    if load.sums["_astray"]:
+        readings = readings.unionByName(_with_copies(anchors.where(f"NOT {on_timeline}")), allowMissingColumns=True)
 
     results = []
     for lookback, start in zip(lookbacks, edges.starts):
@@ -202,8 +198,8 @@ class _Edges:
         return [f"_before_start{index}" for index in range(len(self.lookbacks))]
 
     def positions(self) -> Column:
-        spans = (lookback.days_from(self.time) * MICROSECONDS_PER_DAY for lookback in self.lookbacks)
-        return F.array(F.col("_at") - self.gap // _MICROSECOND, *(F.col("_at") - span - 1 for span in spans))
+        starts = (f"_at - {lookback.days_sql(self.time)} * {MICROSECONDS_PER_DAY} - 1" for lookback in self.lookbacks)
+        return F.expr(f"array(_at - {self.gap // MICROSECOND}, {', '.join(starts)})")
 
     def read_by_frames(self, events: DataFrame, anchors: DataFrame | None) -> DataFrame:
         """For keys that fit a task: each edge is a window frame that ends so far back, and only ever grows.
@@ -211,20 +207,21 @@ class _Edges:
         A frame's distance is fixed, so a lookback in months has one frame for each number of days it can span.
         Without ``anchors``, every event is one.
         """
-        by_time = Window.partitionBy(self.key).orderBy("_at")
 
-        def totals_back(distance: int) -> Column:
-            return F.last("_totals").over(by_time.rangeBetween(Window.unboundedPreceding, -distance))
+        def totals_back(distance: int) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {distance}L PRECEDING"
+            return f"last(_totals) OVER (PARTITION BY `{self.key}` ORDER BY _at {frame})"
 
-        def totals_before(lookback: Lookback) -> Column:
-            spanned = lookback.days_from(self.time)
+        def totals_before(lookback: Lookback) -> str:
             frames = {days: totals_back(days * MICROSECONDS_PER_DAY + 1) for days in lookback.possible_days}
-            return F.coalesce(*(F.when(spanned == days, frame) for days, frame in frames.items()))
+            cases = (f"WHEN {days} THEN {frame}" for days, frame in frames.items())
+            return f"CASE {lookback.days_sql(self.time)} {' '.join(cases)} END"
 
-        readings = {self.end: totals_back(self.gap // _MICROSECOND)}
-        readings |= dict(zip(self.starts, map(totals_before, self.lookbacks)))
-        rows = self._with_totals_so_far(events, anchors).withColumns(readings)
-        return rows.where("_is_first_copy").select(*self.anchor_columns, "_copies", *readings)
+        readings = [f"{totals_back(self.gap // MICROSECOND)} AS {self.end}"]
+        readings += (f"{totals_before(lookback)} AS {start}" for lookback, start in zip(self.lookbacks, self.starts))
+        kept = map(quoted, [*self.anchor_columns, "_copies", "_is_first_copy"])
+        rows = self._with_totals_so_far(events, anchors).selectExpr(*kept, *readings)
+        return rows.where("_is_first_copy").drop("_is_first_copy")
 
     def read_by_probes(self, events: DataFrame, anchors: DataFrame | None, hot: HotSlices) -> DataFrame:
         """For hot keys: an anchor sends a probe to the slice of each edge, and the readings are gathered again.
@@ -256,15 +253,15 @@ class _Edges:
         tie_breakers = [column for column in self.anchor_columns if column != self.key]
         order = ["_at", *tie_breakers]
         if anchors is None:
-            rows = self._entries(events, *tie_breakers).withColumn("_is_probe", F.lit(True))
-            rows = rows.repartition(self.tasks, self.key).sortWithinPartitions(self.key, *order)
+            rows = self._entries(events, *tie_breakers).repartition(self.tasks, self.key)
+            rows, is_anchor = rows.sortWithinPartitions(self.key, *order), "true"
         else:
-            rows = interleave(self._entries(events), anchors, [self.key], order, self.tasks)
-        in_order = Window.partitionBy(self.key).orderBy(*order)
+            rows, is_anchor = interleave(self._entries(events), anchors, [self.key], order, self.tasks), "_is_probe"
+        in_order = f"OVER (PARTITION BY `{self.key}` ORDER BY {quoted(*order)})"
         totals = ", ".join(total.running_sql([self.key], order) for total in self.needed.totals)
-        added = named(
-            _totals=F.expr(f"struct({totals})"),
-            _copies=F.count("*").over(in_order) - F.rank().over(in_order) + 1,
-            _is_first_copy=F.col("_is_probe") & (F.row_number().over(in_order) == F.rank().over(in_order)),
+        return rows.selectExpr(
+            *map(quoted, [*self.anchor_columns, "_at"]),
+            f"struct({totals}) AS _totals",
+            f"count(*) {in_order} - rank() {in_order} + 1 AS _copies",
+            f"{is_anchor} AND row_number() {in_order} = rank() {in_order} AS _is_first_copy",
         )
-        return rows.select(*self.anchor_columns, "_at", *added)

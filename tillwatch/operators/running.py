@@ -47,7 +47,7 @@ def running_totals(
     null, and probes should not repeat. Both are read more than once, so materialize those that are costly.
     """
     both = entries.select(*keys, position).union(probes.select(*keys, position))
-    load = KeyLoad.of(both, keys)
+    load = KeyLoad.of(both)
     hot = HotSlices.choose(both, keys, F.array(position), load)
     if hot is None:
         return _read_totals(entries, probes, keys, position, totals, load.tasks)
@@ -84,10 +84,10 @@ class HotSlices:
     def choose(cls, rows: DataFrame, keys: Sequence[str], positions: Column, load: KeyLoad) -> HotSlices | None:
         """Slices for rows that each cause work at a short array of ``positions``; ``None`` if no key is hot.
 
-        Cuts are evenly spaced points of a sample. There are a few per piece, so ``MAX_PIECES`` bounds what is
-        collected and broadcast.
+        A sample tells which keys are hot, and its evenly spaced points are their cuts. There are a few per piece, so
+        ``MAX_PIECES`` bounds what is collected and broadcast.
         """
-        if not load.has_hot_key:
+        if load.rows <= load.piece_size:
             return None
         spacing = min(_SAMPLES_PER_SLICE, load.piece_size)
         same_key = Window.partitionBy(*keys)

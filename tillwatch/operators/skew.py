@@ -1,13 +1,11 @@
-"""Telling whether a key holds too many rows for one task."""
+"""Telling how many rows are too many for one key and one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
@@ -32,19 +30,16 @@ class KeyLoad:
     """
 
     piece_size: int
-    has_hot_key: bool
     tasks: int
     rows: int
     sums: dict[str, float | None]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()) -> KeyLoad:
-        """Count the rows per key, which shuffles only partial counts, and add up the ``summed`` columns on the way."""
-        per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in summed))
-        total, largest, *sums = per_key.agg(F.sum("_rows"), F.max("_rows"), *map(F.sum, summed)).first()
-        total, largest = total or 1, largest or 0
-        smallest_piece = min_hot_rows(rows.sparkSession)
+    def of(cls, rows: DataFrame, /, **summed: str) -> KeyLoad:
+        """Count the rows, and add up some SQL expressions on the way. Only one row of each task is shuffled."""
+        total, *sums = rows.selectExpr("count(*)", *(f"sum({amount})" for amount in summed.values())).collect()[0]
+        total, smallest_piece = total or 1, min_hot_rows(rows.sparkSession)
         piece_size = max(smallest_piece, math.ceil(total / MAX_PIECES))
         wanted_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // piece_size)
         useful_tasks = math.ceil(_MOST_TASKS_PER_PIECE * total / smallest_piece)
-        return cls(piece_size, largest > piece_size, min(wanted_tasks, useful_tasks), total, dict(zip(summed, sums)))
+        return cls(piece_size, min(wanted_tasks, useful_tasks), total, dict(zip(summed, sums)))

@@ -67,7 +67,7 @@ def sweep(
     Null is a key like any other. The ``order`` must have no nulls and, within a key, no ties. The rows are read more
     than once, so materialize those that are costly.
     """
-    load = KeyLoad.of(rows, keys)
+    load = KeyLoad.of(rows)
     hot = HotSlices.choose(rows, keys, F.array(F.struct(*order)), load)
     whole_keys = steps(Timeline((hot.leave_out(rows) if hot else rows).repartition(load.tasks, *keys), keys, order))
     if hot is None:
