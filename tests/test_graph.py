@@ -5,10 +5,11 @@ import random
 import pytest
 
 from tests.support import frame
-from tillwatch.operators import neighbours
+from tillwatch.operators import neighbours, paths
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.neighbours import MAX_LISTED_GROUP, Neighbourhood
 from tillwatch.operators.paths import nearest_sources
+from tillwatch.operators.skew import MIN_HOT_ROWS_SETTING
 from tillwatch.sources.scratch import materialize
 
 
@@ -79,9 +80,12 @@ def plain_paths(groups: list[set[int]], sources: list[int]) -> dict[int, tuple]:
     return best
 
 
-def test_paths_equal_a_search_from_every_source_on_cycles_hubs_crowds_and_a_long_chain(spark):
+@pytest.mark.parametrize("steps", [2, 100], ids=["small parts searched in tasks", "step by step"])
+def test_paths_equal_a_search_from_every_source_on_cycles_hubs_and_crowds(spark, configure, monkeypatch, steps):
+    monkeypatch.setattr(paths, "_STEPS_BEFORE_PARTING", steps)
+    configure(MIN_HOT_ROWS_SETTING, 320)
     chance = random.Random(8)
-    chain, ring = range(100, 116), range(200, 210)
+    chain, ring = range(100, 109), range(200, 216)
     groups = [
         *(set(chance.sample(range(60), chance.randint(1, 3))) for _ in range(55)),
         *map(set, zip(chain, chain[1:])),
@@ -97,5 +101,11 @@ def test_paths_equal_a_search_from_every_source_on_cycles_hubs_crowds_and_a_long
     assert sorted(found.collect()) == sorted((member, *path) for member, path in plain_paths(groups, sources).items())
 
 
+def test_a_chain_of_thousands_is_followed_to_its_end(spark):
+    links = spark.range(3000).selectExpr("id AS link", "explode(array(id, id + 1))")
+    found = nearest_sources(links, spark.range(1)).collect()
+    assert sorted(found) == [(member, member, 0, member - 1 if member else None) for member in range(3001)]
+
+
 def test_nothing_is_reached_without_sources(spark):
     assert nearest_sources(frame(spark, "a long, b long", [(1, 1), (1, 2)]), frame(spark, "b long", [])).isEmpty()

@@ -2,19 +2,28 @@
 
 The search is breadth first, and a step leads from the frontier into its groups and from those to their members. So a
 crowded group costs one row per member rather than one per pair, and a hub is reduced before each shuffle.
+
+A few steps reach most of a well-knit graph. What is left then falls into parts, and each part that fits a task is
+searched to its end there. So a chain of thousands of members does not cost thousands of passes.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
+from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import min_hot_rows
 from tillwatch.sources.scratch import materialize, materialize_outcome
 
-# After so many steps the members reached are taken out of the graph, so that a long tail searches only what is left.
-_STEPS_PER_CLEARING = 6
+_STEPS_BEFORE_PARTING = 10
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -22,7 +31,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     It comes with its fewest ``hops`` to a source, however many, the smallest ``source`` at that distance, and the
     smallest ``next_member`` on a shortest path to that one, which is null for a source. Repeats add nothing, and nulls
-    are neither groups nor members. There is one pass for every hop of the longest path.
+    are neither groups nor members.
     """
     memberships = memberships.toDF("group", "member").dropna()
     start = sources.toDF("member").dropna().distinct()
@@ -31,15 +40,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         shared = memberships.groupBy("group").agg(F.expr("min(member) < max(member) AS is_shared")).where("is_shared")
         graph = materialize(lookup_join(memberships, shared, "group", "left_semi"))
         origin = "member", "0 AS hops", "member AS source", "IF(false, member, NULL) AS next_member"
-        cleared, recent = [], [materialize(start.selectExpr(*origin))]
+        settled, levels = [], [materialize(start.selectExpr(*origin))]
         for hops in count(1):
-            frontier = materialize(_one_step(graph, recent[-2:], hops))
+            frontier = materialize(_one_step(graph, levels[-2:], hops))
             if frontier.isEmpty():
-                return reduce(DataFrame.union, cleared + recent)
-            if hops % _STEPS_PER_CLEARING == 0:
-                cleared.append(materialize(reduce(DataFrame.union, recent)))
-                graph, recent = materialize(lookup_join(graph, cleared[-1], "member", "left_anti")), []
-            recent.append(frontier)
+                return reduce(DataFrame.union, settled + levels)
+            if hops % _STEPS_BEFORE_PARTING == 0:
+                behind = reduce(DataFrame.union, levels)
+                finished, graph = _search_small_parts(lookup_join(graph, behind, "member", "left_anti"), frontier, hops)
+                settled, levels = [*settled, materialize(behind.union(finished))], []
+            levels.append(frontier)
 
     return materialize_outcome(memberships.sparkSession, searched)
 
@@ -51,3 +61,41 @@ def _one_step(graph: DataFrame, last_levels: list[DataFrame], hops: int) -> Data
     reached = lookup_join(graph, groups, "group", "inner").groupBy("member").agg(F.min("best").alias("best"))
     known = reduce(DataFrame.union, last_levels).select("member")
     return reached.join(known, "member", "left_anti").select("member", F.lit(hops).alias("hops"), "best.*")
+
+
+def _search_small_parts(graph: DataFrame, frontier: DataFrame, hops_so_far: int) -> tuple[DataFrame, DataFrame]:
+    """The paths to all members beyond the frontier in the connected parts that fit a task, and the other parts.
+
+    Parts that the frontier does not touch can never be reached, and are in neither.
+    """
+
+    def paths_within(part: list[dict]) -> Iterator[tuple]:
+        groups_of, members_of = defaultdict(list), defaultdict(list)
+        for row in part:
+            groups_of[row["member"]].append(row["group"])
+            members_of[row["group"]].append(row["member"])
+        level = {(row["source"], row["member"]) for row in part if row["source"] is not None}
+        known, hops = {member for _, member in level}, hops_so_far
+        while level:
+            best_first, level, hops = sorted(level), [], hops + 1
+            for source, through in best_first:
+                for member in {met for group in groups_of[through] for met in members_of.pop(group, ())} - known:
+                    known.add(member)
+                    level.append((source, member))
+                    yield member, hops, source, through
+
+    paths = ArrayType(frontier.schema.toNullable())
+
+    @F.arrow_udf(paths)
+    def paths_of_each(parts: pa.Array) -> pa.Array:
+        return pa.array([list(paths_within(part.as_py())) for part in parts], to_arrow_type(paths))
+
+    graph = materialize(graph)
+    links = lookup_join(graph, graph.groupBy("group").agg(F.min("member")), "group").drop("group")
+    members = connected_components(links).toDF("member", "part").join(frontier, "member", "left")
+    placed = materialize(lookup_join(graph, members.select("member", "part", "source"), "member", "inner"))
+    fits = F.count("*") <= min_hot_rows(graph.sparkSession)
+    touched = placed.groupBy("part").agg(fits.alias("fits"), F.count("source").alias("starts")).where("starts > 0")
+    placed = lookup_join(placed, touched, "part", "inner")
+    small = placed.where("fits").groupBy("part").agg(F.expr("collect_list(struct(group, member, source)) AS rows"))
+    return small.select(F.inline(paths_of_each("rows"))), materialize(placed.where("NOT fits").select(*graph.columns))
