@@ -55,7 +55,7 @@ def stream_stalled_trips(
     corrects or withdraws it. If the ``streams_end`` with this run, all pending deadlines then pass; turn that off for
     sources that keep growing. A backlog is worked off in so many ``batches``.
     """
-    table = StoredTable.at(spark, target, "stalled-trips", table_name)
+    table = StoredTable.at(spark, target, "stalled-trips", table_name, by_id_range(BATCH))
     trips, deliveries = (replay_stream(spark, source, name, table, batches) for name in ("picking_sets", "deliveries"))
 
     def each_sign(times: tuple[str, ...]) -> Column:
@@ -125,11 +125,17 @@ class _AlertTables:
 
     def _judge(self, trips: DataFrame, is_due: Column) -> None:
         """Store those alerts of the trips that are new and due, and withdraw those that no longer hold."""
-        stalls = earliest_stalls(matching(self._signs.read_parts_of(trips), trips, [BATCH]))
-        stored = matching(self._alerts.read(), trips, [BATCH]) if self._alerts.version() else stalls.limit(0)
+
+        def of_these_trips(table: StoredTable) -> DataFrame:
+            return matching(table.read_parts_of(trips), trips, [BATCH])
+
+        stalls = earliest_stalls(of_these_trips(self._signs))
+        stored = of_these_trips(self._alerts) if self._alerts.version() else stalls.limit(0)
         compared = tally(stalls.columns, holds=stalls, is_stored=stored).withColumn(REMOVED, F.col("holds") == 0)
-        changes = compared.where(F.col(REMOVED) | ((F.col("is_stored") == 0) & is_due)).drop("holds", "is_stored")
-        self._alerts.upsert(changes, [BATCH], "The earliest stall of each trip that fell silent for over an hour.")
+        is_change = F.col(REMOVED) | ((F.col("is_stored") == 0) & is_due)
+        changes = materialize(compared.where(is_change).drop("holds", "is_stored"))
+        if not (self._alerts.version() and changes.isEmpty()):
+            self._alerts.upsert(changes, [BATCH], "The earliest stall of each trip that fell silent for over an hour.")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
