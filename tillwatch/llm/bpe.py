@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.llm.arrays import cut_bytes, flat_bytes, flat_lists, offsets_of
 from tillwatch.llm.characters import SPACE, classes_by_splitting, code_points
-from tillwatch.llm.frames import batch_function, text_of
+from tillwatch.llm.frames import batch_function, broadcast_with_code, text_of
 from tillwatch.llm.rank_arrays import Merges
 
 # The endings that form a word together with an apostrophe before them.
@@ -42,7 +42,7 @@ class BpeTokenizer:
     """A byte-level BPE tokenizer file. One with a normaliser or any other step that would alter its ids is refused."""
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
-        self._tables = spark.sparkContext.broadcast(_read_tables(path))
+        self._tables = broadcast_with_code(spark, _read_tables(path))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. An added token written out in a text gets its own id."""

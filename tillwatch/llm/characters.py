@@ -6,7 +6,6 @@ the library itself keeps token ids equal to its own, whichever version is instal
 
 import sys
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 
@@ -34,7 +33,6 @@ def classes_by_pattern(matched: Callable[[str, str], str]) -> np.ndarray:
     return classes
 
 
-@cache
 def classes_by_splitting(spans: Callable[[str], list[tuple[int, int]]]) -> np.ndarray:
     """The class of every code point, given a function that cuts a text into runs of one class.
 

@@ -1,9 +1,11 @@
 """Column and DataFrame helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from itertools import count
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,16 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], resul
     return F.arrow_udf(on_batch, result_type)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class, which executors may be unable to import."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """``rows`` with the columns that ``derive`` makes of ``value``, which is computed once."""
     name = _spare_name(rows)

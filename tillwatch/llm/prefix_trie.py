@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.llm.frames import batch_function, text_of
+from tillwatch.llm.frames import batch_function, broadcast_with_code, text_of
 from tillwatch.sources.scratch import materialize
 
 # The splitters are thinned out until their paths have at most this many turns in all, which bounds the broadcast.
@@ -76,7 +76,7 @@ def prefix_trie(
     spark = turns.sparkSession
     paths = materialize(_paths(turns, conversations, F.octet_length(text_of("text")) if tokens is None else tokens))
     splitters = _splitters(paths, turns_per_shard)
-    skeleton = spark.sparkContext.broadcast(_Skeleton(splitters))
+    skeleton = broadcast_with_code(spark, _Skeleton(splitters))
 
     def shards_of(own_paths: pa.Array, ids: pa.Array) -> pa.Array:
         return pa.array(map(skeleton.value.shard_of, own_paths.to_pylist(), ids.to_pylist()), pa.int32())
