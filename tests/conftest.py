@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         # Tests run many plans on few rows, where the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Each of their many tiny sorts would otherwise clear a page of 16 MiB or more.
+        "spark.buffer.pageSize": "1m",
         # A zone with clock changes, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "2000",
