@@ -93,13 +93,15 @@ def test_without_labels_or_benchmark_only_blank_and_repeated_rows_go(spark, tmp_
     )
 
 
-def test_later_stages_cope_with_odd_rows_too(spark, tmp_path):
-    folder = write_corpus(tmp_path, documents=ODD_ROWS, benchmark=[(1, "TWO words"), (None, None)])
+def test_the_filtering_stages_cope_with_odd_rows_and_odd_labels(spark, tmp_path):
+    labels = [(number, 1, None) for number, _ in ODD_ROWS] + [(9002, None, None)]
+    folder = write_corpus(tmp_path, documents=ODD_ROWS, labels=labels, benchmark=[(1, "TWO words"), (None, None)])
     docs = with_clashing_columns(read_corpus_table(spark, folder, "documents"))
 
     def kept_by(stage) -> list[tuple]:
         return in_any_order((row["doc_id"], row["text"]) for row in collected(stage(spark, docs, folder)))
 
+    assert kept_by(corpus_pipeline.keep_good_documents) == in_any_order(ODD_ROWS)
     assert kept_by(corpus_pipeline.keep_one_of_near_duplicates) == in_any_order(
         (number, text) for number, text in set(ODD_ROWS) if number == 9001 or (text and text.strip())
     )

@@ -103,3 +103,7 @@ def test_too_few_labels_give_one_verdict_for_all(spark, docs, given, keep):
     alike = frame(spark, LABELS, [(number, keep) for number in given])
     scored = score_quality(few, co_train(few, alike, CoTraining(rounds=1)))
     assert {row["keep"] for row in collected(scored)} == {keep}
+
+
+def test_no_documents_give_no_scores(docs, labels):
+    assert score_quality(docs.limit(0), co_train(docs.limit(0), labels, CoTraining(rounds=1))).isEmpty()
