@@ -1,4 +1,4 @@
-"""An exhaustive search for alert rules of two conditions, which a reviewer can read and a service can apply.
+"""An exhaustive search for alert rules of two conditions, which an analyst can read and a service can apply.
 
 Each feature is cut into a few bins at its percentiles. How many examples any rule flags then follows from the joint
 histogram of its two features. Tasks count the histograms of all pairs in one pass, Spark brings each pair's counts
