@@ -7,7 +7,7 @@ member rather than per pair. No close pair is lost, and no task holds more than
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, repeat
@@ -30,6 +30,9 @@ SEED = 42
 # Verifying a pair costs far less than shuffling a row, so blocks are sized for buckets of up to this many.
 _USUAL_BUCKET = 64
 
+# From the array of a bucket's fingerprints, an array of links ``a`` and ``b`` that connect its close pairs.
+Verifier = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -65,21 +68,13 @@ def drop_near_duplicates(
     docs: DataFrame, simhash: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each group of :func:`near_duplicate_groups`, once even if it is repeated."""
-    later = later_copies(docs, simhash, id_column=id_column, text_column=text_column).select("key")
-    return without_keys(docs, document_key(id_column, text_column), later, once=True)
-
-
-def later_copies(
-    docs: DataFrame, simhash: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The ``key`` of each document that :func:`drop_near_duplicates` drops, and that of the ``original`` that stays."""
-    grouped = _grouped(docs, simhash, id_column, text_column)
-    return materialize(grouped.where(F.col("key") != F.col("first")).select("key", F.col("first").alias("original")))
+    later = _grouped(docs, simhash, id_column, text_column).where(F.col("key") != F.col("first")).select("key")
+    return without_keys(docs, document_key(id_column, text_column), materialize(later), once=True)
 
 
-def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash(), verify: Verifier | None = None) -> DataFrame:
     """Pairs ``a`` and ``b`` of the distinct values in ``fingerprint`` that connect just what close pairs connect."""
-    verify = batch_function(
+    verify = verify or batch_function(
         fingerprints.sparkSession, partial(_verify_buckets, simhash.max_distance), "array<struct<a: long, b: long>>"
     )
     masks = F.lit(block_masks(fingerprints.count(), simhash.max_distance)).cast("array<long>")
@@ -93,7 +88,7 @@ def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
         )
         members, crowded = lookup_join(members, buckets, "bucket", "inner"), F.col("size") > simhash.max_bucket
         gathered = members.where(~crowded).groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
-        links.append(gathered.select(F.inline(verify("members"))))
+        links.append(gathered.select(F.inline(verify(F.col("members")))))
         if buckets.where(crowded).isEmpty():
             return reduce(DataFrame.union, links)
         finer = _finer_masks(F.col("varying"), simhash.max_distance)
@@ -125,9 +120,13 @@ def _grouped(docs: DataFrame, simhash: SimHash, id_column: str, text_column: str
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its group."""
     fingerprint = batch_function(docs.sparkSession, partial(_fingerprints, simhash.shingle_words), "long")
     keyed = docs.select(document_key(id_column, text_column), fingerprint(text_of(text_column)))
-    hashed = materialize(keyed.toDF("key", "fingerprint"))
+    return with_first_of_group(materialize(keyed.toDF("key", "fingerprint")), simhash)
+
+
+def with_first_of_group(hashed: DataFrame, simhash: SimHash, verify: Verifier | None = None) -> DataFrame:
+    """Rows of a ``key`` and a ``fingerprint``, which are read twice, with the ``first`` key of their group."""
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    components = connected_components(close_links(distinct.select("fingerprint"), simhash))
+    components = connected_components(close_links(distinct.select("fingerprint"), simhash, verify))
     rooted = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
     )
