@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of source tables. All
 but the last return the columns that they were given, extra ones included. A null text counts as empty, null ids and
-metadata are values like any other, and no documents in give no documents out.
+metadata are values like any other, a text is processed whole however long it is, and no documents in give none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.contamination import drop_contaminated
 from tillwatch.llm.line_templates import drop_recurring_lines
+from tillwatch.llm.outlook import benchmark_leaks, later_copies
 from tillwatch.llm.quality import co_train, drop_low_quality
 from tillwatch.llm.queries import encoded_and_checked, quality_labels, read_corpus_table
-from tillwatch.llm.simhash import SimHash, drop_near_duplicates
+from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.sources.scratch import materialize
 
 
@@ -24,9 +25,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a recurring line only in its first document, and drop the documents that are blank after that.
 
-    A copy of such a first document goes whole, since the next stage would not recognise what is left of it.
+    The next two stages remove whole documents, and with them any line that only those had kept. So a line stays in the
+    first document that they will not remove.
     """
-    cleaned = drop_recurring_lines(docs, with_counts=False, blank_copies=SimHash())
+    leaks = benchmark_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    leaving = later_copies(docs).unionByName(leaks, allowMissingColumns=True)
+    cleaned = drop_recurring_lines(docs, with_counts=False, leaving=leaving)
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
 
