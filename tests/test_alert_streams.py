@@ -88,7 +88,9 @@ def test_a_timer_raises_one_alert_across_a_stop_and_late_rows_correct_it(spark,
     with stopping_before_publishing(tmp_path / "alerts"):
         alerts()
     assert alerts() == [(1, 0, None), (2, -100, -10)] and state_rows[-1] == 1
-    ever_stored = spark.read.schema(f"{BATCH} long").parquet(f"{tmp_path}/alerts/data", recursiveFileLookup=True)
+    version = StoredTable(spark, tmp_path / "alerts").version()
+    published = (f"{tmp_path}/alerts/data/{folder}" for folder in (version.full_copy, *version.changes))
+    ever_stored = spark.read.schema(f"{BATCH} long").parquet(*published, recursiveFileLookup=True)
     assert ever_stored.where(f"{BATCH} = 1").count() == 1
 
     arrive("picking_sets", [trip(4, 50)])
