@@ -91,3 +91,36 @@ def test_boxes_below_the_kth_score_or_outside_the_window_are_never_opened():
     unbounded = np.full(20, 2**62)
     assert searched(vectors, -unbounded[:1], unbounded[:1]).leaves_read < 0.01 * leaves
     assert searched(vectors, np.full(20, 8_000), np.full(20, 10_000)).leaves_read < 0.1 * 20 * leaves
+
+
+def random_points(count: int, labels: int) -> Points:
+    """Points in so many dimensions that no box is pruned by its scores."""
+    chance = np.random.default_rng(4)
+    return Points(np.arange(count), chance.integers(labels, size=count), chance.integers(-40, 40, (count, 64)))
+
+
+def some_of(points: Points, rows: np.ndarray) -> Points:
+    return Points(points.ids[rows], points.labels[rows], points.vectors[rows])
+
+
+@pytest.mark.parametrize(("same_label", "most_read"), [(True, 0.11), (False, 0.91)])
+def test_leaves_without_a_wanted_label_are_never_opened(same_label, most_read):
+    points, unbounded = random_points(8_000, 10), np.full(30, 2**62)
+    search = Search(some_of(points, np.arange(30)), -unbounded, unbounded, 5, same_label)
+    RTree(some_of(points, packing_order(points.vectors, 16, points.labels)), 16).explore(search)
+    for query, scores in enumerate(points.vectors[:30] @ points.vectors.T):
+        wanted = np.flatnonzero(((points.labels == points.labels[query]) == same_label) & (points.ids != query))
+        assert search.ids[query].tolist() == sorted(wanted, key=lambda at: (-scores[at], at))[:5]
+    assert search.leaves_read < most_read * 30 * 500
+
+
+def test_windows_of_one_query_find_what_they_find_alone_but_read_each_leaf_once():
+    points, query_of = random_points(2_000, 3), np.array([0, 0, 0, 0, 0, 2, 3, 3])
+    low = np.array([8_000, 8_000, -500, 9_000, 10**6, 0, 5, -9_000])
+    high = np.array([10_000, 10_000, 0, 20_000, 10**7, 3_000, 4, -8_000])
+    together = Search(some_of(points, np.arange(4)), low, high, 5, False, query_of)
+    alone = Search(some_of(points, query_of), low, high, 5, False)
+    for search in (together, alone):
+        RTree(some_of(points, packing_order(points.vectors, 16)), 16).explore(search)
+    assert list(zip(*together.found())) == list(zip(*alone.found())) != []
+    assert together.leaves_read <= 3 * 125 < alone.leaves_read

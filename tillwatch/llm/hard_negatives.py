@@ -4,6 +4,10 @@ Spark sorts the vectors into slabs along their first coordinate, which is the to
 and each slab is packed into R-trees of bounded size. A search lays blocks of queries against groups of trees. A task
 holds one block and streams its trees past it, and only each task's best ``k`` per query are shuffled. Scores are whole
 numbers, so results are exact and do not depend on how the rows are partitioned.
+
+In many dimensions boxes prune little, so two savings do not depend on them. Positives are sought in trees that are
+packed by label first, of which an anchor opens only its own label's leaves. And an anchor is shuffled and scored once
+for the windows of all its positives.
 """
 
 import math
@@ -15,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import flat_lists
+from tillwatch.functions.columns import named
+from tillwatch.llm.arrays import flat_lists, owners
 from tillwatch.llm.rtree import LEAF_SIZE, Points, RTree, Search, packing_order
 from tillwatch.sources.scratch import materialize
 
@@ -65,29 +70,32 @@ def quantized(
 
 
 class VectorIndex:
-    """R-trees over all rows of :func:`quantized`, kept in the shared folder with one row for each tree."""
+    """R-trees over all rows of :func:`quantized`, kept in the shared folder with one row for each tree.
+
+    Packing ``by_label`` suits searches within a label. Either packing gives the same results for any search.
+    """
 
-    def __init__(self, points: DataFrame, packing: Packing = Packing()):
+    def __init__(self, points: DataFrame, packing: Packing = Packing(), *, by_label: bool = False):
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slab in _slabs(batches, packing.tree_components):
-                yield _packed(_as_points(slab), packing.leaf_size)
+                yield _packed(_as_points(slab), packing.leaf_size, by_label)
 
         # The id spreads copies of one vector over as many slabs as they fill.
-        order = F.get("vector", 0), F.col("id")
+        order = *(["label"] if by_label else []), F.get("vector", 0), "id"
         slabs = points.select("id", "label", "vector").repartitionByRange(*order).sortWithinPartitions(*order)
         self.trees = materialize(slabs.mapInArrow(packed, _TREE))
         self._count = self.trees.count()
         self._packing = packing
 
     def search(self, queries: DataFrame, k: int, *, same_label: bool) -> DataFrame:
-        """For each query, its ``k`` best other rows, of the ``same_label`` or of any other.
+        """For each window of each query, its ``k`` best other rows, of the ``same_label`` or of any other.
 
-        A query has the columns of :func:`quantized`, the ``low`` and ``high`` end of its window of scores, and a unique
-        ``key`` of any type. The result has that key, and each row's ``id``, ``score`` and ``rank`` from 1. Higher
-        scores come first, and of equal ones the smaller id. The queries are read twice.
+        A query has the columns of :func:`quantized` and a list of ``windows``, each with its ``low`` and ``high`` score
+        and a unique ``key`` of any type. The result has that key, and each row's ``id``, ``score`` and ``rank`` from 1.
+        Higher scores come first, and of equal ones the smaller id. The queries are read twice.
         """
         spark, leaf_size = queries.sparkSession, self._packing.leaf_size
-        components = queries.agg(F.sum(F.size("vector") + 2 * k)).first()[0] or 1
+        components = queries.agg(F.sum(F.size("vector") + 2 * k * F.size("windows"))).first()[0] or 1
         blocks = math.ceil(components / self._packing.block_components)
         groups = max(min(math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / blocks), self._count), 1)
 
@@ -98,9 +106,9 @@ class VectorIndex:
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _search_cell(batches, k, same_label, leaf_size)
 
-        in_blocks = placed(queries, "query", F.pmod(F.hash("key"), F.lit(blocks)) * groups, groups, 1)
+        in_blocks = placed(queries, "query", F.pmod(F.hash("id"), F.lit(blocks)) * groups, groups, 1)
         in_groups = placed(self.trees, "tree", F.pmod(F.hash(F.get("ids", 0)), F.lit(groups)), blocks, groups)
-        found = queries.selectExpr("key", "id", "id AS score").schema.toNullable()
+        found = queries.selectExpr("windows[0].key AS key", "id", "id AS score").schema.toNullable()
         best_first = Window.partitionBy("key").orderBy(F.desc("score"), "id")
         return (
             in_blocks.unionByName(in_groups, allowMissingColumns=True)
@@ -133,19 +141,25 @@ def mine_hard_negatives(
     if min(positives, negatives) < 1:
         raise ValueError("ask for at least one positive and one negative")
     points = materialize(points)
-    index, anchors = VectorIndex(points, packing), points.where(is_anchor)
-    any_score = {"key": F.col("id"), "low": F.lit(-SCORE_LIMIT), "high": F.lit(SCORE_LIMIT)}
-    pairs = index.search(anchors.withColumns(any_score), positives, same_label=True).selectExpr(
-        "key AS id", "struct(key AS anchor_id, id AS positive_id, score AS positive_score) AS key"
-    )
+    anchors = points.where(is_anchor)
+    any_score = F.array(F.struct(*named(key="id", low=F.lit(-SCORE_LIMIT), high=F.lit(SCORE_LIMIT))))
+    within_labels = VectorIndex(points, packing, by_label=True)
+    pairs = within_labels.search(anchors.withColumn("windows", any_score), positives, same_label=True)
 
     def share(rounded: str, percent: int) -> Column:
-        exact = f"{rounded}(CAST(key.positive_score AS DECIMAL(20, 0)) * {percent:d} * 0.01)"
+        exact = f"{rounded}(CAST(score AS DECIMAL(20, 0)) * {percent:d} * 0.01)"
         return F.expr(f"BIGINT(greatest(least({exact}, {SCORE_LIMIT}), -{SCORE_LIMIT}))")
 
-    windows = {"low": share("ceil", window_percent[0]), "high": share("floor", window_percent[1])}
-    queries = materialize(anchors.join(pairs, "id").withColumns(windows).where("low <= high"))
-    return index.search(queries, negatives, same_label=False).selectExpr(
+    pair = F.struct(*named(anchor_id="key", positive_id="id", positive_score="score"))
+    low, high = share("ceil", window_percent[0]), share("floor", window_percent[1])
+    windows = (
+        pairs.where(low <= high)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct(*named(key=pair, low=low, high=high))))
+        .toDF("id", "windows")
+    )
+    queries = materialize(anchors.join(windows, "id"))
+    return VectorIndex(points, packing).search(queries, negatives, same_label=False).selectExpr(
         "key.anchor_id", "key.positive_id", "rank", "id AS negative_id", "key.positive_score", "score AS negative_score"
     )
 
@@ -171,9 +185,9 @@ def _as_points(rows: pa.Table) -> Points:
     return Points(rows["id"].to_numpy(), rows["label"].to_numpy(), vectors)
 
 
-def _packed(points: Points, leaf_size: int) -> pa.RecordBatch:
+def _packed(points: Points, leaf_size: int, by_label: bool) -> pa.RecordBatch:
     """A tree as one row, with its coordinates in the narrowest type that holds them."""
-    order = packing_order(points.vectors, leaf_size)
+    order = packing_order(points.vectors, leaf_size, points.labels if by_label else None)
     narrow = np.min_scalar_type(-np.abs(points.vectors).max(initial=0) - 1)
     row = {"ids": points.ids[order], "labels": points.labels[order]}
     row |= {"coordinates": points.vectors[order].astype(narrow).tobytes(), "coordinate_type": narrow.str}
@@ -189,13 +203,15 @@ def _unpacked(tree: pa.StructScalar, leaf_size: int) -> RTree:
 def _search_cell(
     batches: Iterator[pa.RecordBatch], k: int, same_label: bool, leaf_size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best rows in one cell, whose queries all come before its trees."""
+    """Each window's best rows in one cell, whose queries all come before its trees."""
     searches: list[tuple[pa.Array, Search]] = []
     for batch in batches:
         for rows in pa.Table.from_struct_array(batch["query"].drop_null()).to_batches(_QUERIES_PER_DESCENT):
             if len(rows):
-                low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
-                searches.append((rows["key"], Search(_as_points(pa.table(rows)), low, high, k, same_label)))
+                windows, offsets = flat_lists(rows["windows"])
+                low, high = windows.field("low").to_numpy(), windows.field("high").to_numpy()
+                search = Search(_as_points(pa.table(rows)), low, high, k, same_label, owners(offsets))
+                searches.append((windows.field("key"), search))
         for packed in batch["tree"].drop_null():
             tree = _unpacked(packed, leaf_size)
             for _, search in searches:

@@ -2,7 +2,7 @@
 
 It is packed by sort-tile-recursive loading (Leutenegger et al., "STR", 1997), so every node is a run of consecutive
 children and needs no pointers. A node's bounding box gives each coordinate's product with a query an interval, and the
-intervals add up to one that holds the score of every vector inside.
+intervals add up to one that holds the score of every vector inside. A node also knows the range of its labels.
 """
 
 from __future__ import annotations
@@ -13,12 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillwatch.llm.arrays import offsets_of, owners
+
 LEAF_SIZE = 256
 FANOUT = 16
 
 
-def packing_order(vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> np.ndarray:
-    """The order in which runs of ``leaf_size`` vectors are tiles: slabs along one axis, each tiled by the rest."""
+def packing_order(vectors: np.ndarray, leaf_size: int = LEAF_SIZE, labels: np.ndarray | None = None) -> np.ndarray:
+    """The order in which runs of ``leaf_size`` vectors are tiles: slabs along one axis, each tiled by the rest.
+
+    With ``labels``, the outermost slabs are the whole leaves of each label, and the leaves in which labels meet.
+    """
 
     def tiled(rows: np.ndarray, axis: int) -> list[np.ndarray]:
         leaves = math.ceil(len(rows) / leaf_size)
@@ -28,7 +33,12 @@ def packing_order(vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> np.ndarray
         rows = rows[np.argsort(vectors[rows, axis], kind="stable")]
         return [tile for start in range(0, len(rows), slab) for tile in tiled(rows[start : start + slab], axis + 1)]
 
-    return np.concatenate(tiled(np.arange(len(vectors)), 0))
+    if labels is None:
+        return np.concatenate(tiled(np.arange(len(vectors)), 0))
+    leaves_before = np.cumsum(np.unique(labels, return_counts=True)[1])[:-1] / leaf_size
+    cuts = leaf_size * np.union1d(np.floor(leaves_before), np.ceil(leaves_before)).astype(np.int64)
+    slabs = np.split(np.argsort(labels, kind="stable"), cuts)
+    return np.concatenate([tile for slab in slabs for tile in tiled(slab, 0)])
 
 
 @dataclass(frozen=True)
@@ -41,28 +51,50 @@ class Points:
 
 
 class Search:
-    """Some queries with the ``k`` best points found so far: highest score first, and of equal scores the smaller id.
+    """Windows of scores with the ``k`` best points found so far: highest score first, and then the smaller id.
 
-    A query wants the points with a score from its ``low`` to its ``high``, an id other than its own, and either the
-    ``same_label`` or any other. What one tree finds lets the search prune more of the next.
+    Each window belongs to the query that the ascending ``query_of`` names; by default every query has one. It wants the
+    points with a score from its ``low`` to its ``high``, an id other than the query's, and either the ``same_label`` or
+    any other. What one tree finds lets the search prune more of the next. ``leaves_read`` counts a leaf once per query.
     """
 
-    def __init__(self, queries: Points, low: np.ndarray, high: np.ndarray, k: int, same_label: bool):
+    def __init__(
+        self,
+        queries: Points,
+        low: np.ndarray,
+        high: np.ndarray,
+        k: int,
+        same_label: bool,
+        query_of: np.ndarray | None = None,
+    ):
         self.queries, self.high, self.same_label = queries, high, same_label
         # An empty place lies just below the window, with an id that no point of that score comes before.
         self.scores = np.repeat(low[:, None] - 1, k, axis=1)
         self.ids = np.full(self.scores.shape, np.iinfo(np.int64).min)
         self.leaves_read = 0
-        self._low = low
+        self._low, self._query_of = low, np.arange(len(low)) if query_of is None else query_of
 
     def floor(self, live: np.ndarray) -> np.ndarray:
-        """The lowest score that each of these queries still wants. One equal to the kth may have a smaller id."""
+        """The lowest score that each of these windows still wants. One equal to the kth may have a smaller id."""
         return np.maximum(self.scores[live, -1], self._low[live])
 
-    def offer(self, asked: np.ndarray, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> None:
-        """Merge in candidates, each for the query that ``asked`` for it."""
-        better = (scores > self.scores[asked, -1]) | (ids < self.ids[asked, -1])
-        wanted = better & (ids != self.queries.ids[asked]) & ((labels == self.queries.labels[asked]) == self.same_label)
+    def asking(self, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries of some ascending windows, and the offsets of each one's run among those."""
+        firsts = np.flatnonzero(np.diff(self._query_of[live], prepend=-1))
+        return self._query_of[live[firsts]], np.append(firsts, len(live))
+
+    def may_want(self, queries: np.ndarray, first_label: np.ndarray, last_label: np.ndarray) -> np.ndarray:
+        """Whether each query could want a point from the range of labels that it is set against."""
+        own = self.queries.labels[queries]
+        if self.same_label:
+            return (first_label <= own) & (own <= last_label)
+        return (first_label != own) | (last_label != own)
+
+    def offer(self, asked: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge in candidates of a wanted label, each for the window that ``asked`` for it."""
+        kth = self.scores[asked, -1]
+        better = (scores > kth) | ((scores == kth) & (ids < self.ids[asked, -1]))
+        wanted = better & (scores <= self.high[asked]) & (ids != self.queries.ids[self._query_of[asked]])
         touched, k = np.unique(asked[wanted]), self.scores.shape[1]
         asked = np.append(asked[wanted], np.repeat(touched, k))
         ids, scores = np.append(ids[wanted], self.ids[touched]), np.append(scores[wanted], self.scores[touched])
@@ -71,7 +103,7 @@ class Search:
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, id and score of every place that is filled."""
+        """The window, id and score of every place that is filled."""
         filled = self.scores >= self._low[:, None]
         return np.nonzero(filled)[0], self.ids[filled], self.scores[filled]
 
@@ -81,15 +113,14 @@ class RTree:
 
     def __init__(self, points: Points, leaf_size: int = LEAF_SIZE):
         self._points, self._leaf_size = points, leaf_size
-        self._boxes = [_enclosing(points.vectors, points.vectors, leaf_size)]
-        while len(self._boxes[-1][0]) > 1:
-            self._boxes.append(_enclosing(*self._boxes[-1], FANOUT))
+        self._boxes, self._label_ranges = _levels(points.vectors, leaf_size), _levels(points.labels, leaf_size)
 
     def explore(self, search: Search) -> None:
         """Offer the search all points that it may want, from the most promising box on.
 
-        Its queries descend together, so that each box is scored for many of them in one matrix product. A query leaves
-        off at a box whose interval misses its window or lies strictly below its kth score.
+        Its windows descend together, so that a box is scored in one matrix product, and only once for all windows of a
+        query. A window leaves off at a box whose interval misses it or lies strictly below its kth score, or that has
+        no wanted label.
         """
         # A vector counts as padded with zeros, so coordinates that only one side has add nothing.
         shared = min(search.queries.vectors.shape[1], self._points.vectors.shape[1])
@@ -98,30 +129,52 @@ class RTree:
         queries = search.queries.vectors[:, :shared].astype(exact)
         rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
 
-        queue = [(0, len(self._boxes), 0, np.arange(len(queries)), search.high)]
+        queue = [(0, len(self._boxes), 0, np.arange(len(search.high)), search.high)]
         while queue:
             _, level, node, live, highest = heapq.heappop(queue)
             live = live[highest >= search.floor(live)]
-            floor, ceiling = search.floor(live)[:, None], search.high[live, None]
+            if len(live) == 0:
+                continue
             if level == 0:
-                rows = slice(node * self._leaf_size, (node + 1) * self._leaf_size)
-                scores = queries[live] @ self._points.vectors[rows, :shared].astype(exact).T
-                inside = np.flatnonzero((scores >= floor.astype(exact)) & (scores <= ceiling.astype(exact)))
-                asked, at = np.divmod(inside, scores.shape[1])
-                ids, labels = self._points.ids[rows][at], self._points.labels[rows][at]
-                search.offer(live[asked], ids, labels, scores[asked, at].astype(np.int64))
-                search.leaves_read += len(live)
+                self._read_leaf(node, search, live, queries)
                 continue
-            children = slice(node * FANOUT, (node + 1) * FANOUT)
+            (asking, runs), children = search.asking(live), slice(node * FANOUT, (node + 1) * FANOUT)
             lower, upper = (corner[children, :shared].astype(exact).T for corner in self._boxes[level - 1])
-            highest = (rising[live] @ upper + falling[live] @ lower).astype(np.int64)
-            lowest = (rising[live] @ lower + falling[live] @ upper).astype(np.int64)
-            promising = (highest >= floor) & (lowest <= ceiling)
+            labels, own = (end[children] for end in self._label_ranges[level - 1]), owners(runs)
+            highest = (rising[asking] @ upper + falling[asking] @ lower).astype(np.int64)[own]
+            lowest = (rising[asking] @ lower + falling[asking] @ upper).astype(np.int64)[own]
+            promising = (highest >= search.floor(live)[:, None]) & (lowest <= search.high[live, None])
+            promising &= search.may_want(asking[:, None], *labels)[own]
             for child in np.flatnonzero(promising.any(axis=0)):
                 bounds = highest[promising[:, child], child]
                 entry = -bounds.max(), level - 1, children.start + child, live[promising[:, child]], bounds
                 heapq.heappush(queue, entry)
 
+    def _read_leaf(self, leaf: int, search: Search, live: np.ndarray, queries: np.ndarray) -> None:
+        """Score a leaf once per query, and offer its ``live`` windows what lies between their outermost ends."""
+        (asking, runs), rows = search.asking(live), slice(leaf * self._leaf_size, (leaf + 1) * self._leaf_size)
+        scores = queries[asking] @ self._points.vectors[rows, : queries.shape[1]].astype(queries.dtype).T
+        floor = np.minimum.reduceat(search.floor(live), runs[:-1]).astype(queries.dtype)
+        ceiling = np.maximum.reduceat(search.high[live], runs[:-1]).astype(queries.dtype)
+        run, at = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
+        labels = self._points.labels[rows][at]
+        fits = (scores[run, at] <= ceiling[run]) & search.may_want(asking[run], labels, labels)
+        run, at = run[fits], at[fits]
+
+        copies = offsets_of(np.diff(runs)[run])
+        hit = owners(copies)
+        windows = live[runs[run[hit]] + np.arange(len(hit)) - copies[hit]]
+        search.offer(windows, self._points.ids[rows][at[hit]], scores[run, at].astype(np.int64)[hit])
+        search.leaves_read += len(asking)
+
+
+def _levels(values: np.ndarray, leaf_size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The lowest and highest values within each node, level by level from the leaves to the root."""
+    levels = [_enclosing(values, values, leaf_size)]
+    while len(levels[-1][0]) > 1:
+        levels.append(_enclosing(*levels[-1], FANOUT))
+    return levels
+
 
 def _enclosing(lower: np.ndarray, upper: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The corners of the smallest box around each run of ``size`` boxes."""
