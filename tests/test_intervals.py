@@ -1,4 +1,4 @@
-"""Overlaps and sessions against loops over all pairs, with keys that fit a task and keys that are cut into slices."""
+"""Interval operators against loops over all pairs, with keys that fit a task and keys that are cut into slices."""
 
 import random
 from datetime import timedelta
@@ -7,10 +7,11 @@ import pytest
 
 from tests.support import at, frame, largest_task_share, plan_of, source_of
 from tillwatch.domain import BATCH, SHOPPER, STORE
-from tillwatch.operators.intervals import interval_overlaps, interval_sessions
+from tillwatch.operators.interval_joins import interval_coverage, nearest_intervals
+from tillwatch.operators.intervals import interval_overlaps, interval_peaks, interval_sessions
 from tillwatch.operators.running import Total
 from tillwatch.operators.sweeps import sweep
-from tillwatch.trips.sharing import overlapping_trips, shopper_shifts
+from tillwatch.trips.sharing import overlapping_trips, shopper_shifts, shopper_workload
 
 COLUMNS = {"identity": "id", "start": "start", "end": "end"}
 # The minutes from here on include an hour that the session's zone skips.
@@ -68,6 +69,61 @@ def test_sessions_equal_a_plain_loop_though_one_spans_many_slices(spark, small_k
     assert max(row.num_intervals for row in found) > 3 * 20
 
 
+def test_peaks_equal_a_count_at_every_minute(spark, small_keys_are_hot, spans):
+    expected = []
+    for key in {span[0] for span in spans if span[2] < span[3]}:
+        own = [span[2:] for span in spans if span[0] == key and span[2] < span[3]]
+        running = [[place for start, end, place in own if start <= minute < end] for minute in range(2600)]
+        counts, places = list(map(len, running)), [len(set(some) - {None}) for some in running]
+        peak = max(counts), ORIGIN + counts.index(max(counts)) * MINUTE
+        expected.append((key, len(own), *peak, max(places), 60.0 * sum(count > 1 for count in places)))
+    found = interval_peaks(intervals(spark, spans), ["k"], **COLUMNS, place="place")
+    assert "_slice" in plan_of(found)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_nearest_intervals_equal_a_loop_with_ties_repeats_and_keys_without_any(spark, small_keys_are_hot, spans):
+    asked = [(key, step * 2.5) for key in (None, "a", "k1", "k2", "absent") for step in (*range(-3, 1020, 3), 52)]
+    expected = []
+    for key, minute in asked:
+        own = [span[1:4] for span in spans if span[0] == key and span[2] < span[3]]
+        ranked = [(max(minute - end, 0), -1, -end, -number, number) for number, start, end in own if start <= minute]
+        ranked += [(start - minute, 1, 0, number, number) for number, start, _ in own if minute < start]
+        gap, side, *_, nearest = min(ranked, default=(None,) * 3)
+        running = sum(start <= minute < end for _, start, end in own)
+        expected.append((key, ORIGIN + minute * MINUTE, "own", running, nearest, side and -60 * side * gap + 0.0))
+    rows = [row[:3] for row in expected + expected[:50]] + [("a", None, "own")]
+    moments = frame(spark, "k string, start timestamp_ntz, id string", rows)
+    found = nearest_intervals(moments, intervals(spark, spans), ["k"], time="start", **COLUMNS)
+    assert "_slice" in plan_of(found)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_coverage_equals_a_double_loop_for_spans_of_any_length(spark, small_keys_are_hot, spans):
+    keys, lengths = (None, "a", "k1", "absent"), (-5, 0, 2, 5, 90, 3000)
+    asked = [(key, since, since + length) for key in keys for since in range(-10, 2600, 70) for length in lengths]
+    rows, expected = [(key, ORIGIN + since * MINUTE, ORIGIN + till * MINUTE) for key, since, till in asked], []
+    for row, (key, since, till) in zip(rows, asked):
+        shared = [range(max(since, span[2]), min(till, span[3])) for span in spans if span[0] == key]
+        expected += [(*row, sum(map(bool, shared)), 60.0 * len(set().union(*shared)))] * (since < till)
+    wanted = frame(spark, "k string, start timestamp_ntz, end timestamp_ntz", [*rows, *rows[:50], ("a", None, ORIGIN)])
+    found = interval_coverage(wanted, intervals(spark, spans), ["k"], since="start", till="end", **COLUMNS)
+    assert "_slice" in plan_of(found)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_joins_and_peaks_take_one_shuffle_and_accept_empty_tables(spark, spans):
+    rows = intervals(spark, spans)
+    for apply in (
+        lambda asked, known: nearest_intervals(asked, known, ["k"], time="end", **COLUMNS),
+        lambda asked, known: interval_coverage(asked, known, ["k"], since="start", till="end", **COLUMNS),
+        lambda asked, _: interval_peaks(asked, ["k"], **COLUMNS, place="place"),
+    ):
+        assert plan_of(apply(rows, rows)).count("Exchange") == 1
+        assert apply(rows.limit(0), rows).isEmpty()
+        assert apply(rows, rows.limit(0)).count() == apply(rows, rows).count()
+
+
 def test_without_hot_keys_all_steps_share_one_shuffle(spark, spans):
     rows = intervals(spark, spans)
     assert plan_of(interval_overlaps(rows, ["k"], **COLUMNS, place="place")).count("Exchange") == 1
@@ -89,6 +145,7 @@ def test_trips_that_touch_share_a_shift_but_no_time_and_a_microsecond_more_ends_
         3: ("23:00:00.5", "23:30", 5),
         4: ("20:00", "21:00", None),
         5: ("18:00", "18:59:59.999999", 5),
+        6: ("22:45", "22:15", 5),
     }
     timelines = [
         {"id": trip, "picking_started_at": at(f"2025-01-01 {start}"), "delivery_completed_at": at(f"2025-01-01 {end}")}
@@ -106,3 +163,11 @@ def test_trips_that_touch_share_a_shift_but_no_time_and_a_microsecond_more_ends_
         (7, 2, 4, 9000.0, 3600.000001),
         (8, 1, 1, 3600.0, None),
     ]
+    worked = shopper_workload(spark, source).where("shopper_id = 7 AND lookback_hours = 24")
+    assert sorted(worked.select(BATCH, "num_trips", "busy_seconds").collect()) == [
+        (1, 2, 7199.999999),
+        (2, 3, 8999.999999),
+        (3, 4, 10800.499999),
+        (4, 1, 3599.999999),
+        (5, 0, 0.0),
+    ]

@@ -23,13 +23,17 @@ def _trip_minutes(start: str, end: str) -> str:
     return minutes_sql(f"{start}_at", f"{end}_at")
 
 
+def pacific_to_utc_sql(wall_time: str) -> str:
+    """DuckDB gives a repeated wall time the later offset; converting it an hour earlier finds the earlier one."""
+    return f"""least(
+    timezone('UTC', timezone('America/Los_Angeles', {wall_time})),
+    timezone('UTC', timezone('America/Los_Angeles', {wall_time} - INTERVAL 1 HOUR))
+        + INTERVAL 1 HOUR)"""
+
+
 TRUSTED_VERDICTS = "SELECT * FROM fraud_labels WHERE data_source = 'sizing_hist' AND is_fraud BETWEEN 0 AND 1"
 
-# DuckDB gives a repeated wall time the later offset; converting it an hour earlier finds the earlier one.
-LABEL_TIME_UTC = """least(
-    timezone('UTC', timezone('America/Los_Angeles', label_created_at_datetime_pt)),
-    timezone('UTC', timezone('America/Los_Angeles', label_created_at_datetime_pt - INTERVAL 1 HOUR))
-        + INTERVAL 1 HOUR)"""
+LABEL_TIME_UTC = pacific_to_utc_sql("label_created_at_datetime_pt")
 
 _CODE_ROWS = ", ".join(f"('{code}', '{name}')" for name, codes in FRAUD_CLASS_CODES.items() for code in codes)
 CODE_CLASSES = f"SELECT * FROM (VALUES ('non-fraud', NULL), {_CODE_ROWS}) AS codes (code, class)"

@@ -1,4 +1,4 @@
-"""Overlaps and sessions of time intervals, by sweeps that never pair one interval with another.
+"""Overlaps, peaks and sessions of time intervals, by sweeps that never pair one interval with another.
 
 Intervals run from ``start``, inclusive, to ``end``, exclusive; both are timestamps without a zone. Those with a null
 time, or that do not end after they start, are left out. Within a key, the ``identity`` column tells them apart and
@@ -50,12 +50,44 @@ def interval_overlaps(
             F.expr("sum(-_step * (coalesce(_crowded_before, 0) + _crowded)) / 1e6 AS overlap_seconds"),
         )
 
-    both = (F.struct(*named(_at=microseconds(time), _step=F.lit(step))) for time, step in ((start, 1), (end, -1)))
-    edges = _proper(intervals, start, end).select(*keys, identity, start, end, place, F.inline(F.array(*both)))
-    # At one instant, ends come before starts.
+    edges = interval_edges(intervals.select(*keys, identity, start, end, place), start, end)
     return sweep(edges, keys, ["_at", "_step", identity], measured)
 
 
+def interval_peaks(
+    intervals: DataFrame, keys: Sequence[str], *, identity: str, start: str, end: str, place: str
+) -> DataFrame:
+    """For each key, its ``num_intervals`` and how crowded they get.
+
+    ``peak_running`` is the most that run at once, which first happens at ``peak_at``. ``peak_places`` is the most
+    different known places at which they run at once, and ``split_seconds`` the time during which those are two or more.
+    A place opens with a start that finds nothing running there, and closes with an end that leaves nothing.
+    """
+
+    def measured(edges: Timeline) -> DataFrame:
+        opens_or_closes = f"`{place}` IS NOT NULL AND coalesce(_here, 0) = INT(_step < 0)"
+        edges = (
+            edges.with_earlier(Total("_here", "sum", "_step"), within=[place])
+            .with_columns(_place_step=f"IF({opens_or_closes}, _step, 0)")
+            .with_earlier(
+                Total("_running", "sum", "_step"),
+                Total("_open", "sum", "_place_step"),
+                Total("_previous", "max", "_at"),
+            )
+        )
+        peak = f"min(named_struct('fewest', -coalesce(_running, 0) - _step, 'time', `{start}`))"
+        return edges.rows.groupBy(*keys).agg(
+            F.expr("count_if(_step > 0) AS num_intervals"),
+            F.expr(f"-{peak}.fewest AS peak_running"),
+            F.expr(f"{peak}.time AS peak_at"),
+            F.expr("max(coalesce(_open, 0) + _place_step) AS peak_places"),
+            F.expr("sum(IF(_open > 1, _at - _previous, 0)) / 1e6 AS split_seconds"),
+        )
+
+    edges = interval_edges(intervals.select(*keys, identity, start, end, place), start, end)
+    return sweep(edges.drop(end), keys, ["_at", "_step", identity], measured)
+
+
 def interval_sessions(
     intervals: DataFrame, keys: Sequence[str], *, identity: str, start: str, end: str, gap: timedelta
 ) -> DataFrame:
@@ -85,5 +117,14 @@ def interval_sessions(
     return sweep(spans, keys, ["_from", identity], chained)
 
 
+def interval_edges(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Two rows for each interval, ``_at`` the microsecond of its start and of its end, with a ``_step`` of 1 and -1.
+
+    In the order of these two columns, the ends at an instant come before its starts.
+    """
+    both = (F.struct(*named(_at=microseconds(time), _step=F.lit(step))) for time, step in ((start, 1), (end, -1)))
+    return _proper(intervals, start, end).select("*", F.inline(F.array(*both)))
+
+
 def _proper(intervals: DataFrame, start: str, end: str) -> DataFrame:
     return intervals.where(F.col(start) < F.col(end))

@@ -35,25 +35,34 @@ class Timeline:
 
         A total is null until an earlier row has a value.
         """
-        partition = [*self.keys, *within]
-        return replace(self, rows=self.rows.selectExpr("*", *(_earlier(of, partition, self.order) for of in totals)))
+        return self._with_totals(totals, within, "ASC")
+
+    def with_later(self, *totals: Total, within: Sequence[str] = ()) -> Timeline:
+        """As :meth:`with_earlier`, for the rows after each one. They are sorted again, but not shuffled."""
+        return self._with_totals(totals, within, "DESC")
+
+    def _with_totals(self, totals: Sequence[Total], within: Sequence[str], direction: str) -> Timeline:
+        passed = (_passed(total, [*self.keys, *within], self.order, direction) for total in totals)
+        return replace(self, rows=self.rows.selectExpr("*", *passed))
 
 
 @dataclass(frozen=True)
 class _SlicedTimeline(Timeline):
     tasks: int
 
-    def with_earlier(self, *totals: Total, within: Sequence[str] = ()) -> Timeline:
+    def _with_totals(self, totals: Sequence[Total], within: Sequence[str], direction: str) -> Timeline:
         # Each step reads its rows twice, so a chain of steps would otherwise double the work each time.
         rows, group = materialize(self.rows), [*self.keys, *within]
         piece = [*group, "_slice"]
-        before = ", ".join(_earlier(total._replace(of=quoted(total.name)), group, ["_slice"]) for total in totals)
+        of_slices = (total._replace(of=quoted(total.name)) for total in totals)
+        before = ", ".join(_passed(total, group, ["_slice"], direction) for total in of_slices)
         openings = (
             rows.groupBy(*piece)
             .agg(*(F.expr(f"{total.how}({total.of}) AS `{total.name}`") for total in totals))
             .selectExpr(*(f"`{column}` AS `_of_{column}`" for column in piece), f"struct({before}) AS _opening")
         )
-        in_slices = Timeline(rows.repartition(self.tasks, *piece), piece, self.order).with_earlier(*totals).rows
+        slices = Timeline(rows.repartition(self.tasks, *piece), piece, self.order)
+        in_slices = slices._with_totals(totals, (), direction).rows
         opened = in_slices.join(openings, [F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in piece])
         combined = (total.combined_sql("_opening") for total in totals)
         return replace(self, rows=opened.selectExpr(*map(quoted, rows.columns), *combined))
@@ -64,8 +73,8 @@ def sweep(
 ) -> DataFrame:
     """What ``steps`` makes of the rows, which it is given in up to two timelines of different keys.
 
-    Null is a key like any other. The ``order`` must have no nulls and, within a key, no ties. The rows are read more
-    than once, so materialize those that are costly.
+    Null is a key like any other. The ``order`` must have no nulls. Rows that tie in it stay in one slice, and each step
+    may meet them in another order. The rows are read more than once, so materialize those that are costly.
     """
     load = KeyLoad.of(rows)
     hot = HotSlices.choose(rows, keys, F.array(F.struct(*order)), load)
@@ -76,6 +85,7 @@ def sweep(
     return whole_keys.unionByName(steps(_SlicedTimeline(sliced, keys, order, load.tasks)).drop("_slice"))
 
 
-def _earlier(total: Total, partition: Sequence[str], order: Sequence[str]) -> str:
-    window = f"PARTITION BY {quoted(*partition)} ORDER BY {quoted(*order)}"
+def _passed(total: Total, partition: Sequence[str], order: Sequence[str], direction: str) -> str:
+    sorted_by = ", ".join(f"{quoted(column)} {direction}" for column in order)
+    window = f"PARTITION BY {quoted(*partition)} ORDER BY {sorted_by}"
     return f"{total.how}({total.of}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS `{total.name}`"

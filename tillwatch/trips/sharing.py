@@ -1,17 +1,21 @@
-"""Accounts that are in two places at once, or that work longer than one person could."""
+"""Accounts that are in two places at once, work longer than one person could, or pay while on no trip."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.domain import BATCH, SHOPPER, STORE
+from tillwatch.domain import BATCH, DELIVERY, SHOPPER, STORE
 from tillwatch.functions.columns import named
-from tillwatch.operators.intervals import interval_overlaps, interval_sessions
+from tillwatch.functions.times import pacific_to_utc
+from tillwatch.operators.interval_joins import interval_coverage, nearest_intervals
+from tillwatch.operators.intervals import interval_overlaps, interval_peaks, interval_sessions
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Source, read_tables
 
 _TRIP = {"identity": BATCH, "start": "started_at", "end": "ended_at"}
+_WORKLOAD_HOURS = (24, 7 * 24)
 
 
 def overlapping_trips(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,9 +39,49 @@ def shopper_shifts(spark: SparkSession, source: Source, *, max_break_minutes: in
     return shifts.toDF(SHOPPER, "shift_number", "shift_start", "shift_end", "num_trips", "busy_seconds", "rest_seconds")
 
 
+def account_concurrency(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank shared accounts by how many trips, and how many different stores, each has had going at once.
+
+    Each shopper with a trip has their number of trips, the most that ran at once and when that first was, the most
+    known stores among trips that ran at once, and the seconds for which trips from two or more stores were running.
+    """
+    peaks = interval_peaks(_trips(spark, source), [SHOPPER], **_TRIP, place=STORE)
+    return peaks.toDF(SHOPPER, "num_trips", "peak_trips", "peak_at", "peak_stores", "several_stores_seconds")
+
+
+def shopper_workload(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how long a shopper had worked in the day and in the week before each trip, however they split it up.
+
+    Shifts miss an account that pauses just long enough to end each one. Here each trip has a row for either lookback,
+    with the shopper's trips that ran in it and the seconds that they cover, overlaps counted once. A lookback ends
+    where the trip starts, so no later work enters it.
+    """
+    trips = _trips(spark, source)
+    hours = F.explode(F.lit(list(_WORKLOAD_HOURS))).alias("lookback_hours")
+    since = F.col("started_at") - F.make_dt_interval(hours="lookback_hours")
+    lookbacks = trips.select(SHOPPER, BATCH, "started_at", hours).withColumn("since", since)
+    worked = interval_coverage(lookbacks, trips, [SHOPPER], since="since", till="started_at", **_TRIP)
+    return worked.drop("since").withColumnsRenamed({"num_intervals": "num_trips", "covered_seconds": "busy_seconds"})
+
+
+def swipe_trip_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Place each card swipe among its shopper's trips, to find company cards that are used outside working time.
+
+    A swipe is a distinct shopper, delivery and known first or latest swipe time, in UTC. It has the number of the
+    shopper's trips that were running, the nearest trip, and the seconds after that trip's end or, as a negative number,
+    before its start. The last two are null for a shopper without trips.
+    """
+    payments = read_tables(spark, source, "payments")["payments"].where(F.isnotnull(SHOPPER))
+    times = F.array_distinct(F.array(*map(pacific_to_utc, ("first_swipe_datetime_pt", "latest_swipe_datetime_pt"))))
+    swipes = payments.select(SHOPPER, DELIVERY, F.explode(times).alias("swiped_at"))
+    placed = nearest_intervals(swipes, _trips(spark, source), [SHOPPER], time="swiped_at", **_TRIP)
+    return placed.withColumnsRenamed({"num_running": "num_running_trips", "nearest": "nearest_batch_id"})
+
+
 def _trips(spark: SparkSession, source: Source) -> DataFrame:
     """Each shopper and batch that they paid for, with its store and times. A shared batch is a trip of each shopper."""
     tables = read_tables(spark, source, "payments", "picking_sets")
     times = named(batch_id="id", started_at="picking_started_at", ended_at="delivery_completed_at")
     paid = tables["payments"].select(SHOPPER, BATCH).dropna().distinct()
-    return materialize(lookup_join(paid, tables["picking_sets"].select(*times, STORE), BATCH, "inner"))
+    timelines = tables["picking_sets"].select(*times, STORE).where("started_at < ended_at")
+    return materialize(lookup_join(paid, timelines, BATCH, "inner"))

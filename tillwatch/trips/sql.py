@@ -1,4 +1,6 @@
-"""Overlaps and shifts in plain DuckDB SQL, as joins of each trip with the others. Tests compare the jobs with it."""
+"""The trip jobs in plain DuckDB SQL, as joins with all of a shopper's trips. Tests compare the jobs with it."""
+
+from tillwatch.features.sql import pacific_to_utc_sql
 
 _TRIPS = """
 SELECT DISTINCT shopper_id, batch_id, picking_started_at AS started_at, delivery_completed_at AS ended_at,
@@ -47,3 +49,48 @@ SELECT shopper_id, row_number() OVER in_order AS shift_number, shift_start, shif
     (epoch_us(shift_start) - epoch_us(lag(shift_end) OVER in_order)) / 1e6 AS rest_seconds
 FROM shifts WINDOW in_order AS (PARTITION BY shopper_id ORDER BY shift_start)
 """
+
+ACCOUNT_CONCURRENCY = f"""
+WITH trips AS ({_TRIPS}), stretches AS ({_STRETCHES}),
+placed AS (
+    SELECT stretches.*, count(DISTINCT store) AS stores
+    FROM stretches JOIN trips USING (shopper_id) WHERE started_at <= since AND till <= ended_at GROUP BY ALL
+)
+SELECT shopper_id, num_trips, max(running) AS peak_trips, first(since ORDER BY running DESC, since) AS peak_at,
+    max(stores) AS peak_stores, sum(if(stores > 1, length, 0)) / 1e6 AS several_stores_seconds
+FROM placed JOIN (SELECT shopper_id, count(*) AS num_trips FROM trips GROUP BY 1) USING (shopper_id) GROUP BY 1, 2
+"""
+
+SHOPPER_WORKLOAD = f"""
+WITH trips AS ({_TRIPS}), stretches AS ({_STRETCHES}),
+lookbacks AS (
+    SELECT shopper_id, batch_id, started_at, lookback_hours, started_at - to_hours(lookback_hours) AS opened_at
+    FROM (SELECT *, unnest([24, 168]) AS lookback_hours FROM trips)
+),
+met AS (
+    SELECT own.*, count(*) FILTER (other.started_at < own.started_at AND opened_at < ended_at) AS num_trips
+    FROM lookbacks AS own JOIN trips AS other USING (shopper_id) GROUP BY ALL
+)
+SELECT met.* EXCLUDE (opened_at),
+    sum(greatest(epoch_us(least(till, started_at)) - epoch_us(greatest(since, opened_at)), 0)) / 1e6 AS busy_seconds
+FROM met JOIN stretches USING (shopper_id) GROUP BY ALL
+"""
+
+SWIPE_TRIP_GAPS = f"""
+WITH trips AS ({_TRIPS}),
+swipes AS (
+    SELECT DISTINCT shopper_id, order_delivery_id, {pacific_to_utc_sql("wall_time")} AS swiped_at
+    FROM (SELECT *, unnest([first_swipe_datetime_pt, latest_swipe_datetime_pt]) AS wall_time FROM payments)
+    WHERE shopper_id IS NOT NULL AND wall_time IS NOT NULL
+),
+paired AS (
+    SELECT *, epoch_us(swiped_at) - list_sort([epoch_us(started_at), epoch_us(swiped_at), epoch_us(ended_at)])[2] AS gap
+    FROM swipes LEFT JOIN trips USING (shopper_id)
+)
+SELECT shopper_id, order_delivery_id, swiped_at,
+    count(*) FILTER (started_at <= swiped_at AND swiped_at < ended_at) AS num_running_trips,
+    first(batch_id ORDER BY abs(gap), gap < 0, if(gap < 0, batch_id, 0), ended_at DESC, batch_id DESC)
+        AS nearest_batch_id,
+    first(gap ORDER BY abs(gap), gap < 0) / 1e6 AS seconds_outside
+FROM paired GROUP BY 1, 2, 3
+"""
