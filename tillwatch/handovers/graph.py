@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.domain import DELIVERY, SHOPPER
 from tillwatch.features.labels import trusted_verdicts
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.forests import subtree_totals
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.neighbours import Neighbourhood
 from tillwatch.operators.paths import nearest_sources
@@ -74,10 +75,26 @@ def handover_paths_to_fraud(
     to the smallest offender id, and then to the smallest next shopper. Following ``next_shopper_id`` reaches that
     offender in ``hops`` steps. All three are null where no offender can be reached.
     """
-    work = work_done(spark, source)
+    return _paths_to_fraud(work_done(spark, source), min_cases, min_share).drop("cases")
+
+
+def handover_brokers(spark: SparkSession, source: Source, *, min_cases: int = 2, min_share: float = 0.25) -> DataFrame:
+    """Find the shoppers through whom the most others are tied to an offender, so that investigators start with them.
+
+    A shopper is behind another if their chain in :func:`handover_paths_to_fraud` passes through or ends at that one.
+    Each shopper who reaches an offender has the number of shoppers behind them, and of those with a fraud delivery.
+    """
+    paths = _paths_to_fraud(work_done(spark, source), min_cases, min_share).where(F.isnotnull("hops"))
+    own = {"num_behind": F.lit(1).cast("long"), "num_behind_with_fraud": (F.col("cases") > 0).cast("long")}
+    totals = subtree_totals(paths.withColumns(own), list(own), node=SHOPPER, parent="next_shopper_id")
+    behind = ((F.col(name) - amount).alias(name) for name, amount in own.items())
+    return paths.join(totals, SHOPPER).select(SHOPPER, "hops", "nearest_offender_id", *behind)
+
+
+def _paths_to_fraud(work: DataFrame, min_cases: int, min_share: float) -> DataFrame:
     cases = F.count_if("fraud")
     is_offender = (cases >= min_cases) & (cases >= min_share * F.count("*"))
-    shoppers = materialize(work.groupBy(SHOPPER).agg(is_offender.alias("is_offender")))
+    shoppers = materialize(work.groupBy(SHOPPER).agg(cases.alias("cases"), is_offender.alias("is_offender")))
     paths = nearest_sources(work.select(DELIVERY, SHOPPER), shoppers.where("is_offender").select(SHOPPER))
     paths = paths.toDF(SHOPPER, "hops", "nearest_offender_id", "next_shopper_id")
-    return shoppers.select(SHOPPER).join(paths, SHOPPER, "left")
+    return shoppers.select(SHOPPER, "cases").join(paths, SHOPPER, "left")

@@ -63,3 +63,16 @@ paths (shopper_id, hops, nearest_offender_id, next_shopper_id) USING KEY (shoppe
 )
 SELECT * FROM (SELECT DISTINCT shopper_id FROM worked) LEFT JOIN paths USING (shopper_id)
 """
+
+HANDOVER_BROKERS = f"""
+{_GRAPH},
+chains AS MATERIALIZED ({HANDOVER_PATHS_TO_FRAUD}),
+passed (origin, shopper_id) AS (
+    SELECT shopper_id, next_shopper_id FROM chains
+    UNION ALL
+    SELECT origin, next_shopper_id FROM passed JOIN chains USING (shopper_id)
+)
+SELECT shopper_id, hops, nearest_offender_id, count(origin) AS num_behind,
+    count(*) FILTER (origin IN (SELECT shopper_id FROM worked WHERE fraud)) AS num_behind_with_fraud
+FROM chains LEFT JOIN passed USING (shopper_id) WHERE hops IS NOT NULL GROUP BY 1, 2, 3
+"""
