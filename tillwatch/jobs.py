@@ -59,6 +59,9 @@ JOBS = {
         changes.shopper_change_points,
         sharing.overlapping_trips,
         sharing.shopper_shifts,
+        sharing.account_concurrency,
+        sharing.shopper_workload,
+        sharing.swipe_trip_gaps,
         key_audits.source_key_audit,
         key_audits.orphan_key_audit,
         key_audits.join_fanout_audit,
@@ -93,6 +96,7 @@ JOBS = {
         graph.shopper_handover_groups,
         graph.handover_risk_propagation,
         graph.handover_paths_to_fraud,
+        graph.handover_brokers,
         fraud_class.fraud_class_model,
         fraud_class.score_unlabelled_deliveries,
         importance.fraud_feature_importance,
