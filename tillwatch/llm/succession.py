@@ -1,40 +1,64 @@
 """Setting each document beside the next by id, without a window over the whole table."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import text_of
+from tillwatch.operators.skew import MAX_PIECES
 
-_RANGES_PER_PARTITION = 16
+_SAMPLES_PER_RANGE = 32
+_RANGES_PER_CORE = 4
+_BYTES_PER_EMPTY_ROW = 32
 
 
-def beside_next(docs: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def beside_next(
+    docs: DataFrame, describe: Callable[[DataFrame], DataFrame], *, range_bytes: int = 32 * 2**20
+) -> DataFrame:
     """Each ``doc_id`` and ``text``, the columns that ``describe`` adds, and all those of the ``next`` document.
 
     Documents follow each other by descending id, and the last is followed by the first. Null ids come last, and equal
-    ids in the order of their texts. Texts are shuffled once, before they are described.
+    ids in the order of their texts. Texts are shuffled once, before they are described, to tasks that each hold a range
+    of ids with about ``range_bytes`` of text. That size has no effect on results.
     """
-    order = [F.col("is_guest"), F.desc("doc_id"), F.col("text")]
-    ranged = _in_ranges(docs.select("doc_id", text_of("text").alias("text")))
-    described = describe(ranged.repartition("range").sortWithinPartitions("range", *order))
+    docs = docs.select("doc_id", text_of("text").alias("text"))
+    order, ends = [F.col("is_guest"), F.desc("doc_id"), F.col("text")], _range_ends(docs, range_bytes)
+    ranged = _in_ranges(docs, ends).repartitionById(len(ends), "range")
+    described = describe(ranged.sortWithinPartitions("range", *order))
     own = described.drop("range", "is_guest").columns
     following = F.lead(F.struct(*own)).over(Window.partitionBy("range").orderBy(*order))
     return described.withColumn("next", following).where(~F.col("is_guest")).select(*own, "next")
 
 
-def _in_ranges(docs: DataFrame) -> DataFrame:
+def _range_ends(docs: DataFrame, range_bytes: int) -> list[int | None]:
+    """Ascending ids that exist, up to the largest, between which lie about equally many bytes.
+
+    They come from a sample in which a document's chance goes by its bytes. There are at most ``MAX_PIECES`` ranges,
+    which bounds that sample.
+    """
+    size = F.octet_length("text") + _BYTES_PER_EMPTY_ROW
+    total, largest = docs.agg(F.sum(size), F.max("doc_id")).first()
+    if largest is None:
+        return [None]
+    busy = _RANGES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    stride = total / (_SAMPLES_PER_RANGE * min(max(math.ceil(total / range_bytes), busy), MAX_PIECES))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    drawn = docs.where(F.isnotnull("doc_id") & (draw * stride < size))
+    ends, filled = {largest}, 0.0
+    for doc_id, strides in sorted(drawn.groupBy("doc_id").agg(F.sum(F.greatest(size / stride, F.lit(1.0)))).collect()):
+        ranges, filled = divmod(filled + strides, _SAMPLES_PER_RANGE)
+        if ranges:
+            ends.add(doc_id)
+    return sorted(ends)
+
+
+def _in_ranges(docs: DataFrame, ends: list[int | None]) -> DataFrame:
     """The documents in ranges of ids, each with a guest: the document that follows the range's last one.
 
-    Ranges end at ids that exist, about ``_RANGES_PER_PARTITION`` for each shuffle partition. So the document with
-    such an id is the guest of the range above, and no window has to span the table.
+    The document at a range's end is the guest of the range above, so no window has to span the table.
     """
-    total, largest = docs.agg(F.count("*"), F.max("doc_id")).first()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stride = max(total // (_RANGES_PER_PARTITION * partitions), _RANGES_PER_PARTITION)
-    drawn = docs.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).distinct().collect()
-    ends = sorted({largest, *(row.doc_id for row in drawn)} - {None}) or [None]
     listed = F.split(F.lit(",".join(map(str, ends))), ",").try_cast("array<long>")
     own = F.struct(F.col("own").alias("range"), F.lit(False).alias("is_guest"))
     guest = F.struct(((F.col("own") + 1) % len(ends)).alias("range"), F.lit(True).alias("is_guest"))
