@@ -15,13 +15,14 @@ _BYTES_PER_EMPTY_ROW = 32
 
 
 def beside_next(
-    docs: DataFrame, describe: Callable[[DataFrame], DataFrame], *, range_bytes: int = 32 * 2**20
+    docs: DataFrame, describe: Callable[[DataFrame], DataFrame], *, range_bytes: int = 4 * 2**20
 ) -> DataFrame:
     """Each ``doc_id`` and ``text``, the columns that ``describe`` adds, and all those of the ``next`` document.
 
     Documents follow each other by descending id, and the last is followed by the first. Null ids come last, and equal
     ids in the order of their texts. Texts are shuffled once, before they are described, to tasks that each hold a range
-    of ids with about ``range_bytes`` of text. That size has no effect on results.
+    of ids with about ``range_bytes`` of text. That size has no effect on results. Its default is small because
+    fingerprinting takes about a second for each MiB, and a lost task should cost only seconds.
     """
     docs = docs.select("doc_id", text_of("text").alias("text"))
     order, ends = [F.col("is_guest"), F.desc("doc_id"), F.col("text")], _range_ends(docs, range_bytes)
