@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 
-from tests.support import frame
+from tests.support import frame, plan_of
 from tillwatch.domain import DELIVERY
+from tillwatch.operators import differences
 from tillwatch.operators.differences import table_difference
 from tillwatch.plans.cleaning import training_table_diff
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import StoredTable, write_table
 
 COLUMNS = f"{DELIVERY} long, a double, b double, Note string"
@@ -60,6 +62,18 @@ def test_doubles_pair_within_the_tolerance_and_no_further(spark):
     assert {row[0]: row[-3:] for row in found} == {key: case[2] for key, case in cases.items() if case[2]}
 
 
+@pytest.mark.parametrize(("most_keys", "broadcasts"), [(100, 2), (99, 0)], ids=["to either table", "too many"])
+def test_only_a_bounded_number_of_key_hashes_is_broadcast(spark, monkeypatch, most_keys, broadcasts):
+    plans = []
+    monkeypatch.setattr(differences, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(differences, "_MOST_BROADCAST_KEYS", most_keys, raising=False)
+    old = frame(spark, COLUMNS, [(key, 1.0, 2.0, "") for key in (None, *range(199))])
+    new = frame(spark, COLUMNS, [(key, 1.0, 2.0 if key in range(100) else 3.0, "") for key in (None, *range(199))])
+    found = table_difference(old, new, DELIVERY)
+    assert "".join([*plans, *map(plan_of, found)]).count("BroadcastExchange") == broadcasts
+    assert {row[0]: row[-1] for row in found.keys.collect()} == dict.fromkeys([None, *range(100, 199)], ["b"])
+
+
 def test_tables_without_doubles_or_without_rows(spark):
     found = table_difference(spark.range(0), spark.range(2), "id")
     assert sorted(found.rows.collect()) == [(0, "added"), (1, "added")]

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from tillwatch.operators.joins import lookup_join, matching, not_matching
 from tillwatch.operators.ranks import exact_percentiles
 from tillwatch.operators.running import Total, running_totals
 from tillwatch.operators.tally import tally
-from tillwatch.plans.training import build_training_table
+from tillwatch.plans.training import TRAINING_SOURCES, build_training_table
+from tillwatch.sources.tables import read_tables
 
 CROWD = range(3000)
 
@@ -104,6 +106,13 @@ def test_training_table_keeps_a_third_of_deliveries_without_a_trip(spark, small_
     assert sorted(table.select(DELIVERY, "picking_time_buffer").collect()) == list(trips.items())
 
 
+def test_trips_are_not_broadcast_to_size_up_the_training_table(spark, awkward):
+    with patch.object(HotKeys, "among", wraps=HotKeys.among) as among:
+        build_training_table(read_tables(spark, awkward, *TRAINING_SOURCES), DEFAULT_RUN_DATE)
+    assert among.call_count == 2
+    assert all("Broadcast" not in plan_of(call.kwargs["own"]) for call in among.call_args_list)
+
+
 def crowded_training_table(spark):
     """A delivery with 3,000 versions of its trip and 3,000 payments."""
     tables = source_of(

@@ -4,6 +4,9 @@ Floating-point sums differ in their last digits from one build to the next, so d
 tolerance. That cannot be a join condition at scale, and rounding would part values on either side of a step. Instead
 each column's values under a key are sorted and chained wherever neighbours are close. Equal rows then have the same
 chain in every column, which is a key to group by.
+
+Whatever grows with the difference is joined by merging. Spark sizes it by its compressed files, even after each row is
+exploded into its cells, and would gather on the driver a table hundreds of times larger than it expects.
 """
 
 import math
@@ -24,6 +27,8 @@ CHANGE = "row_change"
 TOLERANCE = 1e-9
 
 _COPIES_AT_ONCE = 10_000
+# The hashes of so many keys take about 50 MB as a broadcast.
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 class Difference(NamedTuple):
@@ -41,7 +46,8 @@ def table_difference(old: DataFrame, new: DataFrame, key: str, tolerance: float
     """Pair equal old and new rows one to one until none are left, so that old less removed plus added equals new.
 
     Nulls are equal, also as keys. Doubles are equal within ``tolerance``, absolute or relative. Both tables are read
-    twice. The first pass shuffles only a digest per key, and the second only the rows of keys whose digests differ.
+    twice. The first pass shuffles only a digest per key, and the second only the rows of keys whose digests differ,
+    unless those keys are too many to send to every task.
     """
     if odd := set(old.dtypes) ^ set(new.dtypes):
         raise ValueError(f"the tables differ in the columns {', '.join(sorted({name for name, _ in odd}))}")
@@ -54,7 +60,7 @@ def table_difference(old: DataFrame, new: DataFrame, key: str, tolerance: float
     suspects = materialize(_differing_keys(sides, old.columns))
     tagged = [rows.select("*", F.lit(side == "old").alias("is_old")) for side, rows in sides.items()]
     distinct = materialize(
-        lookup_join(DataFrame.union(*tagged), suspects.select("key", "in_both"), "key", "inner")
+        _rows_of(suspects, DataFrame.union(*tagged))
         .groupBy("key", "in_both", "row")
         .agg(*named(old=F.count_if("is_old"), new=F.count_if(~F.col("is_old"))))
         .withColumn("id", F.monotonically_increasing_id())
@@ -91,6 +97,14 @@ def _differing_keys(sides: dict[str, DataFrame], columns: Sequence[str]) -> Data
     return differing.selectExpr("key", *counts, "old IS NOT NULL AND new IS NOT NULL AS in_both")
 
 
+def _rows_of(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the suspected keys, each with its key's ``in_both``."""
+    if suspects.count() <= _MOST_BROADCAST_KEYS:
+        hashes = suspects.select(F.xxhash64("key").alias("hash"))
+        rows = rows.join(F.broadcast(hashes), F.xxhash64("key") == F.col("hash"), "left_semi")
+    return lookup_join(rows, suspects.select("key", "in_both").hint("merge"), "key", "inner")
+
+
 def _values(rows: DataFrame, cells: Column) -> DataFrame:
     """Each key's different values at each ``place`` of the array ``cells``, and the tables that have them."""
     return (
@@ -152,14 +166,14 @@ def _close_pairs(rows: DataFrame, chains: DataFrame, others: Sequence[str], tole
     spare = rows.where("old <> new").withColumn("spare", F.col("old") - F.col("new"))
     moved = (
         spare.select("id", "key", F.posexplode("numbers").alias("place", "value"))
-        .join(chains.where("chain <> value"), ["key", "place", "value"])
+        .join(chains.where("chain <> value").hint("merge"), ["key", "place", "value"])
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "chain"))).alias("moves"))
     )
     own_chains = F.transform("numbers", lambda value, place: F.coalesce(F.try_element_at("moves", place), value))
     # A group holds only rows that are different and yet agree to about nine digits in every column.
     return (
-        spare.join(moved, "id", "left")
+        spare.join(moved.hint("merge"), "id", "left")
         .groupBy("key", F.struct(*map(_cell, others)), own_chains)
         .agg(F.sort_array(F.collect_list(F.struct("numbers", "id", "spare"))).alias("group"))
         .where(F.size("group") > 1)
@@ -169,7 +183,7 @@ def _close_pairs(rows: DataFrame, chains: DataFrame, others: Sequence[str], tole
 
 def _unpaired(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     change, copies = f"IF(old > new, 'removed', 'added') AS {CHANGE}", "abs(old - new) - coalesce(paired, 0) AS copies"
-    spare = distinct.where("old <> new").join(pairs, "id", "left")
+    spare = distinct.where("old <> new").join(pairs.hint("merge"), "id", "left")
     return spare.selectExpr("key", "row", change, copies).where("copies > 0")
 
 
@@ -185,8 +199,8 @@ def _summary(suspects: DataFrame, unpaired: DataFrame, changed: DataFrame, key:
     counts = (F.expr(f"sum(IF({CHANGE} = '{change}', copies, 0)) AS rows_{change}") for change in ("removed", "added"))
     columns = changed.distinct().groupBy("key").agg(F.sort_array(F.collect_list("column")).alias("columns"))
     return (
-        suspects.join(unpaired.groupBy("key").agg(*counts), "key")
-        .join(columns, "key", "left")
+        suspects.join(unpaired.groupBy("key").agg(*counts).hint("merge"), "key")
+        .join(columns.hint("merge"), "key", "left")
         .selectExpr(
             f"key.{quoted(key)}",
             "CASE WHEN rows_old = 0 THEN 'added' WHEN rows_new = 0 THEN 'removed' ELSE 'changed' END AS change_type",

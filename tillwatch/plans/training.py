@@ -78,7 +78,9 @@ def build_feature_table(
     repeating = {"classes": classes} if labelled else {}
     repeating |= {"tracking": tracking, "swipes": payments}
     ids, batches = (deliveries if ids is None else ids).select(DELIVERY, BATCH), tables["batches"]
-    once_per_trip = lookup_join(ids, batches.groupBy(BATCH).agg(F.count("*").alias(STANDS_FOR)), BATCH)
+    # Going by one compressed column of their files, Spark would broadcast millions of trips.
+    repeated = batches.groupBy(BATCH).agg(F.count("*").alias(STANDS_FOR)).where(F.col(STANDS_FOR) > 1).hint("merge")
+    once_per_trip = lookup_join(ids, repeated, BATCH)
     hot_trips, hot, trips, own = side_by_side(
         spark,
         lambda: HotKeys.among(BATCH, own=ids, trips=batches),
