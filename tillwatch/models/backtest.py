@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.domain import CLASS, CREATED, DEFAULT_RUN_DATE, DELIVERY, LABELLED_AT
@@ -48,7 +49,11 @@ def fraud_model_backtest(
     with scratch_scope(spark):
         table = build_known_label_features(materialize(build_training_table(tables, run_date)))
         examples = materialize(table.where(F.isnotnull(CLASS)))
-        replays = (partial(_predict_month, examples, month, max_iterations) for month in sorted(set(test_months)))
+        known = {month: _known_by(month) for month in sorted(set(test_months))}
+        sizes = dict(zip(known, examples.agg(*map(F.count_if, known.values())).first()))
+        learning = {month: condition for month, condition in known.items() if sizes[month]}
+        models = dict(zip(learning, classifier.train_each(examples, list(learning.values()), max_iterations)))
+        replays = (partial(_predict_month, examples, month, models.get(month), sizes[month]) for month in known)
         predicted = reduce(DataFrame.union, side_by_side(spark, *replays))
         predictions = write_table(predicted, predictions_target, "Classes predicted by each month's model.")
         report = write_table(class_report(predictions), report_target, "Precision, recall and AUC by month and class.")
@@ -83,13 +88,16 @@ def class_report(predictions: DataFrame) -> DataFrame:
     return ranked.groupBy(*_CELL).agg(*measures)
 
 
-def _predict_month(examples: DataFrame, month: date, max_iterations: int) -> DataFrame:
-    """The month's predictions. With nothing to learn from, all classes are equally likely."""
-    known = examples.where(created_before(month) & (pacific_to_utc(LABELLED_AT) < midnight(month)))
+def _known_by(month: date) -> Column:
+    return created_before(month) & (pacific_to_utc(LABELLED_AT) < midnight(month))
+
+
+def _predict_month(examples: DataFrame, month: date, model: PipelineModel | None, num_known: int) -> DataFrame:
+    """The month's predictions. Without a model, as there was nothing to learn from, all classes are equally likely."""
     tested = examples.where(month_start(CREATED) == month)
     actual = tested.groupBy(DELIVERY).agg(F.when(F.min(CLASS) == F.max(CLASS), F.min(CLASS)).alias("actual_class"))
-    if num_known := known.count():
-        scored = actual.join(classifier.predict(classifier.train(known, max_iterations), tested), DELIVERY)
+    if model:
+        scored = actual.join(classifier.predict(model, tested), DELIVERY)
     else:
         even = dict.fromkeys(PROBABILITIES, F.lit(1 / len(CLASSES)))
         scored = actual.withColumns({"predicted_class": F.lit(CLASSES[0]), **even})

@@ -1,18 +1,22 @@
 """A multinomial logistic regression from a feature table to the seven classes.
 
 An elastic net keeps it steady for classes with few cases. Unlike a bagged forest it does not depend on the order
-of the rows, and each training pass is one aggregation of fixed size.
+of the rows, and each training pass is one aggregation of fixed size. On a large table MLlib only finds a starting
+point, on a sample, from which :mod:`tillwatch.models.newton` reaches the optimum over all rows in a few passes.
 """
 
 import uuid
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +24,10 @@ from pyspark.sql.types import NumericType, StringType
 
 from tillwatch.domain import BATCH, CLASS, CREATED, DELIVERY, FRAUD_CLASSES, HONEST, REGION, SHOPPER
 from tillwatch.functions.times import midnight
+from tillwatch.models.newton import Encoding, Fit, settle
+from tillwatch.session import side_by_side
 from tillwatch.sources.files import SharedPath
+from tillwatch.sources.scratch import materialize, scratch_scope
 
 CLASSES = (HONEST, *FRAUD_CLASSES)
 PROBABILITIES = tuple(f"p_{name.replace('-', '_')}" for name in CLASSES)
@@ -30,6 +37,13 @@ DEFAULT_SPLIT_DATE = date(2025, 3, 1)
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 500
 
+# Beyond this many examples, passes over all of them cost more than finding a starting point first.
+MOST_DIRECT_ROWS = 50_000
+# The sizes of the samples that give that starting point, and that aim the steps from there.
+START_ROWS = 10_000
+CURVATURE_ROWS = 100_000
+_START_ITERATIONS = 40
+
 # Every value of a text column, null included, marks two of this many slots, so that hardly two values look alike.
 TEXT_SLOTS = 256
 # A term is named after the column it encodes, followed by this and its role.
@@ -54,22 +68,64 @@ def fit_until_settled(
     """Fit to within ``TOLERANCE``, and warn if that takes more than ``max_iterations``."""
     model = regression.setTol(TOLERANCE).setMaxIter(max_iterations).fit(examples)
     if model.summary.totalIterations >= max_iterations:
-        warnings.warn(f"the fit had not settled after {max_iterations} iterations", RuntimeWarning, stacklevel=2)
+        _warn_unsettled(max_iterations)
     return model
 
 
 def train(table: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn the class from every numeric and text column of ``table`` other than the ids and the class itself."""
-    examples = with_label(table)
-    if examples.isEmpty():
+    (model,) = train_each(table, [F.lit(True)], max_iterations)
+    return model
+
+
+def train_each(
+    table: DataFrame, members: Sequence[Column], max_iterations: int = MAX_ITERATIONS
+) -> list[PipelineModel]:
+    """For each of the conditions ``members``, a model of its own as :func:`train` learns it from those rows.
+
+    The large fits share their passes over the table. It is read several times, so materialize one that is costly.
+    """
+    if not members:
+        return []
+    examples, inputs = with_label(table), table.drop(*_NEVER_INPUTS)
+    sizes = np.zeros((len(members), len(CLASSES)), int)
+    for label, *counts in examples.groupBy("label").agg(*map(F.count_if, members)).collect():
+        sizes[:, label] = counts
+    if not sizes.any(axis=1).all():
         raise ValueError("there are no labelled deliveries to learn from")
-    encoders = _encoders(table.drop(*_NEVER_INPUTS))
-    encoded = PipelineModel(encoders).transform(examples).select("label", "terms")
-    # Most slots of the text columns stay empty, and would only slow down every iteration.
-    filled = encoded.agg(Summarizer.numNonZeros(F.col("terms"))).first()[0].toArray().nonzero()[0]
-    slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=filled.tolist() or [0])
-    regression = LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5)
-    return PipelineModel([*encoders, slicer, fit_until_settled(regression, slicer.transform(encoded), max_iterations)])
+    # With a single class there is nothing to optimize.
+    large = [index for index, own in enumerate(sizes) if own.sum() > max(MOST_DIRECT_ROWS, own.max())]
+    models = {}
+    if small := [index for index in range(len(members)) if index not in large]:
+        fits = (partial(_fit_directly, examples.where(members[at]), _encoders(inputs), max_iterations) for at in small)
+        models.update(zip(small, side_by_side(table.sparkSession, *fits)))
+    if large:
+        with scratch_scope(table.sparkSession):
+            fitted = _fit_from_samples(examples, inputs, [members[at] for at in large], sizes[large], max_iterations)
+        models.update(zip(large, fitted))
+    return [models[index] for index in range(len(members))]
+
+
+def batch_encoding(assembler: VectorAssembler, slicer: VectorSlicer) -> Encoding:
+    """The features that a model's stages make row by row, for whole Arrow batches at a time."""
+    terms = _terms(assembler)
+    wanted, inputs = [terms[place] for place in slicer.getIndices()], {}
+    for column, role, _ in wanted:
+        inputs[column] = _slots_sql(column) if role == "slots" else f"DOUBLE({column})"
+
+    def features(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = np.empty((len(wanted), batch.num_rows))
+        for feature, (column, role, slot) in zip(matrix, wanted):
+            if role == "value":
+                np.arcsinh(batch[column].fill_null(0).to_numpy(), out=feature)
+            elif role == "missing":
+                feature[:] = batch[column].is_null().to_numpy(zero_copy_only=False)
+            else:
+                marked = batch[column].flatten().to_numpy() == slot
+                np.add(marked[::2], marked[1::2], out=feature, dtype=float)
+        return matrix
+
+    return Encoding([F.expr(f"{sql} AS {column}") for column, sql in inputs.items()], features)
 
 
 def input_columns(model: PipelineModel) -> list[str]:
@@ -119,9 +175,85 @@ def _versions(root: SharedPath) -> list[int]:
     return [int(name) for name in root.names() if name.isdigit()]
 
 
+def _warn_unsettled(max_iterations: int) -> None:
+    warnings.warn(f"the fit had not settled after {max_iterations} iterations", RuntimeWarning, stacklevel=3)
+
+
+def _regression() -> LogisticRegression:
+    return LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=0.5, tol=TOLERANCE)
+
+
+def _fit_directly(examples: DataFrame, encoders: list[Transformer], max_iterations: int) -> PipelineModel:
+    encoded = PipelineModel(encoders).transform(examples).select("label", "terms")
+    # Most slots of the text columns stay empty, and would only slow down every iteration.
+    filled = encoded.agg(Summarizer.numNonZeros(F.col("terms"))).first()[0].toArray().nonzero()[0]
+    slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=filled.tolist() or [0])
+    regression = fit_until_settled(_regression(), slicer.transform(encoded), max_iterations)
+    return PipelineModel([*encoders, slicer, regression])
+
+
+def _fit_from_samples(
+    examples: DataFrame, inputs: DataFrame, members: Sequence[Column], sizes: np.ndarray, max_iterations: int
+) -> list[PipelineModel]:
+    """Start each fit on a sample of its members, whose ``sizes`` are given by class, and settle it on all of them."""
+    spark, assembler = examples.sparkSession, _encoders(inputs)[-1]
+    slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=_without_empty_slots(examples, assembler))
+    encoding = batch_encoding(assembler, slicer)
+
+    def drawn(rows: int) -> list[Column]:
+        return [member & (F.col("_draw") < rows / int(own.sum())) for member, own in zip(members, sizes)]
+
+    sampled = drawn(CURVATURE_ROWS)
+    sample = materialize(examples.withColumn("_draw", F.rand(0)).where(F.array_contains(F.array(*sampled), True)))
+    firsts = zip(map(sample.where, drawn(START_ROWS)), sizes)
+    starts = side_by_side(spark, *(partial(_starting_weights, rows, encoding, own) for rows, own in firsts))
+    fits = [Fit(_regression(), *each) for each in zip(starts, members, sampled)]
+    settle(fits, examples, sample, encoding, max_iterations)
+    if not all(fit.settled for fit in fits):
+        _warn_unsettled(max_iterations)
+    regressions = side_by_side(spark, *(partial(fit.model, spark) for fit in fits))
+    return [PipelineModel([*_encoders(inputs), slicer, regression]) for regression in regressions]
+
+
+def _without_empty_slots(examples: DataFrame, assembler: VectorAssembler) -> list[int]:
+    terms, marked = _terms(assembler), set()
+    if texts := dict.fromkeys(column for column, role, _ in terms if role == "slots"):
+        slots = ", ".join(f"'{column}', {_slots_sql(column)}" for column in texts)
+        by_column = examples.select(*texts).distinct().selectExpr(f"explode(map({slots}))")
+        marked = set(map(tuple, by_column.select("key", F.explode("value")).distinct().collect()))
+    return [place for place, (column, role, slot) in enumerate(terms) if role != "slots" or (column, slot) in marked]
+
+
+def _starting_weights(sample: DataFrame, encoding: Encoding, sizes: np.ndarray) -> np.ndarray:
+    """A rough fit by MLlib. If the sample lacks one of the classes, their ``sizes`` alone are the start."""
+    encode = encoding.features
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"label": batch["label"], "features": list(encode(batch).T.copy())})
+
+    rows = sample.select("label", *encoding.inputs).repartition(1)
+    rows = rows.mapInArrow(encoded, "label long, features array<double>")
+    rough = _regression().setMaxIter(_START_ITERATIONS).fit(rows.withColumn("features", array_to_vector("features")))
+    sizes = np.trim_zeros(sizes, "b")
+    if sample.select("label").distinct().count() < np.count_nonzero(sizes):
+        return np.column_stack([np.zeros((len(sizes), rough.numFeatures)), np.log1p(sizes)])
+    return np.column_stack([rough.coefficientMatrix.toArray(), rough.interceptVector.toArray()])
+
+
+def _terms(assembler: VectorAssembler) -> list[tuple[str, str, int]]:
+    """The column, role and slot of each place in ``terms``."""
+    names = (name.rpartition(TERM_SEPARATOR) for name in assembler.getInputCols())
+    return [(column, role, slot) for column, _, role in names for slot in range(TEXT_SLOTS if role == "slots" else 1)]
+
+
 def _columns_of_terms(model: PipelineModel) -> list[str]:
-    terms = (term.rpartition(TERM_SEPARATOR) for term in model.stages[-3].getInputCols())
-    return [column for column, _, role in terms for _ in range(TEXT_SLOTS if role == "slots" else 1)]
+    return [column for column, _, _ in _terms(model.stages[-3])]
+
+
+def _slots_sql(column: str) -> str:
+    """The two slots that ``HashingTF`` gives a text's marks; it hashes them as the SQL function does."""
+    return f"array({', '.join(f'pmod(hash(xxhash64({seed}, {column})), {TEXT_SLOTS})' for seed in (0, 1))})"
 
 
 def _encoders(inputs: DataFrame) -> list[Transformer]:
