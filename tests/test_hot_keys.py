@@ -75,6 +75,28 @@ def test_lookup_join_leaves_spark_free_to_split_a_hot_key(spark, cluster_like, c
     assert largest_task_share(lookup_join(facts, dimension, "k")) < 0.1
 
 
+def test_join_of_different_rows_equals_the_plain_one_on_nulls_nan_and_signed_zeros(spark):
+    chance, values = random.Random(6), [None, math.nan, 0.0, -0.0, 1.5]
+
+    def rows(schema: str, keys: list):
+        drawn = [(chance.choice(keys), chance.choice(values), chance.choice([None, ""])) for _ in range(60)]
+        return frame(spark, schema, drawn)
+
+    left = rows("k long, a double, `b c` string", [None, 1, 2, 3])
+    right = rows("k long, x float, y string", [None, 2, 3, 4])
+    joined = HotKeys.among("k", left=left, right=right).join_distinct({"left": left, "right": right})
+    expected = left.distinct().join(right.distinct(), "k", "left")
+    assert joined.dtypes == expected.dtypes
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_history_rows_are_not_hashed_on_all_their_columns(spark):
+    base = source_of(spark, history_base=[{DELIVERY: 1, SHOPPER: 1, CREATED: at("2025-01-01")}] * 2)["history_base"]
+    table = build_history_features(base)
+    assert "Aggregate" not in plan_of(table)
+    assert table.count() == 1
+
+
 def test_no_grid_without_a_hot_key_nor_for_mere_copies(spark):
     for rows in (spark.range(100), spark.range(5000).selectExpr("1 AS id")):
         hot = HotKeys.among("id", one=rows, other=rows)

@@ -91,7 +91,7 @@ def beside_rows(rows: DataFrame, anchors: DataFrame | Sequence[str], per_key: Ca
     ``per_key`` makes the history key and the features of each anchor. It runs while the join is being sized up.
     """
     hot, keyed = side_by_side(rows.sparkSession, lambda: HotKeys.among(DELIVERY, rows=rows, keys=anchors), per_key)
-    paired = hot.join({"keys": hot.distinct(keyed.drop(SHOPPER, CREATED)), "rows": hot.distinct(rows)})
+    paired = hot.join_distinct({"keys": keyed.drop(SHOPPER, CREATED), "rows": rows})
     return paired.selectExpr(*map(quoted, [*rows.columns, *keyed.drop(*HISTORY_KEY).columns]))
 
 

@@ -77,6 +77,17 @@ class HotKeys:
             left_rows = left_rows * right_rows
         return table
 
+    def join_distinct(self, sides: Mapping[str, DataFrame]) -> DataFrame:
+        """As :meth:`join`, of the different rows of sides that have many columns.
+
+        Hashing such rows and copying them cell by cell costs more than the join. Without a hot key each travels as one
+        struct instead, and its copies meet in the sort that the join needs anyway.
+        """
+        if self.sizes.num_rows:
+            return self.join({name: self.distinct(rows) for name, rows in sides.items()})
+        packed = {name: _packed_once(rows, self.key, f"_{name}").hint("merge") for name, rows in sides.items()}
+        return self.join(packed).select(self.key, *(f"_{name}.*" for name in sides))
+
     def _rows_of(self, side: str) -> np.ndarray:
         return np.maximum(self.sizes[side], 1.0) if side in self.sizes.column_names else np.ones(len(self.sizes))
 
@@ -113,6 +124,17 @@ class HotKeys:
         return joined.where("_met IS NOT NULL OR _width = 1").drop("_at_height", "_at_width", "_width", "_met")
 
 
+def _packed_once(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each different row as its key and a struct of the rest. Adding zero turns -0.0 into 0.0, as ``distinct`` does."""
+    cells = (
+        f"`{column}` + {kind}(0) AS `{column}`" if kind in ("double", "float") else quoted(column)
+        for column, kind in rows.drop(key).dtypes
+    )
+    is_copy = f"{name} <=> lag({name}) OVER (PARTITION BY `{key}` ORDER BY {name}) AS _is_copy"
+    packed = rows.selectExpr(quoted(key), f"struct({', '.join(cells)}) AS {name}")
+    return packed.selectExpr("*", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+
 def _sizes(key: str, sides: Mapping[str, DataFrame]) -> DataFrame:
     def weight(rows: DataFrame) -> Column:
         return F.coalesce(STANDS_FOR, F.lit(1.0)) if STANDS_FOR in rows.columns else F.lit(1.0)
