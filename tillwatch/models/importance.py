@@ -6,8 +6,6 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tillwatch.history.fraud import build_known_label_features
 from tillwatch.history.shopper import FEATURES, LOOKBACKS, build_history_features
 from tillwatch.models import classifier
 from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, created_before, with_label
+from tillwatch.models.newton import summed
 from tillwatch.operators.lookback import feature_names
 from tillwatch.plans.training import TRAINING_SOURCES, build_training_table
 from tillwatch.sources.scratch import materialize, scratch_scope
@@ -65,12 +64,13 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
 
     The model is linear, so a group's share of the logits can be taken out, and one pass serves all groups.
     """
-    regression = model.stages[-1]
-    encoded = model.transform(examples).where(F.col("label") < regression.numClasses).select("label", "features")
-    if encoded.isEmpty():
+    *_, assembler, slicer, regression = model.stages
+    inputs, encode = classifier.batch_encoding(assembler, slicer)
+    examples = examples.where(F.col("label") < regression.numClasses).select("label", *inputs)
+    if not (count := examples.count()):
         raise ValueError("there are no labelled deliveries to measure importance on")
     weights, intercepts = regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()
-    means = encoded.agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    means = summed(examples, lambda batch: encode(batch).sum(axis=1)) / count
     columns = classifier.encoded_columns(model)
     terms_of = {name: np.flatnonzero(np.isin(columns, members)) for name, members in groups.items()}
 
@@ -80,17 +80,18 @@ def loss_without(model: PipelineModel, examples: DataFrame, groups: Mapping[str,
             return (np.log(np.exp(logits).sum(axis=0)) - logits[labels, np.arange(len(labels))]).sum()
 
         for batch in batches:
-            labels = batch["label"].to_numpy()
-            terms = batch["terms"].flatten().to_numpy().reshape(len(labels), len(means))
-            logits = np.ascontiguousarray((terms @ weights + intercepts).T)
-            deviations = np.ascontiguousarray((terms - means).T)
+            labels, terms = batch["label"].to_numpy(), encode(batch)
+            logits, deviations = weights.T @ terms + intercepts[:, None], terms - means[:, None]
             whole = loss(logits, labels)
-            rise = [loss(logits - weights[at].T @ deviations[at], labels) - whole for at in terms_of.values()]
+            # The elastic net leaves many groups without any weight.
+            rise = [
+                loss(logits - weights[at].T @ deviations[at], labels) - whole if weights[at].any() else 0.0
+                for at in terms_of.values()
+            ]
             yield pa.record_batch({"name": list(terms_of), "rise": rise, "examples": [len(labels)] * len(rise)})
 
     return (
-        encoded.select("label", vector_to_array("features").alias("terms"))
-        .mapInArrow(rises, "name string, rise double, examples long")
+        examples.mapInArrow(rises, "name string, rise double, examples long")
         .groupBy("name")
         .agg((F.sum("rise") / F.sum("examples")).alias("importance"))
     )
