@@ -92,7 +92,7 @@ def build_feature_table(
     swipes = with_shopper_attributes(payments, tables["actors"])
 
     # The trip comes first, while rows are narrow. All joins after it share one partitioning by delivery.
-    with_trips = hot_trips.join({"own": hot_trips.distinct(own), "trips": hot_trips.distinct(trips)})
+    with_trips = hot_trips.join_distinct({"own": own, "trips": trips})
     matches = {name: hot.distinct(rows) for name, rows in (repeating | {"swipes": swipes}).items()}
     table = hot.join({"own": with_trips, "items": items, "wages": wages, **matches}, inner=["classes"])
 

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SELDOM_REPEATED = ("double", "float", "timestamp", "timestamp_ntz")
 
 
 class SharedPath:
@@ -87,3 +89,9 @@ class SharedPath:
         other = copy(self)
         other._text, other._path = text, self._hadoop_path(text)
         return other
+
+
+def writer_of(rows: DataFrame) -> DataFrameWriter:
+    """A writer that keeps no Parquet dictionaries for measures and times, where they cost much time and save little."""
+    plain = (column for column, kind in rows.dtypes if kind in _SELDOM_REPEATED)
+    return rows.write.options(**{f"parquet.enable.dictionary#{column}": False for column in plain})

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import is_local
-from tillwatch.sources.files import SharedPath
+from tillwatch.sources.files import SharedPath, writer_of
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,5 +63,5 @@ def _new_scratch_path(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    writer_of(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import quoted
-from tillwatch.sources.files import SharedPath
+from tillwatch.sources.files import SharedPath, writer_of
 from tillwatch.sources.partitions import Partitioning
 from tillwatch.sources.scratch import new_folder
 
@@ -172,9 +172,9 @@ class StoredTable:
         name = uuid.uuid4().hex
         folder = self._folder(name)
         if part is None:
-            rows.write.parquet(folder)
+            writer_of(rows).parquet(folder)
             return name
-        rows.withColumn(PART, F.expr(part)).hint("rebalance", PART).write.parquet(folder, partitionBy=PART)
+        writer_of(rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)).parquet(folder, partitionBy=PART)
         if not any(found.startswith(PART) for found in SharedPath(self.spark, folder).names()):
             # SQL readers take the columns from a file, and a partitioned write of no rows leaves none.
             rows.limit(0).write.parquet(f"{folder}/{PART}=0")
