@@ -7,9 +7,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tillwatch.domain import CLASS, DELIVERY, HONEST
+from tests.support import at, source_of
+from tillwatch.domain import CLASS, CREATED, DELIVERY, HONEST
 from tillwatch.models import classifier, newton
 from tillwatch.models.classifier import PROBABILITIES
+from tillwatch.models.fraud_class import score_unlabelled_deliveries
 from tillwatch.sources.scratch import materialize
 
 
@@ -65,3 +67,17 @@ def test_a_cut_fit_warns_and_batches_are_encoded_as_its_stages_do(table):
     expected = [row.features.toArray() for row in PipelineModel(model.stages[:-1]).transform(table).collect()]
     found = np.hstack([encode(batch) for batch in table.select(*inputs).toArrow().to_batches()])
     np.testing.assert_allclose(found.T, expected, atol=1e-12)
+
+
+def test_review_queue_comes_from_a_stored_model_that_took_a_few_passes(spark):
+    numbers, recent = range(1200), {"whitelabel_id": 1, CREATED: at("2025-01-01")}
+    verdicts = [{"is_fraud": 1, CLASS: "overspend"}] + [{"is_fraud": 0, CLASS: HONEST}] * 3
+    tables = source_of(
+        spark,
+        deliveries=[{DELIVERY: each, "tip_amt": each % 3 + 20 * (each % 4 == 0), **recent} for each in numbers],
+        fraud_labels=[{DELIVERY: each, "data_source": "sizing_hist", **verdicts[each % 4]} for each in numbers[:1000]],
+    )
+    with few_rows_are_many(), patch.object(newton, "_slopes", wraps=newton._slopes) as passes:
+        queue = score_unlabelled_deliveries(spark, tables).select(DELIVERY, "suspected_class").collect()
+    assert 0 < passes.call_count <= 5
+    assert dict(queue) == dict.fromkeys(numbers[1000::4], "overspend")

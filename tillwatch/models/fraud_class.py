@@ -11,6 +11,7 @@ from tillwatch.functions.columns import named
 from tillwatch.models import classifier
 from tillwatch.models.classifier import DEFAULT_SPLIT_DATE, MAX_ITERATIONS, PROBABILITIES, created_before
 from tillwatch.plans.training import TRAINING_SOURCES, build_scoring_table, build_training_table
+from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import materialize, new_folder, scratch_scope
 from tillwatch.sources.store import write_table
 from tillwatch.sources.tables import Source, read_tables
@@ -53,12 +54,17 @@ def score_unlabelled_deliveries(
     Without a ``model_folder``, a model is first trained on all labelled deliveries and stored in a new one.
     """
     tables = read_tables(spark, source, *TRAINING_SOURCES)
-    model_folder = model_folder or _train_on_everything(spark, tables, run_date)
     honest, *fraud = PROBABILITIES
     suspicion = named(fraud_probability=1 - F.col(honest), suspected_class=classifier.likeliest(fraud))
-    description = f"Unlabelled deliveries as of {run_date} that the model at {model_folder} suspects of fraud."
     with scratch_scope(spark):
-        scores = classifier.predict(classifier.load(spark, model_folder), build_scoring_table(tables, run_date))
+        # A fit leaves most cores idle while it works on its samples.
+        folder, unlabelled = side_by_side(
+            spark,
+            lambda: model_folder or _train_on_everything(spark, tables, run_date),
+            lambda: materialize(build_scoring_table(tables, run_date)),
+        )
+        description = f"Unlabelled deliveries as of {run_date} that the model at {folder} suspects of fraud."
+        scores = classifier.predict(classifier.load(spark, folder), unlabelled)
         queue = scores.select(DELIVERY, *suspicion, *fraud).where(F.col("fraud_probability") >= min_probability)
         return write_table(queue, target, description, table_name)
 
